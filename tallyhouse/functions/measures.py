@@ -53,3 +53,11 @@ def units_sold_and_returned() -> list[Column]:
         total(quantity, quantity > 0).alias("units_sold"),
         total(-quantity, quantity < 0).alias("units_returned"),
     ]
+
+
+def distinct_sketch(value: Column) -> Column:
+    """A mergeable HyperLogLog sketch of the non-null values: at most 16 KB, standard error 0.8%.
+
+    Values are hashed first because the sketch would pass over empty text.
+    """
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)

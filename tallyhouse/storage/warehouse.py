@@ -112,16 +112,14 @@ class Warehouse:
                 self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(name)
 
-    def read(
-        self, table: Table, only: Collection | None = None, without: Collection | None = None
-    ) -> DataFrame:
-        """The stored rows, of `only` some partitions or `without` some if asked."""
+    def read(self, table: Table, only: Collection | Column | None = None) -> DataFrame:
+        """The stored rows. `only` picks partitions, by value or by a condition on their column."""
         reader = self.spark.read.schema(table.stored_schema) if table.schema else self.spark.read
         rows = reader.parquet(self.path(table))
-        if only is not None:
+        if isinstance(only, Column):
+            rows = rows.where(only)
+        elif only is not None:
             rows = rows.where(F.col(table.partition_column).isin(*only))
-        if without is not None:
-            rows = rows.where(~F.col(table.partition_column).isin(*without))
         return rows.select(column_names(table.schema)) if table.schema else rows
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> dict:
