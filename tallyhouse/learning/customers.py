@@ -1,8 +1,12 @@
-"""Models of registered customers: their segments, and who will buy again."""
+"""Models of registered customers: their segments, and who will buy again.
+
+Spark ML fits them. Their few numbers are then applied as plain column expressions, which are
+compiled with the rest of the query and do not carry the model and its session into every task.
+"""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +34,14 @@ def segment_customers(measures: DataFrame, segments: int = 5, seed: int = 0) ->
     points = standardise(measures, **axes).withColumn("features", array_to_vector(F.array(*axes)))
     if points.isEmpty():
         return measures.withColumn("segment", F.lit(1))
-    clustered = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points).transform(points)
-    spend = clustered.groupBy("prediction").agg(F.avg("scaled_monetary").alias("mean")).collect()
-    best_first = [cluster.prediction for cluster in sorted(spend, key=lambda row: -row.mean)]
-    segment = F.array_position(F.lit(best_first), F.col("prediction")).cast("int")
+    centres = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points).clusterCenters()
+    distances = F.array(
+        *(sum((F.col(x) - float(c)) ** 2 for x, c in zip(axes, centre)) for centre in centres)
+    )
+    clustered = points.withColumn("cluster", F.array_position(distances, F.array_min(distances)))
+    spend = clustered.groupBy("cluster").agg(F.avg("scaled_monetary").alias("mean")).collect()
+    best_first = [row.cluster for row in sorted(spend, key=lambda row: -row.mean)]
+    segment = F.array_position(F.lit(best_first), F.col("cluster")).cast("int")
     return clustered.select(*measures.columns, segment.alias("segment"))
 
 
@@ -72,18 +80,18 @@ def predict_repeat_purchase(fact: DataFrame, horizon_days: int = 90) -> DataFram
     A logistic regression on recency, tenure and frequency, fitted at earlier cut-offs whose
     outcomes were all known by then.
     """
-    customers = materialise(_customers_at_cut_offs(fact, horizon_days)).withColumns(
+    customers = materialise(_customers_at_cut_offs(fact, horizon_days))
+    training = customers.where(F.col("cut_off") > horizon_days).withColumns(
         {"features": array_to_vector("features"), "label": F.col("bought_again").cast("double")}
     )
-    training = customers.where(F.col("cut_off") > horizon_days)
-    current = customers.where(F.col("cut_off") == horizon_days)
     repeats, cases = training.agg(F.count_if("bought_again"), F.count("*")).first()
     if 0 < repeats < cases:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        current, chance = model.transform(current), vector_to_array("probability")[1]
+        terms = [F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients)]
+        chance = 1 / (1 + F.exp(-model.intercept - sum(terms)))
     else:
         chance = F.lit((repeats + 1) / (cases + 2))
-    return current.select(
+    return customers.where(F.col("cut_off") == horizon_days).select(
         "customer_id", "recency_days", "bought_again", chance.alias("repeat_probability")
     )
 

@@ -168,6 +168,12 @@ class Report:
         """Where the report's result is stored."""
         return Table("gold", f"report_{self.name}")
 
+    def in_order(self, result: DataFrame) -> DataFrame:
+        """A stored result sorted for reading: a time series by its key, a ranking by its measure."""
+        if self.label_format:
+            return result.orderBy(*self.key)
+        return _top(result, result.columns[1], self.key[0], None)
+
     def figures(self, result: DataFrame) -> DataFrame:
         """The result in the long form that all reports share: one row per label and measure."""
         label = F.format_string(self.label_format, *self.key) if self.label_format else self.key[0]

@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, folder: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualify(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system and whole path, so that it means the same everywhere."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, folder: str) -> bool:
     """Whether the folder is there."""
     file_system, path = _locate(spark, folder)

@@ -71,10 +71,15 @@ class Warehouse:
     location: str
     namespace_prefix: str = ""
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, namespace_prefix: str = "") -> "Warehouse":
+        """The warehouse at a folder or URI, which need not exist yet."""
+        return cls(spark, folders.qualify(spark, location), namespace_prefix)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}_")
+        return cls.at(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def path(self, table: Table) -> str:
         """The table's folder."""
