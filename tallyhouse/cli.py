@@ -1,64 +1,162 @@
 """The command line: `python -m tallyhouse <command>`. Scheduling is left to whatever calls it."""
 
-import argparse
-from collections.abc import Sequence
-from datetime import UTC, datetime
-
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.catalog import service
+from tallyhouse.catalog.records import load_catalog
+from tallyhouse.jobs import JOBS, JOBS_BY_TOPIC
 from tallyhouse.layers import bronze, silver
 from tallyhouse.plans.daily_loads import merge_feeds
 from tallyhouse.plans.full_run import MAIN_TABLES, run_warehouse, table_totals
 from tallyhouse.plans.resumable_run import attempt_run, run_progress
-from tallyhouse.plans.star_loads import build_star
+from tallyhouse.plans.star_loads import build_star, refresh_star
+from tallyhouse.quality import statistics
 from tallyhouse.quality.integrity import INTEGRITY_CHECKS
 from tallyhouse.quality.profile import COLUMN_PROFILE
-from tallyhouse.quality.statistics import CORRELATIONS, QUALITY_REPORT, TYPE_CENSUS
 from tallyhouse.reports.business import REPORT_FIGURES, REPORTS, write_reports
 from tallyhouse.session import build_session
-from tallyhouse.sources.deliveries import read_drop_folder
+from tallyhouse.sources.deliveries import FILE_SCHEMA, read_drop_folder
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, read_feed, read_feeds
+from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming import demand, files, monitor, transactions, visits
+from tallyhouse.streaming.inbox import DUMP_SCHEMA, catch_up, watch
 
 SQL_TABLES = (
     *MAIN_TABLES.values(),
-    *(bronze.FILE_MANIFEST, bronze.FILE_LOG, bronze.QUARANTINE),
-    *(COLUMN_PROFILE, QUALITY_REPORT, TYPE_CENSUS, CORRELATIONS),
-    *(silver.CLEANING_COUNTS, silver.DEDUPLICATION_COUNTS, INTEGRITY_CHECKS, REPORT_FIGURES),
+    bronze.FILE_MANIFEST,
+    bronze.FILE_LOG,
+    bronze.QUARANTINE,
+    COLUMN_PROFILE,
+    statistics.QUALITY_REPORT,
+    statistics.TYPE_CENSUS,
+    statistics.CORRELATIONS,
+    silver.CLEANING_COUNTS,
+    silver.DEDUPLICATION_COUNTS,
+    service.MERGED_CATALOG,
+    INTEGRITY_CHECKS,
+    REPORT_FIGURES,
+    transactions.LIVE_TRANSACTIONS,
+    transactions.LIVE_PRODUCT_DAYS,
+    monitor.REJECT_MONITOR,
+    demand.WEEKLY_DEMAND,
+    visits.VISITS,
 )
+STREAMS = {
+    "files": files.keep_bronze,
+    "transactions": transactions.keep_transactions,
+    "product-days": transactions.keep_product_days,
+    "rejects": monitor.monitor_rejects,
+    "demand": demand.keep_demand,
+    "visits": visits.keep_visits,
+}
+
+
+def _open(options: Namespace) -> Warehouse:
+    return Warehouse.at(build_session(), options.warehouse, options.namespace_prefix)
+
+
+def _show(options: Namespace, results: dict[str, DataFrame]) -> None:
+    for title, result in results.items():
+        print(title)
+        result.show(options.rows, truncate=False)
 
 
-def run(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def run(options: Namespace) -> None:
     """Rebuild all layers and reports from the CSV files and workbooks in DROP_FOLDER/<feed>/."""
-    files = read_drop_folder(warehouse.spark, options.drop_folder)
-    run_warehouse(files, warehouse, options.run_time, with_workbooks=True, strict=options.strict)
-    table_totals(warehouse).show(options.rows, truncate=False)
+    warehouse = _open(options)
+    dropped = read_drop_folder(warehouse.spark, options.drop_folder)
+    run_warehouse(dropped, warehouse, options.run_time, with_workbooks=True, strict=options.strict)
+    _show(options, {"Tables": table_totals(warehouse)})
 
 
-def resume(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def resume(options: Namespace) -> None:
     """Run from the feed tables in DATA_DIR to the reports, skipping what --run-time finished."""
+    warehouse = _open(options)
     attempt_run(warehouse, read_feeds(warehouse.spark, options.data_dir), options.run_time)
-    run_progress(warehouse, options.run_time).show(options.rows, truncate=False)
+    _show(options, {"Tables": run_progress(warehouse, options.run_time)})
 
 
-def merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def merge(options: Namespace) -> None:
     """Upsert the history and the dumps in DATA_DIR that are not in the transactions yet."""
+    warehouse = _open(options)
     history = read_feed(warehouse.spark, options.data_dir, HISTORY_FEED)
     dumps = read_feed(warehouse.spark, options.data_dir, DAILY_FEED)
     merge_feeds(warehouse, history, dumps, options.run_time)
 
 
-def report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def refresh(options: Namespace) -> None:
+    """Apply the dumps in DATA_DIR from the day --since on to the stored star schema and reports."""
+    warehouse = _open(options)
+    dumps = read_feed(warehouse.spark, options.data_dir, DAILY_FEED)
+    checked = silver.check_lines(dumps.where(F.col("dump_date") >= options.since))
+    silver.append_rejects(warehouse, DAILY_FEED, checked, options.run_time)
+    refresh_star(warehouse, silver.valid_lines(checked))
+    write_reports(warehouse)
+
+
+def report(options: Namespace) -> None:
     """Rebuild the star schema from the stored transactions; store and print the reports."""
+    warehouse = _open(options)
     build_star(warehouse, options.strict)
     write_reports(warehouse)
-    for each in REPORTS:
-        print(each.name)
-        each.in_order(warehouse.read(each.table)).show(options.rows, truncate=False)
+    _show(options, {each.name: each.in_order(warehouse.read(each.table)) for each in REPORTS})
+
 
+def quality(options: Namespace) -> None:
+    """Print the stored quality reports of the raw feeds."""
+    _show(options, statistics.report_sections(_open(options)))
 
-def sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+
+def catalog(options: Namespace) -> None:
+    """Merge the service's pages in DATA_DIR into the catalogue, which starts from the export."""
+    warehouse = _open(options)
+    service.start_catalog(warehouse, load_catalog(warehouse.spark, options.data_dir))
+    pages = read_table(warehouse.spark, options.data_dir, "catalog_pages")
+    service.ingest_responses(warehouse, pages)
+    service.upsert_catalog(warehouse, warehouse.read(service.FETCHED_PRODUCTS))
+
+
+def stream(options: Namespace) -> None:
+    """Run a streaming job on the Parquet files that came into INBOX since it last ran."""
+    warehouse, keep = _open(options), STREAMS[options.name]
+    if options.name == "demand":
+        warehouse.create(service.MERGED_CATALOG)
+        keep = partial(keep, catalog=warehouse.read(service.MERGED_CATALOG))
+    schema = FILE_SCHEMA if options.name == "files" else DUMP_SCHEMA
+    arrivals = watch(warehouse.spark, options.inbox, schema, options.files_per_batch)
+    catch_up(keep(arrivals, warehouse))
+
+
+def sql(options: Namespace) -> None:
     """Run a SQL STATEMENT on the stored tables, such as gold.fact_sales."""
+    warehouse = _open(options)
     warehouse.publish(*filter(warehouse.exists, SQL_TABLES))
-    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    _show(options, {"Result": warehouse.spark.sql(options.statement)})
+
+
+def job(options: Namespace) -> None:
+    """Run the job NAME on the tables in DATA_DIR; print its result or write it to --output."""
+    result = JOBS[options.name](build_session(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _show(options, {options.name: result})
+
+
+def jobs(options: Namespace) -> None:
+    """List the jobs and what each is for."""
+    for topic, listed in JOBS_BY_TOPIC.items():
+        print(topic)
+        for each in listed:
+            print(f"  {each.__name__:33}{inspect.getdoc(each).splitlines()[0]}")
 
 
 def _utc_time(text: str) -> datetime:
@@ -66,27 +164,46 @@ def _utc_time(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
-    shared.add_argument(
-        "--run-time", type=_utc_time, default=datetime.now(UTC), help="ISO time; default: now"
-    )
-    shared.add_argument("--strict", action="store_true", help="stop on a failed integrity check")
-    shared.add_argument("--rows", type=int, default=100, help="most rows to print per result")
+def _parser() -> ArgumentParser:
+    stored, timed, checked, shown = (ArgumentParser(add_help=False) for _ in range(4))
+    stored.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
+    stored.add_argument("--namespace-prefix", default="", help="goes before the database names")
+    timed.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC), help="ISO time")
+    checked.add_argument("--strict", action="store_true", help="stop on a failed integrity check")
+    shown.add_argument("--rows", type=int, default=100, help="most rows to print per result")
 
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="A retail invoice warehouse.")
+    parser = ArgumentParser(prog="tallyhouse", description="A retail invoice warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    operands = {run: "drop_folder", resume: "data_dir", merge: "data_dir", sql: "statement"}
-    for command in (run, resume, merge, report, sql):
-        arguments = commands.add_parser(command.__name__, parents=[shared], help=command.__doc__)
-        arguments.set_defaults(command=command)
-        if command in operands:
-            arguments.add_argument(operands[command], metavar=operands[command].upper())
+
+    def add(command: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        about = command.__doc__
+        added = commands.add_parser(command.__name__, parents=shared, help=about, description=about)
+        added.set_defaults(command=command)
+        return added
+
+    add(run, stored, timed, checked, shown).add_argument("drop_folder", metavar="DROP_FOLDER")
+    add(resume, stored, timed, shown).add_argument("data_dir", metavar="DATA_DIR")
+    add(merge, stored, timed).add_argument("data_dir", metavar="DATA_DIR")
+    refreshing = add(refresh, stored, timed)
+    refreshing.add_argument("data_dir", metavar="DATA_DIR")
+    refreshing.add_argument("--since", type=date.fromisoformat, required=True, help="ISO date")
+    add(report, stored, checked, shown)
+    add(quality, stored, shown)
+    add(catalog, stored).add_argument("data_dir", metavar="DATA_DIR")
+    streaming = add(stream, stored)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("inbox", metavar="INBOX")
+    streaming.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
+    add(sql, stored, shown).add_argument("statement", metavar="STATEMENT")
+    running = add(job, shown)
+    running.add_argument("name", choices=JOBS, metavar="NAME")
+    running.add_argument("data_dir", metavar="DATA_DIR")
+    running.add_argument("--output", help="a new folder for the result, as Parquet")
+    add(jobs)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     options = _parser().parse_args(arguments)
-    options.command(Warehouse.at(build_session(), options.warehouse), options)
+    options.command(options)

@@ -22,6 +22,11 @@ def _used_by(name: str) -> list[str]:
     return list(dict.fromkeys(each for used in direct for each in (*_used_by(used), used)))
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a definition of that name."""
+    return name in _sources()
+
+
 def definition(name: str) -> str:
     """The named definition as one statement that needs nothing but the input tables."""
     steps = [f"{step} AS MATERIALIZED (\n{_sources()[step]}\n)" for step in (*_used_by(name), name)]

@@ -11,14 +11,18 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: Column | str) -> Column:
-    """The text without leading and trailing white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def normalise(text: Column | str) -> Column:
-    """The text stripped and in upper case."""
-    return F.upper(strip(text))
+def strip(name: str) -> Column:
+    """The column's text without leading and trailing white space."""
+    text = F.col(name)
+    # Trimming a set of characters is slow, and nearly all values begin and end in visible ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def normalise(name: str) -> Column:
+    """The column's text stripped and in upper case."""
+    return F.upper(strip(name))
 
 
 def match_code(code: Column | str) -> Column:

@@ -8,11 +8,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_date
+from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.measures import MONEY, line_amount
-from tallyhouse.layers.silver import is_registered, load_transactions
+from tallyhouse.layers.silver import TRANSACTIONS, is_registered, load_transactions
+from tallyhouse.operators.frames import every_day
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.session import run_together
+from tallyhouse.storage.scratch import materialise
 from tallyhouse.storage.warehouse import Table, Warehouse, column_names
 
 # Categories and the keywords that put a description into them; the first match wins.
@@ -40,10 +42,15 @@ DIM_PRODUCTS = Table(
     "dim_products",
     "stock_code string, description string, category string, provider_country string, "
     "is_active boolean",
+    is_updated=True,
 )
 DIM_CUSTOMERS = Table(
-    "gold", "dim_customers", "customer_id bigint, is_guest_customer boolean, customer_type string"
+    "gold",
+    "dim_customers",
+    "customer_id bigint, is_guest_customer boolean, customer_type string",
+    is_updated=True,
 )
+DIM_DATES = Table("gold", "dim_dates")
 
 
 def keyword_category(description: Column, keywords: Mapping[str, Sequence[str]]) -> Column:
@@ -60,22 +67,36 @@ def customer_type(is_guest: Column) -> Column:
     return F.when(is_guest, GUEST).otherwise(REGISTERED).alias("customer_type")
 
 
-def fact_sales(transactions: DataFrame) -> DataFrame:
-    """One row per line, with its date key and its signed revenue: returns subtract."""
+def with_fact_columns(transactions: DataFrame) -> DataFrame:
+    """Add each line's date key and its signed revenue, in which returns subtract."""
     return transactions.withColumns(
         {
             "date_id": utc_date("invoice_date"),
             "exact_timestamp": F.col("invoice_date"),
             "gross_revenue": line_amount().cast(MONEY),
         }
-    ).select(column_names(FACT_SCHEMA))
+    )
+
+
+def fact_sales(transactions: DataFrame) -> DataFrame:
+    """The fact table: one row per line, with the keys of its dimensions and its revenue."""
+    return with_fact_columns(transactions).select(column_names(FACT_SCHEMA))
 
 
 def dim_products(
-    transactions: DataFrame, keywords: Mapping[str, Sequence[str]] = CATEGORY_KEYWORDS
+    lines: DataFrame, /, keywords: Mapping[str, Sequence[str]] = CATEGORY_KEYWORDS, **totals: Column
 ) -> DataFrame:
-    """One row per code, named by its greatest description and categorised by keywords in that."""
-    named = transactions.groupBy("stock_code").agg(F.max("description").alias("description"))
+    """One row per code, named by its greatest description and categorised by keywords in that.
+
+    `totals` are sums or counts over each product's lines. Taking them in the same pass spares a
+    report the second read that joining the dimension to its facts would need.
+    """
+    if totals:
+        measures = (measure.alias(name) for name, measure in totals.items())
+        lines = lines.groupBy("stock_code", "description").agg(*measures)
+    named = lines.groupBy("stock_code").agg(
+        F.max("description").alias("description"), *(F.sum(name).alias(name) for name in totals)
+    )
     return named.withColumns(
         {
             "category": keyword_category(F.col("description"), keywords),
@@ -91,6 +112,37 @@ def dim_customers(transactions: DataFrame) -> DataFrame:
     return members.select("*", customer_type(F.col("is_guest_customer")))
 
 
+def dim_dates(fact: DataFrame) -> DataFrame:
+    """One row per day from the first trade to the last, so that charts show the quiet days too."""
+    traded = materialise(fact.select("date_id", F.lit(True).alias("has_trade")).distinct())
+    return every_day(traded, "date_id").select(
+        "date_id",
+        F.year("date_id").alias("calendar_year"),
+        F.quarter("date_id").alias("calendar_quarter"),
+        month_start("date_id"),
+        F.weekofyear("date_id").alias("iso_week"),
+        (F.weekday("date_id") + 1).alias("iso_weekday"),
+        (F.weekday("date_id") >= 5).alias("is_weekend"),
+        F.isnotnull("has_trade").alias("has_trade"),
+    )
+
+
+def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the `category` of each line's `stock_code`."""
+    return salted_join(lines, products.select("stock_code", "category"), ["stock_code"])
+
+
+def with_customer_type(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Pair each fact line with every `customer_type` of its `customer_id`.
+
+    Only the guests' number can be anything but registered, and it is both if a feed spells it out.
+    So the dimension shrinks to at most three rows, and no line is shuffled by customer.
+    """
+    types = customers.select(is_registered().alias("_known"), "customer_type").distinct()
+    flagged = lines.withColumn("_known", is_registered())
+    return flagged.join(F.broadcast(types), "_known").drop("_known")
+
+
 @dataclass(frozen=True)
 class Star:
     """The fact table with its two dimensions."""
@@ -111,38 +163,36 @@ class Star:
         """The star schema as stored."""
         return cls(*map(warehouse.read, (FACT_SALES, DIM_PRODUCTS, DIM_CUSTOMERS)))
 
-    def write(self, warehouse: Warehouse) -> None:
-        """Replace the three stored tables."""
-        run_together(
-            warehouse.spark,
-            partial(warehouse.replace, FACT_SALES, self.fact),
-            partial(warehouse.replace, DIM_PRODUCTS, self.products),
-            partial(warehouse.replace, DIM_CUSTOMERS, self.customers),
-        )
 
-    def with_category(self, lines: DataFrame) -> DataFrame:
-        """Add the `category` of each line's `stock_code`."""
-        return salted_join(lines, self.products.select("stock_code", "category"), ["stock_code"])
+def replace_star(warehouse: Warehouse) -> None:
+    """Replace the three gold tables from the stored transactions, without shuffling the facts."""
+    star = Star.of(warehouse.read(TRANSACTIONS))
+    run_together(
+        warehouse.spark,
+        partial(warehouse.replace, FACT_SALES, star.fact, regroup=False),
+        partial(warehouse.replace, DIM_PRODUCTS, star.products),
+        partial(warehouse.replace, DIM_CUSTOMERS, star.customers),
+    )
 
-    def with_customer_type(self, lines: DataFrame) -> DataFrame:
-        """Pair each fact line with every `customer_type` of its `customer_id`.
 
-        Only the guests' number can be anything but registered, and it is both if a feed spells it
-        out. So the dimension shrinks to at most three rows, and no line is shuffled by customer.
-        """
-        types = self.customers.select(is_registered().alias("_known"), "customer_type").distinct()
-        flagged = lines.withColumn("_known", is_registered())
-        return flagged.join(F.broadcast(types), "_known").drop("_known")
+def scratch_star(transactions: DataFrame) -> Warehouse:
+    """A scratch warehouse that holds these transactions and their star schema."""
+    warehouse = Warehouse.scratch(transactions.sparkSession)
+    warehouse.replace(TRANSACTIONS, transactions)
+    replace_star(warehouse)
+    return warehouse
 
 
 def load_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema of the feeds in `data_dir`, computed on the fly and stored nowhere."""
-    return Star.of(load_transactions(spark, data_dir))
+    """The star schema of the feeds in `data_dir`, with lines and products kept for many reads."""
+    transactions = materialise(load_transactions(spark, data_dir).drop("source_row"))
+    products = materialise(dim_products(transactions))
+    return Star(fact_sales(transactions), products, dim_customers(transactions))
 
 
 def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table alone, for which the descriptions need not be read."""
-    return fact_sales(load_transactions(spark, data_dir, without=["description"]))
+    """The fact table of the feeds in `data_dir`, computed anew by every use of it."""
+    return fact_sales(load_transactions(spark, data_dir))
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +202,16 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the product dimension."""
-    transactions = load_transactions(spark, data_dir, without=["country"])
+    transactions = load_transactions(spark, data_dir)
     return Warehouse.scratch(spark).store(DIM_PRODUCTS, dim_products(transactions))
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the customer dimension."""
-    transactions = load_transactions(spark, data_dir, without=["description", "country"])
+    transactions = load_transactions(spark, data_dir)
     return Warehouse.scratch(spark).store(DIM_CUSTOMERS, dim_customers(transactions))
+
+
+def gold_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the calendar dimension for the fact table's date key."""
+    return Warehouse.scratch(spark).store(DIM_DATES, dim_dates(load_fact(spark, data_dir)))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import parsing
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.text import has_text, match_code, normalise, strip
-from tallyhouse.operators.frames import evaluate_once, keep_last, literal_rows, union_all
+from tallyhouse.operators.frames import (
+    evaluate_once,
+    keep_last,
+    keep_last_with_measures,
+    literal_rows,
+    spread,
+    union_all,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import FEEDS, HISTORY_FEED, read_feed, read_feeds
 from tallyhouse.storage.warehouse import Table, Warehouse, column_names
@@ -68,7 +75,7 @@ def has_product_code() -> Column:
 
 def arrival_order() -> list[Column]:
     """What makes one line later than another: the history feed, then the greater row number."""
-    return [(F.col("source_dataset") == HISTORY_FEED).alias("is_history"), F.col("source_row")]
+    return [F.col("source_dataset") == HISTORY_FEED, F.col("source_row")]
 
 
 def type_lines(
@@ -124,7 +131,11 @@ def rejected_lines(checked: DataFrame, run_time: datetime) -> DataFrame:
 
 def deduplicate(valid: DataFrame, **measures: Column) -> DataFrame:
     """The latest line of each line key, with any `measures` over all lines of the key."""
-    return keep_last(valid, LINE_KEY, arrival_order(), **measures)
+    # Sorting is fastest when the first column mostly decides, and feeds come nearly in time order.
+    key = ["invoice_date", *(name for name in LINE_KEY if name != "invoice_date")]
+    if measures:
+        return keep_last_with_measures(valid, key, arrival_order(), **measures)
+    return keep_last(valid, key, arrival_order())
 
 
 def replace_rejects(
@@ -186,13 +197,16 @@ def upsert_transactions(warehouse: Warehouse, valid: DataFrame) -> list:
     return months
 
 
-def load_transactions(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> DataFrame:
-    """The transactions of the feeds in `data_dir`, computed on the fly and stored nowhere.
+def load_checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines of the feeds in `data_dir`, typed and with their `rejection_reason`."""
+    raw = spread(read_feeds(spark, data_dir), "source_row")
+    # This keeps the parsing above the union, where it is compiled once and not once per feed.
+    return check_lines(evaluate_once(raw, ["source_row"]))
 
-    Deduplication shuffles whole lines, which lets all uses within one query share that shuffle.
-    Name the columns that the query can do `without` to keep them out of it.
-    """
-    return deduplicate(valid_lines(check_lines(read_feeds(spark, data_dir))).drop(*without))
+
+def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of the feeds in `data_dir`, computed anew by every use of them."""
+    return deduplicate(valid_lines(load_checked_lines(spark, data_dir)))
 
 
 def feed_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,5 +236,5 @@ def silver_rejected_log(
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the one deduplicated table of invoice lines that all models build on."""
     warehouse = Warehouse.scratch(spark)
-    replace_transactions(warehouse, valid_lines(check_lines(read_feeds(spark, data_dir))))
+    replace_transactions(warehouse, valid_lines(load_checked_lines(spark, data_dir)))
     return warehouse.read(TRANSACTIONS)

@@ -11,7 +11,8 @@ from tallyhouse.catalog.enrichment import with_listing
 from tallyhouse.catalog.records import load_catalog
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.text import has_text, match_code
-from tallyhouse.layers.gold import load_star
+from tallyhouse.layers.gold import dim_products
+from tallyhouse.layers.silver import load_transactions
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.storage.scratch import materialise
 
@@ -98,4 +99,5 @@ def predict_categories(products: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def learned_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned category for every described product, also those that the catalogue lacks."""
-    return predict_categories(load_star(spark, data_dir).products, load_catalog(spark, data_dir))
+    products = dim_products(load_transactions(spark, data_dir))
+    return predict_categories(products, load_catalog(spark, data_dir))

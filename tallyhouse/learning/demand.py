@@ -36,7 +36,8 @@ def _outlook(target: int, decay: float) -> Column:
     period = F.col("period")
     weighted = total(F.col("ordinary_units") * F.pow(decay, period - target - 1), period > target)
     periods_on_sale = F.max(period) - target
-    level = F.when(periods_on_sale > 0, weighted * (1 - decay) / (1 - F.pow(decay, periods_on_sale)))
+    weights = (1 - F.pow(decay, periods_on_sale)) / (1 - decay)
+    level = F.when(periods_on_sale > 0, weighted / weights)
     return F.struct(
         F.lit(target).alias("target"),
         F.lit(decay).alias("decay"),

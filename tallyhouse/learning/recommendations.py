@@ -52,8 +52,9 @@ def _popular_offers(customers: DataFrame, bestsellers: DataFrame, list_size: int
     """For each customer, so many bestsellers that a full list remains without those they own."""
     last = F.col("products") + list_size - 1
     block_end = F.least(F.col("block") + _PLACES_PER_TASK - 1, last)
+    blocks = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_TASK))
     places = (
-        customers.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_TASK))))
+        customers.withColumn("block", F.explode(blocks))
         .repartition("customer_id", "block")
         .select("customer_id", F.explode(F.sequence("block", block_end)).alias("place"))
     )

@@ -29,11 +29,13 @@ def label_purchases(lines: DataFrame) -> DataFrame:
     # With time running backwards, the as-of join finds each purchase's next return.
     countdown = (-F.unix_seconds("invoice_date")).alias("countdown")
     purchases = lines.where(is_purchase())
-    returns = lines.where(is_registered() & (F.col("quantity") < 0)).select(*key, countdown)
+    returns = materialise(
+        lines.where(is_registered() & (F.col("quantity") < 0)).select(*key, countdown)
+    )
     ever_returned = salted_join(
         purchases.select(*_LINE_ID, *key, countdown), returns.select(key).distinct(), key, "semi"
     )
-    returned = (
+    returned = materialise(
         asof_join(ever_returned, returns, key, at="countdown", since="countdown", name="next")
         .where(F.col("countdown") - F.col("next.countdown") <= RETURN_DAYS * SECONDS_PER_DAY)
         .select(*_LINE_ID, F.lit(True).alias("was_returned"))
@@ -62,9 +64,9 @@ def score_return_risk(transactions: DataFrame, test_days: int = 180) -> DataFram
     purchases = purchases.withColumn("expected", F.lit(overall))
     factor = (returns + PRIOR_RETURNS) / (F.sum("expected") + PRIOR_RETURNS)
     for name in FACTORS:
-        factors = materialise(purchases.where(is_training).groupBy(name).agg(factor.alias("factor")))
-        purchases = materialise(
-            salted_join(purchases, factors, [name], "left")
+        factors = purchases.where(is_training).groupBy(name).agg(factor.alias("factor"))
+        purchases = (
+            salted_join(purchases, materialise(factors), [name], "left")
             .withColumn("expected", F.col("expected") * F.coalesce("factor", F.lit(1.0)))
             .drop("factor")
         )
@@ -74,4 +76,4 @@ def score_return_risk(transactions: DataFrame, test_days: int = 180) -> DataFram
 
 def learned_return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent purchase was to be returned, next to whether it was."""
-    return score_return_risk(load_transactions(spark, data_dir, without=["description", "country"]))
+    return score_return_risk(load_transactions(spark, data_dir))

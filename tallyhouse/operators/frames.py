@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -18,14 +18,27 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def keep_last(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **measures: Column
-) -> DataFrame:
+def every_day(days: DataFrame, name: str) -> DataFrame:
+    """Rows with one date `name` each, and a row of nulls for every day missing between them."""
+    span = days.agg(F.sequence(F.min(name), F.max(name)).alias("days"))
+    return span.select(F.explode("days").alias(name)).join(days, name, "left")
+
+
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the greatest by `order`, where nulls sort first. Null keys are equal.
 
-    `measures` are aggregates over all rows of the key. This is an aggregation and not a window, so
-    each task reduces its own share of a hot key before the shuffle.
+    Spark plans the rank filter as a group limit on both sides of the shuffle, so a task sends on
+    one row per key, however many copies of a hot key it holds.
     """
+    last_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
+    ranked = rows.withColumn("_place", F.row_number().over(last_first))
+    return ranked.where("_place = 1").drop("_place")
+
+
+def keep_last_with_measures(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **measures: Column
+) -> DataFrame:
+    """`keep_last` as an aggregation, which also takes `measures` over all rows of each key."""
     carried = [name for name in rows.columns if name not in key and name not in measures]
     winners = rows.groupBy(*key).agg(
         F.max_by(F.struct(*carried), F.struct(*order)).alias("_last"),
@@ -36,10 +49,10 @@ def keep_last(
 
 
 def evaluate_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The same rows, with costly columns shielded from the filters that follow.
+    """The same rows, with some columns shielded from the steps that follow.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, so
-    they would be computed twice. It cannot push one through a generator's output.
+    costly ones would be computed twice. It pushes nothing through a generator's output.
     """
     others = [name for name in rows.columns if name not in names]
     return rows.select(*others, F.stack(F.lit(1), *names).alias(*names)).select(rows.columns)

@@ -40,14 +40,15 @@ class Baskets:
         """Prepare rows of `basket` and `item`; repeats count once."""
         items = materialise(rows.select("basket", "item").distinct())
         sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-        in_large = salted_join(items, sizes.where(F.col("size") > small_basket), ["basket"])
+        large = materialise(sizes.where(F.col("size") > small_basket))
         largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
         held = materialise(
-            in_large.withColumn("place", F.row_number().over(largest_first))
+            salted_join(items, large, ["basket"])
+            .withColumn("place", F.row_number().over(largest_first))
             .where(F.col("place") < min_count)
             .select("basket", "item", F.lit(True).alias("is_held"))
         )
-        frequent = (
+        frequent = materialise(
             items.unionByName(held, allowMissingColumns=True)
             .groupBy("item")
             .agg(F.count_if(F.isnull("is_held")).alias("count"), F.count("is_held").alias("held"))
@@ -90,8 +91,8 @@ class Baskets:
 
     def _proposed_pairs(self) -> DataFrame:
         """Pairs counted where neither item holds back, unless they cannot become frequent."""
-        proposing = self.entries.where(~F.col("is_held")).select("basket", "item", "count", "held")
-        left, right = (proposing.toDF("basket", f"item_{s}", f"count_{s}", f"held_{s}") for s in "ab")
+        free = self.entries.where(~F.col("is_held")).select("basket", "item", "count", "held")
+        left, right = (free.toDF("basket", f"item_{s}", f"count_{s}", f"held_{s}") for s in "ab")
         return (
             salted_join(spread(left, "item_a"), right, ["basket"], "inner", _ITEMS_PER_TASK)
             .where(F.col("item_a") < F.col("item_b"))

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
+MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of the rows is within the session's broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null."""
     renamed = {name: f"_right_{name}" for name in key}
@@ -18,7 +25,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 
 def salts_for(row_count: Column, rows_per_salt: int = ROWS_PER_SALT) -> Column:
     """Into how many parts a key with that many rows is split."""
-    return F.ceil(row_count / rows_per_salt)
+    return F.least(F.ceil(row_count / rows_per_salt), F.lit(MAX_SALTS))
 
 
 def one_salt(salts: Column, *identity: Column | str) -> Column:
@@ -40,11 +47,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
-    Each hot key is split in proportion to its size, and only its `lookup` rows are copied. What is
-    broadcast is the list of hot keys, which has a fixed greatest length; any key beyond it holds
-    under a ten-thousandth of the rows and is joined unsplit.
+    A `lookup` that is small enough is left for Spark to broadcast, and no row moves. Otherwise the
+    rows are read once more to count their keys, so pass stored ones. Each hot key is split in
+    proportion to its size, and only its `lookup` rows are copied. The list of hot keys has a fixed
+    greatest length; a key beyond it holds under a ten-thousandth of the rows and is joined unsplit.
     """
     key = list(key)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
     hot_keys = F.broadcast(
         rows.groupBy(key)
         .agg(salts_for(F.count("*"), rows_per_salt).alias("_salts"))
@@ -53,6 +63,9 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    split = rows.join(hot_keys, key, "left").withColumn("_salt", one_salt(salts, *rows.columns))
-    copied = lookup.join(hot_keys, key, "left").withColumn("_salt", every_salt(salts))
-    return split.drop("_salts").join(copied.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(side, hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    split = with_salt(rows, one_salt(salts, *rows.columns))
+    return split.join(with_salt(lookup, every_salt(salts)), [*key, "_salt"], how).drop("_salt")

@@ -2,27 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import OrderedGroups, last_before
+from tallyhouse.operators.joins import salted_join
 
 
 def with_session_start(
     events: DataFrame, key: Sequence[str], time: str, gap_seconds: int, name: str
 ) -> DataFrame:
-    """Add `name`, the time at which each event's session began.
+    """Add `name` to stored events: the time at which each one's session began.
 
-    An event opens a session if it comes more than `gap_seconds` after the one before. Unlike
-    Spark's `session_window`, this does not bring all events of a key into one task.
+    An event opens a session if it comes more than `gap_seconds` after the one before. Time is cut
+    into slots of that length, within which no session can end. Unlike Spark's `session_window`,
+    this brings only a key's slots into one task, however many events they hold.
     """
-    moment = F.col(time)
-    gap = F.unix_micros(moment) - F.unix_micros("_previous")
-    opens_at = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), moment)
-    scattered = events.withColumn("_scatter", F.xxhash64(*events.columns))
-    return (
-        OrderedGroups.of(scattered, key, [time, "_scatter"])
-        .scan(_previous=last_before(moment))
-        .scan(_opened=last_before(opens_at))
-        .rows.select(*events.columns, F.coalesce(opens_at, "_opened").alias(name))
+    slotted = events.withColumn("_slot", F.floor(F.unix_seconds(time) / gap_seconds))
+    slot_key = [*key, "_slot"]
+    slots = slotted.groupBy(slot_key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    in_order = Window.partitionBy(*key).orderBy("_slot")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opens_at = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), F.col("first"))
+    starts = slots.withColumn(name, opens_at).select(
+        *slot_key, F.max(name).over(in_order).alias(name)
     )
+    return salted_join(slotted, starts, slot_key).select(*events.columns, name)

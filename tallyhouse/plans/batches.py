@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_into_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+def cut_into_batches(
+    rows: DataFrame, column: str, count: int, is_unique: bool = False
+) -> list[DataFrame]:
     """`count` consecutive ranges of a date, time or number column, or fewer if it has few values.
 
-    Rows that share a value stay together. Only the borders are collected; each batch is a range
-    filter that reaches the file scan.
+    Rows that share a value stay together; saying that the column `is_unique` saves a shuffle. Only
+    the borders are collected, and each batch is a range filter that reaches the file scan.
     """
+    values = rows.select(column) if is_unique else rows.select(column).distinct()
     shares = [(index + 1) / count for index in range(count)]
-    ends = rows.select(column).distinct().agg(F.percentile_approx(column, shares)).first()[0]
+    ends = values.agg(F.percentile_approx(column, shares)).first()[0]
     if ends is None:
         return []
     batches, remaining = [], rows

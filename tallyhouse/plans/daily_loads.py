@@ -121,7 +121,7 @@ def daily_dump_replace(spark: SparkSession, data_dir: str, batch_count: int = 3)
 
 
 def daily_silver_merge(spark: SparkSession, data_dir: str, batch_count: int = 3) -> DataFrame:
-    """The transactions after the history, all daily batches and a retry of the first were merged."""
+    """The transactions after merging the history, all daily batches and the first once more."""
     warehouse, run_time = Warehouse.scratch(spark), datetime.now(UTC)
     history, dumps = (read_feed(spark, data_dir, feed) for feed in (HISTORY_FEED, DAILY_FEED))
     if batches := merge_feeds(warehouse, history, dumps, run_time, batch_count):

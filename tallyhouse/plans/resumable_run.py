@@ -41,7 +41,7 @@ def _writers(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> dict[T
     checked = silver.check_lines(raw)
 
     def model(table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
-        warehouse.replace(table, build(warehouse.read(silver.TRANSACTIONS)))
+        warehouse.replace(table, build(warehouse.read(silver.TRANSACTIONS)), regroup=False)
 
     valid, rejected = silver.valid_lines(checked), silver.rejected_lines(checked, run_time)
     return {

@@ -14,7 +14,9 @@ from tallyhouse.layers import gold, silver
 from tallyhouse.layers.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Star
 from tallyhouse.layers.silver import TRANSACTIONS
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.quality.integrity import check_stored_star
+from tallyhouse.reports.business import product_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
 from tallyhouse.storage.scratch import materialise
@@ -33,7 +35,7 @@ def build_star(warehouse: Warehouse, strict: bool = False) -> None:
     A failed check of severity `error` is logged, or if `strict` raised before publishing.
     """
     warehouse.create_namespaces("gold")
-    Star.of(warehouse.read(TRANSACTIONS)).write(warehouse)
+    gold.replace_star(warehouse)
     failed = check_stored_star(warehouse).where("severity = 'error' AND NOT passed").collect()
     if failed:
         summary = ", ".join(f"{check.check_name} ({check.violations})" for check in failed)
@@ -45,17 +47,15 @@ def build_star(warehouse: Warehouse, strict: bool = False) -> None:
 
 def control_totals(star: Star) -> DataFrame:
     """Totals read through both dimensions, per month, category and customer type."""
-    purchases = star.fact.groupBy(month_start("date_id"), "stock_code", "customer_id").agg(
-        F.count("*").alias("lines"), F.sum("gross_revenue").alias("revenue")
-    )
+    lines = star.fact.select(month_start("date_id"), "stock_code", "customer_id", "gross_revenue")
     return (
-        star.with_customer_type(star.with_category(purchases))
+        gold.with_customer_type(gold.with_category(lines, star.products), star.customers)
         .groupBy("month_start", "category", "customer_type")
         .agg(
-            F.sum("lines").alias("line_count"),
+            F.count("*").alias("line_count"),
             F.count_distinct("stock_code").alias("product_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            money_total("revenue").alias("net_revenue"),
+            money_total("gross_revenue").alias("net_revenue"),
         )
     )
 
@@ -80,11 +80,10 @@ def refresh_star(warehouse: Warehouse, valid: DataFrame) -> None:
         unsure = materialise(build(before).subtract(build(after)).select(key))
         sources = [
             warehouse.read(table).join(unsure, key, "left_anti"),
-            other_months.select(key, attribute).distinct().join(unsure, key, "left_semi"),
+            salted_join(other_months.select(key, attribute), unsure, [key], "left_semi"),
             after,
         ]
-        members = build(union_all(rows.select(key, attribute) for rows in sources))
-        warehouse.replace(table, materialise(members))
+        warehouse.update(table, build(union_all(rows.select(key, attribute) for rows in sources)))
 
     run_together(
         warehouse.spark,
@@ -97,16 +96,8 @@ def refresh_star(warehouse: Warehouse, valid: DataFrame) -> None:
     warehouse.replace_partitions(TRANSACTIONS, after, months)
 
 
-def product_totals(star: Star) -> DataFrame:
-    """The product dimension with each product's `lines` and `revenue`."""
-    totals = star.fact.groupBy("stock_code").agg(
-        F.count("*").alias("lines"), money_total("gross_revenue").alias("revenue")
-    )
-    return star.products.join(totals, "stock_code")
-
-
 def product_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
-    """How each product's description, lines and revenue differ between two `product_totals`."""
+    """How each product's description, lines and revenue differ between two `product_sales`."""
     old = old_totals.select("stock_code", F.struct("description", "lines", "revenue").alias("old"))
     change = (
         F.when(F.isnull("old"), "inserted")
@@ -119,7 +110,7 @@ def product_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
         "category",
         change.alias("dimension_change"),
         (F.col("lines") - F.zeroifnull("old.lines")).alias("lines_added"),
-        (F.col("revenue") - F.zeroifnull("old.revenue")).alias("revenue_change"),
+        (F.zeroifnull("revenue") - F.zeroifnull("old.revenue")).alias("revenue_change"),
     )
 
 
@@ -144,8 +135,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, new_days: int =
         )
     )
 
-    warehouse = Warehouse.scratch(spark)
-    Star.of(warehouse.store(TRANSACTIONS, silver.deduplicate(old))).write(warehouse)
-    old_totals = materialise(product_totals(Star.read(warehouse)))
+    warehouse = gold.scratch_star(silver.deduplicate(old))
+    old_totals = materialise(product_sales(Star.read(warehouse)))
     refresh_star(warehouse, new)
-    return product_changes(old_totals, product_totals(Star.read(warehouse)))
+    return product_changes(old_totals, product_sales(Star.read(warehouse)))

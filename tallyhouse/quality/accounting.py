@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.measures import line_amount, money_total, percent, total
-from tallyhouse.layers.silver import LINE_KEY, check_lines
+from tallyhouse.layers.silver import LINE_KEY, load_checked_lines
 from tallyhouse.operators.frames import literal_rows
-from tallyhouse.sources.feeds import DAILY_FEED, FEEDS, HISTORY_FEED, read_feeds
+from tallyhouse.sources.feeds import DAILY_FEED, FEEDS, HISTORY_FEED
 
 _SIDES = {"ecommerce": DAILY_FEED, "retail": HISTORY_FEED}
 
@@ -124,19 +124,19 @@ def summarise_rejects(checked: DataFrame) -> DataFrame:
 
 def silver_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw line of each feed."""
-    return account_for_lines(check_lines(read_feeds(spark, data_dir)))
+    return account_for_lines(load_checked_lines(spark, data_dir))
 
 
 def monthly_close_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from raw feed amounts to booked net sales that finance closes a month with."""
-    return close_bridge(check_lines(read_feeds(spark, data_dir)))
+    return close_bridge(load_checked_lines(spark, data_dir))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines that both feeds carry, and where the feeds disagree on them."""
-    return lines_in_both_feeds(check_lines(read_feeds(spark, data_dir)))
+    return lines_in_both_feeds(load_checked_lines(spark, data_dir))
 
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each feed's lines are rejected, and how many."""
-    return summarise_rejects(check_lines(read_feeds(spark, data_dir)))
+    return summarise_rejects(load_checked_lines(spark, data_dir))

@@ -1,12 +1,11 @@
-"""First looks at a feed: repeated rows, value ranges, a sample, and days that are missing."""
+"""First looks at a feed: repeated rows, value ranges and a sample."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.layers.silver import type_lines
 from tallyhouse.operators.frames import evaluate_once, union_all
-from tallyhouse.sources.feeds import DAILY_FEED, FEED_COLUMNS, FEEDS, read_feeds
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.feeds import FEED_COLUMNS, FEEDS, read_feeds
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
@@ -60,38 +59,6 @@ def sample_rows(feed: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return contenders.orderBy(lot, "source_row").limit(size)
 
 
-def dump_calendar(dumps: DataFrame) -> DataFrame:
-    """Every day from the first dump to the last, flagged if its dump is missing or small.
-
-    A day is measured by its latest delivery, against the same weekday of the four weeks before.
-    """
-    sizes = (
-        dumps.groupBy("dump_date", "landed_at")
-        .count()
-        .groupBy("dump_date")
-        .agg(F.max_by("count", "landed_at").alias("lines"))
-    )
-    calendar = sizes.agg(F.sequence(F.min("dump_date"), F.max("dump_date")).alias("days")).select(
-        F.explode("days").alias("dump_date")
-    )
-    four_weeks = Window.partitionBy(F.weekday("dump_date")).orderBy("dump_date").rowsBetween(-4, -1)
-    status = (
-        F.when(F.isnull("lines"), "missing")
-        .when(F.col("lines") < F.col("usual_lines") / 2, "low")
-        .otherwise("ok")
-    )
-    return (
-        calendar.join(sizes, "dump_date", "left")
-        .withColumn("usual_lines", F.avg("lines").over(four_weeks))
-        .select(
-            "dump_date",
-            F.coalesce("lines", F.lit(0)).alias("line_count"),
-            "usual_lines",
-            status.alias("status"),
-        )
-    )
-
-
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exactly repeated rows within each raw feed."""
     return repeated_rows(read_feeds(spark, data_dir))
@@ -109,8 +76,3 @@ def feed_row_sample(
     raw = read_feeds(spark, data_dir)
     feeds = (raw.where(F.col("source_dataset") == feed) for feed in FEEDS)
     return type_lines(union_all(sample_rows(feed, size, seed) for feed in feeds))
-
-
-def daily_dump_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily feed's calendar, with the days whose dump never came or was unusually small."""
-    return dump_calendar(read_table(spark, data_dir, DAILY_FEED))

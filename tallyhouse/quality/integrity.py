@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.layers.gold import FACT_KEY, Star
+from tallyhouse.layers.gold import FACT_KEY, Star, scratch_star
 from tallyhouse.layers.silver import has_product_code, load_transactions
 from tallyhouse.operators.frames import union_all
-from tallyhouse.storage.scratch import materialise
 from tallyhouse.storage.warehouse import Table, Warehouse
 
 INTEGRITY_CHECKS = Table(
@@ -74,6 +73,4 @@ def check_stored_star(warehouse: Warehouse) -> DataFrame:
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema and check its keys, references, prices and incomplete lines."""
-    warehouse = Warehouse.scratch(spark)
-    Star.of(materialise(load_transactions(spark, data_dir))).write(warehouse)
-    return check_stored_star(warehouse)
+    return check_stored_star(scratch_star(load_transactions(spark, data_dir)))

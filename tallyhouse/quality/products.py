@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import line_amount, money_total
 from tallyhouse.functions.parsing import matches
 from tallyhouse.functions.text import has_text, normalise
-from tallyhouse.layers.gold import Star, load_star
+from tallyhouse.layers.gold import dim_products
 from tallyhouse.layers.silver import has_product_code, load_transactions, type_lines
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import salted_join
@@ -56,15 +56,12 @@ def count_spellings(raw: DataFrame) -> DataFrame:
     )
 
 
-def codes_off_pattern(star: Star, pattern: str = CATALOG_PATTERN) -> DataFrame:
+def codes_off_pattern(transactions: DataFrame, pattern: str = CATALOG_PATTERN) -> DataFrame:
     """The traded codes that the regular expression does not match, with their lines and revenue."""
     code = F.col("stock_code")
-    booked = (
-        star.fact.where(~matches(code, pattern))
-        .groupBy("stock_code")
-        .agg(F.count("*").alias("line_count"), money_total("gross_revenue").alias("net_revenue"))
-    )
-    return booked.join(star.products, "stock_code").select(
+    odd = transactions.where(~matches(code, pattern))
+    products = dim_products(odd, line_count=F.count("*"), net_revenue=money_total(line_amount()))
+    return products.select(
         "stock_code",
         "description",
         code.rlike(r"\A[A-Z]").alias("starts_with_letter"),
@@ -92,7 +89,7 @@ def group_identical_products(transactions: DataFrame) -> DataFrame:
     )
     links = salted_join(described, shared, ["description"]).withColumnRenamed("stock_code", "a")
     components = connected_components(links).toDF("stock_code", "component")
-    codes = (
+    codes = materialise(
         uses.groupBy("stock_code")
         .agg(F.sum("revenue").alias("revenue"))
         .join(components, "stock_code", "left")
@@ -137,7 +134,7 @@ def find_misspellings(transactions: DataFrame, min_length: int = 10) -> DataFram
 
 def canonical_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's canonical name, chosen in three ways."""
-    return choose_descriptions(load_transactions(spark, data_dir, without=["country"]))
+    return choose_descriptions(load_transactions(spark, data_dir))
 
 
 def inconsistent_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,14 +146,14 @@ def off_pattern_codes(
     spark: SparkSession, data_dir: str, pattern: str = CATALOG_PATTERN
 ) -> DataFrame:
     """Charges, legacy codes and typing errors: the codes that do not look like the catalogue's."""
-    return codes_off_pattern(load_star(spark, data_dir), pattern)
+    return codes_off_pattern(load_transactions(spark, data_dir), pattern)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product codes that are really one article, with the revenue of the whole group."""
-    return group_identical_products(load_transactions(spark, data_dir, without=["country"]))
+    return group_identical_products(load_transactions(spark, data_dir))
 
 
 def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-identical descriptions across the whole range, which normalisation leaves apart."""
-    return find_misspellings(load_transactions(spark, data_dir, without=["country"]))
+    return find_misspellings(load_transactions(spark, data_dir))

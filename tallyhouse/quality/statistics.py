@@ -152,6 +152,27 @@ def write_quality_report(
     )
 
 
+def report_sections(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored quality reports as small tables for reading, with figures to two decimals."""
+    report, metric = warehouse.read(QUALITY_REPORT), F.col("metric")
+
+    def side_by_side(figures: DataFrame, key: list[str], by: str, names: list[str]) -> DataFrame:
+        shown = figures.where(F.col(by).isin(names)).groupBy(key).pivot(by, names)
+        return shown.agg(F.max("display_value")).orderBy(key)
+
+    nulls = report.where(metric == "null_pct").orderBy("source_dataset", F.desc("metric_value"))
+    summary = ["count", "mean", "std", "min", *QUARTILES, "max"]
+    main_types = warehouse.read(TYPE_CENSUS).where("is_main_type")
+    matrix, numbers = warehouse.read(CORRELATIONS), list(NUMBER_PARSERS)
+    return {
+        "Shape": side_by_side(report, ["source_dataset"], "metric", ["rows", "columns"]),
+        "Nulls": nulls.select(*FEED_COLUMN, F.col("display_value").alias("null_pct")),
+        "Numeric columns": side_by_side(report, FEED_COLUMN, "metric", summary),
+        "Correlations": side_by_side(matrix, ["source_dataset", "column_a"], "column_b", numbers),
+        "Types": main_types.select(*FEED_COLUMN, "value_type").orderBy(FEED_COLUMN),
+    }
+
+
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both feeds' quality reports and return their figures unrounded."""
     warehouse, raw = Warehouse.scratch(spark), read_feeds(spark, data_dir)

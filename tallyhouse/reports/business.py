@@ -4,7 +4,7 @@ Revenue is signed everywhere, so returns subtract, and a return rate counts line
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_total, percent, ratio
 from tallyhouse.functions.text import has_text
-from tallyhouse.layers.gold import GUEST, REGISTERED, Star, load_fact, load_star
+from tallyhouse.layers import gold
+from tallyhouse.layers.gold import GUEST, REGISTERED, Star, load_fact
 from tallyhouse.layers.silver import load_transactions
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
@@ -33,30 +34,44 @@ def _top(rows: DataFrame, measure: str, label: str, limit: int | None) -> DataFr
     return ranked if limit is None else ranked.limit(limit)
 
 
-def _line_totals(lines: DataFrame, *key: str) -> DataFrame:
-    return lines.groupBy(*key).agg(
-        F.sum("gross_revenue").alias("revenue"),
-        F.count("*").alias("lines"),
-        F.count_if("is_return").alias("returns"),
-    )
+def _line_totals() -> dict[str, Column]:
+    return {
+        "revenue": F.sum("gross_revenue"),
+        "lines": F.count("*"),
+        "returns": F.count_if("is_return"),
+    }
 
 
-def _summed_totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("revenue", "lines", "returns")]
+def _add_up_lines(lines: DataFrame, *key: str) -> DataFrame:
+    return lines.groupBy(*key).agg(*(total.alias(name) for name, total in _line_totals().items()))
 
 
-def _totals_by_product(star: Star, attribute: str) -> DataFrame:
-    """Totals per product attribute. Lines are added up first, so the join meets a code once."""
-    per_code = _line_totals(star.fact, "stock_code").join(star.products, "stock_code")
-    return per_code.groupBy(attribute).agg(*_summed_totals())
+def _add_up_totals(totals: DataFrame, key: str, *measures: Column) -> DataFrame:
+    return totals.groupBy(key).agg(*(F.sum(name).alias(name) for name in _line_totals()), *measures)
 
 
-def _totals_with_invoices(lines: DataFrame, key: str) -> DataFrame:
-    per_invoice = _line_totals(lines, key, "invoice_no")
-    totals = per_invoice.groupBy(key).agg(
-        F.count("invoice_no").alias("total_transacciones"), *_summed_totals()
-    )
-    return totals.withColumn("ticket_promedio", ratio("revenue", "total_transacciones"))
+def _with_ticket(totals: DataFrame, key: str, invoices: Column) -> DataFrame:
+    counted = _add_up_totals(totals, key, invoices.alias("total_transacciones"))
+    return counted.withColumn("ticket_promedio", ratio("revenue", "total_transacciones"))
+
+
+def product_sales(star: Star) -> DataFrame:
+    """The product dimension with each product's `revenue`, `lines` and `returns`.
+
+    Lines are added up first, so the join meets even the best seller only once.
+    """
+    return star.products.join(_add_up_lines(star.fact, "stock_code"), "stock_code")
+
+
+def load_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`product_sales` in one pass over the feeds in `data_dir`."""
+    lines = gold.with_fact_columns(load_transactions(spark, data_dir))
+    return gold.dim_products(lines, **_line_totals())
+
+
+def invoice_sales(lines: DataFrame, *kept: str) -> DataFrame:
+    """The `revenue`, `lines` and `returns` per invoice, customer and any further columns."""
+    return _add_up_lines(lines, "invoice_no", "customer_id", *kept)
 
 
 def net_sales_by_month(fact: DataFrame) -> DataFrame:
@@ -68,9 +83,9 @@ def net_sales_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category(star: Star) -> DataFrame:
-    """Each category's revenue and its percentage of return lines."""
-    categories = _totals_by_product(star, "category").select(
+def revenue_by_category(products: DataFrame) -> DataFrame:
+    """From `product_sales`: each category's revenue and its percentage of return lines."""
+    categories = _add_up_totals(products, "category").select(
         "category",
         F.col("revenue").alias("total_revenue_bruto"),
         percent("returns", "lines").alias("porcentaje_devoluciones"),
@@ -78,37 +93,47 @@ def revenue_by_category(star: Star) -> DataFrame:
     return _top(categories, "total_revenue_bruto", "category", None)
 
 
-def products_by_revenue(star: Star, limit: int | None = 10) -> DataFrame:
-    """The products with the highest net revenue. Codes that share a description are one product."""
-    products = _totals_by_product(star, "description").select(
+def products_by_revenue(products: DataFrame, limit: int | None = 10) -> DataFrame:
+    """From `product_sales`: the highest net revenues. Codes that share a description are one."""
+    described = _add_up_totals(products, "description").select(
         "description", F.col("revenue").alias("revenue_neto")
     )
-    return _top(products, "revenue_neto", "description", limit)
+    return _top(described, "revenue_neto", "description", limit)
 
 
 def products_by_return_rate(
-    star: Star, limit: int | None = 10, more_lines_than: int = 50
+    products: DataFrame, limit: int | None = 10, more_lines_than: int = 50
 ) -> DataFrame:
-    """The most returned products, by description, among those with enough lines to judge."""
-    products = (
-        _totals_by_product(star, "description")
+    """From `product_sales`: the most returned descriptions, of those with enough lines to judge."""
+    described = (
+        _add_up_totals(products, "description")
         .where(F.col("lines") > more_lines_than)
         .select("description", percent("returns", "lines").alias("tasa_devolucion"))
     )
-    return _top(products, "tasa_devolucion", "description", limit)
+    return _top(described, "tasa_devolucion", "description", limit)
+
+
+def codes_without_description(products: DataFrame, limit: int | None = 10) -> DataFrame:
+    """From `product_sales`: the codes on most lines that never had a usable description."""
+    codes = products.where(~has_text("description")).select(
+        "stock_code", F.col("lines").alias("veces_vendido")
+    )
+    return _top(codes, "veces_vendido", "stock_code", limit)
 
 
 def countries_by_invoices(fact: DataFrame, limit: int | None = 10) -> DataFrame:
     """The countries with the most invoices, each with its revenue per invoice."""
-    countries = _totals_with_invoices(fact, "country").select(
+    invoices = _add_up_lines(fact, "country", "invoice_no")
+    countries = _with_ticket(invoices, "country", F.count("invoice_no")).select(
         "country", "total_transacciones", "ticket_promedio"
     )
     return _top(countries, "total_transacciones", "country", limit)
 
 
-def behaviour_by_customer_type(star: Star) -> DataFrame:
-    """Invoices, revenue, average ticket and return rate of guests and of registered customers."""
-    return _totals_with_invoices(star.with_customer_type(star.fact), "customer_type").select(
+def behaviour_by_customer_type(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """From `invoice_sales`: invoices, revenue, ticket and return rate per type of customer."""
+    typed = gold.with_customer_type(invoices, customers)
+    return _with_ticket(typed, "customer_type", F.count_distinct("invoice_no")).select(
         "customer_type",
         "total_transacciones",
         F.col("revenue").alias("total_revenue"),
@@ -117,17 +142,6 @@ def behaviour_by_customer_type(star: Star) -> DataFrame:
     )
 
 
-def codes_without_description(star: Star, limit: int | None = 10) -> DataFrame:
-    """The codes on most lines among those that never had a usable description."""
-    described = star.products.where(has_text("description"))
-    codes = (
-        star.fact.groupBy("stock_code")
-        .agg(F.count("*").alias("veces_vendido"))
-        .join(described, "stock_code", "left_anti")
-    )
-    return _top(codes, "veces_vendido", "stock_code", limit)
-
-
 def count_product_codes(products: DataFrame) -> DataFrame:
     """One row: how many codes the product dimension holds, and how many lack a description."""
     return products.agg(
@@ -156,10 +170,9 @@ def compare_guests(behaviour: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Report:
-    """A report of the standard run: how it is built, and which columns label its rows."""
+    """A report of the standard run, and the columns that label its rows."""
 
     name: str
-    build: Callable[[Star], DataFrame]
     key: Sequence[str]
     label_format: str | None = None
 
@@ -169,7 +182,7 @@ class Report:
         return Table("gold", f"report_{self.name}")
 
     def in_order(self, result: DataFrame) -> DataFrame:
-        """A stored result sorted for reading: a time series by its key, a ranking by its measure."""
+        """A stored result sorted for reading: a time series by key, a ranking by its measure."""
         if self.label_format:
             return result.orderBy(*self.key)
         return _top(result, result.columns[1], self.key[0], None)
@@ -186,15 +199,28 @@ class Report:
         )
 
 
-REPORTS = (
-    Report("monthly_net_sales", lambda s: net_sales_by_month(s.fact), ["anio", "mes"], "%04d-%02d"),
-    Report("category_revenue_returns", revenue_by_category, ["category"]),
-    Report("top_products_net_revenue", products_by_revenue, ["description"]),
-    Report("top_products_return_rate", products_by_return_rate, ["description"]),
-    Report("top_countries_ticket", lambda s: countries_by_invoices(s.fact), ["country"]),
-    Report("customer_type_behaviour", behaviour_by_customer_type, ["customer_type"]),
-    Report("undescribed_products", codes_without_description, ["stock_code"]),
-)
+MONTHS = Report("monthly_net_sales", ("anio", "mes"), "%04d-%02d")
+CATEGORIES = Report("category_revenue_returns", ("category",))
+BEST_SELLERS = Report("top_products_net_revenue", ("description",))
+MOST_RETURNED = Report("top_products_return_rate", ("description",))
+COUNTRIES = Report("top_countries_ticket", ("country",))
+CUSTOMER_TYPES = Report("customer_type_behaviour", ("customer_type",))
+UNDESCRIBED = Report("undescribed_products", ("stock_code",))
+REPORTS = (MONTHS, CATEGORIES, BEST_SELLERS, MOST_RETURNED, COUNTRIES, CUSTOMER_TYPES, UNDESCRIBED)
+
+
+def build_reports(star: Star) -> dict[Report, DataFrame]:
+    """All `REPORTS` on one star schema. The four on products share one read of the facts."""
+    products = materialise(product_sales(star))
+    return {
+        MONTHS: net_sales_by_month(star.fact),
+        CATEGORIES: revenue_by_category(products),
+        BEST_SELLERS: products_by_revenue(products),
+        MOST_RETURNED: products_by_return_rate(products),
+        COUNTRIES: countries_by_invoices(star.fact),
+        CUSTOMER_TYPES: behaviour_by_customer_type(invoice_sales(star.fact), star.customers),
+        UNDESCRIBED: codes_without_description(products),
+    }
 
 
 def write_reports(warehouse: Warehouse) -> None:
@@ -202,14 +228,14 @@ def write_reports(warehouse: Warehouse) -> None:
 
     A report without rows is noted and still written. A report that fails, fails the run.
     """
-    star = Star.read(warehouse)
 
-    def write(report: Report) -> DataFrame:
-        if not warehouse.replace(report.table, report.build(star), size=F.count("*"))["size"]:
+    def write(report: Report, result: DataFrame) -> DataFrame:
+        if not warehouse.replace(report.table, result, size=F.count("*"))["size"]:
             logger.warning("Report %s has no rows", report.name)
         return report.figures(warehouse.read(report.table))
 
-    figures = run_together(warehouse.spark, *(partial(write, report) for report in REPORTS))
+    results = build_reports(Star.read(warehouse))
+    figures = run_together(warehouse.spark, *(partial(write, *each) for each in results.items()))
     warehouse.replace(REPORT_FIGURES, union_all(figures))
 
 
@@ -220,17 +246,17 @@ def monthly_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories earn most, and which are returned most."""
-    return revenue_by_category(load_star(spark, data_dir))
+    return revenue_by_category(load_product_sales(spark, data_dir))
 
 
 def top_products_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest net revenue."""
-    return products_by_revenue(load_star(spark, data_dir))
+    return products_by_revenue(load_product_sales(spark, data_dir))
 
 
 def top_products_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest return rate, among those with more than 50 lines."""
-    return products_by_return_rate(load_star(spark, data_dir))
+    return products_by_return_rate(load_product_sales(spark, data_dir))
 
 
 def top_countries_ticket(spark: SparkSession, data_dir: str, limit: int | None = 10) -> DataFrame:
@@ -240,17 +266,19 @@ def top_countries_ticket(spark: SparkSession, data_dir: str, limit: int | None =
 
 def customer_type_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether guests buy differently from registered customers."""
-    return behaviour_by_customer_type(load_star(spark, data_dir))
+    lines = gold.with_fact_columns(load_transactions(spark, data_dir))
+    invoices = materialise(invoice_sales(lines, "is_guest_customer"))
+    return behaviour_by_customer_type(invoices, gold.dim_customers(invoices))
 
 
 def undescribed_products(spark: SparkSession, data_dir: str, limit: int | None = 10) -> DataFrame:
     """The most sold codes that lack a description; all of them if `limit` is None."""
-    return codes_without_description(load_star(spark, data_dir), limit)
+    return codes_without_description(load_product_sales(spark, data_dir), limit)
 
 
 def distinct_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many product codes were traded, and how many of them lack a description."""
-    return count_product_codes(load_star(spark, data_dir).products)
+    return count_product_codes(gold.dim_products(load_transactions(spark, data_dir)))
 
 
 def guest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +288,6 @@ def guest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, run the seven standard reports on it and return all their figures."""
-    warehouse = Warehouse.scratch(spark)
-    Star.of(materialise(load_transactions(spark, data_dir))).write(warehouse)
+    warehouse = gold.scratch_star(load_transactions(spark, data_dir))
     write_reports(warehouse)
     return warehouse.read(REPORT_FIGURES)

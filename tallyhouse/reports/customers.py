@@ -1,4 +1,4 @@
-"""Reports on registered customers: how valuable each is, and how long they stay."""
+"""Reports on customers: how valuable each is, how long they stay, and what guests add."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.measures import MONEY, money_total, percent
 from tallyhouse.layers.gold import load_fact
-from tallyhouse.layers.silver import is_purchase
+from tallyhouse.layers.silver import is_purchase, is_registered
 from tallyhouse.operators.ranks import value_positions
 from tallyhouse.storage.scratch import materialise
 
@@ -82,6 +82,18 @@ def retention_by_cohort(fact: DataFrame) -> DataFrame:
     )
 
 
+def guest_share_by_month(fact: DataFrame) -> DataFrame:
+    """Per month: the lines and net revenue of all buyers, and the part that is the guests'."""
+    net, guests_net = money_total("gross_revenue"), money_total("gross_revenue", ~is_registered())
+    return fact.groupBy(month_start("date_id")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(~is_registered()).alias("guest_lines"),
+        net.alias("net_revenue"),
+        (net - guests_net).alias("net_without_guests"),
+        percent(guests_net, net).alias("lost_pct"),
+    )
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered customer scored by recency, frequency and net spend."""
     return score_customers(measure_customers(load_fact(spark, data_dir)))
@@ -90,3 +102,8 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many registered customers keep buying in the months after their first purchase."""
     return retention_by_cohort(load_fact(spark, data_dir))
+
+
+def guest_exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's sales would lose if lines without a customer were dropped and not kept."""
+    return guest_share_by_month(load_fact(spark, data_dir))

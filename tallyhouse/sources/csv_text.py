@@ -13,7 +13,10 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # A quote opens only at the start of a field, so an inch mark in plain text spoils nothing. All
 # repeats are possessive: they never backtrack and need no stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
+_WHOLE_FIELD = f'(?:{_QUOTED}|(?!")){_PLAIN}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -41,6 +44,11 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, to go on in the next line."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_WHOLE_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substring(field, 2, F.length(field) - 2)

@@ -7,10 +7,12 @@ from tallyhouse.operators.frames import spread
 from tallyhouse.operators.ordered import OrderedGroups, sum_before
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.scratch import materialise
 
 FILE_SCHEMA = (
     "file_id bigint, feed string, file_name string, arrived_at timestamp, file_bytes binary"
 )
+LARGE_FILE_BYTES = 16 * 2**20
 
 
 def is_data_file() -> Column:
@@ -26,7 +28,8 @@ def is_workbook() -> Column:
 
 def require_all_feeds(files: DataFrame) -> None:
     """Fail if some feed has no data file, so that a lost delivery cannot empty its tables."""
-    delivered = {row.feed for row in files.where(is_data_file()).select("feed").distinct().collect()}
+    feeds = files.where(is_data_file()).select("feed").distinct()
+    delivered = {row.feed for row in feeds.collect()}
     if missing := [feed for feed in FEEDS if feed not in delivered]:
         raise FileNotFoundError(f"No .csv or .xlsx file was delivered for {', '.join(missing)}")
 
@@ -36,18 +39,35 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "feed_files"), "file_id")
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in `<folder>/<feed>/`, numbered in order of their modification time and path."""
-    found = spark.read.format("binaryFile").load(f"{folder}/*/*")
+def read_drop_folder(
+    spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """The files in `<folder>/<feed>/`, numbered in order of their modification time and path.
+
+    A file that `is_large` comes without its bytes, to be read from its `path` in splits. Workbooks
+    cannot be split, and always come with theirs.
+    """
+    found, workbooks = (
+        spark.read.format("binaryFile").load(f"{folder}/*", pathGlobFilter=names)
+        for names in ("*", "*.xlsx")
+    )
     listing = found.select("path", F.col("modificationTime").alias("arrived_at"))
     numbered = OrderedGroups.of(listing, [], ["arrived_at", "path"]).scan(
         earlier=sum_before(F.lit(1))
     )
+    is_over = F.col("length") > large_file_bytes
+    whole = found.where(~is_over).union(workbooks.where(is_over))
+    large = found.where(is_over & ~F.col("path").endswith(".xlsx"))
+    contents = whole.select("path", "content", F.lit(False).alias("is_large")).unionByName(
+        large.select("path", F.lit(True).alias("is_large")), allowMissingColumns=True
+    )
     path_parts = F.split("path", "/")
-    return found.join(numbered.rows, "path").select(
+    return contents.join(materialise(numbered.rows), "path").select(
         (F.col("earlier") + 1).alias("file_id"),
         F.element_at(path_parts, -2).alias("feed"),
         F.element_at(path_parts, -1).alias("file_name"),
         "arrived_at",
         F.col("content").alias("file_bytes"),
+        "path",
+        "is_large",
     )

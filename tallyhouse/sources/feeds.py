@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import spread, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.tables import read_table
 
 DAILY_FEED = "ecommerce_data"
@@ -68,13 +68,12 @@ def harmonise(table: DataFrame, feed: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """One harmonised feed; the daily one keeps its `dump_date` and `landed_at`."""
-    return spread(harmonise(read_table(spark, data_dir, feed), feed), "source_row")
+    return harmonise(read_table(spark, data_dir, feed), feed)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of both feeds."""
-    feeds = (harmonise(read_table(spark, data_dir, feed), feed) for feed in FEEDS)
-    return spread(union_all(feed.select(*RAW_COLUMNS) for feed in feeds), "source_row")
+    return union_all(read_feed(spark, data_dir, feed).select(*RAW_COLUMNS) for feed in FEEDS)
 
 
 def feed_sizes(raw: DataFrame) -> DataFrame:

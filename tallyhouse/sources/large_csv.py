@@ -1,0 +1,96 @@
+"""CSV files that are too large to hold in a cell, read in splits by Spark's own file sources.
+
+Only the files' paths pass through this process, as they do whenever Spark plans a file scan.
+"""
+
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.sources import csv_text
+from tallyhouse.storage.scratch import materialise
+
+_SPLIT = ["path", "split_start"]
+_RECORD_SCHEMA = "path string, split_start bigint, counter bigint, fields array<string>"
+
+
+def _literally(paths: Iterable[str]) -> list[str]:
+    """The paths with the characters escaped that Spark would take for wildcards."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+
+
+def _position() -> list[Column]:
+    """Where a row was read: its file, its split, and a counter that rises by one within a split."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return [
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("counter"),
+    ]
+
+
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Add to files with a `path` their `encoding`, their `header` and `has_quoted_line_breaks`."""
+    lines = files.sparkSession.read.text(_literally(r.path for r in files.select("path").collect()))
+    line = F.col("value")
+    is_utf8 = F.bool_and(F.is_valid_utf8(line))
+    traits = (
+        lines.select(*_position(), line)
+        .groupBy("path")
+        .agg(
+            F.when(is_utf8, csv_text.UTF_8).otherwise(csv_text.LATIN_1).alias("encoding"),
+            F.bool_or(csv_text.ends_inside_quotes(line)).alias("has_quoted_line_breaks"),
+        )
+    )
+    first_lines = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & (line != ""))
+        .select(*_position(), line.cast("binary"))
+        .groupBy("path")
+        .agg(F.min_by(line, "counter").alias("header"))
+    )
+    inspected = files.join(traits, "path").join(first_lines, "path", "left")
+    return materialise(
+        inspected.withColumn("header", csv_text.decode(F.col("header"), F.col("encoding")))
+    )
+
+
+def _read_alike(spark: SparkSession, alike: Row) -> DataFrame:
+    """The records of files that agree in encoding, width and quoted line breaks."""
+    names = [f"field_{index}" for index in range(alike.header_fields)]
+    records = spark.read.csv(
+        _literally(alike.paths),
+        schema=", ".join(f"{name} string" for name in [*names, "misfit"]),
+        header=True,
+        encoding=alike.encoding,
+        escape='"',
+        multiLine=alike.has_quoted_line_breaks,
+        columnNameOfCorruptRecord="misfit",
+    )
+    fields = F.coalesce(csv_text.fields(F.col("misfit")), F.array(*names))
+    return records.select(*_position(), fields.alias("fields"))
+
+
+def read_records(inspected: DataFrame) -> DataFrame:
+    """Each inspected file's row once per record, with its `record_no` and its `fields`.
+
+    A file with quoted line breaks cannot be split safely, and is streamed through one task.
+    """
+    spark = inspected.sparkSession
+    kinds = inspected.groupBy("encoding", "header_fields", "has_quoted_line_breaks")
+    alike = kinds.agg(F.collect_list("path").alias("paths")).collect()
+    no_records = spark.createDataFrame([], _RECORD_SCHEMA).limit(0)
+    records = materialise(union_all([no_records, *(_read_alike(spark, each) for each in alike)]))
+    so_far = F.sum("records").over(Window.partitionBy("path").orderBy("split_start"))
+    splits = (
+        records.groupBy(_SPLIT)
+        .agg(F.count("*").alias("records"), F.max("counter").alias("last_counter"))
+        .select(*_SPLIT, (so_far - F.col("last_counter")).alias("shift"))
+        .join(inspected, "path")
+    )
+    return salted_join(records, materialise(splits), _SPLIT).select(
+        *inspected.columns, (F.col("counter") + F.col("shift")).alias("record_no"), "fields"
+    )

@@ -26,6 +26,8 @@ _SCHEMA = (
 )
 # The number formats that the standard predefines for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
+# Quoted, bracketed and escaped parts of a number format, whose letters stand for nothing.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -60,7 +62,7 @@ def _date_styles(archive: zipfile.ZipFile) -> set[str]:
     date_formats = _DATE_FORMAT_IDS | {
         int(custom.attrib["numFmtId"])
         for custom in styles.iterfind("{*}numFmts/{*}numFmt")
-        if re.search("[dyh]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", "")), re.I)
+        if re.search("[dyh]", _FORMAT_LITERAL.sub("", custom.get("formatCode", "")).lower())
     }
     formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
     return {str(index) for index, number in enumerate(formats) if number in date_formats}

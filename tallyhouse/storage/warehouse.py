@@ -15,6 +15,7 @@ from tallyhouse.storage import folders
 from tallyhouse.storage.scratch import scratch_folder
 
 MONTH_PARTITION = "booking_month"
+_STATE_PARTITION, _CURRENT = "state", "current"
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,8 @@ class Table:
     """A table's place and shape.
 
     It is split into folders by its column `partition_by`, or by the UTC month of its date or
-    timestamp column `monthly_by`. A table that is split or loaded step by step must declare its
+    timestamp column `monthly_by`. One that `is_updated` as a whole lies in a single such folder,
+    which Spark can swap. A table that is split, updated or loaded step by step must declare its
     `schema`, because it can be without files.
     """
 
@@ -31,19 +33,26 @@ class Table:
     schema: str | None = None
     partition_by: str | None = None
     monthly_by: str | None = None
+    is_updated: bool = False
 
     @property
     def partition_column(self) -> str | None:
         """The column that names the table's folders."""
+        if self.is_updated:
+            return _STATE_PARTITION
         return MONTH_PARTITION if self.monthly_by else self.partition_by
 
     @property
     def stored_schema(self) -> str | None:
-        """The declared schema with the month column, where the table has one."""
+        """The declared schema with the partition column, where that is not part of it."""
+        if self.is_updated:
+            return f"{self.schema}, {_STATE_PARTITION} string"
         return f"{self.schema}, {MONTH_PARTITION} date" if self.monthly_by else self.schema
 
     def partition_of(self, rows: DataFrame) -> Column:
         """The partition that each of the rows belongs to."""
+        if self.is_updated:
+            return F.lit(_CURRENT)
         if not self.monthly_by:
             return F.col(self.partition_by)
         is_date = isinstance(rows.schema[self.monthly_by].dataType, DateType)
@@ -127,12 +136,15 @@ class Warehouse:
             rows = rows.where(F.col(table.partition_column).isin(*only))
         return rows.select(column_names(table.schema)) if table.schema else rows
 
-    def replace(self, table: Table, rows: DataFrame, **measures: Column) -> dict:
+    def replace(
+        self, table: Table, rows: DataFrame, *, regroup: bool = True, **measures: Column
+    ) -> dict:
         """Replace the whole table, even with no rows.
 
         `measures` are aggregates over the rows, taken while they are written and returned by name.
+        Rows read from a table that is split in the same way need no shuffle to `regroup` them.
         """
-        return self._write(table, rows, "overwrite", measures)
+        return self._write(table, rows, "overwrite", measures, regroup=regroup)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -158,6 +170,10 @@ class Warehouse:
                 nothing = rows.select(column_names(table.schema)).drop(column).limit(0)
                 nothing.write.mode("overwrite").parquet(folder)
 
+    def update(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table that `is_updated` with rows computed from it; a failed job leaves it."""
+        self.replace_partitions(table, rows, [_CURRENT])
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows to the table."""
         self._write(table, rows, "append", {})
@@ -177,11 +193,14 @@ class Warehouse:
         mode: str,
         measures: dict[str, Column],
         overwrite_mode: str = "static",
+        regroup: bool = True,
     ) -> dict:
         column = table.partition_column
         if column:
+            rows = rows.withColumn(column, table.partition_of(rows))
+        if column and regroup and not table.is_updated:
             # Rebalancing gives each partition a few large files and splits an oversized one.
-            rows = rows.withColumn(column, table.partition_of(rows)).hint("rebalance", column)
+            rows = rows.hint("rebalance", column)
         observation = Observation()
         if measures:
             # Observed in the writing stage, where Spark counts a retried task only once.

@@ -54,7 +54,7 @@ def keep_demand(dumps: DataFrame, warehouse: Warehouse, catalog: DataFrame) -> D
     warehouse.create(DAILY_DEMAND, WEEKLY_DEMAND)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _, months = remember(warehouse, SEEN_LINES, batch)
+        months = remember(warehouse, SEEN_LINES, batch)
         days = daily_demand(warehouse.read(SEEN_LINES, months), catalog)
         warehouse.replace_partitions(DAILY_DEMAND, days, months)
         warehouse.replace(WEEKLY_DEMAND, sliding_weeks(warehouse.read(DAILY_DEMAND)))

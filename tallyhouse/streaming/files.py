@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.layers.bronze import FILE_LOG, land, parse_csv_files
+from tallyhouse.layers.bronze import FILE_LOG, land
 from tallyhouse.sources.deliveries import FILE_SCHEMA
+from tallyhouse.sources.parsed_files import parse_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.inbox import for_each_batch, replay
@@ -18,7 +19,7 @@ def keep_bronze(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     warehouse.create(FILE_LOG)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        land(warehouse, parse_csv_files(batch), load_id=f"stream-{batch_id}")
+        land(warehouse, parse_files(batch), load_id=f"stream-{batch_id}")
 
     return for_each_batch(files, warehouse, "bronze", apply)
 

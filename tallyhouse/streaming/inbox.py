@@ -63,7 +63,7 @@ def replay(table: DataFrame, schema: str, job: StreamJob, drops: int = 3) -> War
     """
     spark, columns = table.sparkSession, column_names(schema)
     warehouse, inbox = Warehouse.scratch(spark), scratch_folder(spark)
-    parts = cut_into_batches(table.select(columns), columns[0], drops)
+    parts = cut_into_batches(table.select(columns), columns[0], drops, is_unique=True)
     for waiting in (parts[:-1], parts[-1:]):
         for part in waiting:
             spread(part, columns[0]).write.mode("append").parquet(inbox)

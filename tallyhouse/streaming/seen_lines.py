@@ -1,5 +1,7 @@
 """Remembering line keys across batches, so that each counts once however late its repeats come."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.layers.silver import LINE_KEY
@@ -16,9 +18,9 @@ def seen_lines_table(job_name: str) -> Table:
     return Table("silver", f"{job_name}_seen_lines", schema, monthly_by="invoice_date")
 
 
-def remember(warehouse: Warehouse, table: Table, batch: DataFrame) -> tuple[DataFrame, list]:
-    """Append the batch's new line keys; return all its keys and the months that they fall into."""
+def remember(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[date]:
+    """Append the batch's new line keys, and return the months that any of its lines fall into."""
     keys = materialise(batch.select(*LINE_KEY).distinct(), warehouse.spark)
     months = table.partitions_touched(keys)
     warehouse.append_new(table, keys, LINE_KEY, months)
-    return keys, months
+    return months

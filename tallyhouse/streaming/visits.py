@@ -9,9 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.measures import total
 from tallyhouse.layers.silver import is_registered, valid_lines
-from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sessions import with_session_start
-from tallyhouse.storage.scratch import materialise
 from tallyhouse.storage.warehouse import MONTH_PARTITION, Table, Warehouse
 from tallyhouse.streaming.inbox import checked_dump_lines, for_each_batch, replay_dumps
 from tallyhouse.streaming.seen_lines import remember, seen_lines_table
@@ -29,57 +27,35 @@ VISITS = Table(
 
 
 def find_visits(lines: DataFrame) -> DataFrame:
-    """One row per visit among distinct lines."""
-    moments = lines.groupBy("customer_id", "invoice_date", "invoice_no").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("units")
-    )
+    """One row per visit among stored, distinct lines."""
     pause = LONGEST_PAUSE.seconds
     return (
-        with_session_start(moments, ["customer_id"], "invoice_date", pause, "visit_start")
+        with_session_start(lines, ["customer_id"], "invoice_date", pause, "visit_start")
         .groupBy("customer_id", "visit_start")
         .agg(
             F.max("invoice_date").alias("visit_end"),
-            F.sum("lines").alias("line_count"),
+            F.count("*").alias("line_count"),
             F.count_distinct("invoice_no").alias("invoice_count"),
-            total("units").alias("net_units"),
+            total("quantity").alias("net_units"),
         )
     )
 
 
-def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
-    return rows.groupBy("customer_id").agg(F.min(start).alias("since"), F.max(end).alias("until"))
-
-
 def update_visits(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Replace the stored visits that the batch's lines may extend or bridge.
+    """Restate the visits that the batch's lines may extend or bridge.
 
-    These are a customer's visits within a pause of their span of arriving lines. They are found
-    again from the remembered lines; earlier months and other customers are not looked at anew.
+    These end no earlier than a pause before the first month that the batch touches. They are found
+    again from the remembered lines, back to where the longest of them began.
     """
-    lines, months = remember(warehouse, SEEN_LINES, batch)
+    months = remember(warehouse, SEEN_LINES, batch)
     if not months:
         return
-    month, pause = F.col(MONTH_PARTITION), F.make_dt_interval(secs=F.lit(LONGEST_PAUSE.seconds))
-    arrived = _spans(lines, "invoice_date", "invoice_date")
-    is_near = (F.col("visit_end") + pause >= F.col("since")) & (
-        F.col("visit_start") - pause <= F.col("until")
-    )
-    recent = warehouse.read(VISITS, month >= F.add_months(F.lit(min(months)), -1))
-    marked = materialise(
-        salted_join(recent, arrived, ["customer_id"], "left").select(
-            *recent.columns, is_near.eqNullSafe(True).alias("is_stale")
-        )
-    )
-    stale = marked.where("is_stale")
-    start_months, end_months = stale.agg(
-        *(F.collect_set(month_start(utc_date(name))) for name in ("visit_start", "visit_end"))
-    ).first()
-
-    spans = _spans(arrived.union(_spans(stale, "visit_start", "visit_end")), "since", "until")
-    seen = warehouse.read(SEEN_LINES, month >= min(months + start_months))
-    affected = salted_join(seen, spans, ["customer_id"]).where("invoice_date BETWEEN since AND until")
-    kept = marked.where("NOT is_stale").drop("is_stale")
-    warehouse.replace_partitions(VISITS, kept.unionByName(find_visits(affected)), end_months)
+    first_month, month = (min(months) - timedelta(days=1)).replace(day=1), F.col(MONTH_PARTITION)
+    begun, ended = (month_start(utc_date(name)) for name in ("visit_start", "visit_end"))
+    stale = warehouse.read(VISITS, month >= first_month)
+    start_months, end_months = stale.agg(F.collect_set(begun), F.collect_set(ended)).first()
+    lines = warehouse.read(SEEN_LINES, month >= min([first_month, *start_months]))
+    warehouse.replace_partitions(VISITS, find_visits(lines).where(ended >= first_month), end_months)
 
 
 def keep_visits(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

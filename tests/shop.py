@@ -21,7 +21,8 @@ def _texts(names: str) -> dict:
 SCHEMAS = {
     "ecommerce_data": {
         "line_id": pa.int64(),
-        **_texts("invoiceno stockcode description quantity invoicedate unitprice customerid country"),
+        **_texts("invoiceno stockcode description quantity"),
+        **_texts("invoicedate unitprice customerid country"),
         "dump_date": pa.date32(),
         "landed_at": TIME,
     },
@@ -101,10 +102,12 @@ def write_tables(folder: Path, **rows) -> str:
 
 
 # Few values per column, so that keys collide and figures tie.
+_BLANK = ["", " ", None]
 _CODES = ["10001", "10002", "10003a", "10004AB", "10005", "10006"]
 _ODD_CODES = [" 10001\t", "\xa010003A", "100 02", "none", "", " ", None, "POST", "10004abc", "ñ1"]
-_TEXTS = ["red mug", " RED MUG ", "usb cable", "Pendant", "ball bag", "straße 🙂", "ｚ", "", " ", None]
-_QUANTITIES = ["0", "-1", "-2.0", " 3 ", "1000", "999999999", "1000000000", "1.5", "+1", "dos", None]
+_TEXTS = ["red mug", " RED MUG ", "usb cable", "Pendant", "ball bag", "straße 🙂", "ｚ", *_BLANK]
+_QUANTITIES = ["0", "-1", "-2.0", " 3 ", "1000", "999999999", "1000000000"]
+_QUANTITIES += ["1.5", "+1", "dos", None]
 _PRICES = ["0", "-4", "0.00004", "0.00005", "25", "250", "0.1", "99999.99995", "1e2", "NaN", None]
 _CUSTOMERS = ["7.0", " 8", "-1", "", "\t", None, None, "7.5", "abc", "123456789012"]
 _COUNTRIES = ["Perú", "Perú", "perú", "Chile", "Chile ", "", None]
@@ -113,7 +116,8 @@ _DATES = [
     *("2024-03-01T00:30:00+01:00", "2024-03-01T10:00:00Z", " 3/1/2024 10:00 ", "3/28/2024 0:00"),
     *("2023-02-14 12:00:00", "1969-12-31 23:59:59", "2024-09-29 02:30:00", "2024-12-31 08:00:00"),
 ]
-_BAD_DATES = ["2/30/2024 1:00", "2024-03-01 24:00:00", "2024-03-01", "3/1/24 1:00", "soon", "", None]
+_BAD_DATES = ["2/30/2024 1:00", "2024-03-01 24:00:00", "2024-03-01", "3/1/24 1:00"]
+_BAD_DATES += ["soon", "", None]
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -169,6 +173,7 @@ def write_awkward_tables(folder: Path) -> str:
             (n % 2, n % 9, some_time(), mostly([200], [503]), some_page()) for n in range(60)
         ],
         exchange_rates=[
-            (rng.choice(["Perú", "Chile"]), some_time().date(), rng.choice(rates)) for _ in range(20)
+            (rng.choice(["Perú", "Chile"]), some_time().date(), rng.choice(rates))
+            for _ in range(20)
         ],
     )
