@@ -27,7 +27,7 @@ MAIN_TABLES = {
     "gold_dim_customers": gold.DIM_CUSTOMERS,
     **{report.name: report.table for report in REPORTS},
 }
-_REVENUE_COLUMNS = {
+REVENUE_COLUMNS = {
     "gold_fact_sales": "gross_revenue",
     "monthly_net_sales": "ventas_netas",
     "category_revenue_returns": "total_revenue_bruto",
@@ -79,7 +79,7 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     """The rows of each of the `MAIN_TABLES` as stored, and its revenue if it holds any."""
 
     def totals(name: str, table: Table) -> DataFrame:
-        revenue = F.sum(_REVENUE_COLUMNS[name]) if name in _REVENUE_COLUMNS else F.lit(None)
+        revenue = F.sum(REVENUE_COLUMNS[name]) if name in REVENUE_COLUMNS else F.lit(None)
         return warehouse.read(table).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

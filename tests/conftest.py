@@ -33,10 +33,11 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def many_slices(spark):
-    """A session that keeps tiny shuffles in eight partitions, as large ones would be."""
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session that plans tiny data like large: no table fits a broadcast, no shuffle one task."""
     session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 

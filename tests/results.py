@@ -1,6 +1,7 @@
 """Fetching results from Spark and DuckDB, and comparing them."""
 
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import definition
+from tallyhouse.storage.warehouse import Table, Warehouse
 from tests.shop import SCHEMAS
 
 
@@ -19,9 +21,12 @@ def _connection(data_dir: str):
     return connection
 
 
-def defined(name: str, data_dir: str, query: str = "SELECT * FROM t") -> pa.Table:
-    """A query over `t`, the result of the named SQL definition."""
-    return pa.table(_connection(data_dir).sql(f"WITH t AS ({definition(name)}) {query}"))
+def defined(name: str, data_dir: str, query: str = "SELECT * FROM t", **tables) -> pa.Table:
+    """A query over `t`, the result of the named SQL definition, and any further Arrow tables."""
+    connection = _connection(data_dir)
+    for table_name, table in tables.items():
+        connection.register(table_name, table)
+    return pa.table(connection.sql(f"WITH t AS MATERIALIZED ({definition(name)}) {query}"))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -41,3 +46,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         if got != wanted:
             close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
             assert got == tuple(close), (got, wanted)
+
+
+def files_of(warehouse: Warehouse, table: Table, partition: str = "") -> set[Path]:
+    """The data files of a table or partition. Every write gives its files new names."""
+    files = Path(warehouse.path(table).removeprefix("file:")).rglob("*.parquet")
+    return {file for file in files if file.parent.name.endswith(partition)}

@@ -8,6 +8,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.feeds import harmonise
 
 TIME = pa.timestamp("us", "UTC")
 RUN_TIME = datetime(2025, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -93,6 +96,20 @@ def table(name: str, rows, first_id: int = 1) -> pa.Table:
     return pa.Table.from_pylist(numbered, pa.schema(schema))
 
 
+def frame(spark: SparkSession, name: str, rows, first_id: int = 1) -> DataFrame:
+    return spark.createDataFrame(table(name, rows, first_id))
+
+
+def history(spark: SparkSession, lines) -> DataFrame:
+    """Raw lines of the history feed."""
+    return harmonise(frame(spark, "online_retail", lines), "online_retail")
+
+
+def dumps(spark: SparkSession, dumped_lines, first_id: int = 1) -> DataFrame:
+    """Raw lines of the daily feed."""
+    return harmonise(frame(spark, "ecommerce_data", dumped_lines, first_id), "ecommerce_data")
+
+
 def write_tables(folder: Path, **rows) -> str:
     """Write all input tables, empty unless rows are given, and return the data folder."""
     folder.mkdir(exist_ok=True)
@@ -101,6 +118,37 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
+_ROW = "1,10001,red mug,2,3/1/2024 10:00,2.5,7,Perú"
+_OLD_HEADER = "index,Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+_QUOTED_ROWS = [
+    '2,10002,"mug, 7"" wide",1,3/1/2024 10:00,"1.5","",NA',
+    '3,"N/A","two\n\nlines, ""quoted""",-1,3/2/2024 9:00,4,#N/A N/A, Chile ',
+    '4,10003,"""",1,3/2/2024 9:00,0,n/A,back\\slash',
+]
+AWKWARD_FILES = [
+    delivered("plain.csv", f"{HEADER}\n{_ROW}\n{_ROW}\n"),
+    delivered("resent [1] 100%+.csv", f"{HEADER}\n{_ROW}\n{_ROW}\n"),
+    delivered("latin.csv", f"{HEADER}\r\n{_ROW.replace('2.5', '3')}".encode("latin-1")),
+    delivered("marked.csv", f"\ufeff{HEADER}\r\n\r\n{_ROW}\r\n\r\n5,10005\r\n"),
+    delivered("quoted.csv", "\n".join(["", "", HEADER, *_QUOTED_ROWS, f"{_ROW},x", "5,10005"])),
+    delivered("ragged.csv", f'{HEADER}\n{_ROW},\n,,,,,,,\n6\n{_ROW},a,b\n7,10007,9" tray,1\n'),
+    delivered("reordered.csv", "\n".join(",".join(r.split(",")[::-1]) for r in (HEADER, _ROW))),
+    delivered("long.csv", "\n".join([HEADER, *(f"{n}{_ROW}" for n in range(400))])),
+    delivered("history.csv", f"{_OLD_HEADER}\n0,{_ROW}\n1,{_QUOTED_ROWS[0]}", "online_retail"),
+    delivered("misnamed.xlsx", f"{HEADER}\n9{_ROW}\n", "online_retail"),
+    delivered("header only.csv", '"' + HEADER.replace(",", '","') + '"\n'),
+    delivered("blank.csv", "\r\n\n"),
+    delivered("semicolons.csv", f"{HEADER}\n{_ROW}".replace(",", ";")),
+    delivered("lower.csv", f"{HEADER.lower()}\n{_ROW}"),
+    delivered("doubled.csv", f"{HEADER},Price\n{_ROW},1"),
+    delivered("short.csv", f"{HEADER.removesuffix(',Country')}\n{_ROW}"),
+    delivered("damaged.xlsx", b"PK\x03\x04\xff"),
+    delivered("upload.csv.part", f"{HEADER}\n{_ROW}"),
+    delivered("SHOUTING.CSV", f"{HEADER}\n{_ROW}"),
+    delivered("stray.csv", f"{HEADER}\n{_ROW}", "other_feed"),
+    delivered("nothing.csv", ""),
+]
+
 # Few values per column, so that keys collide and figures tie.
 _BLANK = ["", " ", None]
 _CODES = ["10001", "10002", "10003a", "10004AB", "10005", "10006"]
@@ -165,6 +213,7 @@ def write_awkward_tables(folder: Path) -> str:
             dumped(some_line(), rng.choice(days), mostly([0], [1, 9])) for _ in range(1500)
         ],
         online_retail=[some_line() for _ in range(1500)],
+        feed_files=AWKWARD_FILES,
         product_catalog=[
             (mostly(_CODES[1:], [*_ODD_CODES, "30001"]), *map(rng.choice, attributes), when)
             for when in [mostly([some_time()], [None]) for _ in range(50)]
