@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.measures import MONEY, line_amount
 from tallyhouse.layers.silver import TRANSACTIONS, is_registered, load_transactions
-from tallyhouse.operators.frames import every_day
+from tallyhouse.operators.frames import fill_calendar
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialise
@@ -115,7 +115,7 @@ def dim_customers(transactions: DataFrame) -> DataFrame:
 def dim_dates(fact: DataFrame) -> DataFrame:
     """One row per day from the first trade to the last, so that charts show the quiet days too."""
     traded = materialise(fact.select("date_id", F.lit(True).alias("has_trade")).distinct())
-    return every_day(traded, "date_id").select(
+    return fill_calendar(traded, "date_id").select(
         "date_id",
         F.year("date_id").alias("calendar_year"),
         F.quarter("date_id").alias("calendar_quarter"),

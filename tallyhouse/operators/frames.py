@@ -18,10 +18,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def every_day(days: DataFrame, name: str) -> DataFrame:
-    """Rows with one date `name` each, and a row of nulls for every day missing between them."""
-    span = days.agg(F.sequence(F.min(name), F.max(name)).alias("days"))
-    return span.select(F.explode("days").alias(name)).join(days, name, "left")
+def fill_calendar(rows: DataFrame, name: str, step: str = "1 DAY") -> DataFrame:
+    """Stored rows with one date `name` each, and a row of nulls for every step missing between."""
+    dates = F.sequence(F.min(name), F.max(name), F.expr(f"INTERVAL {step}"))
+    calendar = rows.agg(dates.alias("dates")).select(F.explode("dates").alias(name))
+    return calendar.join(rows, name, "left")
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -58,6 +59,15 @@ def evaluate_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*others, F.stack(F.lit(1), *names).alias(*names)).select(rows.columns)
 
 
+def in_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow left to tasks even if the rows are in memory.
+
+    Spark computes steps over in-memory rows while it plans. For expressions that hold state, such
+    as lambdas and parsers, that gives wrong results when several jobs are planned at once.
+    """
+    return evaluate_once(rows, rows.columns[:1])
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal stored rows out to all cores if their files are too few to keep half of them busy.
 

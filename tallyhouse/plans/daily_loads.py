@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import line_amount, money_total
 from tallyhouse.layers import silver
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.plans.batches import cut_into_batches
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, read_feed
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.warehouse import Table, Warehouse, column_names
 
 # A delivery is one sending of a day's dump.
@@ -47,14 +48,14 @@ def replace_days(warehouse: Warehouse, dumps: DataFrame, run_time: datetime) ->
     )
     # One row per calendar day is all that is broadcast.
     current = dumps.join(F.broadcast(latest_per_day), DELIVERY_KEY, "left_semi")
-    checked = materialise(silver.check_lines(current))
-    days = DUMP_LINES.partitions_touched(checked)
-    valid, rejected = silver.valid_lines(checked), silver.rejected_lines(checked, run_time)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.replace_partitions, DUMP_LINES, valid, days),
-        partial(warehouse.replace_partitions, DUMP_REJECTS, rejected, days),
-    )
+    with staged(warehouse.spark, silver.check_lines(current)) as checked:
+        days = DUMP_LINES.partitions_touched(checked)
+        valid, rejected = silver.valid_lines(checked), silver.rejected_lines(checked, run_time)
+        run_together(
+            warehouse.spark,
+            partial(warehouse.replace_partitions, DUMP_LINES, valid, days),
+            partial(warehouse.replace_partitions, DUMP_REJECTS, rejected, days),
+        )
     warehouse.append_new(DELIVERIES, deliveries, DELIVERY_KEY)
 
 
@@ -76,13 +77,13 @@ def stored_days(warehouse: Warehouse) -> DataFrame:
 
 def merge_batch(warehouse: Warehouse, feed: str, raw: DataFrame, run_time: datetime) -> None:
     """Upsert raw lines of a feed into the transactions, log their rejects and record the batch."""
-    checked = materialise(silver.check_lines(raw))
-    run_together(
-        warehouse.spark,
-        partial(silver.upsert_transactions, warehouse, silver.valid_lines(checked)),
-        partial(silver.append_rejects, warehouse, feed, checked, run_time),
-    )
-    deliveries = checked.select("source_dataset", *DELIVERY_KEY).distinct()
+    with staged(warehouse.spark, silver.check_lines(raw)) as checked:
+        run_together(
+            warehouse.spark,
+            partial(silver.upsert_transactions, warehouse, silver.valid_lines(checked)),
+            partial(silver.append_rejects, warehouse, feed, checked, run_time),
+        )
+    deliveries = raw.select("source_dataset", *DELIVERY_KEY).distinct()
     warehouse.append(MERGE_LOG, deliveries.withColumn("merged_at", F.lit(run_time)))
 
 
@@ -103,7 +104,7 @@ def merge_feeds(
     if finished.where(F.col("source_dataset") == HISTORY_FEED).isEmpty():
         undelivered = history.selectExpr("*", "date(NULL) dump_date", "timestamp(NULL) landed_at")
         merge_batch(warehouse, HISTORY_FEED, undelivered, run_time)
-    pending = dumps.join(finished, DELIVERY_KEY, "left_anti")
+    pending = salted_join(dumps, finished, DELIVERY_KEY, "left_anti")
     batches = cut_into_batches(pending, "dump_date", batch_count)
     for batch in batches:
         merge_batch(warehouse, DAILY_FEED, batch, run_time)

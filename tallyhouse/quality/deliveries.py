@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import line_amount, money_total
 from tallyhouse.layers.silver import check_lines
-from tallyhouse.operators.frames import every_day
+from tallyhouse.operators.frames import fill_calendar
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.feeds import DAILY_FEED, FEED_COLUMNS, read_feed
 from tallyhouse.sources.tables import read_table
@@ -30,7 +30,7 @@ def dump_calendar(dumps: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        every_day(sizes, "dump_date")
+        fill_calendar(sizes, "dump_date")
         .withColumn("usual_lines", F.avg("lines").over(four_weeks))
         .select(
             "dump_date",

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.storage import folders
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps that table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds that table."""
-    return folders.exists(spark, _path(data_dir, name))
+    return folders.exists(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))

@@ -51,7 +51,9 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 def _rich_text(element: ElementTree.Element) -> str:
     runs = element.findall("{*}t") + element.findall("{*}r/{*}t")
-    return "".join(run.text or "" for run in runs).replace("_x000D_", "\r")
+    text = "".join(run.text or "" for run in runs)
+    # XML cannot hold control characters, so the format spells them out.
+    return re.sub("_x(00[01][0-9A-F])_", lambda code: chr(int(code[1], 16)), text)
 
 
 def _date_styles(archive: zipfile.ZipFile) -> set[str]:

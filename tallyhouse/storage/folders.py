@@ -3,6 +3,10 @@
 They go through the session's Hadoop client, so they work on any storage that Spark can read.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -29,10 +33,22 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def create_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def create_temporary(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name, which is removed when the application ends."""
+    folder = f"{parent}/tallyhouse-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder like those of `create_temporary` that is removed as soon as the block ends."""
+    folder = create_temporary(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -2,7 +2,8 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,18 +24,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
-    folders.create_temporary(spark, folder)
-    return folder
+    return folders.create_temporary(spark, shared_folder(spark))
 
 
-def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows to a scratch table and read them back, in session `spark` if given.
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Write the rows to a scratch table that lasts until the application ends, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimiser the true
     size of the result, so that it broadcasts it only when it is small.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialise` for one block, so that a job of many batches does not fill the shared folder.
+
+    The rows are read back in `spark`, since those of a streamed batch come in another session.
+    """
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        yield _write_and_read(spark, rows, folder)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.layers.bronze import FILE_LOG, land
 from tallyhouse.sources.deliveries import FILE_SCHEMA
 from tallyhouse.sources.parsed_files import parse_files
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import table_path
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.inbox import for_each_batch, replay
 
@@ -26,5 +26,5 @@ def keep_bronze(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into bronze, and return the rows stored for each."""
-    warehouse = replay(read_table(spark, data_dir, "feed_files"), FILE_SCHEMA, keep_bronze)
+    warehouse = replay(spark, table_path(data_dir, "feed_files"), FILE_SCHEMA, keep_bronze)
     return warehouse.read(FILE_LOG).drop("load_id")

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.layers.silver import check_lines
-from tallyhouse.operators.frames import spread
-from tallyhouse.plans.batches import cut_into_batches
 from tallyhouse.sources.feeds import DAILY_FEED, harmonise
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import table_path
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.warehouse import Warehouse, column_names
+from tallyhouse.storage.warehouse import Warehouse
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -25,13 +23,15 @@ DUMP_SCHEMA = (
     "invoicedate string, unitprice string, customerid string, country string, dump_date date, "
     "landed_at timestamp"
 )
+_FILES_PER_BATCH_OF_COPY = 8
 
 
 def watch(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The stream of rows in the files that appear in a folder."""
-    reader = spark.readStream.schema(schema)
+    """The stream of rows in the files that appear in a folder, however late."""
+    # By default Spark would pass over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
@@ -55,24 +55,43 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(table: DataFrame, schema: str, job: StreamJob, drops: int = 3) -> Warehouse:
-    """Pass a stored table through a job, and return the new warehouse that the job wrote.
+def run_one_batch(writer: DataStreamWriter) -> None:
+    """Process a single batch, which must be waiting, then stop."""
+    query = writer.trigger(processingTime="1000 days").start()
+    try:
+        while not query.awaitTermination(0.1) and not query.lastProgress:
+            pass
+    finally:
+        query.stop()
 
-    The rows are dropped into an inbox unchanged, in order of their first column. The job is
-    stopped before the last drop and resumes from its stored progress, as a scheduled one does.
+
+def _as_inbox(spark: SparkSession, folder: str, schema: str, batches: int) -> tuple[str, int]:
+    """A stored table and its number of files; a copy if it has too few for so many batches."""
+    table = spark.read.schema(schema).parquet(folder)
+    if len(table.inputFiles()) < 2 * batches:
+        folder = scratch_folder(spark)
+        rows_per_file = math.ceil(table.count() / batches / _FILES_PER_BATCH_OF_COPY)
+        table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        table = spark.read.schema(schema).parquet(folder)
+    return folder, len(table.inputFiles())
+
+
+def replay(
+    spark: SparkSession, folder: str, schema: str, job: StreamJob, batches: int = 3
+) -> Warehouse:
+    """Stream a stored table through a job, and return the new warehouse that the job wrote.
+
+    The job stops after its first batch and resumes from its stored progress, as after an upgrade.
     """
-    spark, columns = table.sparkSession, column_names(schema)
-    warehouse, inbox = Warehouse.scratch(spark), scratch_folder(spark)
-    parts = cut_into_batches(table.select(columns), columns[0], drops, is_unique=True)
-    for waiting in (parts[:-1], parts[-1:]):
-        for part in waiting:
-            spread(part, columns[0]).write.mode("append").parquet(inbox)
-        file_count = len(spark.read.schema(schema).parquet(inbox).inputFiles())
-        files_per_batch = math.ceil(file_count / max(len(waiting), 1))
-        catch_up(job(watch(spark, inbox, schema, files_per_batch), warehouse))
+    warehouse = Warehouse.scratch(spark)
+    inbox, file_count = _as_inbox(spark, folder, schema, batches)
+    arrivals = watch(spark, inbox, schema, math.ceil(file_count / batches))
+    if file_count:
+        run_one_batch(job(arrivals, warehouse))
+    catch_up(job(arrivals, warehouse))
     return warehouse
 
 
 def replay_dumps(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
     """`replay` the daily feed of a data folder."""
-    return replay(read_table(spark, data_dir, DAILY_FEED), DUMP_SCHEMA, job)
+    return replay(spark, table_path(data_dir, DAILY_FEED), DUMP_SCHEMA, job)

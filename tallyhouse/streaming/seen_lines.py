@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.layers.silver import LINE_KEY
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.warehouse import Table, Warehouse
 
 
@@ -20,7 +20,7 @@ def seen_lines_table(job_name: str) -> Table:
 
 def remember(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[date]:
     """Append the batch's new line keys, and return the months that any of its lines fall into."""
-    keys = materialise(batch.select(*LINE_KEY).distinct(), warehouse.spark)
-    months = table.partitions_touched(keys)
-    warehouse.append_new(table, keys, LINE_KEY, months)
+    with staged(warehouse.spark, batch.select(*LINE_KEY).distinct()) as keys:
+        months = table.partitions_touched(keys)
+        warehouse.append_new(table, keys, LINE_KEY, months)
     return months

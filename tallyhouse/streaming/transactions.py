@@ -17,7 +17,7 @@ from tallyhouse.layers import silver
 from tallyhouse.layers.gold import fact_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.warehouse import Table, Warehouse
 from tallyhouse.streaming.inbox import checked_dump_lines, for_each_batch, replay_dumps
 
@@ -57,12 +57,12 @@ def keep_transactions(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     warehouse.create(LIVE_TRANSACTIONS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = materialise(batch, warehouse.spark)
-        run_together(
-            warehouse.spark,
-            partial(_upsert_and_count, warehouse, silver.valid_lines(checked), batch_id),
-            partial(silver.append_rejects, warehouse, DAILY_FEED, checked, datetime.now(UTC)),
-        )
+        with staged(warehouse.spark, batch) as checked:
+            run_together(
+                warehouse.spark,
+                partial(_upsert_and_count, warehouse, silver.valid_lines(checked), batch_id),
+                partial(silver.append_rejects, warehouse, DAILY_FEED, checked, datetime.now(UTC)),
+            )
 
     return for_each_batch(checked_dump_lines(dumps), warehouse, "transactions", apply)
 
@@ -72,7 +72,8 @@ def keep_product_days(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     warehouse.create(LIVE_PRODUCT_DAYS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months = silver.upsert_transactions(warehouse, materialise(batch, warehouse.spark))
+        with staged(warehouse.spark, batch) as lines:
+            months = silver.upsert_transactions(warehouse, lines)
         totals = (
             fact_sales(warehouse.read(silver.TRANSACTIONS, months))
             .groupBy("stock_code", "date_id")

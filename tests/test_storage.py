@@ -1,13 +1,14 @@
 """Warehouse tables and the shared scratch folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
-from tallyhouse.storage.scratch import materialise, shared_folder
+from tallyhouse.storage.scratch import materialise, shared_folder, staged
 from tallyhouse.storage.warehouse import Table
 from tests.results import files_of, rows_of
 
@@ -66,6 +67,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_staged_rows_are_gone_after_their_block(spark, rows):
+    with staged(spark, rows) as stored:
+        assert rows_of(stored) == rows_of(rows)
+        folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists()
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,7 +1,7 @@
 """Streaming jobs under the worst delivery: newest rows first, with a batch that is replayed."""
 
+import os
 from functools import partial
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +11,7 @@ from tallyhouse.catalog.records import load_catalog
 from tallyhouse.layers import bronze, silver
 from tallyhouse.sources.deliveries import FILE_SCHEMA
 from tallyhouse.streaming import demand, files, monitor, transactions, visits
-from tallyhouse.streaming.inbox import DUMP_SCHEMA, catch_up, for_each_batch, watch
+from tallyhouse.streaming.inbox import DUMP_SCHEMA, catch_up, for_each_batch, replay, watch
 from tests import shop
 from tests.plain_files import read_plainly
 from tests.results import assert_same, defined, rows_of
@@ -52,6 +52,22 @@ def stream_dumps(stream_badly, awkward_dir):
     return partial(stream_badly, table_path=path, schema=DUMP_SCHEMA)
 
 
+@pytest.mark.parametrize("file_count", [1, 7])
+def test_a_replay_delivers_each_row_once_in_three_batches_and_two_runs(spark, tmp_path, file_count):
+    folder, runs = tmp_path / "table", []
+    spark.range(100, numPartitions=file_count).write.parquet(str(folder))
+    for years, file in enumerate(folder.glob("*.parquet")):
+        os.utime(file, (0, years * 365 * 86_400))
+
+    def job(stream, warehouse):
+        runs.append(batches := [])
+        return for_each_batch(stream, warehouse, "ids", lambda new, _: batches.append(rows_of(new)))
+
+    replay(spark, str(folder), "id bigint", job)
+    assert [len(batches) for batches in runs] == [1, 2]
+    assert sorted(row for batch in sum(runs, []) for row in batch) == rows_of(spark.range(100))
+
+
 def test_lines_are_counted_and_rejected_once(stream_dumps, warehouse, awkward_dir):
     stream_dumps(transactions, transactions.keep_transactions)
     lines = warehouse.read(transactions.LIVE_TRANSACTIONS).drop("counted_through_batch")
@@ -92,7 +108,7 @@ def test_a_late_line_bridges_two_visits_across_a_month_end(spark, warehouse, tmp
         catch_up(visits.keep_visits(watch(spark, str(inbox), DUMP_SCHEMA), warehouse))
         return rows_of(warehouse.read(visits.VISITS).select("visit_start", "line_count"))
 
-    inbox = Path(tmp_path, "inbox")
+    inbox = tmp_path / "inbox"
     assert len(arrive("apart", "2024-01-31 23:40:00", "2024-02-01 00:40:00")) == 2
     bridged = (utc("2024-01-31 23:40"), 3)
     assert arrive("late", "2024-02-01 00:10:00") == [bridged]
