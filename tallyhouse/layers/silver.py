@@ -32,6 +32,8 @@ BAD_CUSTOMER = "Cliente no válido"
 
 # Lines that agree in these columns are one line, whatever their price, description or country.
 LINE_KEY = ("invoice_no", "stock_code", "customer_id", "invoice_date", "quantity")
+# Sorting is fastest when the first column mostly decides, and the feeds come nearly in time order.
+LINE_SORT_KEY = ("invoice_date", *(name for name in LINE_KEY if name != "invoice_date"))
 LINE_SCHEMA = (
     "source_dataset string, source_row bigint, invoice_no string, stock_code string, "
     "description string, quantity int, invoice_date timestamp, unit_price decimal(18,4), "
@@ -131,11 +133,9 @@ def rejected_lines(checked: DataFrame, run_time: datetime) -> DataFrame:
 
 def deduplicate(valid: DataFrame, **measures: Column) -> DataFrame:
     """The latest line of each line key, with any `measures` over all lines of the key."""
-    # Sorting is fastest when the first column mostly decides, and feeds come nearly in time order.
-    key = ["invoice_date", *(name for name in LINE_KEY if name != "invoice_date")]
     if measures:
-        return keep_last_with_measures(valid, key, arrival_order(), **measures)
-    return keep_last(valid, key, arrival_order())
+        return keep_last_with_measures(valid, LINE_SORT_KEY, arrival_order(), **measures)
+    return keep_last(valid, LINE_SORT_KEY, arrival_order())
 
 
 def replace_rejects(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.measures import line_amount, money_total, percent, total
-from tallyhouse.layers.silver import LINE_KEY, load_checked_lines
+from tallyhouse.layers.silver import LINE_KEY, LINE_SORT_KEY, load_checked_lines
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.sources.feeds import DAILY_FEED, FEEDS, HISTORY_FEED
 
@@ -23,7 +23,8 @@ def _feeds_side_by_side(checked: DataFrame) -> DataFrame:
             F.max_by("unit_price", row).alias(f"{side}_price"),
             F.max_by("description", row).alias(f"{side}_description"),
         ]
-    return checked.groupBy(*LINE_KEY, F.isnull("rejection_reason").alias("is_valid")).agg(*measures)
+    is_valid = F.isnull("rejection_reason").alias("is_valid")
+    return checked.groupBy(*LINE_SORT_KEY, is_valid).agg(*measures)
 
 
 def _line_fates(checked: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import percent, ratio
-from tallyhouse.layers.silver import has_product_code, load_transactions
+from tallyhouse.layers.silver import has_product_code, load_checked_lines, valid_lines
 from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.itemsets import Baskets
 
@@ -44,16 +44,21 @@ def rank_by_joint_purchases(pairs: DataFrame) -> DataFrame:
     return page_rank(edges).toDF("stock_code", "neighbours", "centrality")
 
 
+def _load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines. Copies of a line add nothing to a basket, so they need not be dropped."""
+    return valid_lines(load_checked_lines(spark, data_dir))
+
+
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that are bought together."""
-    return pairs_bought_together(load_transactions(spark, data_dir), min_baskets)
+    return pairs_bought_together(_load_lines(spark, data_dir), min_baskets)
 
 
 def frequent_baskets(
     spark: SparkSession, data_dir: str, min_baskets: int = 20, max_size: int = 4
 ) -> DataFrame:
     """The sets of products that are often bought together, as candidates for bundles."""
-    return sets_bought_together(load_transactions(spark, data_dir), min_baskets, max_size)
+    return sets_bought_together(_load_lines(spark, data_dir), min_baskets, max_size)
 
 
 def copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type has min/max statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load runs the same steps batch after batch; the default would compile each of them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

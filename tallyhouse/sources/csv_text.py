@@ -60,3 +60,8 @@ def fields(record: Column) -> Column:
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     unquoted = F.transform(as_written, _unquote)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def most_fields(record: Column) -> Column:
+    """The number of fields that a record has if none of its commas is quoted."""
+    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(","))) + 1

@@ -142,18 +142,20 @@ class Warehouse:
         """Replace the whole table, even with no rows.
 
         `measures` are aggregates over the rows, taken while they are written and returned by name.
-        Rows read from a table that is split in the same way need no shuffle to `regroup` them.
+        Rows need no shuffle to `regroup` them if each task holds those of few partitions anyway.
         """
         return self._write(table, rows, "overwrite", measures, regroup=regroup)
 
-    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+    def store(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self.replace(table, rows)
+        self.replace(table, rows, regroup=regroup)
         if table.schema:
             return self.read(table)
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection, *, regroup: bool = True
+    ) -> None:
         """Replace the given partitions with the rows and leave all others alone.
 
         The rows may be computed from the table itself: Spark swaps the partitions in only after
@@ -161,7 +163,7 @@ class Warehouse:
         """
         column = table.partition_column
         measures = {"partitions": F.collect_set(column)}
-        written = self._write(table, rows, "overwrite", measures, "dynamic")["partitions"]
+        written = self._write(table, rows, "overwrite", measures, "dynamic", regroup)["partitions"]
         for value in set(partitions) - set(written):
             if not re.fullmatch(r"[\w-]+", str(value)):
                 raise ValueError(f"{value!r} is not a partition of {table.name}")
