@@ -22,6 +22,8 @@ MIN_ADDED_CONFIDENCE = 0.05
 POPULARITY_WEIGHT = 0.4
 
 _OWNER = ["customer_id", "stock_code"]
+# Offers are many, so they go by the product's place among the bestsellers and not by its code.
+_OFFER = ["customer_id", "place"]
 _PLACES_PER_TASK = 1_000
 
 
@@ -58,7 +60,8 @@ def _popular_offers(customers: DataFrame, bestsellers: DataFrame, list_size: int
         .repartition("customer_id", "block")
         .select("customer_id", F.explode(F.sequence("block", block_end)).alias("place"))
     )
-    return salted_join(places, bestsellers, ["place"]).select("customer_id", "offer", "popularity")
+    # The optimiser sizes the places by the customers that they grew from: forbid broadcast.
+    return salted_join(places.hint("merge"), bestsellers, ["place"]).select(*_OFFER, "popularity")
 
 
 def recommend(lines: DataFrame, list_size: int = 10) -> DataFrame:
@@ -70,25 +73,31 @@ def recommend(lines: DataFrame, list_size: int = 10) -> DataFrame:
         )
     )
     bestsellers = materialise(_bestsellers(owned, customers.count()))
-    rules = materialise(salted_join(_association_rules(lines), bestsellers, ["offer"]))
+    rules = materialise(
+        salted_join(_association_rules(lines), bestsellers, ["offer"]).drop("offer")
+    )
+    names = bestsellers.select(F.col("offer").alias("stock_code"), "place")
 
     # A longer history weighs more against popularity, but less than in proportion.
-    vote = F.col("added_confidence") * F.col("count") / F.sqrt("purchases")
-    voters = salted_join(owned, customers, ["customer_id"])
+    weight = (F.col("count") / F.sqrt("purchases")).alias("weight")
+    voters = salted_join(owned, customers, ["customer_id"]).select(*_OWNER, weight)
     votes = salted_join(voters, rules, ["stock_code"]).select(
-        "customer_id", "offer", "popularity", vote.alias("vote")
+        *_OFFER, "popularity", (F.col("added_confidence") * F.col("weight")).alias("vote")
     )
+    vetoes = salted_join(owned, names, ["stock_code"]).select(*_OFFER, F.lit(True).alias("veto"))
     score = F.zeroifnull(F.sum("vote")) + POPULARITY_WEIGHT * F.max("popularity")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    return (
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    lists = materialise(
         _popular_offers(customers, bestsellers, list_size)
         .unionByName(votes, allowMissingColumns=True)
-        .groupBy("customer_id", F.col("offer").alias("stock_code"))
-        .agg(F.round(score, 12).alias("score"))
-        .join(owned, _OWNER, "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("list_rank"), "stock_code")
+        .unionByName(vetoes, allowMissingColumns=True)
+        .groupBy(_OFFER)
+        .agg(F.when(F.count("veto") == 0, score.cast("float")).alias("score"))
+        .where(F.isnotnull("score"))
+        .select(*_OFFER, F.row_number().over(best_first).alias("list_rank"))
         .where(F.col("list_rank") <= list_size)
     )
+    return salted_join(lists, names, ["place"]).select("customer_id", "list_rank", "stock_code")
 
 
 def backtest_recommendations(fact: DataFrame, test_days: int = 90) -> DataFrame:

@@ -1,15 +1,15 @@
 """Exact frequent itemsets that do not spell out the subsets of a large basket.
 
 Pairs are found by prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins
-in Data Cleaning", 2006). Each item holds back its `min_count - 1` largest baskets. Two items that
-share `min_count` baskets must still share one that neither holds back, so only the other baskets
-propose pairs, and the held-back ones are looked up for the pairs proposed. Larger sets grow from
-smaller frequent ones, again by lookups.
+in Data Cleaning", 2006). Each item holds back its largest baskets, fewer than `min_count`. Two
+items that share `min_count` baskets must still share some that neither holds back, so only the
+other baskets propose pairs, and the held-back ones are looked up for the pairs proposed. Larger
+sets grow from smaller frequent ones, again by lookups.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import spread, union_all
@@ -18,122 +18,166 @@ from tallyhouse.storage.scratch import materialise
 
 # Up to this size, pairing a basket's items is cheaper than looking them up.
 SMALL_BASKET = 64
+# An item holds back all that it may only if the last of these is so many times larger. With one
+# fewer, a pair must meet twice to be proposed, which spares the lookups for chance meetings.
+_HUGE_FACTOR = 16
 # A basket that proposes pairs for more items than this is shared among tasks.
 _ITEMS_PER_TASK = 256
-_PAIR = ("item_a", "count_a", "item_b", "count_b")
 
 
 @dataclass(frozen=True)
 class Baskets:
     """Baskets prepared for finding the sets of items that at least `min_count` of them hold.
 
-    `entries` has one row per basket and frequent item: the item's `count` of baskets, how many of
-    them it has `held` back, and whether this one `is_held`. `total` is the number of baskets.
+    `items` has each frequent `item` with its `count` of baskets and an `id` that rises with that.
+    `entries` has one row per basket and such `id`: whether the basket `is_large`, whether it
+    `is_held` back by the item, and how many the item has `held`. `total` counts all baskets.
     """
 
+    items: DataFrame
     entries: DataFrame
     total: int
     min_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, min_count: int, small_basket: int = SMALL_BASKET) -> "Baskets":
-        """Prepare rows of `basket` and `item`; repeats count once."""
-        items = materialise(rows.select("basket", "item").distinct())
-        sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-        large = materialise(sizes.where(F.col("size") > small_basket))
-        largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+        """Prepare rows of `basket` and `item`, neither null; repeats count once."""
+        contents = materialise(rows.select("basket", "item").distinct())
+        size, place = F.col("size"), F.col("place")
+        # All small baskets share one row, without a name.
+        sizes = materialise(
+            contents.groupBy("basket")
+            .agg(F.count("*").alias("size"))
+            .groupBy(F.when(size > small_basket, F.col("basket")).alias("basket"))
+            .agg(F.max(size).alias("size"), F.count("*").alias("baskets"))
+        )
+        largest_first = Window.partitionBy("item").orderBy(size.desc(), "basket")
         held = materialise(
-            salted_join(items, large, ["basket"])
+            salted_join(contents, sizes, ["basket"])
             .withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") < min_count)
+            .where(place < min_count)
+            .where((place < min_count - 1) | (size > _HUGE_FACTOR * small_basket))
             .select("basket", "item", F.lit(True).alias("is_held"))
         )
-        frequent = materialise(
-            items.unionByName(held, allowMissingColumns=True)
+        items = materialise(
+            contents.unionByName(held, allowMissingColumns=True)
             .groupBy("item")
             .agg(F.count_if(F.isnull("is_held")).alias("count"), F.count("is_held").alias("held"))
             .where(F.col("count") >= min_count)
+            .orderBy("count", "item")
+            .withColumn("id", F.monotonically_increasing_id())
+        )
+        sized = salted_join(contents, sizes.select("basket", "size"), ["basket"], "left")
+        entries = (
+            salted_join(sized, items, ["item"])
+            .join(held, ["basket", "item"], "left")
+            .withColumns({"is_large": size.isNotNull(), "is_held": F.isnotnull("is_held")})
+            .select("basket", "id", "is_large", "is_held", "held")
         )
-        entries = salted_join(items, frequent, ["item"]).join(held, ["basket", "item"], "left")
-        return cls(materialise(entries.fillna({"is_held": False})), sizes.count(), min_count)
+        total = sizes.agg(F.sum("baskets")).first()[0] or 0
+        return cls(items.select("id", "item", "count"), materialise(entries), total, min_count)
 
     def pairs(self) -> DataFrame:
-        """The frequent pairs: `item_a` < `item_b`, their own basket counts and `together`."""
-        proposed = materialise(self._proposed_pairs())
-        found = self._held_back_hits(proposed).withColumn("together", F.lit(1))
-        return (
-            proposed.unionByName(found)
-            .groupBy(*_PAIR)
-            .agg(F.sum("together").alias("together"))
-            .where(F.col("together") >= self.min_count)
-        )
+        """The frequent pairs: structs `a` < `b` of `item` and `count`, and their `together`."""
+        pairs = self._id_pairs()
+        named = self.items.select("id", F.struct("item", "count"))
+        for side in "ab":
+            pairs = salted_join(pairs, named.toDF(side, f"named_{side}"), [side])
+        both = ["named_a", "named_b"]
+        return pairs.select(F.least(*both).alias("a"), F.greatest(*both).alias("b"), "together")
 
     def itemsets(self, max_size: int) -> DataFrame:
         """The frequent sets of two to `max_size` items: sorted `items` and `together`."""
         # Sets grow rarest item first, which leaves a popular item few others to be extended by.
-        rarest_first = F.when(
-            F.col("count_a") <= F.col("count_b"), F.array("item_a", "item_b")
-        ).otherwise(F.array("item_b", "item_a"))
-        pairs = materialise(self.pairs().select(rarest_first.alias("items"), "together"))
-        levels = [pairs]
-        occurrences = self.entries.select("basket", F.array("item").alias("items"))
+        pairs = self._id_pairs()
+        levels = [pairs.select(F.array("a", "b").alias("ids"), "together")]
         for size in range(3, max_size + 1):
             candidates = materialise(_candidates(levels[-1], pairs, size))
             if candidates.isEmpty():
                 break
             if size == 3:
-                stems = candidates.select(F.slice("items", 1, 2).alias("items")).distinct()
-                occurrences = self._extend(occurrences, stems, 2)
-            occurrences = self._extend(occurrences, candidates, size)
-            counted = occurrences.groupBy("items").agg(F.count("*").alias("together"))
-            levels.append(counted.where(F.col("together") >= self.min_count))
-        return union_all(levels).withColumn("items", F.sort_array("items"))
+                members = self._members_of(candidates)
+                singles = members.select("basket", "signature", F.array("id").alias("ids"))
+                stems = candidates.select(F.slice("ids", 1, 2).alias("ids")).distinct()
+                occurrences = _extend(singles, stems, members)
+            occurrences = _extend(occurrences, candidates, members)
+            counted = occurrences.groupBy("ids").agg(F.count("*").alias("together"))
+            levels.append(materialise(counted.where(F.col("together") >= self.min_count)))
+        return (
+            salted_join(union_all(levels).withColumn("id", F.explode("ids")), self.items, ["id"])
+            .groupBy("ids", "together")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select("items", "together")
+        )
+
+    def _id_pairs(self) -> DataFrame:
+        """The frequent pairs of ids `a` < `b`, stored, with the baskets they are `together` in."""
+        proposed = materialise(self._proposed_pairs())
+        return materialise(
+            proposed.union(self._held_back_hits(proposed).select("a", "b", F.lit(1)))
+            .groupBy("a", "b")
+            .agg(F.sum("together").alias("together"))
+            .where(F.col("together") >= self.min_count)
+        )
 
     def _proposed_pairs(self) -> DataFrame:
         """Pairs counted where neither item holds back, unless they cannot become frequent."""
-        free = self.entries.where(~F.col("is_held")).select("basket", "item", "count", "held")
-        left, right = (free.toDF("basket", f"item_{s}", f"count_{s}", f"held_{s}") for s in "ab")
+        free = self.entries.where(~F.col("is_held")).select("basket", "id", "held")
+        left, right = (free.toDF("basket", side, f"held_{side}") for side in "ab")
+        still_possible = F.max(F.least("held_a", "held_b"))
         return (
-            salted_join(spread(left, "item_a"), right, ["basket"], "inner", _ITEMS_PER_TASK)
-            .where(F.col("item_a") < F.col("item_b"))
-            .groupBy(*_PAIR, F.least("held_a", "held_b").alias("still_possible"))
-            .agg(F.count("*").alias("together"))
+            salted_join(spread(left, "a"), right, ["basket"], "inner", _ITEMS_PER_TASK)
+            .where(F.col("a") < F.col("b"))
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("together"), still_possible.alias("still_possible"))
             .where(F.col("together") + F.col("still_possible") >= self.min_count)
             .drop("still_possible")
         )
 
     def _held_back_hits(self, proposed: DataFrame) -> DataFrame:
         """One row per pair and basket that holds both items and that one of them held back."""
-        held = self.entries.where("is_held").select("basket", "item")
-        directed = proposed.select(
-            *_PAIR, F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "other")
-        )
-        others = self.entries.where(F.col("held") > 0).select(
-            "basket", F.col("item").alias("other"), "is_held"
-        )
-        hits = salted_join(salted_join(directed, held, ["item"]), others, ["basket", "other"])
-        seen_from_both_sides = F.col("is_held") & (F.col("item") > F.col("other"))
-        return hits.where(~seen_from_both_sides).select(*_PAIR)
-
-    def _extend(self, occurrences: DataFrame, sets: DataFrame, size: int) -> DataFrame:
-        """The baskets of each set, given those of the set without its last item."""
-        steps = sets.select(
-            F.slice("items", 1, size - 1).alias("items"), F.element_at("items", -1).alias("item")
-        )
-        wanted = salted_join(occurrences, steps, ["items"])
-        found = wanted.join(self.entries, ["basket", "item"], "left_semi")
-        return materialise(
-            found.select("basket", F.array_append("items", F.col("item")).alias("items"))
-        )
+        in_large = materialise(self.entries.where("is_large").select("id", "basket", "is_held"))
+        both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("id", "other")
+        held = in_large.where("is_held").drop("is_held")
+        others = in_large.toDF("other", "basket", "other_holds")
+        lookups = salted_join(proposed.select("a", "b", both_ways), held, ["id"])
+        hits = salted_join(lookups, others, ["other", "basket"])
+        seen_from_both_sides = F.col("other_holds") & (F.col("id") > F.col("other"))
+        return hits.where(~seen_from_both_sides)
+
+    def _members_of(self, sets: DataFrame) -> DataFrame:
+        """The entries of the items in any of the sets, each with its basket's `signature`.
+
+        That has one bit set per item, and so rules out most lookups before they are shuffled.
+        """
+        ids = materialise(sets.select(F.explode("ids").alias("id")).distinct())
+        members = salted_join(self.entries.select("id", "basket"), ids, ["id"], "left_semi")
+        signatures = members.groupBy("basket").agg(F.bit_or(_bit_of_id()).alias("signature"))
+        return materialise(salted_join(members, signatures, ["basket"]))
+
+
+def _bit_of_id() -> Column:
+    return F.expr("shiftleft(1L, pmod(hash(id), 64))")
+
+
+def _extend(occurrences: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The baskets of each set, given those of the set without its last item."""
+    steps = sets.select(
+        F.slice("ids", 1, F.size("ids") - 1).alias("ids"), F.element_at("ids", -1).alias("id")
+    )
+    may_hold = F.col("signature").bitwiseAND(_bit_of_id()) != 0
+    lookups = salted_join(occurrences, steps, ["ids"]).where(may_hold)
+    found = salted_join(lookups, members.select("id", "basket"), ["id", "basket"], "left_semi")
+    grown = F.array_append("ids", F.col("id")).alias("ids")
+    return materialise(found.select("basket", "signature", grown))
 
 
 def _candidates(frequent: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """Frequent sets extended by a partner of their last item that could also take its place."""
-    partners = pairs.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("next"))
-    ends = frequent.select("items", F.element_at("items", -1).alias("last"))
-    grown = salted_join(ends, partners, ["last"]).select(
-        F.array_append("items", F.col("next")).alias("items"),
-        F.array_append(F.slice("items", 1, size - 2), F.col("next")).alias("sibling"),
+    ends = frequent.select("ids", F.element_at("ids", -1).alias("a"))
+    grown = salted_join(ends, pairs.select("a", "b"), ["a"]).select(
+        F.array_append("ids", F.col("b")).alias("ids"),
+        F.array_append(F.slice("ids", 1, size - 2), F.col("b")).alias("sibling"),
     )
-    siblings = frequent.select(F.col("items").alias("sibling"))
-    return grown.join(siblings, "sibling", "left_semi").select("items")
+    siblings = frequent.select(F.col("ids").alias("sibling"))
+    return grown.join(siblings, "sibling", "left_semi").select("ids")

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import materialise
+
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
+_SAMPLED_PER_SALT = 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,7 +32,7 @@ def salts_for(row_count: Column, rows_per_salt: int = ROWS_PER_SALT) -> Column:
 
 
 def one_salt(salts: Column, *identity: Column | str) -> Column:
-    """The part that a row goes to. It follows from the row's values, so a retry picks the same."""
+    """The part that a row goes to. It is a hash and not a draw, so a retry picks the same."""
     return F.pmod(F.xxhash64(*identity), salts)
 
 
@@ -38,6 +41,24 @@ def every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
+def _hot_keys(rows: DataFrame, key: list[str], rows_per_salt: int) -> DataFrame:
+    """The keys worth splitting, with their `_salts`. Any such list gives the same joined rows.
+
+    So a sample will do, but it is stored, for both sides must see the same. The list has a fixed
+    greatest length; a key beyond it holds under a ten-thousandth of the rows and stays unsplit.
+    """
+    share = min(_SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    return materialise(
+        rows.select(key)
+        .sample(share, seed=0)
+        .groupBy(key)
+        .agg(salts_for(F.count("*") / share, rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), *key)
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -48,24 +69,19 @@ def salted_join(
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
     A `lookup` that is small enough is left for Spark to broadcast, and no row moves. Otherwise the
-    rows are read once more to count their keys, so pass stored ones. Each hot key is split in
-    proportion to its size, and only its `lookup` rows are copied. The list of hot keys has a fixed
-    greatest length; a key beyond it holds under a ten-thousandth of the rows and is joined unsplit.
+    rows are read once more to find their hot keys, so pass stored ones. Each hot key is split in
+    proportion to its size, and only its `lookup` rows are copied.
     """
     key = list(key)
-    if fits_broadcast(lookup):
+    hot_keys = None if fits_broadcast(lookup) else _hot_keys(rows, key, rows_per_salt)
+    if hot_keys is None or hot_keys.isEmpty():
         return rows.join(lookup, key, how)
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .agg(salts_for(F.count("*"), rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *key)
-        .limit(MAX_HOT_KEYS)
-    )
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(side, hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
+        marked = join_null_safe(side, F.broadcast(hot_keys), key, "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
 
-    split = with_salt(rows, one_salt(salts, *rows.columns))
+    # Rows that are equal in every column are still told apart by the partition they come from.
+    split = with_salt(rows, one_salt(salts, F.spark_partition_id(), *rows.columns))
     return split.join(with_salt(lookup, every_salt(salts)), [*key, "_salt"], how).drop("_salt")

@@ -18,12 +18,12 @@ def pairs_bought_together(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of products in at least `min_baskets` baskets, with confidence and lift."""
     baskets = _baskets(lines, min_baskets)
     return baskets.pairs().select(
-        F.col("item_a").alias("code_a"),
-        F.col("item_b").alias("code_b"),
+        F.col("a.item").alias("code_a"),
+        F.col("b.item").alias("code_b"),
         F.col("together").alias("pair_baskets"),
-        ratio("together", "count_a").alias("confidence_a_to_b"),
-        ratio("together", "count_b").alias("confidence_b_to_a"),
-        (ratio("together", "count_a") * ratio(F.lit(baskets.total), "count_b")).alias("lift"),
+        ratio("together", "a.count").alias("confidence_a_to_b"),
+        ratio("together", "b.count").alias("confidence_b_to_a"),
+        (ratio("together", "a.count") * ratio(F.lit(baskets.total), "b.count")).alias("lift"),
     )
 
 

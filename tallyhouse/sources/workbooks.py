@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -24,6 +25,7 @@ _SCHEMA = (
     "file_id bigint, feed string, file_name string, is_damaged boolean, header array<string>, "
     "record_no bigint, fields array<string>"
 )
+_RECORDS_PER_BATCH = 10_000
 # The number formats that the standard predefines for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 # Quoted, bracketed and escaped parts of a number format, whose letters stand for nothing.
@@ -82,6 +84,7 @@ def read_first_sheet(content: bytes) -> list[list[str]]:
     """
     archive = zipfile.ZipFile(io.BytesIO(content))
     book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    namespace = book.tag.removesuffix("workbook")
     links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
     sheet = book.findall("{*}sheets/{*}sheet")[0]
     link_id = [value for name, value in sheet.items() if name.endswith("}id")][0]
@@ -95,7 +98,7 @@ def read_first_sheet(content: bytes) -> list[list[str]]:
     day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
     def text_of(cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
+        kind, value = cell.get("t", "n"), cell.findtext(namespace + "v", "")
         if kind == "inlineStr":
             return "".join(map(_rich_text, cell.iterfind("{*}is")))
         if value and kind == "s":
@@ -107,7 +110,7 @@ def read_first_sheet(content: bytes) -> list[list[str]]:
     rows = []
     for row in _elements(archive, posixpath.join("xl", target).lstrip("/"), "row"):
         cells, index = {}, -1
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(namespace + "c"):
             index = _column_index(cell.get("r")) if cell.get("r") else index + 1
             if text := text_of(cell):
                 cells[index] = text
@@ -116,14 +119,20 @@ def read_first_sheet(content: bytes) -> list[list[str]]:
     return rows
 
 
-def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _records(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     for batch in batches:
         for *file, content in batch.itertuples(index=False):
             try:
                 rows, is_damaged = read_first_sheet(content) or [[]], False
             except _DAMAGE:
                 rows, is_damaged = [[]], True
-            yield pd.DataFrame((*file, is_damaged, rows[0], *record) for record in enumerate(rows))
+            yield from ((*file, is_damaged, rows[0], *record) for record in enumerate(rows))
+
+
+def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    records = _records(batches)
+    while batch := list(islice(records, _RECORDS_PER_BATCH)):
+        yield pd.DataFrame(batch)
 
 
 def sheet_records(workbooks: DataFrame) -> DataFrame:
@@ -133,4 +142,6 @@ def sheet_records(workbooks: DataFrame) -> DataFrame:
     workbook `is_damaged`.
     """
     files = workbooks.select("file_id", "feed", "file_name", "file_bytes")
-    return files.mapInPandas(_read_batches, _SCHEMA)
+    # A byte of workbook is far more work than the scan that sized the partitions expects.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id").mapInPandas(_read_batches, _SCHEMA)

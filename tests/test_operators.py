@@ -60,8 +60,10 @@ def test_a_salted_join_equals_a_plain_one(skewed, frame, how):
     assert_same(salted_join(skewed, lookup, ["key"], how, 20), skewed.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(skewed, frame):
-    joined = salted_join(skewed, frame("key label", [("hot", 1)]), ["key"], rows_per_salt=5)
+@pytest.mark.parametrize("columns", [["key", "n"], ["key"]], ids=["distinct_rows", "equal_rows"])
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(skewed, frame, columns):
+    rows = skewed.repartition(64, "n").select(columns)
+    joined = salted_join(rows, frame("key label", [("hot", 1)]), ["key"], rows_per_salt=5)
     tasks = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert max(tasks.values()) < tasks.total() / 3
 
@@ -151,12 +153,13 @@ def test_page_rank_equals_the_power_method(rng, frame):
     assert rows_of(page_rank(frame("a b weight", edges), iterations=7)) == list(expected)
 
 
-def test_itemsets_are_exact_although_large_baskets_are_held_back(rng, frame):
+@pytest.mark.parametrize("small_basket", [1, 6])
+def test_itemsets_are_exact_although_large_baskets_are_held_back(rng, frame, small_basket):
     sizes = [25, 22, 18, 15, 12, 12, 9, *(rng.randint(1, 5) for _ in range(80))]
     baskets = [sorted({0, *rng.sample(range(30), size)}) for size in sizes]
     counts = Counter(s for basket in baskets for k in (2, 3, 4) for s in combinations(basket, k))
     rows = frame("basket item", [(n, item) for n, b in enumerate(baskets) for item in [*b, b[-1]]])
-    found = Baskets.of(rows, min_count=4, small_basket=6).itemsets(4)
+    found = Baskets.of(rows, min_count=4, small_basket=small_basket).itemsets(4)
     assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 4)
 
 

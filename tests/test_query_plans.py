@@ -50,8 +50,10 @@ def test_a_month_of_facts_is_read_without_opening_the_others(spark, small_dir, w
     assert re.search(r"PartitionFilters: \[[^]]*2024-03-01", plan)
 
 
-def test_a_join_is_salted_only_if_its_lookup_is_too_large(spark, as_if_large, plan_of):
-    def is_salted(session) -> bool:
-        return "_salt" in plan_of(salted_join(session.range(100), session.range(10), ["id"]))
+def test_a_join_is_salted_only_for_a_hot_key_and_a_large_lookup(spark, as_if_large, plan_of):
+    def is_salted(session, key: str) -> bool:
+        rows = session.range(1000).selectExpr(f"{key} AS id")
+        return "_salt" in plan_of(salted_join(rows, session.range(10), ["id"], rows_per_salt=50))
 
-    assert is_salted(as_if_large) and not is_salted(spark)
+    assert is_salted(as_if_large, "id % 2")
+    assert not is_salted(as_if_large, "id") and not is_salted(spark, "id % 2")
