@@ -85,14 +85,15 @@ def recommend(lines: DataFrame, list_size: int = 10) -> DataFrame:
         *_OFFER, "popularity", (F.col("added_confidence") * F.col("weight")).alias("vote")
     )
     vetoes = salted_join(owned, names, ["stock_code"]).select(*_OFFER, F.lit(True).alias("veto"))
-    score = F.zeroifnull(F.sum("vote")) + POPULARITY_WEIGHT * F.max("popularity")
+    # Single precision drops the last digits, which depend on the order in which votes are added.
+    score = (F.zeroifnull(F.sum("vote")) + POPULARITY_WEIGHT * F.max("popularity")).cast("float")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     lists = materialise(
         _popular_offers(customers, bestsellers, list_size)
         .unionByName(votes, allowMissingColumns=True)
         .unionByName(vetoes, allowMissingColumns=True)
         .groupBy(_OFFER)
-        .agg(F.when(F.count("veto") == 0, score.cast("float")).alias("score"))
+        .agg(F.when(F.count("veto") == 0, score).alias("score"))
         .where(F.isnotnull("score"))
         .select(*_OFFER, F.row_number().over(best_first).alias("list_rank"))
         .where(F.col("list_rank") <= list_size)

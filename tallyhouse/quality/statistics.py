@@ -162,14 +162,20 @@ def report_sections(warehouse: Warehouse) -> dict[str, DataFrame]:
 
     nulls = report.where(metric == "null_pct").orderBy("source_dataset", F.desc("metric_value"))
     summary = ["count", "mean", "std", "min", *QUARTILES, "max"]
-    main_types = warehouse.read(TYPE_CENSUS).where("is_main_type")
+    main_types = (
+        warehouse.read(TYPE_CENSUS)
+        .where("is_main_type")
+        .groupBy("source_dataset", "value_type")
+        .agg(F.count("*"), F.sort_array(F.collect_list("column_name")))
+        .toDF("source_dataset", "value_type", "column_count", "columns")
+    )
     matrix, numbers = warehouse.read(CORRELATIONS), list(NUMBER_PARSERS)
     return {
         "Shape": side_by_side(report, ["source_dataset"], "metric", ["rows", "columns"]),
         "Nulls": nulls.select(*FEED_COLUMN, F.col("display_value").alias("null_pct")),
         "Numeric columns": side_by_side(report, FEED_COLUMN, "metric", summary),
         "Correlations": side_by_side(matrix, ["source_dataset", "column_a"], "column_b", numbers),
-        "Types": main_types.select(*FEED_COLUMN, "value_type").orderBy(FEED_COLUMN),
+        "Types": main_types.orderBy("source_dataset", F.desc("column_count"), "value_type"),
     }
 
 

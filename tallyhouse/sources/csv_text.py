@@ -64,4 +64,4 @@ def fields(record: Column) -> Column:
 
 def most_fields(record: Column) -> Column:
     """The number of fields that a record has if none of its commas is quoted."""
-    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(","))) + 1
+    return F.size(F.split(record, ","))

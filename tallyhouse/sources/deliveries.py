@@ -48,7 +48,7 @@ def read_drop_folder(
     cannot be split, and always come with theirs.
     """
     found, workbooks = (
-        spark.read.format("binaryFile").load(f"{folder}/*", pathGlobFilter=names)
+        spark.read.format("binaryFile").load(folder, pathGlobFilter=names, recursiveFileLookup=True)
         for names in ("*", "*.xlsx")
     )
     listing = found.select("path", F.col("modificationTime").alias("arrived_at"))

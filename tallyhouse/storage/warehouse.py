@@ -111,10 +111,12 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
 
     def publish(self, *tables: Table) -> None:
-        """Make stored tables available to SQL as `<layer>.<name>`."""
+        """Make stored tables available to SQL as `<layer>.<name>`, unless that name is taken."""
         self.create_namespaces(*{table.layer for table in tables})
         for table in tables:
             name = f"`{self.namespace_prefix}{table.layer}`.`{table.name}`"
+            if self._published_location(name) not in (None, self.path(table)):
+                raise ValueError(f"{name} is not this warehouse's table; use a namespace prefix")
             columns = f"({table.stored_schema})" if table.schema else ""
             split = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
             self.spark.sql(
@@ -188,6 +190,13 @@ class Warehouse:
         stored = self.read(table, only).select(*key)
         self.append(table, join_null_safe(rows, stored, key, "left_anti"))
 
+    def _published_location(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(name):
+            return None
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        locations = [row.data_type for row in details if row.col_name == "Location"]
+        return folders.qualify(self.spark, locations[-1]) if locations else ""
+
     def _write(
         self,
         table: Table,

@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # They also write many tiny files, which need neither checksum files nor large buffers.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.buffer.pageSize": "2m",
         # Far from UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

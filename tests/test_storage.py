@@ -1,5 +1,6 @@
 """Warehouse tables and the shared scratch folder."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -62,6 +63,16 @@ def test_sql_sees_a_table_as_last_published(spark, warehouse, rows):
         assert rows_of(seen) == rows_of(state)
 
 
+def test_publishing_leaves_another_table_of_the_same_name_alone(warehouse, rows):
+    other = replace(warehouse, location=f"{warehouse.location}/Ana's copy")
+    for each in (other, warehouse):
+        each.replace(MONTHLY, rows)
+    other.publish(MONTHLY)
+    other.publish(MONTHLY)
+    with pytest.raises(ValueError, match="namespace prefix"):
+        warehouse.publish(MONTHLY)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     (file,) = materialise(rows).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
