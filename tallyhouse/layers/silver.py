@@ -138,6 +138,16 @@ def deduplicate(valid: DataFrame, **measures: Column) -> DataFrame:
     return keep_last(valid, LINE_SORT_KEY, arrival_order())
 
 
+def merge_lines(stored: DataFrame, arrived: DataFrame, **measures: Column) -> DataFrame:
+    """`deduplicate` two sets of lines that have no copies within themselves.
+
+    No key is hot any more, so the lines can be shuffled into even ranges of time. That one shuffle
+    also groups them by month, ready to be written.
+    """
+    rivals = stored.unionByName(arrived, allowMissingColumns=True)
+    return deduplicate(rivals.repartitionByRange(*LINE_SORT_KEY), **measures)
+
+
 def replace_rejects(
     warehouse: Warehouse, feed: str, checked: DataFrame, run_time: datetime
 ) -> None:
@@ -192,8 +202,9 @@ def upsert_transactions(warehouse: Warehouse, valid: DataFrame) -> list:
     """
     warehouse.create(TRANSACTIONS)
     months = TRANSACTIONS.partitions_touched(valid)
-    rivals = warehouse.read(TRANSACTIONS, months).unionByName(valid.select(LINE_COLUMNS))
-    warehouse.replace_partitions(TRANSACTIONS, deduplicate(rivals), months)
+    arrived = deduplicate(valid.select(LINE_COLUMNS))
+    merged = merge_lines(warehouse.read(TRANSACTIONS, months), arrived)
+    warehouse.replace_partitions(TRANSACTIONS, merged, months, regroup=False)
     return months
 
 

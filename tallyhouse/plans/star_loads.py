@@ -66,10 +66,10 @@ def refresh_star(warehouse: Warehouse, valid: DataFrame) -> None:
     Only the months that the lines fall into are rebuilt. The transactions are written last: as
     long as they are unchanged, a refresh that failed does the same work again when it is rerun.
     """
-    new_lines = materialise(valid.select(silver.LINE_COLUMNS))
+    new_lines = materialise(silver.deduplicate(valid.select(silver.LINE_COLUMNS)))
     months = TRANSACTIONS.partitions_touched(new_lines)
     before = warehouse.read(TRANSACTIONS, months)
-    after = materialise(silver.deduplicate(before.unionByName(new_lines)))
+    after = materialise(silver.merge_lines(before, new_lines))
     other_months = warehouse.read(TRANSACTIONS, ~F.col(MONTH_PARTITION).isin(months))
 
     def upsert_dimension(
@@ -85,15 +85,16 @@ def refresh_star(warehouse: Warehouse, valid: DataFrame) -> None:
         ]
         warehouse.update(table, build(union_all(rows.select(key, attribute) for rows in sources)))
 
+    replace_months = partial(warehouse.replace_partitions, partitions=months, regroup=False)
     run_together(
         warehouse.spark,
         partial(upsert_dimension, DIM_PRODUCTS, gold.dim_products, "stock_code", "description"),
         partial(
             upsert_dimension, DIM_CUSTOMERS, gold.dim_customers, "customer_id", "is_guest_customer"
         ),
-        partial(warehouse.replace_partitions, FACT_SALES, gold.fact_sales(after), months),
+        partial(replace_months, FACT_SALES, gold.fact_sales(after)),
     )
-    warehouse.replace_partitions(TRANSACTIONS, after, months)
+    replace_months(TRANSACTIONS, after)
 
 
 def product_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:

@@ -39,17 +39,15 @@ LIVE_PRODUCT_DAYS = Table(
 def _upsert_and_count(warehouse: Warehouse, valid: DataFrame, batch_id: int) -> None:
     """Each row notes the batch it is counted through, so a replayed one is not counted again."""
     months = LIVE_TRANSACTIONS.partitions_touched(valid)
-    rivals = warehouse.read(LIVE_TRANSACTIONS, months).unionByName(
-        valid.select(silver.LINE_COLUMNS), allowMissingColumns=True
-    )
     counted_through = F.max("counted_through_batch")
-    arrivals = F.when(counted_through >= batch_id, 0).otherwise(F.count_if(F.isnull("times_seen")))
-    merged = silver.deduplicate(
-        rivals,
+    arrivals = F.when(counted_through >= batch_id, 0).otherwise(total("arrivals"))
+    merged = silver.merge_lines(
+        warehouse.read(LIVE_TRANSACTIONS, months),
+        silver.deduplicate(valid.select(silver.LINE_COLUMNS), arrivals=F.count("*")),
         times_seen=total("times_seen") + arrivals,
         counted_through_batch=F.greatest(counted_through, F.lit(batch_id)),
     )
-    warehouse.replace_partitions(LIVE_TRANSACTIONS, merged, months)
+    warehouse.replace_partitions(LIVE_TRANSACTIONS, merged, months, regroup=False)
 
 
 def keep_transactions(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

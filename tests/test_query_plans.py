@@ -26,6 +26,13 @@ def test_copies_of_a_line_are_dropped_before_the_shuffle(spark, small_dir, plan_
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_a_merge_shuffles_the_stored_lines_once(spark, small_dir, plan_of):
+    lines = silver.feed_typed_lines(spark, small_dir)
+    assert re.findall(r"Exchange \w+", plan_of(silver.merge_lines(lines, lines))) == [
+        "Exchange rangepartitioning"
+    ]
+
+
 @pytest.mark.parametrize(
     ("report", "unneeded"),
     [
