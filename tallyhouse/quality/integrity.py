@@ -72,5 +72,5 @@ def check_stored_star(warehouse: Warehouse) -> DataFrame:
 
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star schema and check its keys, references, prices and incomplete lines."""
+    """Store the star schema and check its keys, orphans, prices and incomplete lines."""
     return check_stored_star(scratch_star(load_transactions(spark, data_dir)))
