@@ -1,6 +1,6 @@
 """Calendar keys. The business day is the UTC day, whatever zone the session displays."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -19,3 +19,8 @@ def utc_midnight(day: Column | str) -> Column:
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month, named `month_start`."""
     return F.trunc(day, "month").alias("month_start")
+
+
+def latest_day(rows: DataFrame, day: Column | str) -> Column:
+    """The greatest date in the rows, as a constant; null if there is none."""
+    return F.lit(rows.agg(F.max(day).cast("string")).first()[0]).cast("date")

@@ -194,7 +194,7 @@ def replace_transactions(warehouse: Warehouse, valid: DataFrame) -> None:
     )
 
 
-def upsert_transactions(warehouse: Warehouse, valid: DataFrame) -> list:
+def upsert_transactions(warehouse: Warehouse, valid: DataFrame) -> list[str]:
     """Merge valid lines into the stored transactions and return the months that were rewritten.
 
     The invoice date is part of the line key, so a line can only meet its rival in its own month.

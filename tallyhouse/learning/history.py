@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import latest_day
 from tallyhouse.storage.scratch import materialise
 
 
 def with_age(lines: DataFrame, day: Column | str = "date_id") -> DataFrame:
     """The lines, stored for repeated reads, with `age`: the days from theirs to the latest one."""
     stored = materialise(lines)
-    last_day = stored.agg(F.max(day)).first()[0]
-    return stored.withColumn("age", F.datediff(F.lit(last_day), day))
+    return stored.withColumn("age", F.datediff(latest_day(stored, day), day))

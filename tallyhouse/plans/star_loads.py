@@ -20,7 +20,7 @@ from tallyhouse.reports.business import product_sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
 from tallyhouse.storage.scratch import materialise
-from tallyhouse.storage.warehouse import MONTH_PARTITION, Table, Warehouse
+from tallyhouse.storage.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ def refresh_star(warehouse: Warehouse, valid: DataFrame) -> None:
     months = TRANSACTIONS.partitions_touched(new_lines)
     before = warehouse.read(TRANSACTIONS, months)
     after = materialise(silver.merge_lines(before, new_lines))
-    other_months = warehouse.read(TRANSACTIONS, ~F.col(MONTH_PARTITION).isin(months))
+    other_months = warehouse.read(TRANSACTIONS, ~TRANSACTIONS.is_in(months))
 
     def upsert_dimension(
         table: Table, build: Callable[[DataFrame], DataFrame], key: str, attribute: str

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import latest_day, month_start
 from tallyhouse.functions.measures import MONEY, money_total, percent
 from tallyhouse.layers.gold import load_fact
 from tallyhouse.layers.silver import is_purchase, is_registered
@@ -23,10 +23,9 @@ def measure_customers(fact: DataFrame) -> DataFrame:
             money_total("gross_revenue").alias("monetary"),
         )
     )
-    last_day = activity.agg(F.max("last_seen")).first()[0]
     return activity.where(F.isnotnull("last_purchase")).select(
         "customer_id",
-        F.datediff(F.lit(last_day), "last_purchase").alias("recency_days"),
+        F.datediff(latest_day(activity, "last_seen"), "last_purchase").alias("recency_days"),
         "frequency",
         "monetary",
     )

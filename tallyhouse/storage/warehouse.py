@@ -58,9 +58,18 @@ class Table:
         is_date = isinstance(rows.schema[self.monthly_by].dataType, DateType)
         return month_start(self.monthly_by if is_date else utc_date(self.monthly_by))
 
-    def partitions_touched(self, rows: DataFrame) -> list:
-        """The partitions that the rows fall into: at most one per feed, day or month."""
-        return [row[0] for row in rows.select(self.partition_of(rows)).distinct().collect()]
+    def partitions_touched(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows fall into: at most one per feed, day or month.
+
+        They are named by text, since the dates that stand in for unknown ones, as in the year 1,
+        do not survive the way through Python.
+        """
+        names = rows.select(self.partition_of(rows).alias("name")).distinct()
+        return [name for (name,) in names.select(F.col("name").cast("string")).collect()]
+
+    def is_in(self, partitions: Collection) -> Column:
+        """Whether a stored row lies in one of these partitions."""
+        return F.col(self.partition_column).cast("string").isin(*map(str, partitions))
 
 
 def column_names(schema: str) -> list[str]:
@@ -135,7 +144,7 @@ class Warehouse:
         if isinstance(only, Column):
             rows = rows.where(only)
         elif only is not None:
-            rows = rows.where(F.col(table.partition_column).isin(*only))
+            rows = rows.where(table.is_in(only))
         return rows.select(column_names(table.schema)) if table.schema else rows
 
     def replace(
@@ -164,10 +173,10 @@ class Warehouse:
         every task has finished. It swaps none that got no rows, so these are overwritten empty.
         """
         column = table.partition_column
-        measures = {"partitions": F.collect_set(column)}
+        measures = {"partitions": F.collect_set(column).cast("array<string>")}
         written = self._write(table, rows, "overwrite", measures, "dynamic", regroup)["partitions"]
-        for value in set(partitions) - set(written):
-            if not re.fullmatch(r"[\w-]+", str(value)):
+        for value in set(map(str, partitions)) - set(written):
+            if not re.fullmatch(r"[\w+-]+", value):
                 raise ValueError(f"{value!r} is not a partition of {table.name}")
             folder = f"{self.path(table)}/{column}={value}"
             if folders.exists(self.spark, folder):

@@ -1,7 +1,5 @@
 """Remembering line keys across batches, so that each counts once however late its repeats come."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.layers.silver import LINE_KEY
@@ -18,7 +16,7 @@ def seen_lines_table(job_name: str) -> Table:
     return Table("silver", f"{job_name}_seen_lines", schema, monthly_by="invoice_date")
 
 
-def remember(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[date]:
+def remember(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[str]:
     """Append the batch's new line keys, and return the months that any of its lines fall into."""
     with staged(warehouse.spark, batch.select(*LINE_KEY).distinct()) as keys:
         months = table.partitions_touched(keys)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -41,6 +41,10 @@ def find_visits(lines: DataFrame) -> DataFrame:
     )
 
 
+def _earliest(months: list[str]) -> Column:
+    return F.array_min(F.lit(months).cast("array<date>"))
+
+
 def update_visits(warehouse: Warehouse, batch: DataFrame) -> None:
     """Restate the visits that the batch's lines may extend or bridge.
 
@@ -50,11 +54,12 @@ def update_visits(warehouse: Warehouse, batch: DataFrame) -> None:
     months = remember(warehouse, SEEN_LINES, batch)
     if not months:
         return
-    first_month, month = (min(months) - timedelta(days=1)).replace(day=1), F.col(MONTH_PARTITION)
+    first_month, month = F.add_months(_earliest(months), -1), F.col(MONTH_PARTITION)
     begun, ended = (month_start(utc_date(name)) for name in ("visit_start", "visit_end"))
     stale = warehouse.read(VISITS, month >= first_month)
-    start_months, end_months = stale.agg(F.collect_set(begun), F.collect_set(ended)).first()
-    lines = warehouse.read(SEEN_LINES, month >= min([first_month, *start_months]))
+    names = (F.collect_set(each).cast("array<string>") for each in (begun, ended))
+    start_months, end_months = stale.agg(*names).first()
+    lines = warehouse.read(SEEN_LINES, month >= F.least(first_month, _earliest(start_months)))
     warehouse.replace_partitions(VISITS, find_visits(lines).where(ended >= first_month), end_months)
 
 

@@ -12,6 +12,7 @@ from tallyhouse.plans import daily_loads, full_run, resumable_run, star_loads
 from tallyhouse.plans.batches import cut_into_batches
 from tallyhouse.quality.integrity import check_star
 from tallyhouse.reports import business
+from tallyhouse.streaming import visits
 from tests import shop
 from tests.plain_files import read_plainly
 from tests.results import assert_same, defined, files_of, rows_of
@@ -97,6 +98,18 @@ def test_a_later_merge_takes_only_new_dumps_and_rewrites_only_their_months(spark
     assert warehouse.read(silver.REJECTED_LOG).count() == 1
 
 
+def test_dates_that_stand_in_for_unknown_ones_are_merged_like_any_other(spark, warehouse):
+    times = ["1/1/0001 0:00", "0001-01-01T00:00:00+01:00", "1582-10-10 10:00:00"]
+    times += ["9999-12-31 23:59:59", "9999-12-31T23:59:59-05:00"]
+    for first_id, price in [(1, "1"), (10, "2")]:
+        lines = valid(shop.dumps(spark, [dumped(line(at=t, price=price)) for t in times], first_id))
+        silver.upsert_transactions(warehouse, lines)
+        warehouse.create(visits.VISITS)
+        visits.update_visits(warehouse, lines)
+    assert rows_of(warehouse.read(silver.TRANSACTIONS).select("unit_price")) == [(2,)] * len(times)
+    assert warehouse.read(visits.VISITS).count() == len(times)
+
+
 def test_a_refresh_equals_a_full_build_when_corrections_take_things_away(spark):
     lines = [
         line("1", "10001", "usb cable", at=JANUARY),
