@@ -202,6 +202,7 @@ def write_awkward_tables(folder: Path) -> str:
         ]
         body = json.dumps({"page": "x", "products": [*products, 5, None, '{"code": "9"}', []]})
         broken = [body[:-1], body[:-2], body + "]", body + body, f"[{body}]", '{"products": {}}']
+        broken += [f"{body},{body}", f"{body},5", body + ',"page":2']
         return mostly([body, f" {body}\n"], [*broken, "<html>", "", None])
 
     days = ["2024-01-31", "2024-02-07", "2024-02-14", "2024-03-01", "2024-03-01", "2024-04-20"]
