@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import every_salt, one_salt, salted_join, salts_for
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.storage.scratch import iterate, materialise
 
 # Planning time grows with the length of a plan, so the scores are stored now and then.
 _ITERATIONS_PER_PLAN = 5
@@ -44,9 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    while not _are_stars(links):
-        links = materialise(_small_star(materialise(_large_star(links))))
-    return links.toDF("node", "component")
+    stars = iterate(
+        links,
+        step=lambda current: _small_star(materialise(_large_star(current))),
+        until=lambda current, _: _are_stars(current),
+    )
+    return stars.toDF("node", "component")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:

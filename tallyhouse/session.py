@@ -1,7 +1,10 @@
 """Starting a Spark session, and running independent jobs in it side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,6 +34,16 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Let Python workers find this package where the application found it.
+
+    That is enough on one machine. On a cluster, install the package or pass it with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent jobs at once and return their results in order.
 
@@ -38,5 +51,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     error is raised once the others have ended.
     """
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]

@@ -2,13 +2,17 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage import folders
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
@@ -18,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    context.setCheckpointDir(folders.create_temporary(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
@@ -32,20 +36,63 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFr
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _result_folder(spark: SparkSession) -> str:
+    working = _working_folder.get()
+    return f"{working}/{uuid.uuid4().hex}" if working else scratch_folder(spark)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table that lasts until the application ends, and read them back.
+    """Write the rows to a scratch table and read them back.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimiser the true
-    size of the result, so that it broadcasts it only when it is small.
+    size of the result, so that it broadcasts it only when it is small. The table lasts as long as
+    the enclosing `working_space`, or else the application.
     """
-    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+    return _write_and_read(rows.sparkSession, rows, _result_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is materialised within the block as soon as it ends."""
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        outer = _working_folder.set(folder)
+        try:
+            yield
+        finally:
+            _working_folder.reset(outer)
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialise` for one block, so that a job of many batches does not fill the shared folder.
+    """The stored rows in a `working_space`, so that many batches do not fill the shared folder.
 
     The rows are read back in `spark`, since those of a streamed batch come in another session.
     """
-    with folders.temporary(spark, shared_folder(spark)) as folder:
-        yield _write_and_read(spark, rows, folder)
+    with working_space(spark):
+        yield _write_and_read(spark, rows, _result_folder(spark))
+
+
+def result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `compute` returns, and remove what it has materialised on the way."""
+    folder = _result_folder(spark)
+    with working_space(spark):
+        return _write_and_read(spark, compute(), folder)
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame, int], bool]
+) -> DataFrame:
+    """Apply `step` to stored rows `until` they, or the number of steps done, are as wanted.
+
+    Each result is stored, and removed once the next one is.
+    """
+    spark, steps_done = rows.sparkSession, 0
+    with ExitStack() as superseded:
+        while not until(rows, steps_done):
+            with ExitStack() as current, working_space(spark):
+                folder = current.enter_context(folders.temporary(spark, shared_folder(spark)))
+                rows = _write_and_read(spark, step(rows), folder)
+                superseded.close()
+                superseded.push(current.pop_all())
+            steps_done += 1
+        return materialise(rows) if steps_done else rows
