@@ -10,27 +10,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import service
-from tallyhouse.catalog.records import load_catalog
 from tallyhouse.jobs import JOBS, JOBS_BY_TOPIC
-from tallyhouse.layers import bronze, silver
+from tallyhouse.layers import bronze, gold, silver
+from tallyhouse.plans import backfill as rebuilding
+from tallyhouse.plans import catalog_run
 from tallyhouse.plans.daily_loads import merge_feeds
-from tallyhouse.plans.full_run import MAIN_TABLES, run_warehouse, table_totals
+from tallyhouse.plans.daily_run import DAILY_TABLES, daily_totals, run_day
+from tallyhouse.plans.full_run import (
+    MAIN_TABLES,
+    model_and_report,
+    run_warehouse,
+    table_totals,
+    write_all_reports,
+)
 from tallyhouse.plans.resumable_run import attempt_run, run_progress
-from tallyhouse.plans.star_loads import build_star, refresh_star
 from tallyhouse.quality import statistics
 from tallyhouse.quality.integrity import INTEGRITY_CHECKS
 from tallyhouse.quality.profile import COLUMN_PROFILE
-from tallyhouse.reports.business import REPORT_FIGURES, REPORTS, write_reports
+from tallyhouse.reports.business import REPORT_FIGURES, REPORTS
 from tallyhouse.session import build_session
-from tallyhouse.sources.deliveries import FILE_SCHEMA, read_drop_folder
+from tallyhouse.sources.deliveries import FILE_SCHEMA
+from tallyhouse.sources.drop_folder import read_drop_folder
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, read_feed, read_feeds
-from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.scratch import materialise
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import demand, files, monitor, transactions, visits
 from tallyhouse.streaming.inbox import DUMP_SCHEMA, catch_up, watch
 
 SQL_TABLES = (
-    *MAIN_TABLES.values(),
+    *(MAIN_TABLES | DAILY_TABLES).values(),
+    gold.DIM_DATES,
+    catalog_run.ENRICHED_PRODUCTS,
+    catalog_run.CATALOG_REPORT,
+    bronze.FEED_LINES,
     bronze.FILE_MANIFEST,
     bronze.FILE_LOG,
     bronze.QUARANTINE,
@@ -63,6 +75,10 @@ def _open(options: Namespace) -> Warehouse:
     return Warehouse.at(build_session(), options.warehouse, options.namespace_prefix)
 
 
+def _rules(options: Namespace) -> silver.Rules:
+    return silver.Rules(options.date_format, options.remove_inner_spaces)
+
+
 def _show(options: Namespace, results: dict[str, DataFrame]) -> None:
     for title, result in results.items():
         print(title)
@@ -73,14 +89,35 @@ def run(options: Namespace) -> None:
     """Rebuild all layers and reports from the CSV files and workbooks in DROP_FOLDER/<feed>/."""
     warehouse = _open(options)
     dropped = read_drop_folder(warehouse.spark, options.drop_folder)
-    run_warehouse(dropped, warehouse, options.run_time, with_workbooks=True, strict=options.strict)
+    settings = {"with_workbooks": True, "strict": options.strict, "rules": _rules(options)}
+    run_warehouse(dropped, warehouse, options.run_time, **settings)
     _show(options, {"Tables": table_totals(warehouse)})
 
 
+def build(options: Namespace) -> None:
+    """Rebuild all layers and reports from the feed tables in DATA_DIR."""
+    warehouse = _open(options)
+    raw = read_feeds(warehouse.spark, options.data_dir)
+    rebuilding.build_warehouse(warehouse, raw, options.run_time, _rules(options))
+    write_all_reports(warehouse)
+    _show(options, {"Tables": daily_totals(warehouse)})
+
+
+def backfill(options: Namespace) -> None:
+    """Reprocess the stored raw lines under the given cleaning rules; print the restated months."""
+    warehouse = _open(options)
+    before = materialise(rebuilding.monthly_state(warehouse))
+    rebuilding.backfill(warehouse, _rules(options), options.run_time)
+    write_all_reports(warehouse)
+    after = rebuilding.monthly_state(warehouse)
+    _show(options, {"Months": rebuilding.restated_months(before, after).orderBy("month_start")})
+
+
 def resume(options: Namespace) -> None:
     """Run from the feed tables in DATA_DIR to the reports, skipping what --run-time finished."""
     warehouse = _open(options)
-    attempt_run(warehouse, read_feeds(warehouse.spark, options.data_dir), options.run_time)
+    raw = read_feeds(warehouse.spark, options.data_dir)
+    attempt_run(warehouse, raw, options.run_time, _rules(options))
     _show(options, {"Tables": run_progress(warehouse, options.run_time)})
 
 
@@ -89,24 +126,22 @@ def merge(options: Namespace) -> None:
     warehouse = _open(options)
     history = read_feed(warehouse.spark, options.data_dir, HISTORY_FEED)
     dumps = read_feed(warehouse.spark, options.data_dir, DAILY_FEED)
-    merge_feeds(warehouse, history, dumps, options.run_time)
+    merge_feeds(warehouse, history, dumps, options.run_time, rules=_rules(options))
 
 
 def refresh(options: Namespace) -> None:
-    """Apply the dumps in DATA_DIR from the day --since on to the stored star schema and reports."""
+    """Apply the dumps in DATA_DIR from the day --since on to all stored tables and reports."""
     warehouse = _open(options)
     dumps = read_feed(warehouse.spark, options.data_dir, DAILY_FEED)
-    checked = silver.check_lines(dumps.where(F.col("dump_date") >= options.since))
-    silver.append_rejects(warehouse, DAILY_FEED, checked, options.run_time)
-    refresh_star(warehouse, silver.valid_lines(checked))
-    write_reports(warehouse)
+    recent = dumps.where(F.col("dump_date") >= options.since)
+    run_day(recent, warehouse, options.run_time, _rules(options))
+    write_all_reports(warehouse)
 
 
 def report(options: Namespace) -> None:
-    """Rebuild the star schema from the stored transactions; store and print the reports."""
+    """Rebuild all gold tables from the stored transactions; store and print the reports."""
     warehouse = _open(options)
-    build_star(warehouse, options.strict)
-    write_reports(warehouse)
+    model_and_report(warehouse, options.strict)
     _show(options, {each.name: each.in_order(warehouse.read(each.table)) for each in REPORTS})
 
 
@@ -116,12 +151,10 @@ def quality(options: Namespace) -> None:
 
 
 def catalog(options: Namespace) -> None:
-    """Merge the service's pages in DATA_DIR into the catalogue, which starts from the export."""
+    """Load the export and the service's pages in DATA_DIR, and enrich the stored products."""
     warehouse = _open(options)
-    service.start_catalog(warehouse, load_catalog(warehouse.spark, options.data_dir))
-    pages = read_table(warehouse.spark, options.data_dir, "catalog_pages")
-    service.ingest_responses(warehouse, pages)
-    service.upsert_catalog(warehouse, warehouse.read(service.FETCHED_PRODUCTS))
+    inputs = catalog_run.catalog_inputs(warehouse.spark, options.data_dir)
+    catalog_run.run_catalog(warehouse, *inputs)
 
 
 def stream(options: Namespace) -> None:
@@ -165,10 +198,14 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> ArgumentParser:
-    stored, timed, checked, shown = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, loading, checked, shown = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
     stored.add_argument("--namespace-prefix", default="", help="goes before the database names")
-    timed.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC), help="ISO time")
+    loading.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC), help="ISO time")
+    loading.add_argument(
+        "--date-format", action="append", default=[], help="a further notation, as d/M/yyyy H:mm"
+    )
+    loading.add_argument("--remove-inner-spaces", action="store_true", help="of product codes")
     checked.add_argument("--strict", action="store_true", help="stop on a failed integrity check")
     shown.add_argument("--rows", type=int, default=100, help="most rows to print per result")
 
@@ -181,10 +218,12 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(run, stored, timed, checked, shown).add_argument("drop_folder", metavar="DROP_FOLDER")
-    add(resume, stored, timed, shown).add_argument("data_dir", metavar="DATA_DIR")
-    add(merge, stored, timed).add_argument("data_dir", metavar="DATA_DIR")
-    refreshing = add(refresh, stored, timed)
+    add(run, stored, loading, checked, shown).add_argument("drop_folder", metavar="DROP_FOLDER")
+    add(build, stored, loading, shown).add_argument("data_dir", metavar="DATA_DIR")
+    add(backfill, stored, loading, shown)
+    add(resume, stored, loading, shown).add_argument("data_dir", metavar="DATA_DIR")
+    add(merge, stored, loading).add_argument("data_dir", metavar="DATA_DIR")
+    refreshing = add(refresh, stored, loading)
     refreshing.add_argument("data_dir", metavar="DATA_DIR")
     refreshing.add_argument("--since", type=date.fromisoformat, required=True, help="ISO date")
     add(report, stored, checked, shown)

@@ -21,6 +21,12 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
+def each_day(first: Column, last: Column) -> Column:
+    """One copy of the row for each date from the first to the last."""
+    numbers = F.sequence(F.unix_date(first), F.unix_date(last))
+    return F.explode(F.transform(numbers, lambda number: F.date_from_unix_date(number)))
+
+
 def latest_day(rows: DataFrame, day: Column | str) -> Column:
     """The greatest date in the rows, as a constant; null if there is none."""
     return F.lit(rows.agg(F.max(day).cast("string")).first()[0]).cast("date")

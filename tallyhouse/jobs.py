@@ -13,10 +13,19 @@ from tallyhouse.layers import bronze, gold, silver
 from tallyhouse.learning import anomalies, categories, recommendations, return_risk
 from tallyhouse.learning import customers as customer_models
 from tallyhouse.learning import demand as demand_forecast
-from tallyhouse.plans import daily_loads, full_run, resumable_run, star_loads
+from tallyhouse.plans import (
+    backfill,
+    catalog_run,
+    daily_loads,
+    daily_run,
+    full_run,
+    resumable_run,
+    star_loads,
+)
 from tallyhouse.quality import (
     accounting,
     countries,
+    date_order,
     deliveries,
     exploration,
     integrity,
@@ -51,6 +60,9 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         daily_loads.daily_silver_merge,
         star_loads.gold_star_build,
         star_loads.gold_incremental_refresh,
+        daily_run.warehouse_daily_run,
+        catalog_run.warehouse_catalog_run,
+        backfill.warehouse_backfill_run,
     ],
     "Standard reports": [
         business.monthly_net_sales,
@@ -132,6 +144,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         product_quality.product_identity_groups,
         product_quality.similar_descriptions,
         countries.country_spellings,
+        date_order.feed_date_inference,
     ],
     "Streams": [
         files.stream_file_ingest,

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.measures import MONEY, line_amount
-from tallyhouse.layers.silver import TRANSACTIONS, is_registered, load_transactions
-from tallyhouse.operators.frames import fill_calendar
+from tallyhouse.layers import silver
+from tallyhouse.layers.silver import TRANSACTIONS, Upserted, is_registered, load_transactions
+from tallyhouse.operators.frames import fill_calendar, keep_last, union_all
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialise
@@ -36,22 +37,31 @@ FACT_SCHEMA = (
     "exact_timestamp timestamp, country string, quantity int, unit_price decimal(18,4), "
     "gross_revenue decimal(38,4), is_return boolean, source_dataset string"
 )
-FACT_SALES = Table("gold", "fact_sales", FACT_SCHEMA, monthly_by="date_id")
+FACT_SALES = Table("gold", "fact_sales", FACT_SCHEMA, daily_by="date_id")
 DIM_PRODUCTS = Table(
     "gold",
     "dim_products",
     "stock_code string, description string, category string, provider_country string, "
     "is_active boolean",
-    is_updated=True,
 )
 DIM_CUSTOMERS = Table(
-    "gold",
-    "dim_customers",
-    "customer_id bigint, is_guest_customer boolean, customer_type string",
-    is_updated=True,
+    "gold", "dim_customers", "customer_id bigint, is_guest_customer boolean, customer_type string"
 )
 DIM_DATES = Table("gold", "dim_dates")
 
+# What each day adds to the dimensions. With these, a correction that takes a description or the
+# last guest away is settled without reading old lines.
+PRODUCT_DAY = ["stock_code", "date_id"]
+DAILY_NAMES = Table(
+    "gold", "daily_names", "stock_code string, date_id date, description string", daily_by="date_id"
+)
+DAILY_GUESTS = Table(
+    "gold",
+    "daily_guests",
+    "date_id date, customer_id bigint, is_guest_customer boolean",
+    monthly_by="date_id",
+)
+
 
 def keyword_category(description: Column, keywords: Mapping[str, Sequence[str]]) -> Column:
     """The first category with a keyword anywhere in the description, even inside a word."""
@@ -164,20 +174,99 @@ class Star:
         return cls(*map(warehouse.read, (FACT_SALES, DIM_PRODUCTS, DIM_CUSTOMERS)))
 
 
+def _daily_names(lines: DataFrame) -> DataFrame:
+    days = with_fact_columns(lines).groupBy(PRODUCT_DAY)
+    return days.agg(F.max("description").alias("description"))
+
+
+def _daily_guests(lines: DataFrame) -> DataFrame:
+    guests = with_fact_columns(lines.where(~is_registered()))
+    return guests.select(column_names(DAILY_GUESTS.schema)).distinct()
+
+
+def replace_fact(warehouse: Warehouse, stored: DataFrame) -> None:
+    """Replace the fact table from the stored transactions, without shuffling them."""
+    warehouse.replace(FACT_SALES, fact_sales(stored), regroup=False)
+
+
+def replace_products(warehouse: Warehouse, stored: DataFrame) -> None:
+    """Replace the product dimension, and the names by day, from the stored transactions."""
+    run_together(
+        warehouse.spark,
+        partial(warehouse.replace, DIM_PRODUCTS, dim_products(stored)),
+        partial(warehouse.replace, DAILY_NAMES, _daily_names(stored)),
+    )
+
+
+def replace_customers(warehouse: Warehouse, stored: DataFrame) -> None:
+    """Replace the customer dimension, and the guests by day, from the stored transactions."""
+    run_together(
+        warehouse.spark,
+        partial(warehouse.replace, DIM_CUSTOMERS, dim_customers(stored)),
+        partial(warehouse.replace, DAILY_GUESTS, _daily_guests(stored)),
+    )
+
+
 def replace_star(warehouse: Warehouse) -> None:
-    """Replace the three gold tables from the stored transactions, without shuffling the facts."""
-    star = Star.of(warehouse.read(TRANSACTIONS))
+    """Replace the three gold tables from the stored transactions."""
+    stored, steps = warehouse.read(TRANSACTIONS), (replace_fact, replace_products, replace_customers)
+    run_together(warehouse.spark, *(partial(step, warehouse, stored) for step in steps))
+
+
+def product_day_lines(warehouse: Warehouse, upserted: Upserted) -> DataFrame:
+    """All stored transactions that share their product and day with an upserted line."""
+    touched = materialise(with_fact_columns(upserted.lines).select(PRODUCT_DAY).distinct())
+    lines = with_fact_columns(warehouse.read_days(TRANSACTIONS, upserted.days))
+    return salted_join(lines, touched, PRODUCT_DAY, "left_semi")
+
+
+def _update_products(warehouse: Warehouse, upserted: Upserted) -> None:
+    """The names by day are written last, so a rerun after a failure sees the same changes."""
+    products, name = warehouse.read(DIM_PRODUCTS), ["stock_code", "description"]
+    names = materialise(_daily_names(product_day_lines(warehouse, upserted)))
+    withdrawn = (
+        warehouse.read_days(DAILY_NAMES, upserted.days)
+        .join(names.withColumnRenamed("description", "new"), PRODUCT_DAY)
+        .where("description > new OR new IS NULL")
+    )
+    unsure = materialise(products.join(withdrawn, name, "left_semi").select("stock_code"))
+    sources = [products.join(unsure, "stock_code", "left_anti"), names]
+    if not unsure.isEmpty():
+        all_days = warehouse.read(DAILY_NAMES).join(unsure, "stock_code", "left_semi")
+        sources.append(all_days.join(names, PRODUCT_DAY, "left_anti"))
+    warehouse.replace(DIM_PRODUCTS, dim_products(union_all(rows.select(name) for rows in sources)))
+    warehouse.upsert(DAILY_NAMES, names, PRODUCT_DAY, upserted.days)
+
+
+def _update_customers(warehouse: Warehouse, upserted: Upserted) -> None:
+    """The customer is part of the line key, so only the guests' member can ever go."""
+    guests = _daily_guests(warehouse.read_days(TRANSACTIONS, upserted.days))
+    warehouse.replace_days(DAILY_GUESTS, guests, upserted.days)
+    sources = [
+        warehouse.read(DIM_CUSTOMERS).where(is_registered()),
+        upserted.lines.where(is_registered()),
+        warehouse.read(DAILY_GUESTS),
+    ]
+    members = union_all(rows.select("customer_id", "is_guest_customer") for rows in sources)
+    warehouse.replace(DIM_CUSTOMERS, dim_customers(members))
+
+
+def update_star(warehouse: Warehouse, upserted: Upserted) -> None:
+    """Bring the star schema level with upserted transactions, as a full build would.
+
+    The lines are compared with what gold itself holds, so it does not matter when silver got them.
+    """
     run_together(
         warehouse.spark,
-        partial(warehouse.replace, FACT_SALES, star.fact, regroup=False),
-        partial(warehouse.replace, DIM_PRODUCTS, star.products),
-        partial(warehouse.replace, DIM_CUSTOMERS, star.customers),
+        partial(warehouse.upsert, FACT_SALES, fact_sales(upserted.lines), FACT_KEY, upserted.days),
+        partial(_update_products, warehouse, upserted),
+        partial(_update_customers, warehouse, upserted),
     )
 
 
-def scratch_star(transactions: DataFrame) -> Warehouse:
+def scratch_star(transactions: DataFrame, whole_months: bool = True) -> Warehouse:
     """A scratch warehouse that holds these transactions and their star schema."""
-    warehouse = Warehouse.scratch(transactions.sparkSession)
+    warehouse = Warehouse.scratch(transactions.sparkSession, whole_months)
     warehouse.replace(TRANSACTIONS, transactions)
     replace_star(warehouse)
     return warehouse
@@ -197,7 +286,9 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the sales fact table."""
-    return Warehouse.scratch(spark).store(FACT_SALES, load_fact(spark, data_dir))
+    warehouse = Warehouse.scratch(spark)
+    dealt = silver.deal_by_period(warehouse, silver.load_raw_lines(spark, data_dir))
+    return warehouse.store(FACT_SALES, fact_sales(silver.keep_winners(dealt)), regroup=False)
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +299,12 @@ def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the customer dimension."""
-    transactions = load_transactions(spark, data_dir)
-    return Warehouse.scratch(spark).store(DIM_CUSTOMERS, dim_customers(transactions))
+    valid = silver.valid_lines(silver.load_checked_lines(spark, data_dir))
+    # Only among guests does it matter which copy of a line wins. Any line stands for a customer.
+    details = [name for name in silver.LINE_SORT_KEY if name != "customer_id"]
+    blanked = valid.withColumns({name: F.when(~is_registered(), F.col(name)) for name in details})
+    witnesses = keep_last(blanked, ["customer_id", *details], silver.arrival_order())
+    return Warehouse.scratch(spark).store(DIM_CUSTOMERS, dim_customers(witnesses))
 
 
 def gold_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:

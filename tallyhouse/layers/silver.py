@@ -1,10 +1,11 @@
 """Silver: raw lines are typed, split into valid and rejected, and deduplicated across feeds."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
@@ -18,8 +19,16 @@ from tallyhouse.operators.frames import (
     spread,
     union_all,
 )
+from tallyhouse.operators.joins import (
+    estimated_bytes,
+    hot_keys,
+    join_null_safe,
+    one_salt,
+    sample_share,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import FEEDS, HISTORY_FEED, read_feed, read_feeds
+from tallyhouse.storage.scratch import materialise
 from tallyhouse.storage.warehouse import Table, Warehouse, column_names
 
 GUEST_ID = -1
@@ -42,7 +51,11 @@ LINE_SCHEMA = (
 LINE_COLUMNS = column_names(LINE_SCHEMA)
 _PARSED_COLUMNS = ("quantity", "invoice_date", "unit_price", "customer_id")
 
-TRANSACTIONS = Table("silver", "transactions", LINE_SCHEMA, monthly_by="invoice_date")
+LINES_PER_TASK = 2_000_000
+# Less than a stored raw line ever takes, so that a size in bytes bounds the number of lines.
+_LEAST_BYTES_PER_LINE = 16
+
+TRANSACTIONS = Table("silver", "transactions", LINE_SCHEMA, daily_by="invoice_date")
 REJECTED_LOG = Table(
     "silver",
     "rejected_log",
@@ -60,6 +73,26 @@ DEDUPLICATION_COUNTS = Table(
 )
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The cleaning rules that a warehouse may choose.
+
+    Dates in none of the feeds' usual notations are tried as `extra_date_formats`, Spark datetime
+    patterns in UTC. Product codes may lose their inner white space as well as the outer.
+    """
+
+    extra_date_formats: Sequence[str] = ()
+    remove_inner_spaces: bool = False
+
+
+@dataclass(frozen=True)
+class Upserted:
+    """The transactions that now hold the line keys of a batch, and the days that they fall on."""
+
+    lines: DataFrame
+    days: list[str]
+
+
 def is_registered() -> Column:
     """Whether a line belongs to a known customer."""
     return F.col("customer_id") != GUEST_ID
@@ -80,23 +113,22 @@ def arrival_order() -> list[Column]:
     return [F.col("source_dataset") == HISTORY_FEED, F.col("source_row")]
 
 
-def type_lines(
-    raw: DataFrame, *, extra_date_formats: Sequence[str] = (), remove_inner_spaces: bool = False
-) -> DataFrame:
+def type_lines(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Give harmonised raw lines their types and flags. What cannot be read becomes null.
 
     A guest is a line whose customer field is null or blank, so an unreadable customer number is
     not mistaken for one. Invoice number and country stay exactly as written.
     """
-    clean_code = match_code if remove_inner_spaces else normalise
+    clean_code = match_code if rules.remove_inner_spaces else normalise
     is_guest = ~has_text("customer_id")
     customer_id = parsing.parse_customer_id(F.col("customer_id"))
+    invoice_date = parsing.parse_timestamp(F.col("invoice_date"), rules.extra_date_formats)
     typed = raw.withColumns({name: strip(name) for name in _PARSED_COLUMNS}).withColumns(
         {
             "stock_code": F.coalesce(clean_code("stock_code"), F.lit(MISSING_CODE)),
             "description": normalise("description"),
             "quantity": parsing.parse_quantity(F.col("quantity")),
-            "invoice_date": parsing.parse_timestamp(F.col("invoice_date"), extra_date_formats),
+            "invoice_date": invoice_date,
             "unit_price": parsing.parse_price(F.col("unit_price")),
             "customer_id": F.when(is_guest, GUEST_ID).otherwise(customer_id),
             "is_guest_customer": is_guest,
@@ -115,9 +147,9 @@ def apply_rules(typed: DataFrame) -> DataFrame:
     return evaluate_once(typed, _PARSED_COLUMNS).withColumn("rejection_reason", reason)
 
 
-def check_lines(raw: DataFrame) -> DataFrame:
+def check_lines(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Raw lines, typed and with their `rejection_reason`."""
-    return apply_rules(type_lines(raw))
+    return apply_rules(type_lines(raw, rules))
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
@@ -138,14 +170,52 @@ def deduplicate(valid: DataFrame, **measures: Column) -> DataFrame:
     return keep_last(valid, LINE_SORT_KEY, arrival_order())
 
 
-def merge_lines(stored: DataFrame, arrived: DataFrame, **measures: Column) -> DataFrame:
-    """`deduplicate` two sets of lines that have no copies within themselves.
+def _fold_hot_lines(lines: DataFrame, hot: DataFrame) -> DataFrame:
+    """The lines, with the copies of each `hot` line key reduced to one before they are shuffled."""
+    if hot.isEmpty():
+        return lines
+    frequent, others = (
+        join_null_safe(lines, F.broadcast(hot), LINE_KEY, how) for how in ("left_semi", "left_anti")
+    )
+    return others.unionByName(deduplicate(frequent, copies=F.sum("copies")))
+
+
+def deal_by_period(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    rules: Rules = Rules(),
+    lines_per_task: int = LINES_PER_TASK,
+) -> DataFrame:
+    """The valid lines after the one shuffle that both `keep_winners` and writing them need.
 
-    No key is hot any more, so the lines can be shuffled into even ranges of time. That one shuffle
-    also groups them by month, ready to be written.
+    The invoice date is part of the line key, so all copies of a line lie in one of the warehouse's
+    periods. Where there can be more lines than one task should get, a sample of the raw lines
+    tells into how many buckets of keys to split each period, and which single keys are too large.
+    Each line stands for its number of `copies`.
     """
-    rivals = stored.unionByName(arrived, allowMissingColumns=True)
-    return deduplicate(rivals.repartitionByRange(*LINE_SORT_KEY), **measures)
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        # This keeps the parsing above a union, where it is compiled once and not once per feed.
+        valid = valid_lines(check_lines(evaluate_once(rows, ["source_row"]), rules))
+        period = warehouse.partition_of(TRANSACTIONS).alias("_period")
+        return valid.select(*LINE_COLUMNS, period, F.lit(1).cast("bigint").alias("copies"))
+
+    lines, buckets = lines_of(raw), F.lit(1)
+    if estimated_bytes(raw) > lines_per_task * _LEAST_BYTES_PER_LINE:
+        share = sample_share(lines_per_task)
+        sample = materialise(lines_of(raw.sample(share, seed=0)))
+        large = hot_keys(sample, share, ["_period"], lines_per_task)
+        lines = _fold_hot_lines(lines, hot_keys(sample, share, LINE_KEY, lines_per_task))
+        lines = lines.join(F.broadcast(large), "_period", "left")
+        buckets = F.coalesce("_salts", buckets)
+    bucketed = lines.withColumn("_bucket", one_salt(buckets, *LINE_KEY)).drop("_salts")
+    return bucketed.repartition("_period", "_bucket")
+
+
+def keep_winners(dealt: DataFrame) -> DataFrame:
+    """`deduplicate` the lines of `deal_by_period`, where they are."""
+    key = [*LINE_SORT_KEY, "_period", "_bucket"]
+    return keep_last(dealt, key, arrival_order()).select(LINE_COLUMNS)
 
 
 def replace_rejects(
@@ -155,14 +225,28 @@ def replace_rejects(
     warehouse.replace_partitions(REJECTED_LOG, rejected_lines(checked, run_time), [feed])
 
 
+def append_lines_once(warehouse: Warehouse, table: Table, feed: str, lines: DataFrame) -> None:
+    """Add those lines of a feed whose row number a table that is split by feed does not hold yet.
+
+    Only the lines' own range of numbers is looked at, which Parquet's statistics let Spark skip to.
+    """
+    first, last = lines.agg(F.min("source_row"), F.max("source_row")).first()
+    if first is not None:
+        nearby = warehouse.read(table, [feed]).where(F.col("source_row").between(first, last))
+        warehouse.append_new(table, lines, ["source_row"], among=nearby)
+
+
 def append_rejects(warehouse: Warehouse, feed: str, checked: DataFrame, run_time: datetime) -> None:
     """Add the rejects among some lines of a feed to the log, unless they are logged already."""
-    warehouse.append_new(REJECTED_LOG, rejected_lines(checked, run_time), ["source_row"], [feed])
+    warehouse.create(REJECTED_LOG)
+    append_lines_once(warehouse, REJECTED_LOG, feed, rejected_lines(checked, run_time))
 
 
-def clean_feed(warehouse: Warehouse, feed: str, raw: DataFrame, run_time: datetime) -> DataFrame:
+def clean_feed(
+    warehouse: Warehouse, feed: str, raw: DataFrame, run_time: datetime, rules: Rules = Rules()
+) -> DataFrame:
     """Log the rejects of one whole feed, record its line counts and return its valid lines."""
-    checked = check_lines(raw)
+    checked = check_lines(raw, rules)
     _, read = run_together(
         warehouse.spark, partial(replace_rejects, warehouse, feed, checked, run_time), raw.count
     )
@@ -174,45 +258,59 @@ def clean_feed(warehouse: Warehouse, feed: str, raw: DataFrame, run_time: dateti
     return valid_lines(checked).select(LINE_COLUMNS)
 
 
-def clean_feeds(warehouse: Warehouse, feeds: dict[str, DataFrame], run_time: datetime) -> DataFrame:
+def clean_feeds(
+    warehouse: Warehouse, feeds: dict[str, DataFrame], run_time: datetime, rules: Rules = Rules()
+) -> DataFrame:
     """`clean_feed` for several feeds at once; returns the valid lines of all."""
-    jobs = (partial(clean_feed, warehouse, feed, raw, run_time) for feed, raw in feeds.items())
+    jobs = (partial(clean_feed, warehouse, *feed, run_time, rules) for feed in feeds.items())
     return union_all(run_together(warehouse.spark, *jobs))
 
 
-def replace_transactions(warehouse: Warehouse, valid: DataFrame) -> None:
-    """Store the deduplicated lines, and how many there were before and after."""
-    counts = warehouse.replace(
-        TRANSACTIONS,
-        deduplicate(valid, copies=F.count("*")),
-        before=total("copies"),
-        after=F.count("*"),
-    )
-    record = [(counts["before"], counts["after"])]
+def replace_transactions(warehouse: Warehouse, raw: DataFrame, rules: Rules = Rules()) -> None:
+    """Store the valid, deduplicated lines, and how many there were before and after."""
+    arrived = Observation()
+    dealt = deal_by_period(warehouse, raw, rules).observe(arrived, total("copies").alias("lines"))
+    kept = warehouse.replace(TRANSACTIONS, keep_winners(dealt), regroup=False, lines=F.count("*"))
+    record = [(arrived.get["lines"], kept["lines"])]
     warehouse.replace(
         DEDUPLICATION_COUNTS, literal_rows(warehouse.spark, record, DEDUPLICATION_COUNTS.schema)
     )
 
 
-def upsert_transactions(warehouse: Warehouse, valid: DataFrame) -> list[str]:
-    """Merge valid lines into the stored transactions and return the months that were rewritten.
+def replace_silver(
+    warehouse: Warehouse, feeds: dict[str, DataFrame], run_time: datetime, rules: Rules = Rules()
+) -> None:
+    """Replace the transactions, the rejected log and the line counts from the whole raw feeds."""
+    run_together(
+        warehouse.spark,
+        partial(clean_feeds, warehouse, feeds, run_time, rules),
+        partial(replace_transactions, warehouse, union_all(feeds.values()), rules),
+    )
+
+
+def upsert_transactions(warehouse: Warehouse, valid: DataFrame) -> Upserted:
+    """Merge valid lines into the stored transactions, reading only the days that they fall on.
 
-    The invoice date is part of the line key, so a line can only meet its rival in its own month.
     The later line wins whichever is stored first, so neither order nor repeats of merges matter.
     """
-    warehouse.create(TRANSACTIONS)
-    months = TRANSACTIONS.partitions_touched(valid)
-    arrived = deduplicate(valid.select(LINE_COLUMNS))
-    merged = merge_lines(warehouse.read(TRANSACTIONS, months), arrived)
-    warehouse.replace_partitions(TRANSACTIONS, merged, months, regroup=False)
-    return months
+    arrived = materialise(deduplicate(valid.select(LINE_COLUMNS)))
+    days = TRANSACTIONS.days_of(arrived)
+    stored = warehouse.read_days(TRANSACTIONS, days)
+    rivals = join_null_safe(stored, arrived.select(*LINE_KEY), LINE_KEY, "left_semi")
+    winners = materialise(deduplicate(arrived.unionByName(rivals)))
+    warehouse.upsert(TRANSACTIONS, winners, LINE_KEY, days)
+    return Upserted(winners, days)
+
+
+def load_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the feeds in `data_dir`, ready to be parsed on all cores."""
+    return spread(read_feeds(spark, data_dir), "source_row")
 
 
 def load_checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of the feeds in `data_dir`, typed and with their `rejection_reason`."""
-    raw = spread(read_feeds(spark, data_dir), "source_row")
     # This keeps the parsing above the union, where it is compiled once and not once per feed.
-    return check_lines(evaluate_once(raw, ["source_row"]))
+    return check_lines(evaluate_once(load_raw_lines(spark, data_dir), ["source_row"]))
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,5 +345,5 @@ def silver_rejected_log(
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the one deduplicated table of invoice lines that all models build on."""
     warehouse = Warehouse.scratch(spark)
-    replace_transactions(warehouse, valid_lines(load_checked_lines(spark, data_dir)))
+    replace_transactions(warehouse, load_raw_lines(spark, data_dir))
     return warehouse.read(TRANSACTIONS)

@@ -18,9 +18,6 @@ from tallyhouse.learning.scaling import standardise
 from tallyhouse.reports.customers import measure_customers
 from tallyhouse.storage.scratch import materialise
 
-# Earlier cut-offs to learn from, one horizon apart. Four of 90 days cover every season.
-TRAINING_CUT_OFFS = 4
-
 
 def segment_customers(measures: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add `segment` to `measure_customers`: a k-means cluster, numbered from the highest spend.
@@ -45,10 +42,10 @@ def segment_customers(measures: DataFrame, segments: int = 5, seed: int = 0) ->
     return clustered.select(*measures.columns, segment.alias("segment"))
 
 
-def _customers_at_cut_offs(fact: DataFrame, horizon_days: int) -> DataFrame:
+def _customers_at_cut_offs(fact: DataFrame, horizon_days: int, earlier: int) -> DataFrame:
     """Per customer and `cut_off` (in days before the end): what was known, and what followed."""
     days = fact.groupBy("customer_id", "date_id").agg(F.count_if(is_purchase()).alias("lines"))
-    cut_offs = [horizon_days * (step + 1) for step in range(TRAINING_CUT_OFFS + 1)]
+    cut_offs = [horizon_days * (step + 1) for step in range(earlier + 1)]
     days_before = F.col("age") - F.col("cut_off")
     is_known = days_before >= 0
     recency = F.min(F.when(is_known, days_before))
@@ -74,13 +71,15 @@ def _customers_at_cut_offs(fact: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
-def predict_repeat_purchase(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
+def predict_repeat_purchase(
+    fact: DataFrame, horizon_days: int = 90, training_cut_offs: int = 4
+) -> DataFrame:
     """Each customer's chance, as of `horizon_days` before the end, to buy again by the end.
 
-    A logistic regression on recency, tenure and frequency, fitted at earlier cut-offs whose
-    outcomes were all known by then.
+    A logistic regression on recency, tenure and frequency, fitted at `training_cut_offs` one horizon
+    apart, whose outcomes were all known by then. Four of 90 days cover every season.
     """
-    customers = materialise(_customers_at_cut_offs(fact, horizon_days))
+    customers = materialise(_customers_at_cut_offs(fact, horizon_days, training_cut_offs))
     training = customers.where(F.col("cut_off") > horizon_days).withColumns(
         {"features": array_to_vector("features"), "label": F.col("bought_again").cast("double")}
     )

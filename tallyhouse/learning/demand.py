@@ -24,10 +24,10 @@ DEDUCTIONS = (0.0, 1.0, 2.0, 4.0)
 UNTUNED = (0.85, 1.0, 0.0)
 
 
-def _ordinary_quantity_limit(sales: DataFrame) -> int | None:
-    """Three deviations above the mean on a log scale. A bulk order says little about the next."""
+def _ordinary_quantity_limit(sales: DataFrame, deviations: float) -> int | None:
+    """So many deviations above the mean on a log scale."""
     log_quantity = F.log("quantity")
-    limit = F.ceil(F.exp(F.avg(log_quantity) + 3 * F.stddev_pop(log_quantity)))
+    limit = F.ceil(F.exp(F.avg(log_quantity) + deviations * F.stddev_pop(log_quantity)))
     return sales.agg(limit).first()[0]
 
 
@@ -66,14 +66,18 @@ def _tune(backtests: DataFrame) -> tuple[float, float, float]:
     return best[:3] if best else UNTUNED
 
 
-def forecast_demand(fact: DataFrame) -> DataFrame:
-    """Each known product's units in the last period: as sold, as the period before, as forecast."""
+def forecast_demand(fact: DataFrame, bulk_deviations: float = 3) -> DataFrame:
+    """Each known product's units in the last period: as sold, as the period before, as forecast.
+
+    A bulk order says little about the next, so the model counts a line's units only up to
+    `bulk_deviations` above the usual.
+    """
     sales = (
         with_age(fact.select("stock_code", "date_id", "quantity"))
         .where(F.col("quantity") > 0)
         .withColumn("period", F.floor(F.col("age") / PERIOD_DAYS))
     )
-    limit = _ordinary_quantity_limit(sales.where(F.col("period") > 0))
+    limit = _ordinary_quantity_limit(sales.where(F.col("period") > 0), bulk_deviations)
     cases = [_outlook(*case) for case in product((0, *BACKTEST_PERIODS), DECAYS)]
     outlooks = materialise(
         sales.groupBy("stock_code", "period")

@@ -16,8 +16,6 @@ from tallyhouse.operators.ordered import OrderedGroups, sum_before
 from tallyhouse.reports.baskets import pairs_bought_together
 from tallyhouse.storage.scratch import materialise
 
-# A rule must raise the chance of its product being in a basket by this much.
-MIN_ADDED_CONFIDENCE = 0.05
 # What being bought by all customers is worth against the votes of rules.
 POPULARITY_WEIGHT = 0.4
 
@@ -27,7 +25,7 @@ _OFFER = ["customer_id", "place"]
 _PLACES_PER_TASK = 1_000
 
 
-def _association_rules(lines: DataFrame) -> DataFrame:
+def _association_rules(lines: DataFrame, at_least: float) -> DataFrame:
     """`added_confidence`: how much likelier `offer` is in a basket that holds `stock_code`."""
     both_ways = F.stack(
         F.lit(2), "code_a", "code_b", "confidence_a_to_b", "code_b", "code_a", "confidence_b_to_a"
@@ -37,7 +35,7 @@ def _association_rules(lines: DataFrame) -> DataFrame:
         pairs_bought_together(lines)
         .select(both_ways.alias("stock_code", "offer", "confidence"), "lift")
         .select("stock_code", "offer", added.alias("added_confidence"))
-        .where(F.col("added_confidence") >= MIN_ADDED_CONFIDENCE)
+        .where(F.col("added_confidence") >= at_least)
     )
 
 
@@ -64,8 +62,13 @@ def _popular_offers(customers: DataFrame, bestsellers: DataFrame, list_size: int
     return salted_join(places.hint("merge"), bestsellers, ["place"]).select(*_OFFER, "popularity")
 
 
-def recommend(lines: DataFrame, list_size: int = 10) -> DataFrame:
-    """For each customer in stored lines: ranked products that others bought and they did not."""
+def recommend(
+    lines: DataFrame, list_size: int = 10, min_added_confidence: float = 0.05
+) -> DataFrame:
+    """For each customer in stored lines: ranked products that others bought and they did not.
+
+    A rule votes if it raises the chance of its product being in a basket by `min_added_confidence`.
+    """
     owned = materialise(lines.where(is_purchase() & has_product_code()).groupBy(_OWNER).count())
     customers = materialise(
         owned.groupBy("customer_id").agg(
@@ -73,9 +76,8 @@ def recommend(lines: DataFrame, list_size: int = 10) -> DataFrame:
         )
     )
     bestsellers = materialise(_bestsellers(owned, customers.count()))
-    rules = materialise(
-        salted_join(_association_rules(lines), bestsellers, ["offer"]).drop("offer")
-    )
+    strong = _association_rules(lines, min_added_confidence)
+    rules = materialise(salted_join(strong, bestsellers, ["offer"]).drop("offer"))
     names = bestsellers.select(F.col("offer").alias("stock_code"), "place")
 
     # A longer history weighs more against popularity, but less than in proportion.

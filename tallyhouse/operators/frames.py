@@ -18,10 +18,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def fill_calendar(rows: DataFrame, name: str, step: str = "1 DAY") -> DataFrame:
-    """Stored rows with one date `name` each, and a row of nulls for every step missing between."""
-    dates = F.sequence(F.min(name), F.max(name), F.expr(f"INTERVAL {step}"))
-    calendar = rows.agg(dates.alias("dates")).select(F.explode("dates").alias(name))
+def fill_calendar(rows: DataFrame, name: str, monthly: bool = False) -> DataFrame:
+    """Stored rows with one date `name` each, and a row of nulls for each day or month between."""
+    distance, advance = (F.months_between, F.add_months) if monthly else (F.datediff, F.date_add)
+    first, steps = rows.agg(F.min(name).cast("string"), distance(F.max(name), F.min(name))).first()
+    calendar = rows.sparkSession.range(int(steps) + 1 if first else 0).select(
+        advance(F.lit(first).cast("date"), F.col("id").cast("int")).alias(name)
+    )
     return calendar.join(rows, name, "left")
 
 

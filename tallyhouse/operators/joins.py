@@ -13,10 +13,14 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_SALT = 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of the rows is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -41,17 +45,19 @@ def every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def _hot_keys(rows: DataFrame, key: list[str], rows_per_salt: int) -> DataFrame:
-    """The keys worth splitting, with their `_salts`. Any such list gives the same joined rows.
+def sample_share(rows_per_salt: int) -> float:
+    """The share of the rows that is enough to find the keys with more than that many."""
+    return min(_SAMPLED_PER_SALT / rows_per_salt, 1.0)
+
 
-    So a sample will do, but it is stored, for both sides must see the same. The list has a fixed
-    greatest length; a key beyond it holds under a ten-thousandth of the rows and stays unsplit.
+def hot_keys(sample: DataFrame, share: float, key: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The keys worth splitting, with their `_salts`, from a sample of that `share` of the rows.
+
+    Any such list gives the same result, but it is stored, for all its uses must see the same. It
+    has a fixed greatest length; a key beyond it holds under a ten-thousandth of the rows.
     """
-    share = min(_SAMPLED_PER_SALT / rows_per_salt, 1.0)
     return materialise(
-        rows.select(key)
-        .sample(share, seed=0)
-        .groupBy(key)
+        sample.groupBy(*key)
         .agg(salts_for(F.count("*") / share, rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *key)
@@ -72,14 +78,16 @@ def salted_join(
     rows are read once more to find their hot keys, so pass stored ones. Each hot key is split in
     proportion to its size, and only its `lookup` rows are copied.
     """
-    key = list(key)
-    hot_keys = None if fits_broadcast(lookup) else _hot_keys(rows, key, rows_per_salt)
-    if hot_keys is None or hot_keys.isEmpty():
+    key, share = list(key), sample_share(rows_per_salt)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    hot = hot_keys(rows.select(key).sample(share, seed=0), share, key, rows_per_salt)
+    if hot.isEmpty():
         return rows.join(lookup, key, how)
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = join_null_safe(side, F.broadcast(hot_keys), key, "left")
+        marked = join_null_safe(side, F.broadcast(hot), key, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
     # Rows that are equal in every column are still told apart by the partition they come from.

@@ -95,12 +95,13 @@ def near_duplicates(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> D
             .agg(F.count("*").alias("size"), F.bool_or("is_anchor").alias("has_anchor"))
             .where(F.col("size") > crowded_bucket)
         )
-        sparse = members.join(crowded, "bucket", "left_anti")
+        sparse = salted_join(members, crowded, ["bucket"], "left_anti")
         # The optimiser sizes both sides by the texts, not by their many buckets: forbid broadcast.
         candidates.append(sparse.join(_anchors(sparse).hint("merge"), "bucket"))
         if crowded.isEmpty():
             break
-        members = materialise(members.join(crowded.where("has_anchor"), "bucket", "left_semi"))
+        anchored = crowded.where("has_anchor")
+        members = materialise(salted_join(members, anchored, ["bucket"], "left_semi"))
         # Texts that agree in all but two characters cannot be told apart further, and mostly match.
         can_be_cut = F.length("rest") - F.col("surplus") > MAX_EDITS
         alike = members.where(~can_be_cut)

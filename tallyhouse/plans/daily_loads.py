@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import line_amount, money_total
-from tallyhouse.layers import silver
+from tallyhouse.layers import bronze, silver
+from tallyhouse.layers.silver import Rules
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.plans.batches import cut_into_batches
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, read_feed
 from tallyhouse.storage.scratch import staged
-from tallyhouse.storage.warehouse import Table, Warehouse, column_names
+from tallyhouse.storage.warehouse import Table, Warehouse, column_names, distinct_names
 
 # A delivery is one sending of a day's dump.
 _DELIVERY_SCHEMA = "dump_date date, landed_at timestamp"
@@ -49,7 +50,7 @@ def replace_days(warehouse: Warehouse, dumps: DataFrame, run_time: datetime) ->
     # One row per calendar day is all that is broadcast.
     current = dumps.join(F.broadcast(latest_per_day), DELIVERY_KEY, "left_semi")
     with staged(warehouse.spark, silver.check_lines(current)) as checked:
-        days = DUMP_LINES.partitions_touched(checked)
+        days = distinct_names(checked, F.col("dump_date"))
         valid, rejected = silver.valid_lines(checked), silver.rejected_lines(checked, run_time)
         run_together(
             warehouse.spark,
@@ -75,13 +76,16 @@ def stored_days(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merge_batch(warehouse: Warehouse, feed: str, raw: DataFrame, run_time: datetime) -> None:
+def merge_batch(
+    warehouse: Warehouse, feed: str, raw: DataFrame, run_time: datetime, rules: Rules = Rules()
+) -> None:
     """Upsert raw lines of a feed into the transactions, log their rejects and record the batch."""
-    with staged(warehouse.spark, silver.check_lines(raw)) as checked:
+    with staged(warehouse.spark, silver.check_lines(raw, rules)) as checked:
         run_together(
             warehouse.spark,
             partial(silver.upsert_transactions, warehouse, silver.valid_lines(checked)),
             partial(silver.append_rejects, warehouse, feed, checked, run_time),
+            partial(silver.append_lines_once, warehouse, bronze.FEED_LINES, feed, raw),
         )
     deliveries = raw.select("source_dataset", *DELIVERY_KEY).distinct()
     warehouse.append(MERGE_LOG, deliveries.withColumn("merged_at", F.lit(run_time)))
@@ -93,6 +97,7 @@ def merge_feeds(
     dumps: DataFrame,
     run_time: datetime,
     batch_count: int = 3,
+    rules: Rules = Rules(),
 ) -> list[DataFrame]:
     """Load the history, then the dumps in batches of whole days, and return those batches.
 
@@ -103,11 +108,11 @@ def merge_feeds(
     finished = warehouse.read(MERGE_LOG)
     if finished.where(F.col("source_dataset") == HISTORY_FEED).isEmpty():
         undelivered = history.selectExpr("*", "date(NULL) dump_date", "timestamp(NULL) landed_at")
-        merge_batch(warehouse, HISTORY_FEED, undelivered, run_time)
+        merge_batch(warehouse, HISTORY_FEED, undelivered, run_time, rules)
     pending = salted_join(dumps, finished, DELIVERY_KEY, "left_anti")
     batches = cut_into_batches(pending, "dump_date", batch_count)
     for batch in batches:
-        merge_batch(warehouse, DAILY_FEED, batch, run_time)
+        merge_batch(warehouse, DAILY_FEED, batch, run_time, rules)
     return batches
 
 
@@ -123,7 +128,7 @@ def daily_dump_replace(spark: SparkSession, data_dir: str, batch_count: int = 3)
 
 def daily_silver_merge(spark: SparkSession, data_dir: str, batch_count: int = 3) -> DataFrame:
     """The transactions after merging the history, all daily batches and the first once more."""
-    warehouse, run_time = Warehouse.scratch(spark), datetime.now(UTC)
+    warehouse, run_time = Warehouse.scratch(spark, whole_months=False), datetime.now(UTC)
     history, dumps = (read_feed(spark, data_dir, feed) for feed in (HISTORY_FEED, DAILY_FEED))
     if batches := merge_feeds(warehouse, history, dumps, run_time, batch_count):
         merge_batch(warehouse, DAILY_FEED, batches[0], run_time)

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY
 from tallyhouse.layers import bronze, gold, silver
+from tallyhouse.layers.silver import Rules
 from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.catalog_run import write_catalog_report
+from tallyhouse.plans.marts import replace_marts
 from tallyhouse.plans.star_loads import build_star
 from tallyhouse.quality.profile import value_counts, write_profile
 from tallyhouse.quality.statistics import write_quality_report
 from tallyhouse.reports.business import REPORTS, write_reports
 from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import read_deliveries
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.storage.scratch import working_space
 from tallyhouse.storage.warehouse import Table, Warehouse
 
 MAIN_TABLES = {
@@ -38,19 +41,24 @@ REVENUE_COLUMNS = {
 
 def _profile_bronze(warehouse: Warehouse) -> None:
     raw = bronze.landed_lines(warehouse).withColumnRenamed("feed", "source_dataset")
-    counts = materialise(value_counts(raw))
     run_together(
         warehouse.spark,
-        partial(write_profile, warehouse, counts),
-        partial(write_quality_report, warehouse, raw, counts),
+        partial(write_profile, warehouse, value_counts(raw)),
+        partial(write_quality_report, warehouse, raw),
     )
 
 
-def _model_and_report(warehouse: Warehouse, run_time: datetime, strict: bool) -> None:
-    valid = silver.clean_feeds(warehouse, bronze.landed_feeds(warehouse), run_time)
-    silver.replace_transactions(warehouse, valid)
+def write_all_reports(warehouse: Warehouse) -> None:
+    """Store the standard reports, and the one by the catalogue's categories."""
+    steps = (write_reports, write_catalog_report)
+    run_together(warehouse.spark, *(partial(step, warehouse) for step in steps))
+
+
+def model_and_report(warehouse: Warehouse, strict: bool = False) -> None:
+    """Rebuild all of gold from the stored transactions: star schema, daily tables and reports."""
     build_star(warehouse, strict)
-    write_reports(warehouse)
+    replace_marts(warehouse)
+    write_all_reports(warehouse)
 
 
 def run_warehouse(
@@ -60,19 +68,22 @@ def run_warehouse(
     *,
     with_workbooks: bool = False,
     strict: bool = False,
+    rules: Rules = Rules(),
 ) -> None:
     """Rebuild every table at the warehouse's location from the delivered files.
 
     The same files and run time give the same tables. Nothing is written if a feed has no file, and
     if `strict`, no report is written from a star schema that fails its checks.
     """
+
+    def clean_and_model() -> None:
+        silver.replace_silver(warehouse, bronze.landed_feeds(warehouse), run_time, rules)
+        model_and_report(warehouse, strict)
+
     bronze.ingest(warehouse, files, with_workbooks)
     warehouse.create_namespaces("bronze", "silver", "gold")
-    run_together(
-        warehouse.spark,
-        partial(_profile_bronze, warehouse),
-        partial(_model_and_report, warehouse, run_time, strict),
-    )
+    with working_space(warehouse.spark):
+        run_together(warehouse.spark, partial(_profile_bronze, warehouse), clean_and_model)
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:

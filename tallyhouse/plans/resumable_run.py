@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import gold, silver
+from tallyhouse.layers.silver import Rules
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.reports.business import REPORT_FIGURES, write_reports
 from tallyhouse.sources.feeds import read_feeds
@@ -36,26 +37,31 @@ def _record_of(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return warehouse.read(RUN_RECORD).where(F.col("run_time") == run_time)
 
 
-def _writers(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> dict[Table, Callable]:
+def _writers(
+    warehouse: Warehouse, raw: DataFrame, run_time: datetime, rules: Rules
+) -> dict[Table, Callable]:
     """How each table is written, from the feeds or from the stored tables before it."""
-    checked = silver.check_lines(raw)
 
-    def model(table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
-        warehouse.replace(table, build(warehouse.read(silver.TRANSACTIONS)), regroup=False)
+    def model(replace: Callable[[Warehouse, DataFrame], None]) -> None:
+        replace(warehouse, warehouse.read(silver.TRANSACTIONS))
 
-    valid, rejected = silver.valid_lines(checked), silver.rejected_lines(checked, run_time)
+    rejected = silver.rejected_lines(silver.check_lines(raw, rules), run_time)
     return {
         silver.REJECTED_LOG: partial(warehouse.replace, silver.REJECTED_LOG, rejected),
-        silver.TRANSACTIONS: partial(silver.replace_transactions, warehouse, valid),
-        gold.FACT_SALES: partial(model, gold.FACT_SALES, gold.fact_sales),
-        gold.DIM_PRODUCTS: partial(model, gold.DIM_PRODUCTS, gold.dim_products),
-        gold.DIM_CUSTOMERS: partial(model, gold.DIM_CUSTOMERS, gold.dim_customers),
+        silver.TRANSACTIONS: partial(silver.replace_transactions, warehouse, raw, rules),
+        gold.FACT_SALES: partial(model, gold.replace_fact),
+        gold.DIM_PRODUCTS: partial(model, gold.replace_products),
+        gold.DIM_CUSTOMERS: partial(model, gold.replace_customers),
         REPORT_FIGURES: partial(write_reports, warehouse),
     }
 
 
 def attempt_run(
-    warehouse: Warehouse, raw: DataFrame, run_time: datetime, stop_in: str | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    run_time: datetime,
+    rules: Rules = Rules(),
+    stop_in: str | None = None,
 ) -> None:
     """Write those of the `TABLES` that no earlier attempt with this `run_time` has finished.
 
@@ -73,7 +79,7 @@ def attempt_run(
         warehouse.append(RUN_RECORD, entry)
 
     record(None)
-    writers = _writers(warehouse, raw, run_time)
+    writers = _writers(warehouse, raw, run_time, rules)
     for name in pending:
         writers[TABLES[name]]()
         if name == stop_in:

@@ -1,9 +1,7 @@
 """Building the stored star schema in full, and refreshing it with new lines."""
 
 import logging
-from collections.abc import Callable
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +11,11 @@ from tallyhouse.functions.measures import money_total
 from tallyhouse.layers import gold, silver
 from tallyhouse.layers.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Star
 from tallyhouse.layers.silver import TRANSACTIONS
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import salted_join
 from tallyhouse.quality.integrity import check_stored_star
 from tallyhouse.reports.business import product_sales
-from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
-from tallyhouse.storage.scratch import materialise
-from tallyhouse.storage.warehouse import Table, Warehouse
+from tallyhouse.storage.scratch import materialise, working_space
+from tallyhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -63,38 +58,10 @@ def control_totals(star: Star) -> DataFrame:
 def refresh_star(warehouse: Warehouse, valid: DataFrame) -> None:
     """Apply new valid lines to the stored transactions and star schema, as a full build would.
 
-    Only the months that the lines fall into are rebuilt. The transactions are written last: as
-    long as they are unchanged, a refresh that failed does the same work again when it is rerun.
+    The lines may have been merged into the transactions before. Lines of other days are not read.
     """
-    new_lines = materialise(silver.deduplicate(valid.select(silver.LINE_COLUMNS)))
-    months = TRANSACTIONS.partitions_touched(new_lines)
-    before = warehouse.read(TRANSACTIONS, months)
-    after = materialise(silver.merge_lines(before, new_lines))
-    other_months = warehouse.read(TRANSACTIONS, ~TRANSACTIONS.is_in(months))
-
-    def upsert_dimension(
-        table: Table, build: Callable[[DataFrame], DataFrame], key: str, attribute: str
-    ) -> None:
-        # A stored member sums up its old lines, unless a correction took away what these months
-        # had contributed. Only such members are looked up in the other months.
-        unsure = materialise(build(before).subtract(build(after)).select(key))
-        sources = [
-            warehouse.read(table).join(unsure, key, "left_anti"),
-            salted_join(other_months.select(key, attribute), unsure, [key], "left_semi"),
-            after,
-        ]
-        warehouse.update(table, build(union_all(rows.select(key, attribute) for rows in sources)))
-
-    replace_months = partial(warehouse.replace_partitions, partitions=months, regroup=False)
-    run_together(
-        warehouse.spark,
-        partial(upsert_dimension, DIM_PRODUCTS, gold.dim_products, "stock_code", "description"),
-        partial(
-            upsert_dimension, DIM_CUSTOMERS, gold.dim_customers, "customer_id", "is_guest_customer"
-        ),
-        partial(replace_months, FACT_SALES, gold.fact_sales(after)),
-    )
-    replace_months(TRANSACTIONS, after)
+    with working_space(warehouse.spark):
+        gold.update_star(warehouse, silver.upsert_transactions(warehouse, valid))
 
 
 def product_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
@@ -136,7 +103,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, new_days: int =
         )
     )
 
-    warehouse = gold.scratch_star(silver.deduplicate(old))
+    warehouse = gold.scratch_star(silver.deduplicate(old), whole_months=False)
     old_totals = materialise(product_sales(Star.read(warehouse)))
     refresh_star(warehouse, new)
     return product_changes(old_totals, product_sales(Star.read(warehouse)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import money_total
+from tallyhouse.functions.measures import money_total, total
 from tallyhouse.functions.text import normalise
 from tallyhouse.layers.gold import load_fact
 from tallyhouse.sources.tables import read_table
@@ -13,25 +13,32 @@ def standardise_countries(fact: DataFrame, rates: DataFrame) -> DataFrame:
     """Each spelling of a country with the one to use instead, and what is booked under it.
 
     Of the spellings that differ only in case and padding, the standard is one that has exchange
-    rates, then the one on most lines.
+    rates, then the one on most lines. A line is unrated if its spelling has no usable quote by its
+    day. Lines without a country are a group of their own.
     """
-    quoted = rates.where(F.col("rate") > 0).select("country", F.lit(True).alias("has_rate"))
+    quoted = rates.where("rate > 0").groupBy("country").agg(F.min("rate_date").alias("rated_from"))
+    is_unrated = F.isnull("rated_from") | (F.col("date_id") < F.col("rated_from"))
     spellings = (
-        fact.where(F.isnotnull("country"))
-        .groupBy("country")
-        .agg(F.count("*").alias("line_count"), money_total("gross_revenue").alias("net_revenue"))
-        .join(quoted.distinct(), "country", "left")
-        .fillna({"has_rate": False})
+        fact.groupBy("country", "date_id")
+        .agg(F.count("*").alias("lines"), F.sum("gross_revenue").alias("revenue"))
+        .join(quoted, "country", "left")
+        .groupBy("country", F.isnotnull("rated_from").alias("has_rate"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            money_total("revenue").alias("net_revenue"),
+            total("lines", is_unrated).alias("unrated_lines"),
+            money_total("revenue", is_unrated).alias("unrated_revenue"),
+        )
     )
     # The window sees one row per spelling.
     best_first = Window.partitionBy(normalise("country")).orderBy(
         F.desc("has_rate"), F.desc("line_count"), "country"
     )
     standard = F.first("country").over(best_first).alias("standard_country")
-    return spellings.select("country", standard, "has_rate", "line_count", "net_revenue")
+    return spellings.select("country", standard, *spellings.columns[1:])
 
 
 def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mapping from each country as written to its standard spelling."""
+    """Each country as written, its standard spelling, and the revenue that misses its rate."""
     rates = read_table(spark, data_dir, "exchange_rates")
     return standardise_countries(load_fact(spark, data_dir), rates)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import line_amount, money_total
+from tallyhouse.functions.measures import MONEY, line_amount
 from tallyhouse.layers.silver import check_lines
 from tallyhouse.operators.frames import fill_calendar
 from tallyhouse.operators.joins import salted_join
@@ -42,41 +42,36 @@ def dump_calendar(dumps: DataFrame) -> DataFrame:
 
 
 def compare_resent_dumps(dumps: DataFrame) -> DataFrame:
-    """Per day that was sent again: how its latest delivery differs from the one before.
+    """The lines in which each later delivery of a day differs from the delivery before it.
 
-    Lines are compared as written, copy for copy, so a corrected line is one dropped and one added.
-    `revenue_change` is what that does to the sum over the day's valid lines.
+    Lines are compared as written, copy for copy, so a corrected line is one `dropped` and one
+    `added`. `revenue_change` is what its `copies` do to the sum over the day's valid lines.
     """
-    latest_first = Window.partitionBy("dump_date").orderBy(F.desc("landed_at"))
-    resent = (
+    in_turn = Window.partitionBy("dump_date").orderBy("landed_at")
+    sides = F.stack(F.lit(2), "sent_at", F.lit(-1), "resent_at", F.lit(1))
+    resendings = (
         dumps.select("dump_date", "landed_at")
         .distinct()
-        .withColumn("place", F.row_number().over(latest_first))
-        .where("place <= 2")
-        .groupBy("dump_date")
-        .agg(F.min("landed_at").alias("sent_at"), F.max("landed_at").alias("resent_at"))
-        .where("sent_at < resent_at")
+        .withColumn("sent_at", F.lag("landed_at").over(in_turn))
+        .where(F.isnotnull("sent_at"))
+        .withColumnRenamed("landed_at", "resent_at")
+        .select("*", sides.alias("landed_at", "sign"))
     )
-    # One row per calendar day is all that is broadcast.
-    copies = (
-        dumps.join(F.broadcast(resent), "dump_date")
-        .groupBy(*resent.columns, *FEED_COLUMNS)
-        .agg(
-            F.count_if(F.col("landed_at") == F.col("sent_at")).alias("before"),
-            F.count_if(F.col("landed_at") == F.col("resent_at")).alias("after"),
-        )
+    resending, gained = ["dump_date", "sent_at", "resent_at"], F.col("gained")
+    changed = (
+        salted_join(dumps, materialise(resendings), ["dump_date", "landed_at"])
+        .groupBy(*resending, *FEED_COLUMNS)
+        .agg(F.sum("sign").alias("gained"))
+        .where(gained != 0)
+        .withColumn("as_written", F.struct(*FEED_COLUMNS))
     )
-    unchanged = F.sum(F.least("before", "after"))
-    change = line_amount() * (F.col("after") - F.col("before"))
-    return (
-        check_lines(copies)
-        .groupBy(resent.columns)
-        .agg(
-            unchanged.alias("unchanged_lines"),
-            (F.sum("after") - unchanged).alias("added_lines"),
-            (F.sum("before") - unchanged).alias("dropped_lines"),
-            money_total(change, F.isnull("rejection_reason")).alias("revenue_change"),
-        )
+    revenue = F.when(F.isnull("rejection_reason"), line_amount() * gained)
+    return check_lines(changed).select(
+        *resending,
+        "as_written.*",
+        F.when(gained > 0, "added").otherwise("dropped").alias("change"),
+        F.abs(gained).alias("copies"),
+        F.zeroifnull(revenue).cast(MONEY).alias("revenue_change"),
     )
 
 
@@ -110,7 +105,7 @@ def daily_dump_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each re-sent dump added and dropped, to be seen before it replaces its day."""
+    """The lines that each re-sent dump added and dropped, to be seen before it replaces its day."""
     return compare_resent_dumps(read_feed(spark, data_dir, DAILY_FEED))
 
 

@@ -1,7 +1,7 @@
 """Column profiles of the raw feeds.
 
-All start from one count of each column's distinct values, so a value is parsed and measured once
-however many lines carry it.
+The profile starts from one count of each column's distinct values, so a value is parsed and
+measured once however many lines carry it. The census of types needs no such count.
 """
 
 from collections.abc import Sequence
@@ -36,10 +36,13 @@ COLUMN_PROFILE = Table(
 )
 
 
+def _cells(raw: DataFrame) -> DataFrame:
+    return raw.unpivot("source_dataset", list(FEED_COLUMNS), "column_name", "raw_value")
+
+
 def value_counts(raw: DataFrame) -> DataFrame:
     """`value_count` per feed, `column_name` and `raw_value`, the null value included."""
-    cells = raw.unpivot("source_dataset", list(FEED_COLUMNS), "column_name", "raw_value")
-    return cells.groupBy(*FEED_COLUMN, "raw_value").agg(F.count("*").alias("value_count"))
+    return _cells(raw).groupBy(*FEED_COLUMN, "raw_value").agg(F.count("*").alias("value_count"))
 
 
 def with_numbers(counts: DataFrame) -> DataFrame:
@@ -95,21 +98,24 @@ def profile_columns(counts: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFram
     return for_all_columns(profile, feeds).fillna(0, count_columns).withColumns(signs)
 
 
-def type_census(counts: DataFrame) -> DataFrame:
-    """How many values of each kind a raw column holds, and which kind of content prevails."""
+def type_census(raw: DataFrame) -> DataFrame:
+    """How many values of each kind a raw column holds, and which prevails; no value is shuffled."""
     text = F.col("text")
     value_type = (
         F.when(text.isNull(), "null")
         .when(text == "", "blank")
+        # Numbers and times begin with a minus or a digit, which spares most texts the patterns.
+        .when(~text.between("-", ":"), "text")
         .when(parsing.matches(text, "-?[0-9]+"), "integer")
         .when(parsing.matches(text, r"-?[0-9]+\.[0-9]+"), "decimal")
         .when(parsing.parse_timestamp(text).isNotNull(), "timestamp")
         .otherwise("text")
     )
     census = (
-        counts.withColumn("text", strip("raw_value"))
+        _cells(raw)
+        .withColumn("text", strip("raw_value"))
         .groupBy(*FEED_COLUMN, value_type.alias("value_type"))
-        .agg(F.sum("value_count").alias("value_count"))
+        .agg(F.count("*").alias("value_count"))
     )
     place = F.array_position(F.lit(list(VALUE_TYPES)), F.col("value_type"))
     weight = F.when(place > 0, F.struct("value_count", (-place).alias("precedence")))
@@ -150,7 +156,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which types of value each raw text column really holds."""
-    return type_census(value_counts(read_feeds(spark, data_dir)))
+    return type_census(read_feeds(spark, data_dir))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

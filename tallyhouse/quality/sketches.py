@@ -1,6 +1,9 @@
-"""Cheap profiles for very large feeds: one pass, with only fixed-size sketches shuffled."""
+"""Cheap profiles for very large feeds: one pass, with only fixed-size sketches shuffled.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A feed may have a million splits, so their sketches are merged in two levels: by bundle, then by feed.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import distinct_sketch
@@ -9,30 +12,44 @@ from tallyhouse.quality.profile import FEED_COLUMN, NUMBER_PARSERS, for_all_colu
 from tallyhouse.quality.statistics import QUARTILES, read_numbers
 from tallyhouse.sources.feeds import FEED_COLUMNS, FEEDS, read_feeds
 
-# Estimated quantiles are off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 1_000
+# The size of a KLL sketch whose quantiles are off by about 0.2% of the ranks at most.
+_QUANTILE_SKETCH_SIZE = 2_000
+_BUNDLES = 1_024
+
+
+def _by_bundle(lines: DataFrame) -> GroupedData:
+    """Group by feed and by bundle of splits. A split lies in one bundle, so it sends one sketch."""
+    bundled = lines.withColumn("bundle", F.spark_partition_id() % _BUNDLES)
+    return bundled.groupBy("source_dataset", "bundle")
 
 
 def _sketch_column(name: str) -> Column:
-    quartiles = F.lit(None).cast("array<double>")
+    numbers = F.lit(None).cast("binary")
     if name in NUMBER_PARSERS:
         number = F.col(f"number_{name}").cast("double")
-        quartiles = F.percentile_approx(number, list(QUARTILES.values()), _QUANTILE_ACCURACY)
+        numbers = F.kll_sketch_agg_double(number, _QUANTILE_SKETCH_SIZE)
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count_if(F.isnull(name)).alias("null_count"),
-        F.hll_sketch_estimate(distinct_sketch(F.col(name))).alias("distinct_estimate"),
-        quartiles.alias("quartiles"),
+        F.count_if(F.isnull(name)).alias("nulls"),
+        distinct_sketch(F.col(name)).alias("values"),
+        numbers.alias("numbers"),
     )
 
 
 def sketch_columns(raw: DataFrame) -> DataFrame:
     """Per raw column: exact nulls, estimated distinct values and, if numeric, quartiles."""
+    numbers = F.kll_merge_agg_double("numbers", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(numbers, F.lit(list(QUARTILES.values())))
     sketches = (
-        read_numbers(raw, prefix="number_")
-        .groupBy("source_dataset")
+        _by_bundle(read_numbers(raw, prefix="number_"))
         .agg(F.array(*map(_sketch_column, FEED_COLUMNS)).alias("columns"))
         .select("source_dataset", F.inline("columns"))
+        .groupBy(FEED_COLUMN)
+        .agg(
+            F.sum("nulls").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("values")).alias("distinct_estimate"),
+            F.when(F.kll_sketch_get_n_double(numbers) > 0, estimates).alias("quartiles"),
+        )
     )
     counts = ["null_count", "distinct_estimate"]
     quartiles = [F.col("quartiles")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])]
@@ -48,11 +65,17 @@ def dominant_codes(typed: DataFrame, share: float = 0.005, tolerance: float = 0.
     """
     threshold = share - tolerance / 2
     most_codes, counters = int(1 / (share - tolerance)) + 1, int(8 / tolerance)
+    merged = f"approx_top_k_combine(codes, {counters})"
     return (
-        typed.groupBy("source_dataset")
+        _by_bundle(typed)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(stock_code, {counters})").alias("codes"),
+            F.count("*").alias("lines"),
+        )
+        .groupBy("source_dataset")
         .agg(
-            F.expr(f"approx_top_k(stock_code, {most_codes}, {counters})").alias("top"),
-            F.count("*").alias("feed_lines"),
+            F.expr(f"approx_top_k_estimate({merged}, {most_codes})").alias("top"),
+            F.sum("lines").alias("feed_lines"),
         )
         .select(
             "source_dataset", F.inline("top").alias("stock_code", "lines_estimate"), "feed_lines"

@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import percent, total
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.frames import evaluate_once, literal_rows
+from tallyhouse.operators.frames import evaluate_once, literal_rows, spread
 from tallyhouse.operators.ranks import lower_median, quantile, value_positions
-from tallyhouse.quality.profile import (
-    FEED_COLUMN,
-    NUMBER_PARSERS,
-    for_all_columns,
-    type_census,
-    value_counts,
-    with_numbers,
-)
+from tallyhouse.quality.profile import FEED_COLUMN, NUMBER_PARSERS, for_all_columns, type_census
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import FEED_COLUMNS, FEEDS, read_feeds
 from tallyhouse.storage.scratch import materialise
@@ -61,10 +54,10 @@ def _as_metrics(figures: DataFrame) -> DataFrame:
     return doubles.unpivot(FEED_COLUMN, names, "metric", "metric_value")
 
 
-def _shape_and_nulls(counts: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    columns = counts.groupBy(FEED_COLUMN).agg(
+def _shape_and_nulls(census: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    columns = census.groupBy(FEED_COLUMN).agg(
         F.sum("value_count").alias("rows"),
-        total("value_count", F.isnull("raw_value")).alias("nulls"),
+        total("value_count", F.col("value_type") == "null").alias("nulls"),
     )
     sizes = columns.select("source_dataset", F.lit("*").alias("column_name"), "rows").distinct()
     shape = for_all_columns(sizes, feeds, ["*"]).withColumn("columns", F.lit(len(FEED_COLUMNS)))
@@ -74,9 +67,13 @@ def _shape_and_nulls(counts: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return _as_metrics(shape.fillna(0)).union(_as_metrics(nulls))
 
 
-def _describe_numbers(counts: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    numbers = with_numbers(counts.where(F.col("column_name").isin(*NUMBER_PARSERS)))
-    positions = value_positions(numbers, FEED_COLUMN, "number", F.col("value_count"))
+def _numbers_of(raw: DataFrame) -> DataFrame:
+    return materialise(read_numbers(raw).select("source_dataset", *NUMBER_PARSERS))
+
+
+def _describe_numbers(numbers: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    cells = numbers.unpivot("source_dataset", list(NUMBER_PARSERS), "column_name", "number")
+    positions = value_positions(cells, FEED_COLUMN, "number")
     medians = positions.groupBy(FEED_COLUMN).agg(lower_median("number").alias("median"))
 
     # Moments about the median keep their precision where values are large and close together.
@@ -97,15 +94,15 @@ def _describe_numbers(counts: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return _as_metrics(for_all_columns(summary, feeds, list(NUMBER_PARSERS)).fillna({"count": 0}))
 
 
-def quality_metrics(counts: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """One row per feed, column and metric, from stored `value_counts`. Quartiles are exact."""
-    return _shape_and_nulls(counts, feeds).union(_describe_numbers(counts, feeds))
+def _beside(name: str, other: str) -> Column:
+    """One column's values on the rows where the other has one too."""
+    return F.when(F.isnotnull(other), F.col(name))
 
 
 def _correlation_cell(name_a: str, name_b: str) -> Column:
     # Sorting the names makes both halves of the matrix share one set of aggregates.
-    first, second = (F.col(name) for name in sorted([name_a, name_b]))
-    x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
+    first, second = sorted([name_a, name_b])
+    x, y = F.col(f"{first}_{second}"), F.col(f"{second}_{first}")
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.struct(
@@ -116,39 +113,56 @@ def _correlation_cell(name_a: str, name_b: str) -> Column:
     )
 
 
-def correlations(raw: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """Each feed's Pearson matrix of its numeric columns, over all rows where both have a value."""
-    numbers = read_numbers(raw).select(
-        "source_dataset", *(F.col(name).cast("double") for name in NUMBER_PARSERS)
+def correlations(numbers: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """Each feed's Pearson matrix of its stored numbers, over all rows where both have a value.
+
+    The least of a pair's values is subtracted exactly before they become doubles, which could not
+    tell customer numbers of eighteen digits apart.
+    """
+    pairs = {f"{a}_{b}": _beside(a, b) for a, b in product(NUMBER_PARSERS, repeat=2)}
+    least = numbers.groupBy("source_dataset").agg(
+        *(F.min(value).alias(name) for name, value in pairs.items())
+    )
+    # One row per feed is all that is broadcast.
+    shifted = numbers.join(F.broadcast(least), "source_dataset").withColumns(
+        {name: (value - F.col(name)).cast("double") for name, value in pairs.items()}
     )
     # A row of nulls changes no figure, and gives a feed without lines its matrix too.
-    blanks = literal_rows(raw.sparkSession, [(feed,) for feed in feeds], "source_dataset string")
+    blanks = literal_rows(numbers.sparkSession, zip(feeds), "source_dataset string")
     cells = [_correlation_cell(a, b) for a, b in product(NUMBER_PARSERS, repeat=2)]
     return (
-        numbers.unionByName(blanks, allowMissingColumns=True)
+        shifted.unionByName(blanks, allowMissingColumns=True)
         .groupBy("source_dataset")
         .agg(F.array(*cells).alias("cells"))
         .select("source_dataset", F.inline("cells"))
     )
 
 
-def write_quality_report(
-    warehouse: Warehouse, raw: DataFrame, counts: DataFrame, feeds: Sequence[str] = FEEDS
-) -> None:
+def write_quality_report(warehouse: Warehouse, raw: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
     """Replace the report, type census and correlations of the feeds in `raw`, and no others.
 
-    `counts` are the stored `value_counts` of `raw`.
+    Nulls and types are counted where the lines are read. Only the distinct numbers are shuffled,
+    for the exact quartiles.
     """
 
     def write_for_display(table: Table, rows: DataFrame, figure: str) -> None:
         shown = rows.withColumn("display_value", F.col(figure).cast("decimal(38,2)"))
         warehouse.replace_partitions(table, shown, feeds)
 
+    def write_metrics() -> None:
+        metrics = _shape_and_nulls(census, feeds).union(_describe_numbers(numbers, feeds))
+        write_for_display(QUALITY_REPORT, metrics, "metric_value")
+
+    _, numbers = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_partitions(TYPE_CENSUS, type_census(raw), feeds),
+        lambda: _numbers_of(raw),
+    )
+    census = warehouse.read(TYPE_CENSUS, feeds)
     run_together(
         warehouse.spark,
-        lambda: write_for_display(QUALITY_REPORT, quality_metrics(counts, feeds), "metric_value"),
-        lambda: write_for_display(CORRELATIONS, correlations(raw, feeds), "correlation"),
-        lambda: warehouse.replace_partitions(TYPE_CENSUS, type_census(counts), feeds),
+        write_metrics,
+        lambda: write_for_display(CORRELATIONS, correlations(numbers, feeds), "correlation"),
     )
 
 
@@ -181,11 +195,11 @@ def report_sections(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both feeds' quality reports and return their figures unrounded."""
-    warehouse, raw = Warehouse.scratch(spark), read_feeds(spark, data_dir)
-    write_quality_report(warehouse, raw, materialise(value_counts(raw)))
+    warehouse = Warehouse.scratch(spark)
+    write_quality_report(warehouse, spread(read_feeds(spark, data_dir), "source_row"))
     return warehouse.read(QUALITY_REPORT).drop("display_value")
 
 
 def numeric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quantity, price and customer number go together in each raw feed."""
-    return correlations(read_feeds(spark, data_dir))
+    return correlations(_numbers_of(read_feeds(spark, data_dir)))

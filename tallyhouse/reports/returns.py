@@ -9,8 +9,8 @@ from tallyhouse.functions.measures import MONEY, line_amount, money_total, perce
 from tallyhouse.layers.gold import dim_products, load_fact
 from tallyhouse.layers.silver import arrival_order, is_purchase, is_registered, load_transactions
 from tallyhouse.operators.asof import asof_join
-from tallyhouse.operators.frames import keep_last
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.ordered import OrderedGroups, sum_before
 from tallyhouse.storage.scratch import materialise
 
 _LINE_ID = ["source_dataset", "source_row"]
@@ -60,11 +60,11 @@ def returned_value_by_category(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _returns_with_sales(transactions: DataFrame, *details: str) -> DataFrame:
+def _returns_with_sales(transactions: DataFrame) -> DataFrame:
     """The returned lines, each with the struct `sale` that it reverses and the time since then."""
     lines = materialise(
         transactions.where(is_purchase() | (F.col("quantity") < 0)).select(
-            *_LINE_ID, *_OWNER, "quantity", "invoice_date", *details
+            *_LINE_ID, *_OWNER, "quantity", "invoice_date"
         )
     )
     returns = materialise(lines.where(F.col("quantity") < 0))
@@ -106,15 +106,26 @@ def match_returns(transactions: DataFrame) -> DataFrame:
 def find_cancellations(
     transactions: DataFrame, within: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """The sale lines whose every unit came back `within` that time, each with its last reversal."""
-    is_whole = F.col("quantity") == -F.col("sale.quantity")
-    reversals = (
-        _returns_with_sales(transactions, "invoice_no", "unit_price")
-        .where(is_whole & (F.col("seconds_since_sale") <= within.total_seconds()))
-        .withColumns({f"sale_{name}": F.col(f"sale.{name}") for name in _LINE_ID})
+    """The sale lines whose every unit came back `within` that time, each with its one reversal.
+
+    A return undoes the customer's latest sale of that product and number of units that is still
+    open, as a closing bracket does an opening one. Guests cannot be told apart, and are left out.
+    """
+    key, step = [*_OWNER, "units"], F.signum("quantity").cast("int")
+    lines = materialise(
+        transactions.where(is_registered() & (F.col("quantity") != 0))
+        .withColumn("units", F.abs("quantity"))
+        .select(*_LINE_ID, *key, "quantity", "invoice_date", "invoice_no", "unit_price")
     )
-    sale_id = [f"sale_{name}" for name in _LINE_ID]
-    return keep_last(reversals, sale_id, ["invoice_date", *arrival_order()]).select(
+    returned = materialise(lines.where(step < 0).select(key).distinct())
+    in_turn = ["invoice_date", F.desc("quantity"), *arrival_order()]
+    timeline = OrderedGroups.of(salted_join(lines, returned, key, "left_semi"), key, in_turn)
+    counted = timeline.scan(turn=sum_before(F.lit(1)), balance=sum_before(step)).rows
+    nested = materialise(counted.withColumn("depth", F.col("balance") + F.greatest(step, F.lit(0))))
+    sales, reversals = nested.where(step > 0), nested.where(step < 0)
+    paired = asof_join(reversals, sales, [*key, "depth"], at="turn", since="turn", name="sale")
+    waited = F.unix_seconds("invoice_date") - F.unix_seconds("sale.invoice_date")
+    return paired.where(waited <= within.total_seconds()).select(
         "sale.source_dataset",
         "sale.source_row",
         "sale.invoice_no",
@@ -122,7 +133,7 @@ def find_cancellations(
         "sale.quantity",
         (F.col("sale.quantity") * F.col("sale.unit_price")).cast(MONEY).alias("cancelled_value"),
         F.col("invoice_no").alias("credit_note"),
-        "seconds_since_sale",
+        waited.alias("seconds_since_sale"),
     )
 
 

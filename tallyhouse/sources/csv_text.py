@@ -25,11 +25,15 @@ def detect_encoding(content: Column) -> Column:
     return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(LATIN_1)
 
 
+def without_mark(content: Column, encoding: Column) -> Column:
+    """A file's bytes without the byte-order mark that UTF-8 may begin with."""
+    has_mark = (encoding == UTF_8) & (F.substring(content, 1, 3) == _BYTE_ORDER_MARK)
+    return F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content)
+
+
 def decode(content: Column, encoding: Column) -> Column:
-    """The bytes as text, without a UTF-8 byte-order mark; null if there is no encoding."""
-    has_mark = F.substring(content, 1, 3) == _BYTE_ORDER_MARK
-    unmarked = F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content)
-    return F.when(encoding == UTF_8, unmarked.cast("string")).when(
+    """The bytes as text; null if there is no encoding."""
+    return F.when(encoding == UTF_8, content.cast("string")).when(
         encoding == LATIN_1, F.decode(content, LATIN_1)
     )
 
@@ -44,9 +48,15 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted field open, to go on in the next line."""
-    return line.contains('"') & line.rlike(rf'\A(?:{_WHOLE_FIELD},)*+"(?:[^"]++|"")*+\z')
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether lines that begin with a record leave a quoted field open, to go on after them."""
+    return text.contains('"') & text.rlike(rf'\A(?:{_WHOLE_FIELD}(?:,|\r?\n))*+"')
+
+
+def rest_of_record(text: Column) -> Column:
+    """Of lines that begin inside a quoted field, all up to the end of that record or the lines."""
+    whole = rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+(?=\r?\n)|(?s:.++)"
+    return F.substr(F.regexp_extract(F.concat(F.lit('"'), text), whole, 0), F.lit(2))
 
 
 def _unquote(field: Column) -> Column:
@@ -60,8 +70,3 @@ def fields(record: Column) -> Column:
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     unquoted = F.transform(as_written, _unquote)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
-
-
-def most_fields(record: Column) -> Column:
-    """The number of fields that a record has if none of its commas is quoted."""
-    return F.size(F.split(record, ","))

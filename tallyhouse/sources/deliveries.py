@@ -4,15 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import spread
-from tallyhouse.operators.ordered import OrderedGroups, sum_before
 from tallyhouse.sources.feeds import FEEDS
-from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.sources.tables import has_table, read_table
 
 FILE_SCHEMA = (
     "file_id bigint, feed string, file_name string, arrived_at timestamp, file_bytes binary"
 )
-LARGE_FILE_BYTES = 16 * 2**20
 
 
 def is_data_file() -> Column:
@@ -39,35 +36,9 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "feed_files"), "file_id")
 
 
-def read_drop_folder(
-    spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The files in `<folder>/<feed>/`, numbered in order of their modification time and path.
-
-    A file that `is_large` comes without its bytes, to be read from its `path` in splits. Workbooks
-    cannot be split, and always come with theirs.
-    """
-    found, workbooks = (
-        spark.read.format("binaryFile").load(folder, pathGlobFilter=names, recursiveFileLookup=True)
-        for names in ("*", "*.xlsx")
-    )
-    listing = found.select("path", F.col("modificationTime").alias("arrived_at"))
-    numbered = OrderedGroups.of(listing, [], ["arrived_at", "path"]).scan(
-        earlier=sum_before(F.lit(1))
-    )
-    is_over = F.col("length") > large_file_bytes
-    whole = found.where(~is_over).union(workbooks.where(is_over))
-    large = found.where(is_over & ~F.col("path").endswith(".xlsx"))
-    contents = whole.select("path", "content", F.lit(False).alias("is_large")).unionByName(
-        large.select("path", F.lit(True).alias("is_large")), allowMissingColumns=True
-    )
-    path_parts = F.split("path", "/")
-    return contents.join(materialise(numbered.rows), "path").select(
-        (F.col("earlier") + 1).alias("file_id"),
-        F.element_at(path_parts, -2).alias("feed"),
-        F.element_at(path_parts, -1).alias("file_name"),
-        "arrived_at",
-        F.col("content").alias("file_bytes"),
-        "path",
-        "is_large",
-    )
+def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files together with the table of workbooks, if the data folder has one."""
+    files = read_deliveries(spark, data_dir)
+    if not has_table(spark, data_dir, "feed_workbooks"):
+        return files
+    return files.unionByName(read_table(spark, data_dir, "feed_workbooks"))

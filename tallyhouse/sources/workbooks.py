@@ -1,4 +1,4 @@
-"""The first sheet of Office Open XML workbooks (.xlsx) as records of text.
+"""The sheets of Office Open XML workbooks (.xlsx) as records of text.
 
 Spark has no reader for this format, so each task unzips its share of the files in Python.
 """
@@ -6,30 +6,29 @@ Spark has no reader for this format, so each task unzips its share of the files
 import io
 import posixpath
 import re
-import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Tasks get this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.session import let_workers_import
 
 _SCHEMA = (
-    "file_id bigint, feed string, file_name string, is_damaged boolean, header array<string>, "
-    "record_no bigint, fields array<string>"
+    "file_id bigint, feed string, file_name string, sheet_no int, is_damaged boolean, "
+    "header array<string>, record_no bigint, fields array<string>"
 )
 _RECORDS_PER_BATCH = 10_000
 # The number formats that the standard predefines for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 # Quoted, bracketed and escaped parts of a number format, whose letters stand for nothing.
-_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -77,71 +76,95 @@ def _column_index(address: str) -> int:
     return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1])) - 1
 
 
-def read_first_sheet(content: bytes) -> list[list[str]]:
-    """The non-empty rows of a workbook's first sheet, which the format limits to about a million.
+def _number_text(value: str, day_zero: datetime | None) -> str:
+    """A number as a sheet shows it, to 15 digits; or as a time, if it counts days and can be one."""
+    try:
+        number = float(value)
+    except ValueError:
+        return value
+    if day_zero and 0 <= number < (datetime.max - day_zero).days:
+        return str(day_zero + timedelta(seconds=round(number * 86_400)))
+    return value if value.isdigit() else f"{Decimal(f'{number:.15g}'):f}"
 
-    Dates come out as `yyyy-MM-dd HH:mm:ss` and all other cells as they are stored.
-    """
+
+def _open(content: bytes) -> list[Iterator[list[str]]]:
+    """For each sheet in the order of the tabs, its non-empty rows, read as they are asked for."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    namespace = book.tag.removesuffix("workbook")
     links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    sheet = book.findall("{*}sheets/{*}sheet")[0]
-    link_id = [value for name, value in sheet.items() if name.endswith("}id")][0]
-    target = {link.get("Id"): link.attrib["Target"] for link in links}[link_id]
-
-    shared = []
-    if "xl/sharedStrings.xml" in archive.namelist():
-        shared = [_rich_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+    targets = {link.get("Id"): posixpath.join("xl", link.attrib["Target"]) for link in links}
+    has_shared = "xl/sharedStrings.xml" in archive.namelist()
+    items = _elements(archive, "xl/sharedStrings.xml", "si") if has_shared else []
+    shared = pa.array(map(_rich_text, items), pa.large_string())
     date_styles = _date_styles(archive)
     from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
     day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+    value_tag = book.tag.removesuffix("workbook") + "v"
 
     def text_of(cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext(namespace + "v", "")
+        kind, value = cell.get("t", "n"), cell.findtext(value_tag, "")
         if kind == "inlineStr":
             return "".join(map(_rich_text, cell.iterfind("{*}is")))
         if value and kind == "s":
-            return shared[int(value)]
-        if value and kind == "n" and cell.get("s", "0") in date_styles:
-            return str(day_zero + timedelta(seconds=round(float(value) * 86_400)))
+            return shared[int(value)].as_py()
+        if value and kind == "b":
+            return "TRUE" if value == "1" else "FALSE"
+        if value and kind == "n":
+            return _number_text(value, day_zero if cell.get("s", "0") in date_styles else None)
         return value
 
-    rows = []
-    for row in _elements(archive, posixpath.join("xl", target).lstrip("/"), "row"):
+    tabs = book.iterfind("{*}sheets/{*}sheet")
+    parts = [targets[link] for tab in tabs for name, link in tab.items() if name.endswith("}id")]
+    return [_rows(archive, part.lstrip("/"), text_of) for part in parts]
+
+
+def _rows(archive: zipfile.ZipFile, part: str, text_of: Callable) -> Iterator[list[str]]:
+    for row in _elements(archive, part, "row"):
         cells, index = {}, -1
-        for cell in row.findall(namespace + "c"):
+        for cell in row.findall(row.tag.removesuffix("row") + "c"):
             index = _column_index(cell.get("r")) if cell.get("r") else index + 1
             if text := text_of(cell):
                 cells[index] = text
         if cells:
-            rows.append([cells.get(index, "") for index in range(max(cells) + 1)])
-    return rows
-
-
-def _records(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    for batch in batches:
-        for *file, content in batch.itertuples(index=False):
-            try:
-                rows, is_damaged = read_first_sheet(content) or [[]], False
-            except _DAMAGE:
-                rows, is_damaged = [[]], True
-            yield from ((*file, is_damaged, rows[0], *record) for record in enumerate(rows))
+            yield [cells.get(index, "") for index in range(max(cells) + 1)]
+
+
+def _records(content: bytes) -> Iterator[tuple]:
+    try:
+        sheets = _open(content)
+    except _DAMAGE:
+        sheets = []
+    if not sheets:
+        yield 0, True, [], 0, []
+    for sheet_no, rows in enumerate(sheets, 1):
+        header, is_damaged = [], False
+        try:
+            header = next(rows, [])
+            in_table = filter(any, (row[: len(header)] for row in rows))
+            yield from ((sheet_no, False, header, *record) for record in enumerate(in_table, 1))
+        except _DAMAGE:
+            is_damaged = True
+        yield sheet_no, is_damaged, header, 0, []
 
 
 def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    records = _records(batches)
+    files = (file for batch in batches for file in batch.itertuples(index=False))
+    records = ((*file, *record) for *file, content in files for record in _records(content))
     while batch := list(islice(records, _RECORDS_PER_BATCH)):
         yield pd.DataFrame(batch)
 
 
 def sheet_records(workbooks: DataFrame) -> DataFrame:
-    """One row per record, with its `fields` and its file's `header`.
+    """One row per record of every sheet, with its `fields` and its sheet's `header`.
+
+    Sheets count from 1 in the order of the tabs. The header is the first row that is not empty;
+    notes to the right of it are no part of a record. Dates come out as `yyyy-MM-dd HH:mm:ss`, and
+    a number that is styled as a date but cannot be one stays a number.
 
-    Every file has a record 0, the header itself, which has no fields if the sheet is empty or the
-    workbook `is_damaged`.
+    Every sheet has a record 0, which tells whether it `is_damaged` after the records given. A file
+    that cannot be opened has only such a record, as sheet 0.
     """
+    let_workers_import(workbooks.sparkSession)
     files = workbooks.select("file_id", "feed", "file_name", "file_bytes")
-    # A byte of workbook is far more work than the scan that sized the partitions expects.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id").mapInPandas(_read_batches, _SCHEMA)
+    # Spark sizes these partitions by their bytes, and makes them smaller while cores are idle.
+    return files.hint("rebalance", "file_id").mapInPandas(_read_batches, _SCHEMA)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, folder: str):
@@ -27,6 +27,25 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that lies directly in the folder; none if it is not there."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # One text for all of them spares a call into the JVM for each.
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [child.rpartition("/")[2] for child in listed.splitlines()]
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The URI, as `value`, of each file that Spark has listed for a scan, even one of no bytes."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
+
+
 def create(spark: SparkSession, folder: str) -> None:
     """Create the folder unless it is there."""
     file_system, path = _locate(spark, folder)

@@ -7,14 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.storage import folders
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import scratch_folder, staged
 
-MONTH_PARTITION = "booking_month"
+PERIOD_START = "period_start"
 _STATE_PARTITION, _CURRENT = "state", "current"
 
 
@@ -22,54 +21,66 @@ _STATE_PARTITION, _CURRENT = "state", "current"
 class Table:
     """A table's place and shape.
 
-    It is split into folders by its column `partition_by`, or by the UTC month of its date or
-    timestamp column `monthly_by`. One that `is_updated` as a whole lies in a single such folder,
-    which Spark can swap. A table that is split, updated or loaded step by step must declare its
-    `schema`, because it can be without files.
+    It is split into folders by its column `partition_by`, or by the UTC day or month of its date or
+    timestamp column `daily_by` or `monthly_by`. Any other table lies in a single such folder, which
+    Spark can swap. A table that is split or loaded step by step must declare its `schema`, because
+    it can be without files.
     """
 
     layer: str
     name: str
     schema: str | None = None
     partition_by: str | None = None
+    daily_by: str | None = None
     monthly_by: str | None = None
-    is_updated: bool = False
 
     @property
-    def partition_column(self) -> str | None:
+    def dated_by(self) -> str | None:
+        """The column that tells a row's day, if the table is split by time."""
+        return self.daily_by or self.monthly_by
+
+    @property
+    def is_split(self) -> bool:
+        """Whether the table has more than one folder."""
+        return bool(self.partition_by or self.dated_by)
+
+    @property
+    def partition_column(self) -> str:
         """The column that names the table's folders."""
-        if self.is_updated:
-            return _STATE_PARTITION
-        return MONTH_PARTITION if self.monthly_by else self.partition_by
+        return PERIOD_START if self.dated_by else self.partition_by or _STATE_PARTITION
 
     @property
     def stored_schema(self) -> str | None:
-        """The declared schema with the partition column, where that is not part of it."""
-        if self.is_updated:
-            return f"{self.schema}, {_STATE_PARTITION} string"
-        return f"{self.schema}, {MONTH_PARTITION} date" if self.monthly_by else self.schema
-
-    def partition_of(self, rows: DataFrame) -> Column:
-        """The partition that each of the rows belongs to."""
-        if self.is_updated:
-            return F.lit(_CURRENT)
-        if not self.monthly_by:
-            return F.col(self.partition_by)
-        is_date = isinstance(rows.schema[self.monthly_by].dataType, DateType)
-        return month_start(self.monthly_by if is_date else utc_date(self.monthly_by))
-
-    def partitions_touched(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows fall into: at most one per feed, day or month.
-
-        They are named by text, since the dates that stand in for unknown ones, as in the year 1,
-        do not survive the way through Python.
-        """
-        names = rows.select(self.partition_of(rows).alias("name")).distinct()
-        return [name for (name,) in names.select(F.col("name").cast("string")).collect()]
+        """The declared schema with the period, where the table is split by time."""
+        return f"{self.schema}, {PERIOD_START} date" if self.dated_by else self.schema
+
+    @property
+    def day(self) -> Column:
+        """A row's UTC day."""
+        is_date = f"{self.dated_by} date" in self.schema.split(", ")
+        return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that the rows fall on."""
+        return distinct_names(rows, self.day)
+
+    def is_on(self, days: Collection[str]) -> Column:
+        """Whether a row falls on one of these days."""
+        return is_named(self.day, days)
 
-    def is_in(self, partitions: Collection) -> Column:
-        """Whether a stored row lies in one of these partitions."""
-        return F.col(self.partition_column).cast("string").isin(*map(str, partitions))
+
+def distinct_names(rows: DataFrame, value: Column) -> list[str]:
+    """The few distinct values of a feed's name or a date, as text.
+
+    Dates that stand in for unknown ones, as in the year 1, would not survive as Python's dates.
+    """
+    names = rows.select(value.alias("name")).distinct().select(F.col("name").cast("string"))
+    return [name for (name,) in names.collect()]
+
+
+def is_named(value: Column, names: Collection) -> Column:
+    """Whether a value is among some `distinct_names`."""
+    return value.cast("string").isin(*map(str, names))
 
 
 def column_names(schema: str) -> list[str]:
@@ -82,12 +93,14 @@ class Warehouse:
     """The tables under `location/<layer>/<name>`, for one writing job at a time.
 
     The files are the only state, so any session can pick up where another stopped. In Spark's
-    catalog, a layer is the database `<namespace_prefix><layer>`.
+    catalog, a layer is the database `<namespace_prefix><layer>`. A warehouse that is built once and
+    never updated may keep `whole_months` together, in fewer and larger files than days would give.
     """
 
     spark: SparkSession
     location: str
     namespace_prefix: str = ""
+    whole_months: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, namespace_prefix: str = "") -> "Warehouse":
@@ -95,13 +108,20 @@ class Warehouse:
         return cls(spark, folders.qualify(spark, location), namespace_prefix)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, whole_months: bool = True) -> "Warehouse":
         """An empty warehouse that lasts until the application ends."""
-        return cls.at(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}_")
+        location = folders.qualify(spark, scratch_folder(spark))
+        return cls(spark, location, f"scratch_{uuid.uuid4().hex[:12]}_", whole_months)
 
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.location}/{table.layer}/{table.name}"
+        """The folder to read the table from."""
+        return self._root(table) if table.is_split else self._folder(table, _CURRENT)
+
+    def partition_of(self, table: Table) -> Column:
+        """The partition that a row of the table belongs to."""
+        if not table.dated_by:
+            return F.col(table.partition_by) if table.partition_by else F.lit(_CURRENT)
+        return month_start(table.day) if self._is_monthly(table) else table.day
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever created or written."""
@@ -127,35 +147,43 @@ class Warehouse:
             if self._published_location(name) not in (None, self.path(table)):
                 raise ValueError(f"{name} is not this warehouse's table; use a namespace prefix")
             columns = f"({table.stored_schema})" if table.schema else ""
-            split = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
+            split = f"PARTITIONED BY ({table.partition_column})" if table.is_split else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} {columns} "
                 f"USING parquet {split} LOCATION {{folder}}",
                 folder=self.path(table),
             )
-            if table.partition_column:
+            if table.is_split:
                 self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(name)
 
     def read(self, table: Table, only: Collection | Column | None = None) -> DataFrame:
-        """The stored rows. `only` picks partitions, by value or by a condition on their column."""
+        """The stored rows. `only` picks partitions, by a condition on their column or by value.
+
+        Picked by value, the files of other partitions are not even listed.
+        """
         reader = self.spark.read.schema(table.stored_schema) if table.schema else self.spark.read
-        rows = reader.parquet(self.path(table))
-        if isinstance(only, Column):
-            rows = rows.where(only)
-        elif only is not None:
-            rows = rows.where(table.is_in(only))
+        if only is None:
+            rows = reader.parquet(self.path(table))
+        elif isinstance(only, Column):
+            rows = reader.parquet(self.path(table)).where(only)
+        else:
+            present = sorted(self._partitions(table) & set(map(str, only)))
+            base = {"basePath": self._root(table)} if present else {}
+            rows = reader.options(**base).parquet(*(self._folder(table, each) for each in present))
         return rows.select(column_names(table.schema)) if table.schema else rows
 
+    def read_days(self, table: Table, days: Collection[str]) -> DataFrame:
+        """The stored rows that fall on these days."""
+        rows = self.read(table, self._periods(table, days))
+        return rows.where(table.is_on(days)) if self._is_monthly(table) else rows
+
     def replace(
         self, table: Table, rows: DataFrame, *, regroup: bool = True, **measures: Column
     ) -> dict:
-        """Replace the whole table, even with no rows.
-
-        `measures` are aggregates over the rows, taken while they are written and returned by name.
-        Rows need no shuffle to `regroup` them if each task holds those of few partitions anyway.
-        """
-        return self._write(table, rows, "overwrite", measures, regroup=regroup)
+        """Replace the whole table, even with no rows, in the way of `replace_partitions`."""
+        stored = self._partitions(table) if table.is_split else [_CURRENT]
+        return self.replace_partitions(table, rows, stored, regroup=regroup, **measures)
 
     def store(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -165,39 +193,97 @@ class Warehouse:
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection, *, regroup: bool = True
-    ) -> None:
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection,
+        *,
+        regroup: bool = True,
+        **measures: Column,
+    ) -> dict:
         """Replace the given partitions with the rows and leave all others alone.
 
-        The rows may be computed from the table itself: Spark swaps the partitions in only after
-        every task has finished. It swaps none that got no rows, so these are overwritten empty.
+        Spark writes beside the table and swaps the partitions in only after every task has
+        finished. So a failed write leaves the old rows, and the new ones may be computed from them.
+        Spark swaps no partition that got no rows, so these are overwritten empty.
+
+        `measures` are aggregates over the rows, taken while they are written and returned by name.
+        Rows need no shuffle to `regroup` them if each task holds those of few partitions anyway.
         """
-        column = table.partition_column
-        measures = {"partitions": F.collect_set(column).cast("array<string>")}
-        written = self._write(table, rows, "overwrite", measures, "dynamic", regroup)["partitions"]
-        for value in set(map(str, partitions)) - set(written):
+        column, wanted = table.partition_column, set(map(str, partitions))
+        for value in wanted:
             if not re.fullmatch(r"[\w+-]+", value):
                 raise ValueError(f"{value!r} is not a partition of {table.name}")
-            folder = f"{self.path(table)}/{column}={value}"
-            if folders.exists(self.spark, folder):
-                nothing = rows.select(column_names(table.schema)).drop(column).limit(0)
-                nothing.write.mode("overwrite").parquet(folder)
+        measures[column] = F.collect_set(column).cast("array<string>")
+        measured = dict(self._write(table, rows, "overwrite", measures, regroup))
+        for value in wanted - set(measured.pop(column)):
+            if not table.is_split or folders.exists(self.spark, self._folder(table, value)):
+                declared = rows.select(column_names(table.schema)) if table.schema else rows
+                nothing = declared.drop(column).limit(0)
+                nothing.write.mode("overwrite").parquet(self._folder(table, value))
+        return measured
+
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[str]) -> None:
+        """Replace the rows that fall on these days, and leave those of all other days."""
+        periods = self._periods(table, days)
+        if self._is_monthly(table):
+            other_days = self.read(table, periods).where(~table.is_on(days))
+            rows = other_days.unionByName(rows.select(other_days.columns))
+        self.replace_partitions(table, rows, periods)
+
+    def upsert(
+        self, table: Table, rows: DataFrame, key: Sequence[str], days: Collection[str]
+    ) -> None:
+        """Put stored rows, which fall on these `days`, in the place of those with the same key.
 
-    def update(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table that `is_updated` with rows computed from it; a failed job leaves it."""
-        self.replace_partitions(table, rows, [_CURRENT])
+        The key is unique among the rows and tells their day; nulls are equal. New keys are appended
+        as new files, and only a day on which a stored row really changes is rewritten. Repeating an
+        upsert therefore writes nothing.
+        """
+        names = column_names(table.schema)
+        rivals = join_null_safe(self.read_days(table, days), rows.select(*key), key, "left_semi")
+        packed = rivals.select(*key, F.struct(*names).alias("_stored"))
+        differing = (
+            join_null_safe(rows, packed, key, "left")
+            .where(~F.struct(*names).eqNullSafe(F.col("_stored")))
+            .select(*names, F.isnotnull("_stored").alias("_replaces"))
+        )
+        with staged(self.spark, differing) as changes:
+            corrected_days = table.days_of(changes.where("_replaces"))
+            if corrected_days:
+                arrived = changes.where(table.is_on(corrected_days)).select(names)
+                stored = self.read_days(table, corrected_days)
+                kept = join_null_safe(stored, arrived.select(*key), key, "left_anti")
+                self.replace_days(table, kept.unionByName(arrived), corrected_days)
+            self.append(table, changes.where(~table.is_on(corrected_days)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows to the table."""
         self._write(table, rows, "append", {})
 
     def append_new(
-        self, table: Table, rows: DataFrame, key: Sequence[str], only: Collection | None = None
+        self, table: Table, rows: DataFrame, key: Sequence[str], among: DataFrame | None = None
     ) -> None:
-        """Add the rows whose key is not stored yet, looking at `only` some partitions if given."""
+        """Add the rows whose key is not stored yet, looking only `among` some stored rows if given."""
         self.create(table)
-        stored = self.read(table, only).select(*key)
-        self.append(table, join_null_safe(rows, stored, key, "left_anti"))
+        stored = self.read(table) if among is None else among
+        self.append(table, join_null_safe(rows, stored.select(*key), key, "left_anti"))
+
+    def _root(self, table: Table) -> str:
+        return f"{self.location}/{table.layer}/{table.name}"
+
+    def _folder(self, table: Table, partition: str) -> str:
+        return f"{self._root(table)}/{table.partition_column}={partition}"
+
+    def _partitions(self, table: Table) -> set[str]:
+        prefix, names = f"{table.partition_column}=", folders.children(self.spark, self._root(table))
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def _is_monthly(self, table: Table) -> bool:
+        return self.whole_months or not table.daily_by
+
+    def _periods(self, table: Table, days: Collection[str]) -> set[str]:
+        return {f"{day[:-2]}01" if self._is_monthly(table) else day for day in days}
 
     def _published_location(self, name: str) -> str | None:
         if not self.spark.catalog.tableExists(name):
@@ -207,18 +293,11 @@ class Warehouse:
         return folders.qualify(self.spark, locations[-1]) if locations else ""
 
     def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        mode: str,
-        measures: dict[str, Column],
-        overwrite_mode: str = "static",
-        regroup: bool = True,
+        self, table: Table, rows: DataFrame, mode: str, measures: dict, regroup: bool = True
     ) -> dict:
         column = table.partition_column
-        if column:
-            rows = rows.withColumn(column, table.partition_of(rows))
-        if column and regroup and not table.is_updated:
+        rows = rows.withColumn(column, self.partition_of(table))
+        if table.is_split and regroup:
             # Rebalancing gives each partition a few large files and splits an oversized one.
             rows = rows.hint("rebalance", column)
         observation = Observation()
@@ -226,7 +305,7 @@ class Warehouse:
             # Observed in the writing stage, where Spark counts a retried task only once.
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         if table.schema:
-            rows = rows.select(column_names(table.stored_schema))
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path(table), partitionBy=column)
+            rows = rows.select(*dict.fromkeys([*column_names(table.schema), column]))
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._root(table), partitionBy=column)
         return observation.get if measures else {}

@@ -2,19 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.catalog.enrichment import with_listing
 from tallyhouse.catalog.records import load_catalog
-from tallyhouse.functions.dates import utc_date, utc_midnight
+from tallyhouse.functions.dates import each_day, utc_date, utc_midnight
 from tallyhouse.functions.measures import units_sold_and_returned
 from tallyhouse.layers.silver import valid_lines
-from tallyhouse.storage.scratch import materialise
-from tallyhouse.storage.warehouse import Table, Warehouse, column_names
+from tallyhouse.storage.scratch import materialise, staged
+from tallyhouse.storage.warehouse import Table, Warehouse, column_names, distinct_names
 from tallyhouse.streaming.inbox import checked_dump_lines, for_each_batch, replay_dumps
-from tallyhouse.streaming.seen_lines import remember, seen_lines_table
+from tallyhouse.streaming.seen_lines import line_keys, remember, seen_lines_table
 
 NO_CATEGORY = "Sin categoría"
 
@@ -24,7 +24,10 @@ DAILY_DEMAND = Table(
     "gold", "daily_demand", f"date_id date, category string, {_MEASURES}", monthly_by="date_id"
 )
 WEEKLY_DEMAND = Table(
-    "gold", "weekly_demand", f"window_start timestamp, category string, {_MEASURES}"
+    "gold",
+    "weekly_demand",
+    f"window_start timestamp, category string, {_MEASURES}",
+    monthly_by="window_start",
 )
 
 
@@ -49,15 +52,27 @@ def sliding_weeks(days: DataFrame) -> DataFrame:
     )
 
 
+def _days_around(before: int, after: int) -> Column:
+    return each_day(F.date_sub(SEEN_LINES.day, before), F.date_add(SEEN_LINES.day, after))
+
+
+def update_demand(warehouse: Warehouse, batch: DataFrame, catalog: DataFrame) -> None:
+    """Restate the days that the batch's lines fall on, and the seven windows that hold each."""
+    with staged(warehouse.spark, line_keys(batch)) as keys:
+        days = remember(warehouse, SEEN_LINES, keys)
+        starts, covered = (distinct_names(keys, _days_around(6, after)) for after in (0, 6))
+    totals = daily_demand(warehouse.read_days(SEEN_LINES, days), catalog)
+    warehouse.replace_days(DAILY_DEMAND, totals, days)
+    weeks = sliding_weeks(warehouse.read_days(DAILY_DEMAND, covered))
+    warehouse.replace_days(WEEKLY_DEMAND, weeks.where(WEEKLY_DEMAND.is_on(starts)), starts)
+
+
 def keep_demand(dumps: DataFrame, warehouse: Warehouse, catalog: DataFrame) -> DataStreamWriter:
-    """Keep the weekly totals current, restating the days of the months that a batch touches."""
+    """Keep the weekly totals current."""
     warehouse.create(DAILY_DEMAND, WEEKLY_DEMAND)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months = remember(warehouse, SEEN_LINES, batch)
-        days = daily_demand(warehouse.read(SEEN_LINES, months), catalog)
-        warehouse.replace_partitions(DAILY_DEMAND, days, months)
-        warehouse.replace(WEEKLY_DEMAND, sliding_weeks(warehouse.read(DAILY_DEMAND)))
+        update_demand(warehouse, batch, catalog)
 
     return for_each_batch(valid_lines(checked_dump_lines(dumps)), warehouse, "demand", apply)
 

@@ -27,4 +27,4 @@ def keep_bronze(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into bronze, and return the rows stored for each."""
     warehouse = replay(spark, table_path(data_dir, "feed_files"), FILE_SCHEMA, keep_bronze)
-    return warehouse.read(FILE_LOG).drop("load_id")
+    return warehouse.read(FILE_LOG).drop("load_id", "sheet_no")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.layers.silver import check_lines
 from tallyhouse.sources.feeds import DAILY_FEED, harmonise
 from tallyhouse.sources.tables import table_path
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import scratch_folder, working_space
 from tallyhouse.storage.warehouse import Warehouse
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -46,8 +46,13 @@ def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch to `apply`, a second time if the first did not complete."""
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with working_space(warehouse.spark):
+            apply(batch, batch_id)
+
     progress = f"{warehouse.location}/_streams/{name}"
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
+    return stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", progress)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -83,7 +88,7 @@ def replay(
 
     The job stops after its first batch and resumes from its stored progress, as after an upgrade.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, whole_months=False)
     inbox, file_count = _as_inbox(spark, folder, schema, batches)
     arrivals = watch(spark, inbox, schema, math.ceil(file_count / batches))
     if file_count:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.layers.silver import LINE_KEY
-from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.warehouse import Table, Warehouse
 
 
@@ -13,12 +12,16 @@ def seen_lines_table(job_name: str) -> Table:
         "invoice_no string, stock_code string, customer_id bigint, invoice_date timestamp, "
         "quantity int"
     )
-    return Table("silver", f"{job_name}_seen_lines", schema, monthly_by="invoice_date")
+    return Table("silver", f"{job_name}_seen_lines", schema, daily_by="invoice_date")
 
 
-def remember(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[str]:
-    """Append the batch's new line keys, and return the months that any of its lines fall into."""
-    with staged(warehouse.spark, batch.select(*LINE_KEY).distinct()) as keys:
-        months = table.partitions_touched(keys)
-        warehouse.append_new(table, keys, LINE_KEY, months)
-    return months
+def line_keys(batch: DataFrame) -> DataFrame:
+    """The distinct line keys of a batch."""
+    return batch.select(*LINE_KEY).distinct()
+
+
+def remember(warehouse: Warehouse, table: Table, keys: DataFrame) -> list[str]:
+    """Append the new ones among stored `line_keys`, and return the days that any of them fall on."""
+    days = table.days_of(keys)
+    warehouse.append_new(table, keys, LINE_KEY, among=warehouse.read_days(table, days))
+    return days

@@ -1,8 +1,8 @@
 """Deduplicated lines and daily net revenue from the streamed daily feed.
 
 A correction may come months after the line it corrects, so there is no watermark. The lines seen
-so far are kept in tables split by invoice month instead of in a state store that would only grow,
-and a batch reads and rewrites just the months that it touches.
+so far are kept in tables split by invoice day instead of in a state store that would only grow. A
+batch appends its new lines, and rewrites just the days on which it changes a stored row.
 """
 
 from datetime import UTC, datetime
@@ -14,10 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.measures import sales_and_returns, total
 from tallyhouse.layers import silver
-from tallyhouse.layers.gold import fact_sales
+from tallyhouse.layers.gold import PRODUCT_DAY, product_day_lines
+from tallyhouse.layers.silver import LINE_COLUMNS, LINE_KEY
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED
-from tallyhouse.storage.scratch import staged
+from tallyhouse.storage.scratch import materialise, staged
 from tallyhouse.storage.warehouse import Table, Warehouse
 from tallyhouse.streaming.inbox import checked_dump_lines, for_each_batch, replay_dumps
 
@@ -25,29 +27,31 @@ LIVE_TRANSACTIONS = Table(
     "silver",
     "live_transactions",
     f"{silver.LINE_SCHEMA}, times_seen bigint, counted_through_batch bigint",
-    monthly_by="invoice_date",
+    daily_by="invoice_date",
 )
 LIVE_PRODUCT_DAYS = Table(
     "gold",
     "live_product_day_net",
     "stock_code string, date_id date, line_count bigint, gross_sales decimal(38,4), "
     "returned_value decimal(38,4), net_revenue decimal(38,4)",
-    monthly_by="date_id",
+    daily_by="date_id",
 )
 
 
 def _upsert_and_count(warehouse: Warehouse, valid: DataFrame, batch_id: int) -> None:
     """Each row notes the batch it is counted through, so a replayed one is not counted again."""
-    months = LIVE_TRANSACTIONS.partitions_touched(valid)
+    arrived = materialise(silver.deduplicate(valid.select(LINE_COLUMNS), arrivals=F.count("*")))
+    days = LIVE_TRANSACTIONS.days_of(arrived)
+    stored = warehouse.read_days(LIVE_TRANSACTIONS, days)
+    rivals = join_null_safe(stored, arrived.select(*LINE_KEY), LINE_KEY, "left_semi")
     counted_through = F.max("counted_through_batch")
     arrivals = F.when(counted_through >= batch_id, 0).otherwise(total("arrivals"))
-    merged = silver.merge_lines(
-        warehouse.read(LIVE_TRANSACTIONS, months),
-        silver.deduplicate(valid.select(silver.LINE_COLUMNS), arrivals=F.count("*")),
+    merged = silver.deduplicate(
+        rivals.unionByName(arrived, allowMissingColumns=True),
         times_seen=total("times_seen") + arrivals,
         counted_through_batch=F.greatest(counted_through, F.lit(batch_id)),
     )
-    warehouse.replace_partitions(LIVE_TRANSACTIONS, merged, months, regroup=False)
+    warehouse.upsert(LIVE_TRANSACTIONS, materialise(merged), LINE_KEY, days)
 
 
 def keep_transactions(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -66,18 +70,18 @@ def keep_transactions(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 
 def keep_product_days(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Upsert arriving lines into the transactions, and restate their months' product totals."""
+    """Upsert arriving lines into the transactions, and restate their products' days."""
     warehouse.create(LIVE_PRODUCT_DAYS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with staged(warehouse.spark, batch) as lines:
-            months = silver.upsert_transactions(warehouse, lines)
-        totals = (
-            fact_sales(warehouse.read(silver.TRANSACTIONS, months))
-            .groupBy("stock_code", "date_id")
-            .agg(F.count("*").alias("line_count"), *sales_and_returns())
-        )
-        warehouse.replace_partitions(LIVE_PRODUCT_DAYS, totals, months)
+            upserted = silver.upsert_transactions(warehouse, lines)
+            totals = materialise(
+                product_day_lines(warehouse, upserted)
+                .groupBy(PRODUCT_DAY)
+                .agg(F.count("*").alias("line_count"), *sales_and_returns())
+            )
+            warehouse.upsert(LIVE_PRODUCT_DAYS, totals, PRODUCT_DAY, upserted.days)
 
     valid = silver.valid_lines(checked_dump_lines(dumps))
     return for_each_batch(valid, warehouse, "product_days", apply)

@@ -6,23 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import month_start, utc_date
+from tallyhouse.functions.dates import each_day, utc_date
 from tallyhouse.functions.measures import total
 from tallyhouse.layers.silver import is_registered, valid_lines
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sessions import with_session_start
-from tallyhouse.storage.warehouse import MONTH_PARTITION, Table, Warehouse
+from tallyhouse.storage.scratch import materialise, staged
+from tallyhouse.storage.warehouse import PERIOD_START, Table, Warehouse, distinct_names
 from tallyhouse.streaming.inbox import checked_dump_lines, for_each_batch, replay_dumps
-from tallyhouse.streaming.seen_lines import remember, seen_lines_table
+from tallyhouse.streaming.seen_lines import line_keys, remember, seen_lines_table
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
+_CUSTOMER_DAY = ["customer_id", "day"]
+_VISIT_KEY = ["customer_id", "visit_start"]
+
 SEEN_LINES = seen_lines_table("visits")
 VISITS = Table(
     "gold",
     "customer_visits",
     "customer_id bigint, visit_start timestamp, visit_end timestamp, line_count bigint, "
     "invoice_count bigint, net_units bigint",
-    monthly_by="visit_end",
+    daily_by="visit_end",
 )
 
 
@@ -41,26 +46,47 @@ def find_visits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(months: list[str]) -> Column:
-    return F.array_min(F.lit(months).cast("array<date>"))
+def _customer_days(rows: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
+    return rows.withColumn("day", each_day(utc_date(start), utc_date(end)))
+
+
+def _reaching_into(visits: DataFrame, customer_days: DataFrame) -> DataFrame:
+    """The visits that last into any of their customer's days."""
+    days = _customer_days(visits, "visit_start", "visit_end")
+    return days.join(customer_days, _CUSTOMER_DAY, "left_semi").select(visits.columns).distinct()
 
 
 def update_visits(warehouse: Warehouse, batch: DataFrame) -> None:
     """Restate the visits that the batch's lines may extend or bridge.
 
-    These end no earlier than a pause before the first month that the batch touches. They are found
-    again from the remembered lines, back to where the longest of them began.
+    These are its customers' visits on the days within a pause of its lines. They are found again
+    from those customers' remembered lines on the days that they span. Such a visit may end any time
+    later, so the later visits are looked through, but only days that lose a visit are rewritten.
     """
-    months = remember(warehouse, SEEN_LINES, batch)
-    if not months:
-        return
-    first_month, month = F.add_months(_earliest(months), -1), F.col(MONTH_PARTITION)
-    begun, ended = (month_start(utc_date(name)) for name in ("visit_start", "visit_end"))
-    stale = warehouse.read(VISITS, month >= first_month)
-    names = (F.collect_set(each).cast("array<string>") for each in (begun, ended))
-    start_months, end_months = stale.agg(*names).first()
-    lines = warehouse.read(SEEN_LINES, month >= F.least(first_month, _earliest(start_months)))
-    warehouse.replace_partitions(VISITS, find_visits(lines).where(ended >= first_month), end_months)
+    with staged(warehouse.spark, line_keys(batch)) as keys:
+        if not remember(warehouse, SEEN_LINES, keys):
+            return
+        seconds, pause = F.unix_seconds("invoice_date"), LONGEST_PAUSE.seconds
+        reach = (F.timestamp_seconds(seconds + shift) for shift in (-pause, pause))
+        near = materialise(_customer_days(keys, *reach).select(_CUSTOMER_DAY).distinct())
+        first, last = near.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
+        stored = warehouse.read(VISITS, F.col(PERIOD_START) >= F.lit(first).cast("date"))
+        begun = stored.where(utc_date("visit_start") <= F.lit(last).cast("date"))
+        before = materialise(_reaching_into(begun, near))
+
+        spanned = _customer_days(before, "visit_start", "visit_end").select(_CUSTOMER_DAY)
+        needed = materialise(spanned.union(near).distinct())
+        lines = warehouse.read_days(SEEN_LINES, distinct_names(needed, F.col("day")))
+        dated = lines.withColumn("day", SEEN_LINES.day)
+        own_lines = materialise(salted_join(dated, needed, _CUSTOMER_DAY, "left_semi"))
+        after = materialise(_reaching_into(find_visits(own_lines), near))
+
+        days = VISITS.days_of(before.subtract(after))
+        kept = warehouse.read_days(VISITS, days).join(before, _VISIT_KEY, "left_anti")
+        # New visits go in first, so that a rerun after a failure still sees how far they reach.
+        warehouse.append(VISITS, after.subtract(before).where(~VISITS.is_on(days)))
+        if days:
+            warehouse.replace_days(VISITS, kept.union(after.where(VISITS.is_on(days))), days)
 
 
 def keep_visits(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -48,13 +48,14 @@ def read_plainly(data_dir: str) -> dict[str, list[tuple]]:
     return expected
 
 
-def workbook(rows: str, shared: str = "", properties: str = "") -> bytes:
-    """A workbook whose first sheet holds these XML rows. Styles 1 and 2 show dates, 3 money."""
+def workbook(rows: str, shared: str = "", properties: str = "", second: str | None = None) -> bytes:
+    """A workbook with one or two sheets of these XML rows. Styles 1 and 2 show dates, 3 money."""
+    second_tab = "" if second is None else '<sheet name="More" r:id="a"/>'
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
         "workbook.xml": f'<workbook {main} xmlns:r="{links}"><workbookPr {properties}/>'
-        '<sheets><sheet name="Sales" r:id="b"/><sheet name="Notes" r:id="a"/></sheets></workbook>',
+        f'<sheets><sheet name="Sales" r:id="b"/>{second_tab}</sheets></workbook>',
         "_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="notes.xml"/>'
         '<Relationship Id="b" Target="worksheets/sheet2.xml"/></Relationships>',
         "styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="D/M/YY"/>'
@@ -63,6 +64,7 @@ def workbook(rows: str, shared: str = "", properties: str = "") -> bytes:
         "</cellXfs></styleSheet>",
         "sharedStrings.xml": f"<sst {main}>{shared}</sst>",
         "worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>",
+        "notes.xml": f"<worksheet {main}><sheetData>{second}</sheetData></worksheet>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -1,5 +1,6 @@
 """Fetching results from Spark and DuckDB, and comparing them."""
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -10,14 +11,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import definition
 from tallyhouse.storage.warehouse import Table, Warehouse
-from tests.shop import SCHEMAS
 
 
 @cache
 def _connection(data_dir: str):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
     return connection
 
 
@@ -37,9 +37,21 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in exact])
 
 
+def in_order(result: DataFrame) -> list[tuple]:
+    """The rows as tuples, in the order in which the job returns them."""
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+
+
+def _kinds(table: pa.Table) -> list[tuple[str, str]]:
+    """The columns with their types, but for the widths of exact numbers, on which engines differ."""
+    kinds = (re.sub(r"^(int|decimal).*|\[.*", "", str(kind)) for kind in table.schema.types)
+    return list(zip(table.schema.names, kinds))
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns and rows in any order; doubles may differ in their last digits."""
-    assert actual.schema.names == expected.schema.names
+    """The same columns, types and rows in any order; doubles may differ in their last digits."""
+    actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
+    assert _kinds(actual) == _kinds(expected), (actual.schema, expected.schema)
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
     for got, wanted in zip(actual_rows, expected_rows):

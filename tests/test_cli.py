@@ -53,6 +53,25 @@ def test_daily_operation_from_merge_to_refresh(run, tmp_path, warehouse):
     assert "|2024|3|10.0000|" in run("sql", f"SELECT * FROM {months}")
 
 
+def test_daily_figures_categories_and_other_rules_on_a_stored_warehouse(run, tmp_path, warehouse):
+    def sql(columns: str, table: str) -> str:
+        return run("sql", f"SELECT {columns} FROM {warehouse.namespace_prefix}gold.{table}")
+
+    lines = [line(quantity="4"), line("C1", quantity="-1"), line("2", "100 01", at="2024-03-01 11:00")]
+    entry = ("10001", "Mug", "Deportes", "China", True, shop.RUN_TIME)
+    data_dir = shop.write_tables(tmp_path / "data", online_retail=lines, product_catalog=[entry])
+    assert "|silver_rejected_log|1|" in run("build", data_dir)
+    assert "|10001|10.0000|7.5000|" in sql("stock_code, gross_sales, net_revenue", "product_day_net")
+    assert "|1|1|-2.5000|" in sql("sale_lines, return_lines, returned_value", "sales_returns_split")
+    assert "|2024-03-01|5|" in sql("date_id, iso_weekday", "dim_dates")
+
+    run("catalog", data_dir)
+    assert "|Deportes|export|" in sql("category, category_source", "dim_products_enriched")
+    months = run("backfill", "--date-format", "yyyy-MM-dd HH:mm", "--remove-inner-spaces")
+    assert "|2024-03-01|0|0|2|3|1|1|7.5000|10.0000|" in months
+    assert "|Deportes|10.0000|" in sql("*", "report_catalog_category_revenue_returns")
+
+
 def test_the_demand_stream_uses_the_stored_catalogue(run, tmp_path, warehouse):
     entry = ("10001", "Mug", "Deportes", "China", True, shop.RUN_TIME)
     run("catalog", shop.write_tables(tmp_path / "data", product_catalog=[entry]))

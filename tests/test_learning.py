@@ -20,6 +20,7 @@ from tallyhouse.learning import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialise
+from tests import shop
 from tests.results import assert_same, defined, rows_of
 
 AGED = """(SELECT *, max(day) OVER () - day AS age
@@ -215,6 +216,13 @@ def test_planted_keying_errors_are_flagged_and_little_else(lines):
     assert len(flagged) < 0.03 * scores.count()
 
 
+def test_an_odd_mix_of_ordinary_products_is_flagged(spark):
+    baskets = [("10001", "10002"), ("20001", "20002")] * 100 + [("10001", "20001")]
+    raw = shop.history(spark, [shop.line(str(n), c) for n, codes in enumerate(baskets) for c in codes])
+    scores = anomalies.score_invoices(gold.fact_sales(silver.type_lines(raw)))
+    assert rows_of(scores.where("is_flagged").select("invoice_no", "main_reason")) == [("200", "mix")]
+
+
 @pytest.mark.parametrize(
     ("predict", "days", "outcome"),
     [

@@ -7,11 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import gold, silver
-from tallyhouse.plans import daily_loads, full_run, resumable_run, star_loads
+from tallyhouse.layers import bronze, gold, silver
+from tallyhouse.plans import backfill, daily_loads, daily_run, full_run, resumable_run, star_loads
 from tallyhouse.plans.batches import cut_into_batches
 from tallyhouse.quality.integrity import check_star
 from tallyhouse.reports import business
+from tallyhouse.sources.feeds import RAW_COLUMNS
 from tallyhouse.streaming import visits
 from tests import shop
 from tests.plain_files import read_plainly
@@ -80,11 +81,11 @@ def test_a_resent_day_replaces_itself_and_a_stale_delivery_nothing(spark, wareho
     assert files_of(warehouse, daily_loads.DUMP_LINES, "2024-03-02") == other_day
 
 
-def test_a_later_merge_takes_only_new_dumps_and_rewrites_only_their_months(spark, warehouse):
+def test_a_later_merge_takes_only_new_dumps_and_rewrites_only_their_days(spark, warehouse):
     history = shop.history(spark, [line(at=JANUARY), line("2", price="1")])
     sent = [dumped(line()), dumped(line("2")), dumped(line(price="0"))]
     daily_loads.merge_feeds(warehouse, history, shop.dumps(spark, sent), RUN_TIME)
-    january = files_of(warehouse, silver.TRANSACTIONS, "2024-01-01")
+    january = files_of(warehouse, silver.TRANSACTIONS, "2024-01-05")
 
     dumps = shop.dumps(spark, [*sent, dumped(line(price="4"), "2024-03-09")])
     (batch,) = daily_loads.merge_feeds(warehouse, history, dumps, RUN_TIME)
@@ -92,7 +93,7 @@ def test_a_later_merge_takes_only_new_dumps_and_rewrites_only_their_months(spark
     assert daily_loads.merge_feeds(warehouse, history, dumps, RUN_TIME) == []
     prices = warehouse.read(silver.TRANSACTIONS).select("invoice_no", "unit_price")
     assert rows_of(prices) == [("1", Decimal("2.5")), ("1", 4), ("2", 1)]
-    assert files_of(warehouse, silver.TRANSACTIONS, "2024-01-01") == january
+    assert january and files_of(warehouse, silver.TRANSACTIONS, "2024-01-05") == january
 
     daily_loads.merge_batch(warehouse, "ecommerce_data", dumps, RUN_TIME)
     assert warehouse.read(silver.REJECTED_LOG).count() == 1
@@ -110,7 +111,8 @@ def test_dates_that_stand_in_for_unknown_ones_are_merged_like_any_other(spark, w
     assert warehouse.read(visits.VISITS).count() == len(times)
 
 
-def test_a_refresh_equals_a_full_build_when_corrections_take_things_away(spark):
+@pytest.mark.parametrize("merged_before", [False, True])
+def test_a_refresh_equals_a_full_build_when_corrections_take_things_away(spark, merged_before):
     lines = [
         line("1", "10001", "usb cable", at=JANUARY),
         line("2", "10001", "zip bag"),
@@ -121,16 +123,55 @@ def test_a_refresh_equals_a_full_build_when_corrections_take_things_away(spark):
         line("4", "10003", "new", at="2024-04-01 00:00:00", customer="8"),
     ]
     everything = valid(shop.dumps(spark, map(dumped, lines)))
-    warehouse = gold.scratch_star(everything.where("source_row <= 3"))
-    january = files_of(warehouse, gold.FACT_SALES, "2024-01-01")
+    warehouse = gold.scratch_star(everything.where("source_row <= 3"), whole_months=False)
+    january = files_of(warehouse, gold.FACT_SALES, "2024-01-05")
     full = gold.Star.of(silver.deduplicate(everything))
+    # Any read of January's transactions would fail from here on.
+    for file in files_of(warehouse, silver.TRANSACTIONS, "2024-01-05"):
+        file.write_bytes(b"made unreadable for the test")
+    if merged_before:
+        silver.upsert_transactions(warehouse, everything.where("source_row > 3"))
     for _ in range(2):
         star_loads.refresh_star(warehouse, everything.where("source_row > 3"))
         star = gold.Star.read(warehouse)
         assert_same(star.fact, full.fact)
         assert_same(star.products, full.products)
         assert_same(star.customers, full.customers)
-    assert files_of(warehouse, gold.FACT_SALES, "2024-01-01") == january
+    assert january and files_of(warehouse, gold.FACT_SALES, "2024-01-05") == january
+
+
+def test_a_daily_run_appends_late_lines_and_rewrites_only_corrected_days(spark, warehouse):
+    days = ["2024-03-01", "2024-03-02", "2024-03-03"]
+    built = shop.dumps(spark, [dumped(line(at=f"{day} 10:00:00")) for day in days])
+    backfill.build_warehouse(warehouse, built.select(*RAW_COLUMNS), RUN_TIME)
+    by_day = [table for table in daily_run.DAILY_TABLES.values() if table.daily_by]
+
+    def files() -> list[set]:
+        return [set().union(*(files_of(warehouse, t, day) for t in by_day)) for day in days]
+
+    quiet, late, corrected = files()
+    lines = [line(code="10002", at=f"{days[1]} 11:00:00"), line(at=f"{days[2]} 10:00:00", price="4")]
+    dump = shop.dumps(spark, [dumped(each, "2024-04-01") for each in lines], first_id=10)
+    daily_run.run_day(dump, warehouse, RUN_TIME)
+    after = files()
+    assert after[0] == quiet and after[1] > late and not after[2] & corrected
+    totals = {name: figures for name, *figures in rows_of(daily_run.daily_totals(warehouse))}
+    assert totals["product_day_net"] == totals["sale_lines"] == [4, Decimal("11.5")]
+
+    daily_run.run_day(dump, warehouse, RUN_TIME)
+    assert files() == after and warehouse.read(bronze.FEED_LINES).count() == 5
+
+
+def test_a_daily_run_needs_a_built_warehouse(spark, warehouse):
+    with pytest.raises(FileNotFoundError, match="gold_fact_sales"):
+        daily_run.run_day(shop.dumps(spark, [dumped(line())]), warehouse, RUN_TIME)
+
+
+def test_a_backfill_does_not_lose_lines_that_came_without_their_raw_form(spark, warehouse):
+    silver.upsert_transactions(warehouse, valid(shop.history(spark, [line()])))
+    with pytest.raises(backfill.MissingRawLines):
+        backfill.backfill(warehouse, backfill.LENIENT_RULES, RUN_TIME)
+    assert warehouse.read(silver.TRANSACTIONS).count() == 1
 
 
 def test_the_integrity_checks_find_a_broken_star(spark):

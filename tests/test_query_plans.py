@@ -6,9 +6,11 @@ import pytest
 
 from tallyhouse.layers import gold, silver
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.quality import profile, sketches
 from tallyhouse.reports import business
 from tallyhouse.sources.feeds import read_feeds
-from tests.shop import utc
+from tests import shop
+from tests.shop import line
 
 
 @pytest.fixture
@@ -26,11 +28,22 @@ def test_copies_of_a_line_are_dropped_before_the_shuffle(spark, small_dir, plan_
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
-def test_a_merge_shuffles_the_stored_lines_once(spark, small_dir, plan_of):
-    lines = silver.feed_typed_lines(spark, small_dir)
-    assert re.findall(r"Exchange \w+", plan_of(silver.merge_lines(lines, lines))) == [
-        "Exchange rangepartitioning"
-    ]
+def test_lines_are_shuffled_once_on_their_way_into_silver(spark, small_dir, warehouse, plan_of):
+    winners = silver.keep_winners(silver.deal_by_period(warehouse, read_feeds(spark, small_dir)))
+    plan = plan_of(gold.fact_sales(winners))
+    assert re.findall(r"Exchange \w+\(\w+", plan) == ["Exchange hashpartitioning(_period"]
+    assert "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("job", [sketches.approx_column_profile, sketches.approx_frequent_products])
+def test_sketches_are_merged_in_two_levels(spark, small_dir, plan_of, job):
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(job(spark, small_dir)))
+    assert "bundle" in exchanges[-1] and "bundle" not in exchanges[-2]
+
+
+def test_the_type_census_shuffles_no_values(spark, small_dir, plan_of):
+    exchanges = re.findall("Exchange .*", plan_of(profile.column_type_census(spark, small_dir)))
+    assert exchanges and not any(re.search("raw_value|text#", each) for each in exchanges)
 
 
 @pytest.mark.parametrize(
@@ -51,10 +64,11 @@ def test_a_report_reads_and_parses_only_what_it_needs_once(
     assert plan.count("RLIKE(unit_price") == 1
 
 
-def test_a_month_of_facts_is_read_without_opening_the_others(spark, small_dir, warehouse, plan_of):
-    warehouse.replace(gold.FACT_SALES, gold.load_fact(spark, small_dir))
-    plan = plan_of(warehouse.read(gold.FACT_SALES, [utc("2024-03-01").date()]))
-    assert re.search(r"PartitionFilters: \[[^]]*2024-03-01", plan)
+def test_a_day_of_facts_is_read_without_listing_the_others(spark, warehouse):
+    lines = silver.type_lines(shop.history(spark, [line(), line(at="2024-03-02 10:00:00")]))
+    warehouse.replace(gold.FACT_SALES, gold.fact_sales(lines))
+    (file,) = warehouse.read_days(gold.FACT_SALES, ["2024-03-01", "2024-03-09"]).inputFiles()
+    assert "=2024-03-01/" in file
 
 
 def test_a_join_is_salted_only_for_a_hot_key_and_a_large_lookup(spark, as_if_large, plan_of):

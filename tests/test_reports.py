@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.layers import gold, silver
-from tallyhouse.quality import profile, statistics
+from tallyhouse.quality import countries, deliveries, profile, statistics
 from tallyhouse.reports import business, finance, products, returns
 from tests import shop
 from tests.results import rows_of
@@ -74,11 +74,58 @@ def test_an_order_is_cancelled_if_all_of_it_comes_back_within_a_day(transactions
     assert rows_of(cancelled.select("stock_code", "cancelled_value")) == [("A", Decimal("12.5"))]
 
 
+def test_each_reversal_cancels_one_sale_of_its_own_size(transactions):
+    steps = {"A": [1000, 10, -1000], "B": [5, 5, -5, -5, -5], "C": [-2, 2, 2, -2]}
+    lines = [
+        line(f"{code}{hour}", code, quantity=str(units), at=f"2024-03-01 0{hour}:00:00")
+        for code, quantities in steps.items()
+        for hour, units in enumerate(quantities)
+    ]
+    cancelled = returns.find_cancellations(transactions(lines)).select("invoice_no", "credit_note")
+    assert rows_of(cancelled) == [("A0", "A2"), ("B0", "B3"), ("B1", "B2"), ("C2", "C3")]
+
+
+def test_unrated_lines_are_those_that_the_conversion_leaves_out(spark, transactions):
+    lines = [line(), line("2", at="2024-03-02 10:00:00")]
+    lines += [line("3", country="PERÚ ", price="4"), line("4", country=None, price="8")]
+    rates = shop.frame(spark, "exchange_rates", [("Perú", utc("2024-03-02").date(), Decimal(2))])
+    fact = gold.fact_sales(transactions(lines))
+    assert rows_of(countries.standardise_countries(fact, rates)) == [
+        ("PERÚ ", "Perú", False, 1, 4, 1, 4),
+        ("Perú", "Perú", True, 2, 5, 1, Decimal("2.5")),
+        (None, None, False, 1, 8, 1, 8),
+    ]
+    assert sum(row[-1] for row in rows_of(finance.convert_by_country_and_month(fact, rates))) == 3
+
+
+def test_every_resending_is_compared_with_the_delivery_before_it(spark):
+    sendings = [[line(price="100"), line("2")], [line(), line("2")], [line(), *[line("2")] * 3]]
+    dumps = [dumped(each, resend=n) for n, lines in enumerate(sendings) for each in lines]
+    changes = deliveries.compare_resent_dumps(shop.dumps(spark, dumps))
+    shown = ["resent_at", "invoice_no", "unit_price", "change", "copies", "revenue_change"]
+    assert rows_of(changes.select(shown)) == [
+        (utc("2024-03-03 02:00"), "1", "100", "dropped", 1, -100),
+        (utc("2024-03-03 02:00"), "1", "2.5", "added", 1, Decimal("2.5")),
+        (utc("2024-03-04 02:00"), "2", "2.5", "added", 2, 5),
+    ]
+
+
+def test_customer_numbers_of_eighteen_digits_correlate_exactly(spark, tmp_path):
+    lines = [line(quantity=str(n), customer=str(10**17 + n)) for n in (1, 2, 3)]
+    data_dir = shop.write_tables(tmp_path, online_retail=[*lines, line(quantity=None, customer="1")])
+    matrix = statistics.numeric_correlation(spark, data_dir)
+    customers = matrix.where("source_dataset = 'online_retail' AND column_a = 'customer_id'")
+    assert [row[2:] for row in rows_of(customers)] == [
+        ("customer_id", 4, 1),
+        ("quantity", 3, pytest.approx(1)),
+        ("unit_price", 4, None),
+    ]
+
+
 def test_profiling_one_feed_again_leaves_the_figures_of_the_other(spark, warehouse):
     def examine(feed: str, raw) -> None:
-        counts = profile.value_counts(raw)
-        profile.write_profile(warehouse, counts, [feed])
-        statistics.write_quality_report(warehouse, raw, counts, [feed])
+        profile.write_profile(warehouse, profile.value_counts(raw), [feed])
+        statistics.write_quality_report(warehouse, raw, [feed])
 
     examine("ecommerce_data", shop.dumps(spark, [dumped(line(text=t)) for t in (None, "a", "b")]))
     examine("online_retail", shop.history(spark, [line(country=None)]))

@@ -17,7 +17,7 @@ from tests.shop import RUN_TIME, dumped, line, utc
 def read_as(spark, field: str, texts, column: str, **options) -> dict:
     """What each text becomes when it stands in a field of an otherwise ordinary line."""
     raw = shop.history(spark, [line(**{field: text}) for text in texts])
-    typed = silver.type_lines(raw, **options).select("source_row", column)
+    typed = silver.type_lines(raw, silver.Rules(**options)).select("source_row", column)
     return {text: value for text, (_, value) in zip(texts, rows_of(typed), strict=True)}
 
 
@@ -118,10 +118,17 @@ def test_a_rerun_replaces_the_rejects_and_counts_of_its_own_feed_only(spark, war
 
 def test_transactions_are_counted_and_replaced_even_by_nothing(spark, warehouse):
     def store(lines):
-        valid = silver.valid_lines(silver.check_lines(shop.history(spark, lines)))
-        silver.replace_transactions(warehouse, valid)
+        silver.replace_transactions(warehouse, shop.history(spark, lines))
         kept = warehouse.read(silver.TRANSACTIONS).select("source_row")
         return rows_of(kept), rows_of(warehouse.read(silver.DEDUPLICATION_COUNTS))
 
     assert store([line(), line(price="3"), line(quantity="2")]) == ([(2,), (3,)], [(3, 2)])
     assert store([line(price="0")]) == ([], [(0, 0)])
+
+
+def test_a_hot_day_is_split_and_a_hot_line_folded_before_the_one_shuffle(spark, warehouse):
+    raw = shop.history(spark, [line(str(n)) for n in range(2, 102)] + [line()] * 200)
+    dealt = silver.deal_by_period(warehouse, raw, lines_per_task=20)
+    assert dealt.selectExpr("count(*)", "sum(copies)").first() == (101, 300)
+    assert dealt.groupBy("_bucket").count().selectExpr("max(count)").first()[0] <= 20
+    assert rows_of(silver.keep_winners(dealt).select("source_row"))[-2:] == [(100,), (300,)]

@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
-from tallyhouse.storage.scratch import materialise, shared_folder, staged
+from tallyhouse.storage.scratch import iterate, materialise, result_of, shared_folder, staged
 from tallyhouse.storage.warehouse import Table
 from tests.results import files_of, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 SCHEMA = "day date, units int"
 MONTHLY = Table("gold", "monthly", SCHEMA, monthly_by="day")
-UPDATED = Table("gold", "updated", SCHEMA, is_updated=True)
+DAILY = Table("gold", "daily", SCHEMA, daily_by="day")
+WHOLE = Table("gold", "whole", SCHEMA)
+UNDECLARED = Table("gold", "undeclared")
 
 
 @pytest.fixture
@@ -38,15 +40,25 @@ def test_a_partition_name_cannot_lead_out_of_its_table(warehouse, rows):
         warehouse.replace_partitions(MONTHLY, rows, ["x/../../other"])
 
 
-def test_a_failed_update_leaves_the_table_as_it_was(warehouse, rows):
-    stored = warehouse.store(UPDATED, rows)
+@pytest.mark.parametrize("table", [MONTHLY, DAILY, WHOLE, UNDECLARED], ids=lambda table: table.name)
+def test_a_failed_replacement_leaves_the_table_as_it_was(warehouse, rows, table):
+    stored = warehouse.store(table, rows)
     with pytest.raises(Exception, match="on purpose"):
         broken = F.raise_error("on purpose").cast("int")
-        warehouse.update(UPDATED, stored.withColumn("units", broken))
-    assert rows_of(warehouse.read(UPDATED)) == rows_of(rows)
+        warehouse.replace(table, stored.withColumn("units", broken))
+    assert rows_of(warehouse.read(table)) == rows_of(rows)
 
-    warehouse.update(UPDATED, stored.where("units = 2"))
-    assert rows_of(warehouse.read(UPDATED)) == [(FEBRUARY, 2)]
+    warehouse.replace(table, stored.where("units = 2"))
+    assert rows_of(warehouse.read(table)) == [(FEBRUARY, 2)]
+    warehouse.replace(table, rows.limit(0))
+    assert rows_of(warehouse.read(table)) == [] and warehouse.read(table).columns == rows.columns
+
+
+def test_replacing_a_day_keeps_the_rest_of_its_month(spark, warehouse, rows):
+    second = date(2024, 1, 2)
+    warehouse.replace(MONTHLY, rows.union(literal_rows(spark, [(second, 7)], SCHEMA)))
+    warehouse.replace_days(MONTHLY, literal_rows(spark, [(second, 8)], SCHEMA), [str(second)])
+    assert rows_of(warehouse.read(MONTHLY, [JANUARY])) == [(JANUARY, 1), (second, 8)]
 
 
 def test_appending_again_adds_nothing_even_with_null_keys(warehouse, rows):
@@ -86,6 +98,22 @@ def test_staged_rows_are_gone_after_their_block(spark, rows):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_only_the_latest_result_of_an_iteration_is_kept(spark):
+    tables, before = [], set(Path(shared_folder(spark)).iterdir())
+
+    def count_tables() -> int:
+        new = set(Path(shared_folder(spark)).iterdir()) - before
+        return sum(len(list(folder.rglob("_SUCCESS"))) for folder in new)
+
+    def step(numbers):
+        tables.append(count_tables())
+        return materialise(numbers).selectExpr("id + 1 AS id")
+
+    result = result_of(spark, lambda: iterate(spark.range(1), step, lambda _, done: done == 4))
+    assert rows_of(result) == [(4,)]
+    assert tables == [0, 1, 1, 1] and count_tables() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

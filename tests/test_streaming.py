@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog.records import load_catalog
 from tallyhouse.layers import bronze, silver
+from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import FILE_SCHEMA
+from tallyhouse.storage.scratch import shared_folder
 from tallyhouse.streaming import demand, files, monitor, transactions, visits
 from tallyhouse.streaming.inbox import DUMP_SCHEMA, catch_up, for_each_batch, replay, watch
 from tests import shop
 from tests.plain_files import read_plainly
-from tests.results import assert_same, defined, rows_of
+from tests.results import assert_same, defined, files_of, rows_of
 from tests.shop import dumped, line, utc
 
 
@@ -115,6 +118,29 @@ def test_a_late_line_bridges_two_visits_across_a_month_end(spark, warehouse, tmp
     assert arrive("next", "2024-03-05 10:00:00") == [bridged, (utc("2024-03-05 10:00"), 1)]
 
 
+def test_a_line_from_1970_leaves_recent_results_and_no_scratch(spark, warehouse, tmp_path, empty_dir):
+    inbox, shared = tmp_path / "inbox", Path(shared_folder(spark))
+    inbox.mkdir()
+    keep_demand = partial(demand.keep_demand, catalog=load_catalog(spark, empty_dir))
+    jobs = {
+        visits.VISITS: visits.keep_visits,
+        demand.WEEKLY_DEMAND: keep_demand,
+        transactions.LIVE_TRANSACTIONS: transactions.keep_transactions,
+        transactions.LIVE_PRODUCT_DAYS: transactions.keep_product_days,
+    }
+
+    def arrive(number: int, time: str) -> list[set]:
+        lines = shop.table("ecommerce_data", [dumped(line(at=time))], number)
+        pq.write_table(lines, inbox / f"{number}.parquet")
+        writers = [job(watch(spark, str(inbox), DUMP_SCHEMA), warehouse) for job in jobs.values()]
+        run_together(spark, *(partial(catch_up, writer) for writer in writers))
+        return [files_of(warehouse, table) for table in jobs]
+
+    scratch, recent = set(shared.iterdir()), arrive(1, "2024-03-01 10:00:00")
+    assert all(old and old < new for old, new in zip(recent, arrive(2, "1970-01-01 00:00:00")))
+    assert set(shared.iterdir()) == scratch
+
+
 def test_each_file_lands_once(stream_badly, warehouse, awkward_dir):
     stream_badly(files, files.keep_bronze, f"{awkward_dir}/feed_files.parquet", FILE_SCHEMA)
     assert rows_of(bronze.landed_lines(warehouse)) == read_plainly(awkward_dir)["lines"]
