@@ -14,7 +14,7 @@ from tallyhouse.llm.corpus import texts_of, whole_text
 from tallyhouse.llm.expressions import count_below, let
 
 # Thai, Lao, Chinese and Japanese are written without spaces, so each of their signs is a token.
-_UNSPACED = r"฀-໿⺀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u2e80-\u9fff"
 TOKEN = rf"[^\s{_UNSPACED}]{{1,24}}|[{_UNSPACED}]"
 
 # An entry is one long, so that it sorts fast: a 32-bit hash above a position in the text.
@@ -42,24 +42,33 @@ def _kmers(tokens: Column, k: int) -> Column:
     )
 
 
-def _number_occurrences(kmers: Column) -> Column:
-    """Hash each of the sorted entries anew, with the number of equal k-mers before it."""
+def _repeats_previous(entries: Column, entry: Column, at: Column) -> Column:
+    return _hash_of(entry.bitwiseXOR(F.get(entries, at - 1))).eqNullSafe(0)
 
-    def is_first(at: Column) -> Column:
-        return ~_hash_of(F.get(kmers, at)).eqNullSafe(_hash_of(F.get(kmers, at - 1)))
 
-    def numbered(at: Column, number: Column) -> Column:
-        kmer = F.get(kmers, at)
+def _numbered(repeats: Column) -> Column:
+    """Hash each of the sorted entries anew, with the number of equal k-mers before it."""
+
+    def rehashed(at: Column, number: Column) -> Column:
+        kmer = F.get(repeats, at)
         return _entry(F.xxhash64(_hash_of(kmer), number), _position_of(kmer))
 
-    def runs(firsts: Column) -> Column:
-        def run(first: Column, i: Column) -> Column:
-            following = F.coalesce(F.get(firsts, i + 1), F.size(kmers))
-            return F.transform(F.sequence(first, following - 1), numbered)
+    def runs(starts: Column) -> Column:
+        def run(start: Column, i: Column) -> Column:
+            following = F.coalesce(F.get(starts, i + 1), F.size(repeats))
+            return F.transform(F.sequence(start, following - 1), rehashed)
 
-        return F.flatten(F.transform(firsts, run))
+        return F.flatten(F.transform(starts, run))
 
-    return let(F.filter(F.sequence(F.lit(0), F.size(kmers) - 1), is_first), runs)
+    starts = F.transform(repeats, lambda kmer, at: F.when(~_repeats_previous(repeats, kmer, at), at))
+    return let(F.array_compact(starts), runs)
+
+
+def _number_occurrences(kmers: Column) -> Column:
+    """Give each occurrence among the sorted k-mers its own hash; the first keeps the k-mer's."""
+    firsts = F.filter(kmers, lambda kmer, at: ~_repeats_previous(kmers, kmer, at))
+    repeats = F.filter(kmers, lambda kmer, at: _repeats_previous(kmers, kmer, at))
+    return F.concat(firsts, let(repeats, _numbered))
 
 
 def _slots(ring: Column, slots: int, kept: int) -> Column:
@@ -68,15 +77,18 @@ def _slots(ring: Column, slots: int, kept: int) -> Column:
     A slot ranks the hashes upwards from an origin of its own and wraps around. Each such ranking is
     a random permutation, and one sort serves them all.
     """
-    origins = [(((slot << 32) // slots) << 32) - (1 << 63) for slot in range(slots)]
+    spacing = (1 << 32) // slots
+    origins = F.transform(
+        F.sequence(F.lit(0), F.lit(slots - 1)),
+        lambda slot: _entry(slot.cast("long") * spacing, F.lit(0)),
+    )
 
     def tuple_hash(first: Column) -> Column:
         minimal = F.array(*(F.get(ring, (first + rank) % F.size(ring)) for rank in range(kept)))
         by_position = F.transform(minimal, lambda e: _entry(_position_of(e), _hash_of(e)))
         return F.hash(F.transform(F.sort_array(by_position), _position_of))
 
-    firsts = count_below(ring, F.array(*(F.lit(origin).cast("long") for origin in origins)))
-    return F.transform(firsts, tuple_hash)
+    return F.transform(count_below(ring, origins), tuple_hash)
 
 
 def order_minhash(text: Column | str, k: int = 2, kept: int = 2, slots: int = 64) -> Column:

@@ -67,7 +67,7 @@ def test_bin_completion_is_optimal_and_never_worse_than_best_fit_when_cut_short(
 @pytest.mark.parametrize("file_name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(tokenization, file_name):
     rng, chosen = random.Random(1), Tokenization.named(file_name, end_id=7)
-    pieces = [*"aeΣİß1.'s \t\n\x0b\x1c\x85\xa0́ 🙂\x00", "<|endoftext|>", "  "]
+    pieces = [*"aeΣİß1.'s \t\n\x0b\x1c\x85\xa0\u0301 🙂\x00", "<|endoftext|>", "  "]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(2000)]
     ids, bounds = chosen.encode(pa.array(texts))
     plain = Tokenizer.from_file(chosen.path).encode_batch(texts, add_special_tokens=False)

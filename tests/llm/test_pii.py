@@ -55,12 +55,12 @@ def test_the_rules_find_what_their_plain_patterns_find(spark, tmp_path, small_di
 
 @pytest.mark.parametrize(("iterations", "far"), [(1, "ZQ-90009"), (2, "#")])
 def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(as_if_large, iterations, far):
-    texts = [f"Reach me at user{n}@example.org" for n in range(60)]
+    texts = [f"Reach me at user{n}@example.org" for n in range(100)]
     texts += [f"{lead} handle_{n}" for n in range(8) for lead in ("reach me at", "Badge:")]
     texts += [f"See part AX-{n}0000" for n in range(9)] + ["See part 10.0.0.1"] * 50
     expected = {
         "🙂 Reach me at (020) 555-0199.": "🙂 Reach me at #.",
-        "﻿Badge ZQ-90009, thanks": f"﻿Badge {far}, thanks",
+        "\ufeffBadge ZQ-90009, thanks": f"\ufeffBadge {far}, thanks",
         "See part ZQ-70007 and reach me at home": "See part ZQ-70007 and reach me at home",
         "+4111111111111111@a.bc or 1.1.1.1": "# or #",
         None: None,
