@@ -209,7 +209,8 @@ def replace_customers(warehouse: Warehouse, stored: DataFrame) -> None:
 
 def replace_star(warehouse: Warehouse) -> None:
     """Replace the three gold tables from the stored transactions."""
-    stored, steps = warehouse.read(TRANSACTIONS), (replace_fact, replace_products, replace_customers)
+    stored = warehouse.read(TRANSACTIONS)
+    steps = (replace_fact, replace_products, replace_customers)
     run_together(warehouse.spark, *(partial(step, warehouse, stored) for step in steps))
 
 

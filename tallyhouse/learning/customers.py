@@ -76,8 +76,8 @@ def predict_repeat_purchase(
 ) -> DataFrame:
     """Each customer's chance, as of `horizon_days` before the end, to buy again by the end.
 
-    A logistic regression on recency, tenure and frequency, fitted at `training_cut_offs` one horizon
-    apart, whose outcomes were all known by then. Four of 90 days cover every season.
+    A logistic regression on recency, tenure and frequency, fitted at `training_cut_offs` one
+    horizon apart, whose outcomes were all known by then. Four of 90 days cover every season.
     """
     customers = materialise(_customers_at_cut_offs(fact, horizon_days, training_cut_offs))
     training = customers.where(F.col("cut_off") > horizon_days).withColumns(

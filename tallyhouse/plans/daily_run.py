@@ -59,7 +59,8 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
         rows = warehouse.read(table)
         amounts = [column for column in rows.columns if column in ("gross_revenue", "net_revenue")]
         revenue = money_total(amounts[0]) if amounts else F.lit(None).cast(MONEY)
-        return rows.agg(F.lit(name), F.count("*"), revenue).toDF("table_name", "row_count", "revenue")
+        figures = rows.agg(F.lit(name), F.count("*"), revenue)
+        return figures.toDF("table_name", "row_count", "revenue")
 
     jobs = (partial(totals, *named) for named in DAILY_TABLES.items())
     return union_all(run_together(warehouse.spark, *jobs))

@@ -1,6 +1,6 @@
 """Cheap profiles for very large feeds: one pass, with only fixed-size sketches shuffled.
 
-A feed may have a million splits, so their sketches are merged in two levels: by bundle, then by feed.
+A feed may have a million splits, so their sketches are merged first by bundle and then by feed.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession

@@ -138,7 +138,9 @@ def correlations(numbers: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     )
 
 
-def write_quality_report(warehouse: Warehouse, raw: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
+def write_quality_report(
+    warehouse: Warehouse, raw: DataFrame, feeds: Sequence[str] = FEEDS
+) -> None:
     """Replace the report, type census and correlations of the feeds in `raw`, and no others.
 
     Nulls and types are counted where the lines are read. Only the distinct numbers are shuffled,

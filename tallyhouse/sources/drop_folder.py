@@ -1,8 +1,8 @@
 """The files in a drop folder, with CSV files of any size read in splits.
 
 A CSV file is read as blocks of lines. A block cannot know whether it starts inside a quoted field,
-but it can tell how it ends in either case; chaining these answers settles every block. The rest of a
-record that crosses a border then moves to the block where it began, which leaves parts of whole
+but it can tell how it ends in either case; chaining these answers settles every block. The rest of
+a record that crosses a border then moves to the block where it began, which leaves parts of whole
 records for the same parser that reads a file held in one cell.
 """
 
@@ -75,7 +75,7 @@ def _borders(blocks: DataFrame) -> DataFrame:
 
 
 def _parts(blocks: DataFrame) -> DataFrame:
-    """The blocks as `text` of whole records, with the `header` and the count of `records_before`."""
+    """The blocks as `text` of whole records, with the `header` and the `records_before`."""
     text, is_inside = F.col("text"), F.isnotnull("begun_in")
     decoded = (
         blocks.join(_borders(blocks), _BLOCK)

@@ -77,7 +77,7 @@ def _column_index(address: str) -> int:
 
 
 def _number_text(value: str, day_zero: datetime | None) -> str:
-    """A number as a sheet shows it, to 15 digits; or as a time, if it counts days and can be one."""
+    """A number as a sheet shows it, to 15 digits, or as the time it stands for if it can be one."""
     try:
         number = float(value)
     except ValueError:

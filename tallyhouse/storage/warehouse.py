@@ -264,7 +264,7 @@ class Warehouse:
     def append_new(
         self, table: Table, rows: DataFrame, key: Sequence[str], among: DataFrame | None = None
     ) -> None:
-        """Add the rows whose key is not stored yet, looking only `among` some stored rows if given."""
+        """Add the rows whose key is not stored yet, or is not `among` some of the stored rows."""
         self.create(table)
         stored = self.read(table) if among is None else among
         self.append(table, join_null_safe(rows, stored.select(*key), key, "left_anti"))
@@ -276,7 +276,8 @@ class Warehouse:
         return f"{self._root(table)}/{table.partition_column}={partition}"
 
     def _partitions(self, table: Table) -> set[str]:
-        prefix, names = f"{table.partition_column}=", folders.children(self.spark, self._root(table))
+        prefix = f"{table.partition_column}="
+        names = folders.children(self.spark, self._root(table))
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def _is_monthly(self, table: Table) -> bool:

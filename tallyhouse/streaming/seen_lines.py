@@ -21,7 +21,7 @@ def line_keys(batch: DataFrame) -> DataFrame:
 
 
 def remember(warehouse: Warehouse, table: Table, keys: DataFrame) -> list[str]:
-    """Append the new ones among stored `line_keys`, and return the days that any of them fall on."""
+    """Append the new ones among stored `line_keys`, and return the days of all of them."""
     days = table.days_of(keys)
     warehouse.append_new(table, keys, LINE_KEY, among=warehouse.read_days(table, days))
     return days

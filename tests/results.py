@@ -43,7 +43,7 @@ def in_order(result: DataFrame) -> list[tuple]:
 
 
 def _kinds(table: pa.Table) -> list[tuple[str, str]]:
-    """The columns with their types, but for the widths of exact numbers, on which engines differ."""
+    """The columns with their types, but not the widths of exact numbers, where engines differ."""
     kinds = (re.sub(r"^(int|decimal).*|\[.*", "", str(kind)) for kind in table.schema.types)
     return list(zip(table.schema.names, kinds))
 

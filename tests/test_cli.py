@@ -57,11 +57,15 @@ def test_daily_figures_categories_and_other_rules_on_a_stored_warehouse(run, tmp
     def sql(columns: str, table: str) -> str:
         return run("sql", f"SELECT {columns} FROM {warehouse.namespace_prefix}gold.{table}")
 
-    lines = [line(quantity="4"), line("C1", quantity="-1"), line("2", "100 01", at="2024-03-01 11:00")]
+    lines = [
+        line(quantity="4"), line("C1", quantity="-1"), line("2", "100 01", at="2024-03-01 11:00")
+    ]
     entry = ("10001", "Mug", "Deportes", "China", True, shop.RUN_TIME)
     data_dir = shop.write_tables(tmp_path / "data", online_retail=lines, product_catalog=[entry])
     assert "|silver_rejected_log|1|" in run("build", data_dir)
-    assert "|10001|10.0000|7.5000|" in sql("stock_code, gross_sales, net_revenue", "product_day_net")
+    assert "|10001|10.0000|7.5000|" in sql(
+        "stock_code, gross_sales, net_revenue", "product_day_net"
+    )
     assert "|1|1|-2.5000|" in sql("sale_lines, return_lines, returned_value", "sales_returns_split")
     assert "|2024-03-01|5|" in sql("date_id, iso_weekday", "dim_dates")
 

@@ -218,9 +218,13 @@ def test_planted_keying_errors_are_flagged_and_little_else(lines):
 
 def test_an_odd_mix_of_ordinary_products_is_flagged(spark):
     baskets = [("10001", "10002"), ("20001", "20002")] * 100 + [("10001", "20001")]
-    raw = shop.history(spark, [shop.line(str(n), c) for n, codes in enumerate(baskets) for c in codes])
+    raw = shop.history(
+        spark, [shop.line(str(n), c) for n, codes in enumerate(baskets) for c in codes]
+    )
     scores = anomalies.score_invoices(gold.fact_sales(silver.type_lines(raw)))
-    assert rows_of(scores.where("is_flagged").select("invoice_no", "main_reason")) == [("200", "mix")]
+    assert rows_of(scores.where("is_flagged").select("invoice_no", "main_reason")) == [
+        ("200", "mix")
+    ]
 
 
 @pytest.mark.parametrize(

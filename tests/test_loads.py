@@ -150,7 +150,9 @@ def test_a_daily_run_appends_late_lines_and_rewrites_only_corrected_days(spark,
         return [set().union(*(files_of(warehouse, t, day) for t in by_day)) for day in days]
 
     quiet, late, corrected = files()
-    lines = [line(code="10002", at=f"{days[1]} 11:00:00"), line(at=f"{days[2]} 10:00:00", price="4")]
+    lines = [
+        line(code="10002", at=f"{days[1]} 11:00:00"), line(at=f"{days[2]} 10:00:00", price="4")
+    ]
     dump = shop.dumps(spark, [dumped(each, "2024-04-01") for each in lines], first_id=10)
     daily_run.run_day(dump, warehouse, RUN_TIME)
     after = files()

@@ -112,7 +112,9 @@ def test_every_resending_is_compared_with_the_delivery_before_it(spark):
 
 def test_customer_numbers_of_eighteen_digits_correlate_exactly(spark, tmp_path):
     lines = [line(quantity=str(n), customer=str(10**17 + n)) for n in (1, 2, 3)]
-    data_dir = shop.write_tables(tmp_path, online_retail=[*lines, line(quantity=None, customer="1")])
+    data_dir = shop.write_tables(
+        tmp_path, online_retail=[*lines, line(quantity=None, customer="1")]
+    )
     matrix = statistics.numeric_correlation(spark, data_dir)
     customers = matrix.where("source_dataset = 'online_retail' AND column_a = 'customer_id'")
     assert [row[2:] for row in rows_of(customers)] == [

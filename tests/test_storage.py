@@ -95,7 +95,7 @@ def test_staged_rows_are_gone_after_their_block(spark, rows):
         assert rows_of(stored) == rows_of(rows)
         folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
         assert folder.exists()
-    assert folder.parent.exists() and not folder.exists()
+    assert Path(shared_folder(spark)).exists() and not folder.parent.exists()
 
 
 def test_only_the_latest_result_of_an_iteration_is_kept(spark):

@@ -118,7 +118,7 @@ def test_a_late_line_bridges_two_visits_across_a_month_end(spark, warehouse, tmp
     assert arrive("next", "2024-03-05 10:00:00") == [bridged, (utc("2024-03-05 10:00"), 1)]
 
 
-def test_a_line_from_1970_leaves_recent_results_and_no_scratch(spark, warehouse, tmp_path, empty_dir):
+def test_a_line_from_1970_leaves_recent_files_and_no_scratch(spark, warehouse, tmp_path, empty_dir):
     inbox, shared = tmp_path / "inbox", Path(shared_folder(spark))
     inbox.mkdir()
     keep_demand = partial(demand.keep_demand, catalog=load_catalog(spark, empty_dir))
