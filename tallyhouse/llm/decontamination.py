@@ -37,7 +37,7 @@ _FINDINGS = (
 
 @dataclass(frozen=True)
 class _Phrases:
-    """Distinct phrases of one length. Phrase `p` is in the items `items[bounds[p]:bounds[p + 1]]`."""
+    """Distinct phrases of one length. Phrase `p` is in `items[bounds[p]:bounds[p + 1]]`."""
 
     codes: np.ndarray
     items: np.ndarray

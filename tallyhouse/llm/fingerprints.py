@@ -60,7 +60,7 @@ def _numbered(repeats: Column) -> Column:
 
         return F.flatten(F.transform(starts, run))
 
-    starts = F.transform(repeats, lambda kmer, at: F.when(~_repeats_previous(repeats, kmer, at), at))
+    starts = F.transform(repeats, lambda own, at: F.when(~_repeats_previous(repeats, own, at), at))
     return let(F.array_compact(starts), runs)
 
 

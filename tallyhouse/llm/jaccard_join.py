@@ -54,7 +54,7 @@ class JaccardJoin:
         }
 
     def verify(self, tile: pa.Table) -> pa.Table:
-        """For each text with links in the tile: their number, the weakest, and its group's least id."""
+        """Per text with links in the tile: their number, the weakest, and the least id reached."""
         tile = tile.sort_by("is_second")
         ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
         border = len(tile) - np.count_nonzero(tile["is_second"].to_numpy())
@@ -81,13 +81,14 @@ def _least_reachable(ids: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.
 def _distinct_texts(signed: DataFrame) -> DataFrame:
     """One row per digest: its first document, the number of its `copies`, and a `text_no`."""
     first = F.min(F.struct(*DOCUMENT_KEY, "weight", "signature")).alias("first")
-    texts = signed.dropna(subset="digest").groupBy("digest").agg(first, F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    texts = signed.dropna(subset="digest").groupBy("digest").agg(first, copies)
     text_no = F.monotonically_increasing_id().alias("text_no")
     return materialise(texts.select(text_no, "digest", "copies", "first.*"))
 
 
 def _cells(members: DataFrame, cell_shingles: int) -> DataFrame:
-    """(`text_no`, `cell`): texts follow the least text that they meet, and large followings split."""
+    """(`text_no`, `cell`): texts follow the least text that they meet; large followings split."""
     nodes = members.groupBy("node").agg(F.min("text_no").alias("leader"), F.count("*").alias("n"))
     led = materialise(
         salted_join(members, nodes.where("n > 1"), ["node"])
@@ -99,7 +100,9 @@ def _cells(members: DataFrame, cell_shingles: int) -> DataFrame:
     return salted_join(led, parts, ["leader"]).select("text_no", cell)
 
 
-def _verify_below(leaves: DataFrame, bodies: DataFrame, prefix: int, join: JaccardJoin) -> DataFrame:
+def _verify_below(
+    leaves: DataFrame, bodies: DataFrame, prefix: int, join: JaccardJoin
+) -> DataFrame:
     """`JaccardJoin.verify` over tiles that hold, once, each pair with such a common prefix."""
     members = leaves.select(F.xxhash64(node(prefix)).alias("node"), "text_no", "weight")
     placed = materialise(members.join(_cells(members, join.cell_shingles), "text_no"))

@@ -40,7 +40,7 @@ class Features:
     bits: int = 17
 
     def letters(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All characters, with blanks that no n-gram bridges after each text, and where they start."""
+        """All characters, with blanks that no n-gram bridges between texts, and their starts."""
         padded = [text.lower() + " " * self.longest for text in texts.to_pylist()]
         points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
         return _letters().take(points), offsets(np.array([len(text) for text in padded]))[:-1]
@@ -139,8 +139,8 @@ def train_classifier(
     texts, ngrams = counts[:, 0], counts[:, 1:]
     shares = ngrams / np.maximum(ngrams.sum(axis=1, keepdims=True), 1)
     logs = np.log((1 - smoothing) * shares + smoothing / ngrams.shape[1])
-    blanks_weigh_nothing = np.pad(logs, ((0, 0), (1, 0)))
-    return LanguageClassifier(features, languages, np.log(texts / texts.sum()), blanks_weigh_nothing)
+    with_blanks = np.pad(logs, ((0, 0), (1, 0)))
+    return LanguageClassifier(features, languages, np.log(texts / texts.sum()), with_blanks)
 
 
 def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:

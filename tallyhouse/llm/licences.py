@@ -55,8 +55,8 @@ _WORD_OR_LINE_END = r"[a-z0-9\p{L}\p{N}]++|\n"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text reduced to its lower-case letters and digits, in standard spelling, and line ends."""
-    lines = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    """The text reduced to line ends, digits and lower-case letters, in standard spelling."""
+    lines = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
     wording = F.replace(F.regexp_replace(lines, _NOT_WORDING, ""), F.lit("&"), F.lit(" and "))
     standard = F.create_map(*(F.lit(word) for pair in SPELLINGS.items() for word in pair))
     words = F.transform(

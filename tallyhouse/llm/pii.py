@@ -70,8 +70,8 @@ def _in_context(points: Column, mention: Column) -> Column:
         words(start - _CONTEXT_CHARACTERS, start),
         lambda before: let(words(end, end + _CONTEXT_CHARACTERS), lambda b: patterns(before, b)),
     )
-    instance = F.xxhash64(F.lower(mention["value"]))
-    return span(start, end, kind=mention["kind"], instance=instance, patterns=F.array_compact(filled))
+    kind, instance = mention["kind"], F.xxhash64(F.lower(mention["value"]))
+    return span(start, end, kind=kind, instance=instance, patterns=F.array_compact(filled))
 
 
 def scan_mentions(docs: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def scan_mentions(docs: DataFrame) -> DataFrame:
     text = F.col("text")
 
     def with_candidates(seeds: Column) -> Column:
-        return F.concat(seeds, let(_CANDIDATES.spans(text), lambda found: _apart_from(found, seeds)))
+        others = let(_CANDIDATES.spans(text), lambda found: _apart_from(found, seeds))
+        return F.concat(seeds, others)
 
     def in_context(mentions: Column) -> Column:
         points = F.when(F.size(mentions) > 0, code_points(text))
@@ -94,7 +95,8 @@ def scan_mentions(docs: DataFrame) -> DataFrame:
 def pattern_graph(scanned: DataFrame) -> DataFrame:
     """The distinct (`pattern`, `instance`) edges, so that copies of a text add no evidence."""
     mentions = scanned.select(F.inline("mentions"))
-    return materialise(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct())
+    edges = mentions.select(F.explode("patterns").alias("pattern"), "instance")
+    return materialise(edges.distinct())
 
 
 def trusted_patterns(graph: DataFrame, instances: DataFrame, settings: Bootstrapping) -> DataFrame:

@@ -80,7 +80,7 @@ def _leftmost_minima(names: np.ndarray, start: np.ndarray, stop: np.ndarray) ->
 
 
 def rounds_for(width: int) -> int:
-    """After how many rounds a context, of about 12 * (4/3)**rounds - 12 words, fills half a window."""
+    """The rounds after which a context, of some 12 * (4/3)**rounds - 12 words, is half a window."""
     return max(int(np.log(width / 24 + 1) / np.log(4 / 3)), 1)
 
 

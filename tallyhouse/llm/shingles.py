@@ -13,7 +13,7 @@ _SHINGLES_PER_PRODUCT = 2048
 
 @dataclass(frozen=True)
 class Shingles:
-    """64-bit hashes of runs of words. Text `t` has `hashes[bounds[t]:bounds[t + 1]]`, one at least."""
+    """Hashes of runs of words. Text `t` has `hashes[bounds[t]:bounds[t + 1]]`, one at least."""
 
     hashes: np.ndarray
     bounds: np.ndarray

@@ -42,7 +42,10 @@ def test_the_index_finds_what_a_scan_finds(symbols, sample_rate):
     phrases = [symbols[:2], symbols[:-3:-1], [max(symbols)] * 2]
     found = FMIndex(np.array(text), sample_rate).find(np.array(phrases))
     assert sorted(zip(*found)) == [
-        (n, at) for n, own in enumerate(phrases) for at in range(len(text)) if text[at : at + 2] == own
+        (n, at)
+        for n, own in enumerate(phrases)
+        for at in range(len(text))
+        if text[at : at + 2] == own
     ]
 
 
@@ -50,7 +53,9 @@ def test_the_sample_agrees_with_the_definition(spark, small_dir):
     assert_same(benchmark_overlap(spark, small_dir), defined("benchmark_overlap", small_dir))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 100}], ids=["one", "many"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 300, "block_bytes": 100}], ids=["one", "many"]
+)
 def test_odd_rows_in_any_number_of_shards_and_blocks(spark, sizes):
     rng, odd = random.Random(2), odd_rows()
     rows = [*odd, *((n, ", ".join(prose(n, rng.randrange(40), 4)).title()) for n in range(10, 70))]

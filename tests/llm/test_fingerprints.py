@@ -10,7 +10,8 @@ from tests.llm.corpora import documents, odd_rows, prose
 
 
 def likenesses(spark, words: list[str], others: list[list[str]], **settings) -> list[float]:
-    docs = documents(spark, enumerate(map(" ".join, others))).withColumn("own", F.lit(" ".join(words)))
+    docs = documents(spark, enumerate(map(" ".join, others)))
+    docs = docs.withColumn("own", F.lit(" ".join(words)))
     alike = likeness(order_minhash("own", **settings), order_minhash("text", **settings))
     return [row[1] for row in sorted(docs.select("doc_id", alike).collect())]
 

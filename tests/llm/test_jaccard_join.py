@@ -51,7 +51,9 @@ def test_the_sample_is_classed_as_by_all_pairs(spark, small_dir):
 
 def test_odd_rows_chains_and_a_group_that_fills_many_cells(as_if_large):
     rng, base, chain, odd = random.Random(4), prose(1, 90), prose(2, 200), odd_rows()
-    edited = [[*base[:at], f"x{n}", *base[at + 1 :]] for n in range(60) for at in [rng.randrange(90)]]
+    edited = [
+        [*base[:at], f"x{n}", *base[at + 1 :]] for n in range(60) for at in [rng.randrange(90)]
+    ]
     texts = [*edited, *[base] * 30, *(chain[at : at + 100] for at in range(0, 100, 9))]
     texts += [prose(3, 14), prose(3, 12), prose(3, 11), ["Hi"], ["hi"], ["ho"] * 9, ["ho"] * 8]
     rows = [*odd, (7, odd[3][1][:-900]), *((n, " ".join(t)) for n, t in enumerate(texts, 10))]

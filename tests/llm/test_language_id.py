@@ -6,7 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyhouse.llm.language_id import Features, identify_languages, keep_identified, train_classifier
+from tallyhouse.llm.language_id import (
+    Features,
+    identify_languages,
+    keep_identified,
+    train_classifier,
+)
 from tallyhouse.llm.queries import document_languages
 from tests.llm.corpora import documents, odd_rows, sample_rows, unordered
 
@@ -40,7 +45,8 @@ def test_odd_rows_and_ties(spark):
     tied = train_classifier(documents(spark, [(1, "wa", "b"), (None, "wa", "a"), (3, "wb", None)]))
     docs = documents(spark, [*odd_rows(), (7, "12 + 🙂 ½")])
     assert unordered(identify_languages(docs, tied)) == unordered(
-        [(n, "und", 0.0) for n in (1, 2, 3, 7, None)] + [(n, "a", 0.5) for n in (-4, 5, 5, 6, 6, None)]
+        [(n, "und", 0.0) for n in (1, 2, 3, 7, None)]
+        + [(n, "a", 0.5) for n in (-4, 5, 5, 6, 6, None)]
     )
     assert keep_identified(docs, tied).count() == 6 and keep_identified(docs, tied, 0.6).isEmpty()
     assert identify_languages(documents(spark, []), tied).collect() == []

@@ -34,10 +34,14 @@ def test_only_the_wording_of_a_licence_matters(spark):
 def test_odd_rows_against_a_list_that_is_not_broadcast(as_if_large):
     rows = odd_rows()
     listed = [("B", rows[3][1].upper()), ("A", rows[3][1]), ("Blank", "..."), ("Null", None)]
-    known = as_if_large.createDataFrame([*listed, (None, rows[4][1])], "licence string, text string")
+    known = as_if_large.createDataFrame(
+        [*listed, (None, rows[4][1])], "licence string, text string"
+    )
     found = scan_licences(documents(as_if_large, rows), known).collect()
     assert unordered((row.doc_id, row.licence, row.licences) for row in found) == unordered(
         [(-4, "A", ["A", "B"]), *((n, None, []) for n in (1, 2, 3, 5, 6, 6, None, None))]
     )
-    assert {row.digest for row in found if row.doc_id in (1, 2, 3)} == {hashlib.sha256().hexdigest()}
+    assert {row.digest for row in found if row.doc_id in (1, 2, 3)} == {
+        hashlib.sha256().hexdigest()
+    }
     assert scan_licences(documents(as_if_large, []), known).collect() == []

@@ -25,8 +25,12 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     """By dynamic programming over all subsets: the bins used, and the load of the last."""
     best = [(0, capacity)]
     for subset in range(1, 1 << len(sizes)):
-        steps = [(*best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1]
-        best.append(min((n, load + s) if load + s <= capacity else (n + 1, s) for n, load, s in steps))
+        steps = [
+            (*best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1
+        ]
+        best.append(
+            min((n, load + s) if load + s <= capacity else (n + 1, s) for n, load, s in steps)
+        )
     return best[-1][0]
 
 
@@ -100,7 +104,9 @@ def test_the_sample_is_packed_as_tightly_as_can_be(spark, small_dir, plain_ids):
 
 def test_odd_rows_are_all_placed_also_in_several_groups(spark, tokenization, plain_ids):
     rows = [*odd_rows(), (7, "a " * 63), (8, "a " * 64), *[(9, "one copy")] * 300]
-    placed = pack_documents(documents(spark, rows), tokenization, 64, pieces_per_group=500).collect()
+    placed = pack_documents(
+        documents(spark, rows), tokenization, 64, pieces_per_group=500
+    ).collect()
     assert_plan(placed, rows, plain_ids, 64)
     assert len({piece.sequence_id >> 32 for piece in placed if piece.doc_id == 9}) > 2
 

@@ -49,8 +49,12 @@ def test_the_rules_find_what_their_plain_patterns_find(spark, tmp_path, small_di
     rows += [*odd_rows(), *sample_rows(small_dir), (-1, "7 " * 20_000), (-2, "é x@y.z" * 3000)]
     pq.write_table(table([*rows, (-3, "a@b" + ".c" * 20_000)]), tmp_path / "documents.parquet")
     found = personal_data(spark, str(tmp_path)).collect()
-    by_rule = [(*row[:-1], ",".join(s for s in row.spans.split(",") if s[:2] != "id")) for row in found]
-    assert unordered(by_rule) == unordered(by_plain_rules(*row) for row in sample_rows(str(tmp_path)))
+    by_rule = [
+        (*row[:-1], ",".join(s for s in row.spans.split(",") if s[:2] != "id")) for row in found
+    ]
+    assert unordered(by_rule) == unordered(
+        by_plain_rules(*row) for row in sample_rows(str(tmp_path))
+    )
 
 
 @pytest.mark.parametrize(("iterations", "far"), [(1, "ZQ-90009"), (2, "#")])

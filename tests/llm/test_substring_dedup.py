@@ -34,7 +34,9 @@ def by_remembering(rows: list[tuple], width: int) -> list[tuple]:
 @settings(deadline=None, database=None, max_examples=300)
 def test_a_window_has_the_same_anchor_in_any_surroundings(before, window, after):
     def anchor(words: list[int], start: int) -> tuple:
-        names, places = anchors(scramble(np.array(words, np.uint64)), np.array([start]), len(window))
+        names, places = anchors(
+            scramble(np.array(words, np.uint64)), np.array([start]), len(window)
+        )
         return names[0], places[0] - start
 
     assert anchor([*before, *window, *after], len(before)) == anchor(window, 0)
@@ -56,7 +58,9 @@ def test_odd_periodic_and_spliced_texts(as_if_large, width):
     def spliced() -> list[str]:
         start, length = rng.randrange(500), rng.choice([1, width - 1, width, width + 1, 70])
         period = prose(rng.randrange(4), rng.randrange(1, 4), 3) * rng.randrange(30)
-        return [*prose(rng.randrange(10**6), rng.randrange(9)), *pool[start : start + length], *period]
+        return [
+            *prose(rng.randrange(10**6), rng.randrange(9)), *pool[start : start + length], *period
+        ]
 
     rows = [*odd_rows(), *((n, "\n ".join(spliced() + spliced())) for n in range(90, 10, -1))]
     rows.append((91, rows[3][1][500:-500]))
