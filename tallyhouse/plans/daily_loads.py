@@ -14,7 +14,13 @@ from tallyhouse.plans.batches import cut_into_batches
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, read_feed
 from tallyhouse.storage.scratch import staged
-from tallyhouse.storage.warehouse import Table, Warehouse, column_names, distinct_names
+from tallyhouse.storage.warehouse import (
+    Table,
+    Warehouse,
+    column_names,
+    distinct_names,
+    too_few_for_days,
+)
 
 # A delivery is one sending of a day's dump.
 _DELIVERY_SCHEMA = "dump_date date, landed_at timestamp"
@@ -128,8 +134,8 @@ def daily_dump_replace(spark: SparkSession, data_dir: str, batch_count: int = 3)
 
 def daily_silver_merge(spark: SparkSession, data_dir: str, batch_count: int = 3) -> DataFrame:
     """The transactions after merging the history, all daily batches and the first once more."""
-    warehouse, run_time = Warehouse.scratch(spark, whole_months=False), datetime.now(UTC)
     history, dumps = (read_feed(spark, data_dir, feed) for feed in (HISTORY_FEED, DAILY_FEED))
+    warehouse, run_time = Warehouse.scratch(spark, too_few_for_days(dumps)), datetime.now(UTC)
     if batches := merge_feeds(warehouse, history, dumps, run_time, batch_count):
         merge_batch(warehouse, DAILY_FEED, batches[0], run_time)
     return warehouse.read(silver.TRANSACTIONS)

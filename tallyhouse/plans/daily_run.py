@@ -16,7 +16,7 @@ from tallyhouse.reports import finance, products
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
 from tallyhouse.storage.scratch import materialise, staged
-from tallyhouse.storage.warehouse import Table, Warehouse
+from tallyhouse.storage.warehouse import Table, Warehouse, too_few_for_days
 
 DAILY_TABLES = {
     "silver_rejected_log": silver.REJECTED_LOG,
@@ -68,8 +68,8 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str, new_days: int = 3) -> DataFrame:
     """Build a warehouse, load the newest dumps one by one and the last again; totals after each."""
-    warehouse, run_time = Warehouse.scratch(spark, whole_months=False), datetime.now(UTC)
     history, dumps = (read_feed(spark, data_dir, feed) for feed in (HISTORY_FEED, DAILY_FEED))
+    warehouse, run_time = Warehouse.scratch(spark, too_few_for_days(dumps)), datetime.now(UTC)
     newest = dumps.select("dump_date").distinct().orderBy(F.desc("dump_date")).take(new_days)
     days = sorted(row.dump_date for row in newest)
 

@@ -15,7 +15,7 @@ from tallyhouse.quality.integrity import check_stored_star
 from tallyhouse.reports.business import product_sales
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
 from tallyhouse.storage.scratch import materialise, working_space
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, too_few_for_days
 
 logger = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, new_days: int =
         )
     )
 
-    warehouse = gold.scratch_star(silver.deduplicate(old), whole_months=False)
+    warehouse = gold.scratch_star(silver.deduplicate(old), too_few_for_days(dumps))
     old_totals = materialise(product_sales(Star.read(warehouse)))
     refresh_star(warehouse, new)
     return product_changes(old_totals, product_sales(Star.read(warehouse)))

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load runs the same steps batch after batch; the default would compile each of them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Tables have a folder per day, and by default each would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unattended runs open no web page; the event log tells what they did.
     "spark.ui.enabled": "false",
 }

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, utc_date
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import estimated_bytes, join_null_safe
 from tallyhouse.storage import folders
 from tallyhouse.storage.scratch import scratch_folder, staged
 
 PERIOD_START = "period_start"
 _STATE_PARTITION, _CURRENT = "state", "current"
+# Over a few years of trade, this much gives each day a file of about a megabyte.
+_BYTES_WORTH_DAYS = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,11 @@ def is_named(value: Column, names: Collection) -> Column:
     return value.cast("string").isin(*map(str, names))
 
 
+def too_few_for_days(lines: DataFrame) -> bool:
+    """Whether a folder per day would make more files than these lines are worth."""
+    return estimated_bytes(lines) < _BYTES_WORTH_DAYS
+
+
 def column_names(schema: str) -> list[str]:
     """The names in a flat schema written as `name type, name type`."""
     return [field.split()[0] for field in schema.split(", ")]
@@ -93,8 +100,9 @@ class Warehouse:
     """The tables under `location/<layer>/<name>`, for one writing job at a time.
 
     The files are the only state, so any session can pick up where another stopped. In Spark's
-    catalog, a layer is the database `<namespace_prefix><layer>`. A warehouse that is built once and
-    never updated may keep `whole_months` together, in fewer and larger files than days would give.
+    catalog, a layer is the database `<namespace_prefix><layer>`. A warehouse that is small or never
+    updated may keep `whole_months` together, in fewer and larger files than days would give. It
+    holds the same rows after every step, but a restated day then rewrites its month's files.
     """
 
     spark: SparkSession

@@ -14,7 +14,7 @@ from tallyhouse.layers.silver import check_lines
 from tallyhouse.sources.feeds import DAILY_FEED, harmonise
 from tallyhouse.sources.tables import table_path
 from tallyhouse.storage.scratch import scratch_folder, working_space
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, too_few_for_days
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -88,7 +88,8 @@ def replay(
 
     The job stops after its first batch and resumes from its stored progress, as after an upgrade.
     """
-    warehouse = Warehouse.scratch(spark, whole_months=False)
+    table = spark.read.schema(schema).parquet(folder)
+    warehouse = Warehouse.scratch(spark, too_few_for_days(table))
     inbox, file_count = _as_inbox(spark, folder, schema, batches)
     arrivals = watch(spark, inbox, schema, math.ceil(file_count / batches))
     if file_count:
