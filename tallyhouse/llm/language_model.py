@@ -34,6 +34,8 @@ from tallyhouse.storage.scratch import materialise
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _SYMBOL = np.dtype("<u2")
 MAX_COMMON_WORDS = (1 << 16) - _FIRST_WORD
+# A longer word counts as rare however often it occurs, which bounds the common words in bytes too.
+MAX_COMMON_WORD_BYTES = 64
 
 _TOKENS_PER_TRAINING_STEP = 1 << 17
 _SCORING_CHUNK_BYTES = 8 << 20
@@ -73,6 +75,7 @@ class Vocabulary:
         distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
         common = (
             counts.where(F.col("n") >= training.min_count)
+            .where(F.length("word") <= MAX_COMMON_WORD_BYTES)
             .orderBy(F.desc("n"), "word")
             .limit(min(training.common_words, MAX_COMMON_WORDS))
             .toArrow()
