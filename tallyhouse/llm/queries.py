@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import is_held_out
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.fingerprints import fingerprint_documents
 from tallyhouse.llm.jaccard_join import similarity_classes
 from tallyhouse.llm.language_id import identify_languages, train_classifier
 from tallyhouse.llm.language_model import score_documents
@@ -64,6 +65,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Order MinHash signature, as numbers and as text."""
+    return fingerprint_documents(_documents(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the twenty-word passages that came before."""
     return remove_repeats(_documents(spark, data_dir)).select(

@@ -1,6 +1,6 @@
 """Recompression of word sequences, and the symbols that stand for each window of words.
 
-After Jeż, "Recompression: a simple and powerful technique for word equations" (2013). A round first
+After Jeż, "Recompression: a simple and powerful technique for word equations" (2013). A phase first
 replaces each run of one symbol, then each pair of a "left" and a "right" symbol, by a new symbol.
 A symbol's name is a hash of what it replaces, and its side a bit of that name, so all tasks agree
 on both without exchanging a dictionary. Equal passages thus get equal symbols, but for their rims.
@@ -79,8 +79,8 @@ def _leftmost_minima(names: np.ndarray, start: np.ndarray, stop: np.ndarray) ->
     return (least & (1 << _INDEX_BITS) - 1).astype(np.int64)
 
 
-def rounds_for(width: int) -> int:
-    """The rounds after which a context, of some 12 * (4/3)**rounds - 12 words, is half a window."""
+def phases_for(width: int) -> int:
+    """The phases after which a context, of some 12 * (4/3)**phases - 12 words, is half a window."""
     return max(int(np.log(width / 24 + 1) / np.log(4 / 3)), 1)
 
 
@@ -94,7 +94,7 @@ def anchors(hashes: np.ndarray, windows: np.ndarray, width: int) -> tuple[np.nda
     names, places = np.empty(len(windows), np.uint64), np.empty(len(windows), np.int64)
     waiting = np.arange(len(windows))
     levels = [Level.of_words(hashes)]
-    for _ in range(rounds_for(width) if len(windows) else 0):
+    for _ in range(phases_for(width) if len(windows) else 0):
         levels.append(levels[-1].name_runs().name_pairs())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
     while len(waiting):
