@@ -186,6 +186,12 @@ class Warehouse:
         rows = self.read(table, self._periods(table, days))
         return rows.where(table.is_on(days)) if self._is_monthly(table) else rows
 
+    def read_since(self, table: Table, day: str) -> DataFrame:
+        """The stored rows that fall on this day or later."""
+        (period,) = self._periods(table, [day])
+        rows = self.read(table, F.col(PERIOD_START) >= F.lit(period).cast("date"))
+        return rows.where(table.day >= F.lit(day).cast("date"))
+
     def replace(
         self, table: Table, rows: DataFrame, *, regroup: bool = True, **measures: Column
     ) -> dict:
@@ -256,14 +262,18 @@ class Warehouse:
             .where(~F.struct(*names).eqNullSafe(F.col("_stored")))
             .select(*names, F.isnotnull("_stored").alias("_replaces"))
         )
-        with staged(self.spark, differing) as changes:
-            corrected_days = table.days_of(changes.where("_replaces"))
+        day, seen = table.day.cast("string"), Observation()
+        corrected = F.collect_set(F.when(F.col("_replaces"), day)).alias("corrected")
+        observed = differing.observe(seen, F.collect_set(day).alias("changed"), corrected)
+        with staged(self.spark, observed) as changes:
+            changed_days, corrected_days = seen.get["changed"], seen.get["corrected"]
             if corrected_days:
                 arrived = changes.where(table.is_on(corrected_days)).select(names)
                 stored = self.read_days(table, corrected_days)
                 kept = join_null_safe(stored, arrived.select(*key), key, "left_anti")
                 self.replace_days(table, kept.unionByName(arrived), corrected_days)
-            self.append(table, changes.where(~table.is_on(corrected_days)))
+            if len(changed_days) > len(corrected_days):
+                self.append(table, changes.where(~table.is_on(corrected_days)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows to the table."""

@@ -12,7 +12,7 @@ from tallyhouse.layers.silver import is_registered, valid_lines
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sessions import with_session_start
 from tallyhouse.storage.scratch import materialise, staged
-from tallyhouse.storage.warehouse import PERIOD_START, Table, Warehouse, distinct_names
+from tallyhouse.storage.warehouse import Table, Warehouse, distinct_names
 from tallyhouse.streaming.inbox import checked_dump_lines, for_each_batch, replay_dumps
 from tallyhouse.streaming.seen_lines import line_keys, remember, seen_lines_table
 
@@ -70,7 +70,7 @@ def update_visits(warehouse: Warehouse, batch: DataFrame) -> None:
         reach = (F.timestamp_seconds(seconds + shift) for shift in (-pause, pause))
         near = materialise(_customer_days(keys, *reach).select(_CUSTOMER_DAY).distinct())
         first, last = near.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
-        stored = warehouse.read(VISITS, F.col(PERIOD_START) >= F.lit(first).cast("date"))
+        stored = warehouse.read_since(VISITS, first)
         begun = stored.where(utc_date("visit_start") <= F.lit(last).cast("date"))
         before = materialise(_reaching_into(begun, near))
 

@@ -1,6 +1,7 @@
 """Streaming jobs under the worst delivery: newest rows first, with a batch that is replayed."""
 
 import os
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -103,7 +104,8 @@ def test_visits_do_not_depend_on_arrival_order(stream_dumps, warehouse, awkward_
     assert_same(warehouse.read(visits.VISITS), defined("stream_customer_visits", awkward_dir))
 
 
-def test_a_late_line_bridges_two_visits_across_a_month_end(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("whole_months", [False, True])
+def test_a_late_line_bridges_two_visits_over_a_month_end(spark, warehouse, tmp_path, whole_months):
     def arrive(name: str, *times: str) -> list[tuple]:
         lines = shop.table("ecommerce_data", [dumped(line(at=time)) for time in times])
         inbox.mkdir(exist_ok=True)
@@ -111,7 +113,7 @@ def test_a_late_line_bridges_two_visits_across_a_month_end(spark, warehouse, tmp
         catch_up(visits.keep_visits(watch(spark, str(inbox), DUMP_SCHEMA), warehouse))
         return rows_of(warehouse.read(visits.VISITS).select("visit_start", "line_count"))
 
-    inbox = tmp_path / "inbox"
+    inbox, warehouse = tmp_path / "inbox", replace(warehouse, whole_months=whole_months)
     assert len(arrive("apart", "2024-01-31 23:40:00", "2024-02-01 00:40:00")) == 2
     bridged = (utc("2024-01-31 23:40"), 3)
     assert arrive("late", "2024-02-01 00:10:00") == [bridged]
