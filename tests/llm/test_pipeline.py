@@ -41,6 +41,13 @@ def test_each_stage_acts_on_its_own_cases_among_odd_rows(spark, data_dir, tokeni
     assert unordered(pieces.where("piece = 0").select("doc_id")) == unordered(zip(lasting))
 
 
+@pytest.mark.parametrize("name", ["jaccard_join", "decontamination", "pii"])
+def test_a_later_stage_leaves_odd_but_clean_rows_as_they_are(spark, data_dir, name):
+    docs, is_distinct = documents(spark, odd_rows()), name == "jaccard_join"
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    assert unordered(kept) == unordered(docs.distinct() if is_distinct else docs)
+
+
 def test_a_run_packs_what_all_stages_have_kept(spark, data_dir, plain_ids):
     packed = corpus_pipeline.run(spark, data_dir).select("doc_id", "length", "sequence_id")
     texts = {10: ORIGINAL, 14: "Write to [PII] today"}
