@@ -145,7 +145,8 @@ def test_a_line_from_1970_leaves_recent_files_and_no_scratch(spark, warehouse, t
 
 def test_each_file_lands_once(stream_badly, warehouse, awkward_dir):
     stream_badly(files, files.keep_bronze, f"{awkward_dir}/feed_files.parquet", FILE_SCHEMA)
-    assert rows_of(bronze.landed_lines(warehouse)) == read_plainly(awkward_dir)["lines"]
+    landed = bronze.landed_lines(warehouse).drop("sheet_no")
+    assert rows_of(landed) == read_plainly(awkward_dir)["lines"]
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "empty_dir"])
