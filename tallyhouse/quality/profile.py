@@ -4,7 +4,7 @@ The profile starts from one count of each column's distinct values, so a value i
 measured once however many lines carry it. The census of types needs no such count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,13 +36,14 @@ COLUMN_PROFILE = Table(
 )
 
 
-def _cells(raw: DataFrame) -> DataFrame:
-    return raw.unpivot("source_dataset", list(FEED_COLUMNS), "column_name", "raw_value")
+def _cells(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS) -> DataFrame:
+    return raw.unpivot("source_dataset", list(columns), "column_name", "raw_value")
 
 
-def value_counts(raw: DataFrame) -> DataFrame:
+def value_counts(raw: DataFrame, columns: Iterable[str] = FEED_COLUMNS) -> DataFrame:
     """`value_count` per feed, `column_name` and `raw_value`, the null value included."""
-    return _cells(raw).groupBy(*FEED_COLUMN, "raw_value").agg(F.count("*").alias("value_count"))
+    values = _cells(raw, columns).groupBy(*FEED_COLUMN, "raw_value")
+    return values.agg(F.count("*").alias("value_count"))
 
 
 def with_numbers(counts: DataFrame) -> DataFrame:

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import percent, total
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.frames import evaluate_once, literal_rows, spread
+from tallyhouse.operators.frames import evaluate_once, literal_rows
 from tallyhouse.operators.ranks import lower_median, quantile, value_positions
-from tallyhouse.quality.profile import FEED_COLUMN, NUMBER_PARSERS, for_all_columns, type_census
+from tallyhouse.quality.profile import (
+    FEED_COLUMN,
+    NUMBER_PARSERS,
+    for_all_columns,
+    type_census,
+    value_counts,
+    with_numbers,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import FEED_COLUMNS, FEEDS, read_feeds
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.storage.scratch import materialise, working_space
 from tallyhouse.storage.warehouse import Table, Warehouse
 
 QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
@@ -67,13 +74,9 @@ def _shape_and_nulls(census: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return _as_metrics(shape.fillna(0)).union(_as_metrics(nulls))
 
 
-def _numbers_of(raw: DataFrame) -> DataFrame:
-    return materialise(read_numbers(raw).select("source_dataset", *NUMBER_PARSERS))
-
-
-def _describe_numbers(numbers: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    cells = numbers.unpivot("source_dataset", list(NUMBER_PARSERS), "column_name", "number")
-    positions = value_positions(cells, FEED_COLUMN, "number")
+def _describe_numbers(raw: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    numbers = with_numbers(value_counts(raw, NUMBER_PARSERS))
+    positions = value_positions(numbers, FEED_COLUMN, "number", F.col("value_count"))
     medians = positions.groupBy(FEED_COLUMN).agg(lower_median("number").alias("median"))
 
     # Moments about the median keep their precision where values are large and close together.
@@ -113,12 +116,13 @@ def _correlation_cell(name_a: str, name_b: str) -> Column:
     )
 
 
-def correlations(numbers: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """Each feed's Pearson matrix of its stored numbers, over all rows where both have a value.
+def correlations(raw: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """Each feed's Pearson matrix of its numeric columns, over all rows where both have a value.
 
     The least of a pair's values is subtracted exactly before they become doubles, which could not
     tell customer numbers of eighteen digits apart.
     """
+    numbers = materialise(read_numbers(raw).select("source_dataset", *NUMBER_PARSERS))
     pairs = {f"{a}_{b}": _beside(a, b) for a, b in product(NUMBER_PARSERS, repeat=2)}
     least = numbers.groupBy("source_dataset").agg(
         *(F.min(value).alias(name) for name, value in pairs.items())
@@ -143,29 +147,29 @@ def write_quality_report(
 ) -> None:
     """Replace the report, type census and correlations of the feeds in `raw`, and no others.
 
-    Nulls and types are counted where the lines are read. Only the distinct numbers are shuffled,
-    for the exact quartiles.
+    Nulls and types are counted where the lines are read. Only the distinct values of the numeric
+    columns are shuffled, for the exact quartiles.
     """
 
     def write_for_display(table: Table, rows: DataFrame, figure: str) -> None:
         shown = rows.withColumn("display_value", F.col(figure).cast("decimal(38,2)"))
         warehouse.replace_partitions(table, shown, feeds)
 
-    def write_metrics() -> None:
-        metrics = _shape_and_nulls(census, feeds).union(_describe_numbers(numbers, feeds))
-        write_for_display(QUALITY_REPORT, metrics, "metric_value")
-
-    _, numbers = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(TYPE_CENSUS, type_census(raw), feeds),
-        lambda: _numbers_of(raw),
-    )
-    census = warehouse.read(TYPE_CENSUS, feeds)
-    run_together(
-        warehouse.spark,
-        write_metrics,
-        lambda: write_for_display(CORRELATIONS, correlations(numbers, feeds), "correlation"),
-    )
+    def write_census_and_metrics() -> None:
+        _, described = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_partitions(TYPE_CENSUS, type_census(raw), feeds),
+            lambda: materialise(_describe_numbers(raw, feeds)),
+        )
+        shape = _shape_and_nulls(warehouse.read(TYPE_CENSUS, feeds), feeds)
+        write_for_display(QUALITY_REPORT, shape.union(described), "metric_value")
+
+    with working_space(warehouse.spark):
+        run_together(
+            warehouse.spark,
+            write_census_and_metrics,
+            lambda: write_for_display(CORRELATIONS, correlations(raw, feeds), "correlation"),
+        )
 
 
 def report_sections(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -198,10 +202,10 @@ def report_sections(warehouse: Warehouse) -> dict[str, DataFrame]:
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both feeds' quality reports and return their figures unrounded."""
     warehouse = Warehouse.scratch(spark)
-    write_quality_report(warehouse, spread(read_feeds(spark, data_dir), "source_row"))
+    write_quality_report(warehouse, read_feeds(spark, data_dir))
     return warehouse.read(QUALITY_REPORT).drop("display_value")
 
 
 def numeric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quantity, price and customer number go together in each raw feed."""
-    return correlations(_numbers_of(read_feeds(spark, data_dir)))
+    return correlations(read_feeds(spark, data_dir))
