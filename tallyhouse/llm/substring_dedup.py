@@ -19,6 +19,7 @@ from tallyhouse.llm.batches import covered, list_column, map_chunks, owners
 from tallyhouse.llm.corpus import DOCUMENT_KEY, keyed_texts_of, short_lived_shuffles
 from tallyhouse.llm.recompression import anchors
 from tallyhouse.llm.words import AS_WRITTEN, Words, hash_windows
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.storage.scratch import materialise, result_of
 
@@ -68,7 +69,7 @@ def _with_unshared_anchor(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _earliest_of_equal(texts: DataFrame, width: int) -> DataFrame:
+def _digests_of_other_windows(texts: DataFrame, width: int) -> DataFrame:
     def digested(chunk: pa.RecordBatch) -> dict:
         words = Words.of(chunk["text"], AS_WRITTEN)
         windows = _other_windows(chunk, words, width)
@@ -77,21 +78,25 @@ def _earliest_of_equal(texts: DataFrame, width: int) -> DataFrame:
         high, low = (hash_windows(hashes, width, seed)[places].view(np.int64) for seed in (3, 4))
         return {**_located(chunk, words, windows, np.ones_like(windows)), "high": high, "low": low}
 
-    return (
-        map_chunks(texts, digested, "doc_id long, text_hash int, stretch long, high long, low long")
-        .groupBy("high", "low")
-        .agg(F.min(F.struct(*DOCUMENT_KEY, "stretch")).alias("earliest"))
-        .select("earliest.*")
-    )
+    schema = "doc_id long, text_hash int, stretch long, high long, low long"
+    return map_chunks(texts, digested, schema)
+
 
+def _earliest_of_equal(digests: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct(*DOCUMENT_KEY, "stretch")).alias("earliest")
+    return digests.groupBy("high", "low").agg(earliest).select("earliest.*")
 
-def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, width: int = 20, passes: int = 2) -> DataFrame:
     """Remove each word that lies in a window of `width` words which also starts earlier.
 
     Earlier means a smaller `doc_id`, or the same document and an earlier start; windows are judged
     on the input and compared by 128-bit digests. Words are what ASCII white space separates.
     Returns `doc_id`, `n_words`, `n_removed` and `text`, the kept words joined by one space.
 
+    The digests are the largest shuffle. They are compared in `passes` even shares, one after the
+    other, which divides the disk that it needs and changes no result.
+
     A null or empty text has no words, one below `width` words loses none, and a long one is read
     whole. A null id comes before all others. Rows that agree in id and text are one document, and
     each gets its result; other rows of one id are ordered by a hash of their text. No rows give no
@@ -101,9 +106,12 @@ def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
 
     def new_stretches() -> DataFrame:
         unshared = materialise(_by_document(_with_unshared_anchor(texts, width)))
-        earliest = _earliest_of_equal(join_null_safe(texts, unshared, DOCUMENT_KEY, "left"), width)
-        both = unshared.unionByName(materialise(_by_document(earliest))).groupBy(DOCUMENT_KEY)
-        return both.agg(F.flatten(F.collect_list("new")).alias("new"))
+        undecided = join_null_safe(texts, unshared, DOCUMENT_KEY, "left")
+        digests = materialise(_digests_of_other_windows(undecided, width))
+        shares = (digests.where(F.pmod("high", F.lit(passes)) == n) for n in range(passes))
+        earliest = (materialise(_by_document(_earliest_of_equal(share))) for share in shares)
+        found = union_all([unshared, *earliest]).groupBy(DOCUMENT_KEY)
+        return found.agg(F.flatten(F.collect_list("new")).alias("new"))
 
     def shortened(chunk: pa.RecordBatch) -> dict:
         words = Words.of(chunk["text"], AS_WRITTEN)
