@@ -3,8 +3,11 @@
 Exact copies are folded into one text first. An LSH forest then proposes which texts to compare.
 Candidates are never listed pair by pair: texts that meet in the forest are gathered in cells of
 bounded size, and each two cells that share a trie node form a tile, whose pairs one task verifies
-exactly. A tile returns one row per linked text, so a huge group of near copies is spread over many
-tasks, and its pairs are counted but never written.
+exactly. A tile returns one row per linked text, so pairs are counted but never written.
+
+A group of near copies that fills several cells is first compared with one text, its leader. Those
+close to the leader form a core. Jaccard distance obeys the triangle inequality, so their links with
+each other follow without a comparison, and a core costs time in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -66,9 +69,18 @@ class JaccardJoin:
         links, weakest = np.zeros(len(tile), np.int64), np.ones(len(tile))
         np.add.at(links, own, copies[other])
         np.minimum.at(weakest, own, np.tile(matrix[rows, columns], 2))
-        found = {"least_id": _least_reachable(ids, own, other), "links": links, "weakest": weakest}
+        found = {"reached": _least_reachable(ids, own, other), "links": links, "weakest": weakest}
         return pa.table({"text_no": tile["text_no"], "doc_id": ids, **found}).filter(links > 0)
 
+    def compare_with_leader(self, cell: pa.Table) -> pa.Table:
+        """Per follower in the cell: the id of the cell's leader, and how similar the two are."""
+        cell = cell.sort_by("is_follower")
+        shingles = Shingles.of(cell["text"].combine_chunks(), self.width)
+        similarity = shingles.similarities(slice(0, 1), slice(1, None))[0]
+        followers = cell.slice(1).select(["text_no", "doc_id", "copies", "leader"])
+        with_id = followers.append_column("reached", pa.repeat(cell["doc_id"][0], len(followers)))
+        return with_id.append_column("similarity", pa.array(similarity))
+
 
 def _least_reachable(ids: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The least id that each text reaches over the links from `own` to `other`."""
@@ -87,35 +99,83 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return materialise(texts.select(text_no, "digest", "copies", "first.*"))
 
 
-def _cells(members: DataFrame, cell_shingles: int) -> DataFrame:
-    """(`text_no`, `cell`): texts follow the least text that they meet; large followings split."""
+def _followers(members: DataFrame) -> DataFrame:
+    """(`text_no`, `weight`, `leader`): each text that meets others follows the least of them."""
     nodes = members.groupBy("node").agg(F.min("text_no").alias("leader"), F.count("*").alias("n"))
-    led = materialise(
+    return materialise(
         salted_join(members, nodes.where("n > 1"), ["node"])
         .groupBy("text_no", "weight")
         .agg(F.min("leader").alias("leader"))
     )
-    parts = led.groupBy("leader").agg(F.ceil(F.sum("weight") / cell_shingles).alias("parts"))
-    cell = F.xxhash64("leader", F.pmod(F.xxhash64("text_no"), "parts")).alias("cell")
-    return salted_join(led, parts, ["leader"]).select("text_no", cell)
 
 
-def _verify_below(
-    leaves: DataFrame, bodies: DataFrame, prefix: int, join: JaccardJoin
+def _in_cells(texts: DataFrame, group: str, cell_shingles: int) -> DataFrame:
+    """The texts with a `cell`: one of the `parts` that the weight of their `group` calls for."""
+    parts = texts.groupBy(group).agg(F.ceil(F.sum("weight") / cell_shingles).alias("parts"))
+    split = salted_join(texts, materialise(parts.where("parts > 1")), [group], "left")
+    cell = F.xxhash64(group, F.pmod(F.xxhash64("text_no"), "parts"))
+    return split.fillna({"parts": 1}).withColumn("cell", cell)
+
+
+def _cores(
+    followers: DataFrame, bodies: DataFrame, join: JaccardJoin, closeness: float
 ) -> DataFrame:
-    """`JaccardJoin.verify` over tiles that hold, once, each pair with such a common prefix."""
-    members = leaves.select(F.xxhash64(node(prefix)).alias("node"), "text_no", "weight")
-    placed = materialise(members.join(_cells(members, join.cell_shingles), "text_no"))
-    cells_of_node = placed.select("node", F.col("cell").alias("other")).distinct()
-    visits = salted_join(placed, cells_of_node, ["node"]).select(
+    """Of the followings that fill several cells, the texts with that similarity to their leader."""
+    dealt = _in_cells(followers, "leader", join.cell_shingles).where("parts > 1")
+    crowd = dealt.select("text_no", "leader", "cell", F.lit(True).alias("is_follower"))
+    leaders = crowd.withColumns({"text_no": F.col("leader"), "is_follower": F.lit(False)})
+    cells = materialise(crowd.union(leaders.distinct())).join(bodies, "text_no").groupBy("cell")
+    schema = "text_no long, doc_id long, copies long, leader long, reached long, similarity double"
+    compared = cells.applyInArrow(lambda cell: join.compare_with_leader(cell), schema)
+    close = compared.where(F.col("similarity") >= closeness)
+    return materialise(close.withColumnRenamed("leader", "core"))
+
+
+def _links_within(cores: DataFrame, closeness: float) -> DataFrame:
+    """Rows like those of `JaccardJoin.verify`, which link each text with the rest of its core."""
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    return salted_join(cores, sizes, ["core"]).select(
+        "text_no",
+        "doc_id",
+        "reached",
+        (F.col("size") - F.col("copies")).alias("links"),
+        (F.col("similarity") + closeness - 1).alias("weakest"),
+    )
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """Each text's tiles: one per cell that it meets below a node, but for those of its own core."""
+    cells = placed.selectExpr("node", "core AS other_core", "cell AS other").distinct()
+    of_cores = materialise(cells.where("other_core IS NOT NULL"))
+    # Cores are met as a whole first, so that no text is ever joined to all the cells of its own.
+    met = salted_join(placed, of_cores.drop("other").distinct(), ["node"])
+    strangers = materialise(met.where("NOT core <=> other_core"))
+    meetings = salted_join(placed, cells.where("other_core IS NULL"), ["node"]).unionByName(
+        salted_join(strangers, of_cores, ["node", "other_core"])
+    )
+    return meetings.select(
         "text_no",
         F.least("cell", "other").alias("first_cell"),
         F.greatest("cell", "other").alias("second_cell"),
         (F.col("cell") > F.col("other")).alias("is_second"),
-    )
-    schema = "text_no long, doc_id long, least_id long, links long, weakest double"
-    tiles = visits.distinct().join(bodies, "text_no").groupBy("first_cell", "second_cell")
-    return tiles.applyInArrow(lambda tile: join.verify(tile), schema)
+    ).distinct()
+
+
+def _verify_below(
+    leaves: DataFrame, bodies: DataFrame, prefix: int, join: JaccardJoin, closeness: float
+) -> DataFrame:
+    """Settle each pair with such a common prefix once: within a core, or else in a tile."""
+    members = leaves.select(F.xxhash64(node(prefix)).alias("node"), "text_no", "weight")
+    followers = _followers(members)
+    cores = _cores(followers, bodies, join, closeness)
+    marked = followers.join(cores.select("text_no", "core"), "text_no", "left")
+    grouped = marked.withColumn("group", F.xxhash64("leader", F.isnull("core")))
+    cells = _in_cells(grouped, "group", join.cell_shingles).select("text_no", "core", "cell")
+    placed = materialise(members.drop("weight").join(cells, "text_no"))
+    tiles = _visits(placed).join(bodies, "text_no").groupBy("first_cell", "second_cell")
+    schema = "text_no long, doc_id long, reached long, links long, weakest double"
+    verified = tiles.applyInArrow(lambda tile: join.verify(tile), schema)
+    return verified.unionByName(_links_within(cores, closeness))
 
 
 def _needed_prefix(verified: DataFrame, prefix: int, join: JaccardJoin) -> int:
@@ -132,7 +192,7 @@ def _needed_prefix(verified: DataFrame, prefix: int, join: JaccardJoin) -> int:
     return join.forest.longest_prefix(similarities, weights, join.recall)
 
 
-def _links(docs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+def _links(docs: DataFrame, texts: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
     """Verify the texts whose whole labels match, then shorten the prefix as far as is needed."""
     shortest = join.forest.longest_prefix(np.array([join.threshold]), np.ones(1), join.recall)
     leaves = join.forest.leaves(texts.select("text_no", "weight", "signature"), shortest)
@@ -140,19 +200,19 @@ def _links(docs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
     bodies = materialise(docs.join(wanted, DOCUMENT_KEY).dropDuplicates([*DOCUMENT_KEY, "text_no"]))
     prefix = join.forest.depth
     while True:
-        verified = materialise(_verify_below(leaves, bodies, prefix, join))
+        verified = materialise(_verify_below(leaves, bodies, prefix, join, closeness))
         needed = max(_needed_prefix(verified, prefix, join), shortest)
         if needed >= prefix:
             return verified
         prefix = needed
 
 
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classify(docs: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
     schema = "doc_id long, text_hash int, digest binary, weight long, signature binary"
     signed = materialise(map_chunks(docs, join.sign, schema, max_bytes=1 << 19))
     texts = _distinct_texts(signed)
-    verified = result_of(docs.sparkSession, lambda: _links(docs, texts, join))
-    components = connected_components(verified.select("doc_id", "least_id").toDF("a", "b"))
+    verified = result_of(docs.sparkSession, lambda: _links(docs, texts, join, closeness))
+    components = connected_components(verified.select("doc_id", "reached").toDF("a", "b"))
     links = verified.groupBy("text_no").agg(F.sum("links").alias("links"))
     by_digest = (
         texts.join(links, "text_no", "left")
@@ -169,6 +229,17 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     return linked.unionByName(alone).drop("digest")
 
 
+def _classes(docs: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
+    """The stored classes, where a core holds the texts with that similarity to their leader.
+
+    From the threshold on, a core lies within one class. From halfway between the threshold and 1,
+    each two of its texts are linked as well, and only then is `n_links` exact.
+    """
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark):
+        return result_of(spark, lambda: _classify(keyed_texts_of(docs), join, closeness))
+
+
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Per row: the `DOCUMENT_KEY`, `class_id` and `n_links`.
 
@@ -180,8 +251,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     class. Classes are named by ids, so different texts under one id may share one. No rows give no
     rows.
     """
-    with short_lived_shuffles(docs.sparkSession):
-        return result_of(docs.sparkSession, lambda: _classes(keyed_texts_of(docs), join))
+    return _classes(docs, join, closeness=(1 + join.threshold) / 2)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -189,4 +259,5 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     Of rows that agree in id and text, one stays. Other rows without words or id all stay.
     """
-    return one_row_each(docs, similarity_classes(docs, join).where("doc_id <=> class_id"))
+    classes = _classes(docs, join, closeness=join.threshold)
+    return one_row_each(docs, classes.where("doc_id <=> class_id"))

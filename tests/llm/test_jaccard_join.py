@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.jaccard_join import JaccardJoin, similarity_classes
+from tallyhouse.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_classes
 from tallyhouse.llm.lsh_forest import Forest
 from tallyhouse.llm.queries import near_duplicate_classes
 from tallyhouse.llm.shingles import Shingles
@@ -29,6 +29,27 @@ def by_all_pairs(rows: list[tuple]) -> list[tuple]:
     return [(row[0], c, max(len(own) - 1, 0)) for row, c, own in zip(rows, classes, links)]
 
 
+def near_copies(words: list[str], edits: list[int]) -> list[tuple]:
+    """A row per entry of `edits`, with that many of the words replaced by one of its own."""
+    rng = random.Random(len(edits))
+    return [
+        (n, " ".join(f"x{n}" if at in places else word for at, word in enumerate(words)))
+        for n, places in enumerate(rng.sample(range(len(words)), count) for count in edits)
+    ]
+
+
+def counting_join(spark) -> tuple:
+    """A join with small cells, and a counter of the texts that it sends to tiles."""
+    in_tiles = spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def verify(self, tile: pa.Table) -> pa.Table:
+            in_tiles.add(len(tile))
+            return super().verify(tile)
+
+    return CountingJoin(cell_shingles=4000), in_tiles
+
+
 def test_prefixes_match_as_often_as_the_forest_reckons():
     forest, pairs = Forest(trees=4), [prose(n, 94, 10**6) for n in range(1000)]
     texts = [" ".join(part) for words in pairs for part in (words[:-9], words[9:])]
@@ -61,5 +82,26 @@ def test_odd_rows_chains_and_a_group_that_fills_many_cells(as_if_large):
     assert unordered(classes.drop("text_hash")) == unordered(by_all_pairs(rows))
 
 
+def test_links_between_a_core_and_looser_copies_are_all_counted(spark):
+    rows = near_copies(prose(5, 300), [0, 1, 1, 1, 2, 3, 5, 7] * 20)
+    classes = similarity_classes(documents(spark, rows), JaccardJoin(cell_shingles=4000))
+    assert unordered(classes.drop("text_hash")) == unordered(by_all_pairs(rows))
+
+
+def test_the_links_of_close_copies_are_counted_without_comparing_pairs(spark):
+    join, in_tiles = counting_join(spark)
+    classes = similarity_classes(documents(spark, near_copies(prose(6, 400), [1] * 500)), join)
+    assert unordered(classes.drop("text_hash")) == unordered((n, 0, 499) for n in range(500))
+    assert in_tiles.value == 0
+
+
+def test_dropping_copies_compares_no_pairs_that_are_linked_through_their_leader(spark):
+    join, in_tiles = counting_join(spark)
+    rows = [*near_copies(prose(7, 100), [1] * 500), (900, " ".join(prose(8, 100)))]
+    kept = drop_near_duplicates(documents(spark, rows), join)
+    assert unordered(kept.select("doc_id")) == [(0,), (900,)]
+    assert in_tiles.value == 0
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
