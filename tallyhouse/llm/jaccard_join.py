@@ -1,6 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-Exact copies are folded into one text first. An LSH forest then proposes which texts to compare.
+Exact copies are folded into one text first. An LSH forest then proposes which texts to compare; its
+prefixes are shortened until the matches promise the target recall, before any text is read again.
+
 Candidates are never listed pair by pair: texts that meet in the forest are gathered in cells of
 bounded size, and each two cells that share a trie node form a tile, whose pairs one task verifies
 exactly. A tile returns one row per linked text, so pairs are counted but never written.
@@ -57,7 +59,7 @@ class JaccardJoin:
         }
 
     def verify(self, tile: pa.Table) -> pa.Table:
-        """Per text with links in the tile: their number, the weakest, and the least id reached."""
+        """Per text with links in the tile: their number, and the least id that it reaches."""
         tile = tile.sort_by("is_second")
         ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
         border = len(tile) - np.count_nonzero(tile["is_second"].to_numpy())
@@ -66,10 +68,9 @@ class JaccardJoin:
         rows, columns = np.nonzero(np.triu(matrix >= self.threshold, 1 - right.start))
         own = np.concatenate([rows, columns + right.start])
         other = np.concatenate([columns + right.start, rows])
-        links, weakest = np.zeros(len(tile), np.int64), np.ones(len(tile))
+        links = np.zeros(len(tile), np.int64)
         np.add.at(links, own, copies[other])
-        np.minimum.at(weakest, own, np.tile(matrix[rows, columns], 2))
-        found = {"reached": _least_reachable(ids, own, other), "links": links, "weakest": weakest}
+        found = {"reached": _least_reachable(ids, own, other), "links": links}
         return pa.table({"text_no": tile["text_no"], "doc_id": ids, **found}).filter(links > 0)
 
     def compare_with_leader(self, cell: pa.Table) -> pa.Table:
@@ -100,15 +101,51 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 
 
 def _followers(members: DataFrame) -> DataFrame:
-    """(`text_no`, `weight`, `leader`): each text that meets others follows the least of them."""
+    """(`text_no`, `weight`, `leader`, `trees`): a text that meets others follows the least of them.
+
+    The least text below a node leads it. `trees` tells in how many trees a text meets the rarest of
+    its leaders, and so how weak its weakest link may be. It is null for a text that only leads.
+    """
     nodes = members.groupBy("node").agg(F.min("text_no").alias("leader"), F.count("*").alias("n"))
+    # A text has one row per tree at most, and this one shuffle serves both groupings.
+    meetings = salted_join(members, nodes.where("n > 1"), ["node"]).repartition("text_no")
+    trees = F.when(F.col("leader") != F.col("text_no"), F.col("count"))
     return materialise(
-        salted_join(members, nodes.where("n > 1"), ["node"])
+        meetings.groupBy("text_no", "weight", "leader")
+        .count()
         .groupBy("text_no", "weight")
-        .agg(F.min("leader").alias("leader"))
+        .agg(F.min("leader").alias("leader"), F.min(trees).alias("trees"))
     )
 
 
+def _needed_prefix(followers: DataFrame, prefix: int, join: JaccardJoin) -> int:
+    """The prefix length that reaches the recall, judging by the matches at `prefix`.
+
+    Each match stands for as many links as its chance of being found implies. One more is assumed
+    right at the threshold, so that finding few links is not taken for missing none.
+    """
+    by_trees = followers.dropna(subset="trees").groupBy("trees").count().collect()
+    found = [(join.forest.similarity(trees, prefix), count) for trees, count in by_trees]
+    similarities, counts = np.array([(join.threshold, 1), *found]).T
+    similarities = np.maximum(similarities, join.threshold)
+    weights = counts / join.forest.recall(similarities, prefix)
+    return join.forest.longest_prefix(similarities, weights, join.recall)
+
+
+def _candidates(texts: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """The members of the trie nodes and their `_followers`, at a prefix that meets the recall."""
+    shortest = join.forest.longest_prefix(np.array([join.threshold]), np.ones(1), join.recall)
+    leaves = join.forest.leaves(texts.select("text_no", "weight", "signature"), shortest)
+    prefix = join.forest.depth
+    while True:
+        members = leaves.select(F.xxhash64(node(prefix)).alias("node"), "text_no", "weight")
+        followers = _followers(members)
+        needed = _needed_prefix(followers, prefix, join) if prefix > shortest else shortest
+        if needed >= prefix:
+            return members, followers.drop("trees")
+        prefix = max(needed, shortest)
+
+
 def _in_cells(texts: DataFrame, group: str, cell_shingles: int) -> DataFrame:
     """The texts with a `cell`: one of the `parts` that the weight of their `group` calls for."""
     parts = texts.groupBy(group).agg(F.ceil(F.sum("weight") / cell_shingles).alias("parts"))
@@ -131,16 +168,11 @@ def _cores(
     return materialise(close.withColumnRenamed("leader", "core"))
 
 
-def _links_within(cores: DataFrame, closeness: float) -> DataFrame:
+def _links_within(cores: DataFrame) -> DataFrame:
     """Rows like those of `JaccardJoin.verify`, which link each text with the rest of its core."""
     sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
-    return salted_join(cores, sizes, ["core"]).select(
-        "text_no",
-        "doc_id",
-        "reached",
-        (F.col("size") - F.col("copies")).alias("links"),
-        (F.col("similarity") + closeness - 1).alias("weakest"),
-    )
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return salted_join(cores, sizes, ["core"]).select("text_no", "doc_id", "reached", links)
 
 
 def _visits(placed: DataFrame) -> DataFrame:
@@ -161,50 +193,21 @@ def _visits(placed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _verify_below(
-    leaves: DataFrame, bodies: DataFrame, prefix: int, join: JaccardJoin, closeness: float
-) -> DataFrame:
-    """Settle each pair with such a common prefix once: within a core, or else in a tile."""
-    members = leaves.select(F.xxhash64(node(prefix)).alias("node"), "text_no", "weight")
-    followers = _followers(members)
+def _links(docs: DataFrame, texts: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
+    """Settle each pair that meets in the forest once: within a core, or else in a tile."""
+    members, followers = _candidates(texts, join)
+    matched = texts.join(followers, "text_no", "left_semi")
+    wanted = matched.select("text_no", "copies", *DOCUMENT_KEY)
+    bodies = materialise(docs.join(wanted, DOCUMENT_KEY).dropDuplicates([*DOCUMENT_KEY, "text_no"]))
     cores = _cores(followers, bodies, join, closeness)
     marked = followers.join(cores.select("text_no", "core"), "text_no", "left")
     grouped = marked.withColumn("group", F.xxhash64("leader", F.isnull("core")))
     cells = _in_cells(grouped, "group", join.cell_shingles).select("text_no", "core", "cell")
     placed = materialise(members.drop("weight").join(cells, "text_no"))
     tiles = _visits(placed).join(bodies, "text_no").groupBy("first_cell", "second_cell")
-    schema = "text_no long, doc_id long, reached long, links long, weakest double"
+    schema = "text_no long, doc_id long, reached long, links long"
     verified = tiles.applyInArrow(lambda tile: join.verify(tile), schema)
-    return verified.unionByName(_links_within(cores, closeness))
-
-
-def _needed_prefix(verified: DataFrame, prefix: int, join: JaccardJoin) -> int:
-    """The prefix length that reaches the recall, judging by the links found at `prefix`.
-
-    Each link found stands for as many as its chance of being found implies. One more is assumed
-    right at the threshold, so that finding few links is not taken for missing none.
-    """
-    weakest = verified.groupBy("text_no").agg(F.floor(F.min("weakest") * 100).alias("percent"))
-    found = [(percent / 100, n) for percent, n in weakest.groupBy("percent").count().collect()]
-    similarities, counts = np.array([(join.threshold, 1), *found]).T
-    similarities = np.maximum(similarities, join.threshold)
-    weights = counts / join.forest.recall(similarities, prefix)
-    return join.forest.longest_prefix(similarities, weights, join.recall)
-
-
-def _links(docs: DataFrame, texts: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:
-    """Verify the texts whose whole labels match, then shorten the prefix as far as is needed."""
-    shortest = join.forest.longest_prefix(np.array([join.threshold]), np.ones(1), join.recall)
-    leaves = join.forest.leaves(texts.select("text_no", "weight", "signature"), shortest)
-    wanted = texts.select("text_no", "copies", *DOCUMENT_KEY).join(leaves, "text_no", "left_semi")
-    bodies = materialise(docs.join(wanted, DOCUMENT_KEY).dropDuplicates([*DOCUMENT_KEY, "text_no"]))
-    prefix = join.forest.depth
-    while True:
-        verified = materialise(_verify_below(leaves, bodies, prefix, join, closeness))
-        needed = max(_needed_prefix(verified, prefix, join), shortest)
-        if needed >= prefix:
-            return verified
-        prefix = needed
+    return verified.unionByName(_links_within(cores))
 
 
 def _classify(docs: DataFrame, join: JaccardJoin, closeness: float) -> DataFrame:

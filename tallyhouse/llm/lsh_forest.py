@@ -29,6 +29,10 @@ class Forest:
         """The chance that two texts this similar share a prefix of that length in some tree."""
         return 1 - (1 - similarity**prefix) ** self.trees
 
+    def similarity(self, matching_trees: int, prefix: int) -> float:
+        """The likeliest similarity of two texts that share such a prefix in that many trees."""
+        return (matching_trees / self.trees) ** (1 / prefix)
+
     def longest_prefix(self, similarities: np.ndarray, weights: np.ndarray, target: float) -> int:
         """The longest prefix at which such pairs are found with the `target` recall, else 1."""
         for prefix in range(self.depth, 1, -1):
