@@ -138,7 +138,7 @@ def _candidates(texts: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFra
     leaves = join.forest.leaves(texts.select("text_no", "weight", "signature"), shortest)
     prefix = join.forest.depth
     while True:
-        members = leaves.select(F.xxhash64(node(prefix)).alias("node"), "text_no", "weight")
+        members = leaves.select(node(prefix - shortest).alias("node"), "text_no", "weight")
         followers = _followers(members)
         needed = _needed_prefix(followers, prefix, join) if prefix > shortest else shortest
         if needed >= prefix:

@@ -41,23 +41,26 @@ class Forest:
         return 1
 
     def leaves(self, texts: DataFrame, shortest_prefix: int) -> DataFrame:
-        """Store the tries of stored texts: a `label` per tree in place of their `signature`.
+        """Store the tries of stored texts: a `root` and a `path` per tree for their `signature`.
 
-        A leaf that is alone even below the `shortest_prefix` can match nothing and is left out.
+        No search climbs above the `shortest_prefix`, so the tree and that much of a label are
+        hashed into the `root`, and the `path` is the rest. A leaf that is alone below its root can
+        match nothing and is left out.
         """
-        size = self.depth * _VALUE_BYTES
-        labels = [
-            F.concat(F.lit(tree.to_bytes(_VALUE_BYTES)), F.substring("signature", at + 1, size))
-            for tree, at in enumerate(range(0, self.trees * size, size))
-        ]
-        leaves = texts.withColumn("label", F.explode(F.array(*labels))).drop("signature")
-        leaves = leaves.withColumn("root", F.xxhash64(node(shortest_prefix)))
+        size, top = self.depth * _VALUE_BYTES, shortest_prefix * _VALUE_BYTES
+        labels = [F.substring("signature", tree * size + 1, size) for tree in range(self.trees)]
+        others = [name for name in texts.columns if name != "signature"]
+        labelled = texts.select(*others, F.posexplode(F.array(*labels)).alias("tree", "label"))
+        leaves = labelled.select(
+            F.xxhash64("tree", F.substring("label", 1, top)).alias("root"),
+            F.substring("label", top + 1, size).alias("path"),
+            *others,
+        )
         shared = materialise(leaves.groupBy("root").count().where("count > 1").select("root"))
-        matching = materialise(salted_join(leaves, shared, ["root"], "left_semi").drop("root"))
-        order = ["label", *(name for name in matching.columns if name != "label")]
-        return materialise(matching.orderBy(order))
+        matching = materialise(salted_join(leaves, shared, ["root"], "left_semi"))
+        return materialise(matching.orderBy("root", "path", *others))
 
 
-def node(prefix: int) -> Column:
-    """The trie node above a leaf's `label`: its tree and its first `prefix` values."""
-    return F.substring("label", 1, (1 + prefix) * _VALUE_BYTES)
+def node(levels: int) -> Column:
+    """A number for the trie node that lies so many levels down a leaf's `path` from its `root`."""
+    return F.xxhash64("root", F.substring("path", 1, levels * _VALUE_BYTES))
