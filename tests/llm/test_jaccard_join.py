@@ -103,5 +103,19 @@ def test_dropping_copies_compares_no_pairs_that_are_linked_through_their_leader(
     assert in_tiles.value == 0
 
 
+def test_links_at_the_threshold_shorten_the_prefix_and_are_verified_once(spark):
+    # Whole labels would miss about eight of these pairs, which share 40 of 50 shingles each.
+    texts = [
+        " ".join(f"w{pair}_{at}" for at in range(first, first + 49))
+        for pair in range(3000)
+        for first in (0, 5)
+    ]
+    join, in_tiles = counting_join(spark)
+    classes = similarity_classes(documents(spark, list(enumerate(texts))), join)
+    linked = classes.where("n_links = 1 AND class_id = doc_id - doc_id % 2").count()
+    assert linked >= len(texts) - 2
+    assert in_tiles.value == linked
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
