@@ -1,6 +1,7 @@
 """Each model beats its plain alternative on held-out data, and cannot see that data."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -227,6 +228,34 @@ def test_an_odd_mix_of_ordinary_products_is_flagged(spark):
     ]
 
 
+def scored_baskets(spark, baskets):
+    lines = [shop.line(str(n), str(code)) for n, codes in enumerate(baskets) for code in codes]
+    return anomalies.score_invoices(gold.fact_sales(silver.type_lines(shop.history(spark, lines))))
+
+
+def test_an_odd_pair_behind_four_better_sellers_is_flagged(spark):
+    pairs = [(10001, 10002), (20001, 20002)] * 200 + [(10001, 20001)]
+    scores = scored_baskets(spark, [(*range(30001, 30005), *pair) for pair in pairs])
+    flagged = scores.where("is_flagged").select("invoice_no", "main_reason")
+    assert rows_of(flagged) == [("400", "mix")]
+
+
+def test_mix_scores_of_large_invoices_are_those_of_all_their_pairs(as_if_large):
+    staples = range(30001, 30071)
+    ends = [(10001, 10002), (20001, 20002)] * 5 + [(10001, 20001), (10002, 20002)]
+    baskets = [(*staples, *pair) for pair in ends] + [(10002, 20002), (30001, 30070), (10001,)]
+    pairs = [list(combinations(sorted(basket), 2)) for basket in baskets]
+    together = Counter(pair for own in pairs for pair in own)
+    paired = Counter(code for pair in together.elements() for code in pair)
+    oddness = {
+        (a, b): 2 * np.log((paired[a] * paired[b] / paired.total() + 1) / count)
+        for (a, b), count in together.items()
+    }
+    expected = {str(n): max([0, *map(oddness.get, own)]) for n, own in enumerate(pairs)}
+    scores = scored_baskets(as_if_large, baskets).select("invoice_no", "mix_score")
+    assert dict(rows_of(scores)) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     ("predict", "days", "outcome"),
     [
