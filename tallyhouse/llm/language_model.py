@@ -1,19 +1,22 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-The states emit the end of a text, each of a bounded number of common words, or "a rare word". Which
-rare word it is follows that word's count in the corpus. So the part of the model that is broadcast
-has a fixed greatest size, while the vocabulary, which grows with the corpus, stays a table.
+The states emit the end of a text, each word that was seen often enough, or "a rare word". Which
+rare word it is follows that word's count in the corpus. The emissions of the commonest words are
+broadcast. Those of all others, which grow with the corpus, stay a table of pages, from which each
+block of texts is sent the rows of the words that it uses.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import pages
 from tallyhouse.llm.batches import (
     Batches,
     binary_column,
@@ -23,31 +26,37 @@ from tallyhouse.llm.batches import (
     map_batches,
     map_chunks,
     offsets,
+    run_starts,
 )
 from tallyhouse.llm.corpus import short_lived_shuffles, texts_of
 from tallyhouse.llm.hidden_markov import HiddenMarkov
 from tallyhouse.llm.tokens import Pieces
 from tallyhouse.llm.words import LOWER_CASE, Words
-from tallyhouse.operators.joins import salted_join
-from tallyhouse.storage.scratch import materialise
+from tallyhouse.storage.scratch import iterate, materialise
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
-_SYMBOL = np.dtype("<u2")
+_SYMBOL, _CODE, _COUNT = np.dtype("<u2"), np.dtype("<i4"), np.dtype("<i8")
 MAX_COMMON_WORDS = (1 << 16) - _FIRST_WORD
-# A longer word counts as rare however often it occurs, which bounds the common words in bytes too.
+# A longer word is paged however often it occurs, which bounds the broadcast in bytes too.
 MAX_COMMON_WORD_BYTES = 64
 
+# Pages above `_NO_PAGE` hold the paged words, and those below it the rows that are broadcast.
+_NO_PAGE = 0
+_WORDS_PER_PAGE = 1 << 14
+# Every block adds to nearly all broadcast rows, so their pages are small.
+_BROADCAST_ROWS_PER_PAGE = 1 << 9
+
 _TOKENS_PER_TRAINING_STEP = 1 << 17
-_SCORING_CHUNK_BYTES = 8 << 20
+_BLOCK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is shaped and trained.
 
-    The `common_words` most frequent words that were seen `min_count` times get emissions of their
-    own. Baum-Welch reads all training tokens in each of its `iterations`, in stretches of
-    `stretch` tokens, which bounds its memory for texts of any length.
+    All words that were seen `min_count` times get emissions of their own; those of the
+    `common_words` most frequent are broadcast. Baum-Welch reads all training tokens in each of its
+    `iterations`, in stretches of `stretch` tokens, which bounds its memory for texts of any length.
     """
 
     states: int = 8
@@ -60,34 +69,50 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The `counts` (`word`, `n`) of all training words, and what is known of them in memory."""
+    """The training words: the `common` ones in memory, and all `others` in a table.
+
+    That has each `word`, its count `n`, and the `page` and `slot` of its emissions. A rare word has
+    `_NO_PAGE`. `tokens` includes one end per text.
+    """
 
-    counts: DataFrame
+    others: DataFrame
     common: pa.Array
     symbol_counts: np.ndarray
+    tokens: int
     distinct_words: int
+    distinct_rare_words: int
 
     @classmethod
     def of(cls, texts: DataFrame, training: Training) -> "Vocabulary":
         """Count all words of the texts."""
+        word, n = F.col("word"), F.col("n")
         counted = map_chunks(texts, _count_words, "word binary, n long", max_bytes=4 << 20)
-        counts = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")))
-        distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        counts = materialise(counted.groupBy(word).agg(F.sum(n).alias("n")))
+        is_rare = n < training.min_count
+        sizes = counts.agg(F.count("*"), F.sum(n), F.count_if(is_rare), F.sum(F.when(is_rare, n)))
+        distinct, total, distinct_rare, total_rare = (size or 0 for size in sizes.first())
+        may_be_common = ~is_rare & (F.length(word) <= MAX_COMMON_WORD_BYTES)
         common = (
-            counts.where(F.col("n") >= training.min_count)
-            .where(F.length("word") <= MAX_COMMON_WORD_BYTES)
-            .orderBy(F.desc("n"), "word")
+            counts.where(may_be_common)
+            .orderBy(n.desc(), word)
             .limit(min(training.common_words, MAX_COMMON_WORDS))
             .toArrow()
         )
-        own = common["n"].to_numpy()
-        symbol_counts = np.concatenate([[texts.count(), total - own.sum()], own])
-        return cls(counts, common["word"].combine_chunks(), symbol_counts, distinct)
-
-    @property
-    def tokens(self) -> int:
-        """The number of training tokens, with one end per text."""
-        return int(self.symbol_counts.sum())
+        if len(common):
+            last_word, last_n = (column[-1].as_py() for column in common.columns)
+            comes_later = (n < last_n) | (n == last_n) & (word > F.lit(last_word))
+            counts = counts.where(~may_be_common | comes_later)
+        page_count = (distinct - distinct_rare - len(common)) // _WORDS_PER_PAGE + 1
+        paged = (
+            counts.where(~is_rare)
+            .withColumn("page", F.pmod(F.xxhash64(word), page_count) + _NO_PAGE + 1)
+            .withColumn("slot", F.row_number().over(Window.partitionBy("page").orderBy(word)) - 1)
+        )
+        rare = counts.where(is_rare).withColumns({"page": F.lit(_NO_PAGE), "slot": F.lit(0)})
+        others, ends = materialise(paged).unionByName(rare), texts.count()
+        symbol_counts = np.concatenate([[ends, total_rare], common["n"].to_numpy()])
+        words = common["word"].combine_chunks()
+        return cls(others, words, symbol_counts, total + ends, distinct, distinct_rare)
 
     @property
     def add_one_total(self) -> int:
@@ -96,8 +121,20 @@ class Vocabulary:
 
     @property
     def rare_add_one_total(self) -> int:
-        """`add_one_total` over the words that are not common."""
-        return int(self.symbol_counts[_RARE]) + self.distinct_words - len(self.common) + 1
+        """`add_one_total` over the rare words."""
+        return int(self.symbol_counts[_RARE]) + self.distinct_rare_words + 1
+
+
+@dataclass(frozen=True)
+class Encoded:
+    """Texts in blocks, each of which numbers the words in it that are not common.
+
+    `texts` has each text's `symbols`, with `_RARE` for those words, and their `codes` in its
+    `block`. `links` has, by block and `page`, the `codes`, `slots` and `counts` of the known ones.
+    """
+
+    texts: DataFrame
+    links: DataFrame
 
 
 def _count_words(chunk: pa.RecordBatch) -> dict:
@@ -105,116 +142,263 @@ def _count_words(chunk: pa.RecordBatch) -> dict:
     return {"word": words.vocabulary, "n": np.bincount(words.codes)}
 
 
-def _symbols_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(chunk["symbols"])
-    return data.view(_SYMBOL), bounds // _SYMBOL.itemsize
+def _numbers(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(column.combine_chunks())
+    return data.view(kind), bounds // kind.itemsize
 
 
-def encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Store each text as its `symbols` and `rare_words`, so that no later pass cuts it again."""
-    common = texts.sparkSession.sparkContext.broadcast(vocabulary.common)
-
-    def encoded(chunk: pa.RecordBatch) -> dict:
-        words = Words.of(chunk["text"], LOWER_CASE)
-        places = pc.index_in(words.vocabulary, common.value).fill_null(_RARE - _FIRST_WORD)
-        symbols = (places.to_numpy() + _FIRST_WORD).astype(_SYMBOL)[words.codes]
-        rare = np.flatnonzero(symbols == _RARE)
-        rare_words = words.vocabulary.take(words.codes[rare])
-        ended = np.insert(symbols, words.bounds[1:], _END)
-        return {
-            "doc_id": chunk["doc_id"],
-            "held_out": chunk["held_out"],
+def _encode_chunk(chunk: pa.RecordBatch, common: pa.Array) -> pa.RecordBatch:
+    words = Words.of(chunk["text"], LOWER_CASE)
+    places = pc.index_in(words.vocabulary, common).fill_null(_RARE - _FIRST_WORD)
+    symbols = (places.to_numpy() + _FIRST_WORD).astype(_SYMBOL)[words.codes]
+    others = np.flatnonzero(symbols == _RARE)
+    other_words = words.vocabulary.take(words.codes[others])
+    ended = np.insert(symbols, words.bounds[1:], _END)
+    return pa.record_batch(
+        {
+            **{name: chunk[name] for name in ("row", "doc_id", "held_out")},
             "symbols": binary_column(ended, offsets(words.counts + 1)),
-            "rare_words": list_column(rare_words, np.searchsorted(rare, words.bounds)),
+            "words": list_column(other_words, np.searchsorted(others, words.bounds)),
         }
+    )
 
-    schema = "doc_id long, held_out boolean, symbols binary, rare_words array<binary>"
-    rows = map_chunks(texts, encoded, schema)
-    return materialise(rows.withColumn("row", F.monotonically_increasing_id()))
 
+def _as_block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The encoded chunks as one block. Its first row names it, and lists its `words` by code."""
+    (rows,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
+    coded = rows["words"].flatten().dictionary_encode()
+    bounds = offsets(rows["words"].value_lengths().to_numpy())
+    all_in_first = np.minimum(np.arange(len(rows) + 1), 1) * len(coded.dictionary)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(rows["row"][0], len(rows)),
+            **{name: rows[name] for name in ("doc_id", "held_out", "symbols")},
+            "codes": binary_column(coded.indices.to_numpy().astype(_CODE), bounds),
+            "words": list_column(coded.dictionary, all_in_first),
+        }
+    )
 
-def _baum_welch_step(encoded: DataFrame, model: HiddenMarkov, training: Training) -> HiddenMarkov:
-    """Each task sums the expected counts of its texts, and Spark adds them up row by row."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
-    states = [f"state_{state}" for state in range(training.states)]
-    shape = (1 + training.states + len(model.emission), training.states)
-    width = max(_TOKENS_PER_TRAINING_STEP // training.stretch, 1)
 
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(shape)
-        for chunk in chunks(batches, column="symbols"):
-            symbols, bounds = _symbols_of(chunk)
-            cuts = Pieces.cut(np.diff(bounds), training.stretch).bounds
-            for first in range(0, len(cuts) - 1, width):
-                counts += shared.value.expected_counts(symbols, cuts[first : first + width + 1])
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, *counts[rows].T], ["row", *states])
-
-    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
-    summed = map_batches(encoded.select("symbols"), count, schema).groupBy("row").sum(*states)
-    rows, *by_state = (column.to_numpy() for column in summed.toArrow().columns)
-    shared.destroy()
-    totals = np.zeros(shape)
-    totals[rows] = np.transpose(by_state)
-    return HiddenMarkov.from_counts(totals, training.smoothing)
-
-
-def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> HiddenMarkov:
-    """Fit the latent states to all the encoded texts."""
-    model = HiddenMarkov.random(vocabulary.symbol_counts + 1, training.states)
-    for _ in range(training.iterations):
-        model = _baum_welch_step(encoded, model, training)
-    return model
-
-
-def _score_symbols(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkov) -> DataFrame:
-    common_counts = vocabulary.symbol_counts.copy()
-    common_counts[_RARE] = 0
-    shared = encoded.sparkSession.sparkContext.broadcast((model, np.log10(common_counts + 1)))
-
-    def scored(chunk: pa.RecordBatch) -> dict:
-        (chain, log_counts), (symbols, bounds) = shared.value, _symbols_of(chunk)
-        logs = log_counts[symbols]
-        return {
-            **{name: chunk[name] for name in ("row", "doc_id", "held_out")},
-            "n_tokens": np.diff(bounds),
-            "known": np.add.reduceat(logs > 0, bounds[:-1], dtype=np.int64),
-            "log_counts": np.add.reduceat(logs, bounds[:-1]),
-            "log_likelihood": chain.log10_likelihoods(symbols, bounds),
-        }
+def _links_of_block(words: pa.Table) -> pa.Table:
+    words = words.sort_by("page")
+    starts = run_starts(words["page"].to_numpy())
+    bounds, links = np.append(starts, len(words)), words.select(["block", "page"]).take(starts)
+    for name, kind in {"codes": _CODE, "slots": pages.SLOT, "counts": _COUNT}.items():
+        packed = binary_column(words[name].to_numpy().astype(kind), bounds)
+        links = links.append_column(name, packed)
+    return links
+
+
+def encode(texts: DataFrame, vocabulary: Vocabulary) -> Encoded:
+    """Store the texts as numbers, so that no later pass cuts them or joins their words again."""
+    common = texts.sparkSession.sparkContext.broadcast(vocabulary.common)
+
+    def in_blocks(batches: Batches) -> Batches:
+        parts, size = [], 0
+        for chunk in chunks(batches):
+            parts.append(_encode_chunk(chunk, common.value))
+            size += parts[-1].nbytes
+            if size >= _BLOCK_BYTES:
+                yield _as_block(parts)
+                parts, size = [], 0
+        if parts:
+            yield _as_block(parts)
 
     schema = (
-        "row long, doc_id long, held_out boolean, n_tokens long, known long, "
-        "log_counts double, log_likelihood double"
+        "block long, doc_id long, held_out boolean, symbols binary, codes binary, "
+        "words array<binary>"
+    )
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    stored = materialise(map_batches(numbered, in_blocks, schema))
+    link_schema = "block long, page long, codes binary, slots binary, counts binary"
+    links = (
+        stored.select("block", F.posexplode("words").alias("codes", "word"))
+        .join(vocabulary.others, "word")
+        .select("block", "page", "codes", F.col("slot").alias("slots"), F.col("n").alias("counts"))
+        .groupBy("block")
+        .applyInArrow(_links_of_block, link_schema)
+    )
+    return Encoded(stored.drop("words"), materialise(links))
+
+
+@dataclass(frozen=True)
+class _Block:
+    """A block's texts as `symbols` between `bounds`, and the `chain` that emits these symbols.
+
+    Its paged words follow the broadcast symbols in the order of their `links`. `known` also has the
+    link of its rare words, and `uses` the code of each token that is not common.
+    """
+
+    chain: HiddenMarkov
+    symbols: np.ndarray
+    bounds: np.ndarray
+    links: pa.Table
+    known: pa.Table
+    uses: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Table, sent: pa.Table, head: np.ndarray, totals: np.ndarray) -> "_Block":
+        """Put it together from the links and weights `sent` to it, and the broadcast rows."""
+        sent, states = sent.sort_by("page"), len(totals)
+        known, found = (sent.filter(sent[name].is_valid()) for name in ("codes", "weights"))
+        links = known.filter(pc.greater(known["page"], _NO_PAGE))
+        weights = _numbers(found["weights"], pages.WEIGHT)[0].reshape(-1, states)
+        emission = np.vstack([head[1 + states :], weights])
+        emission /= totals
+        uses, known_codes, paged_codes = (
+            _numbers(rows["codes"], _CODE)[0] for rows in (texts, known, links)
+        )
+        size = max(uses.max(initial=0), known_codes.max(initial=0)) + 1
+        symbol_of = np.full(size, _RARE, _CODE)
+        symbol_of[paged_codes] = np.arange(len(emission) - len(weights), len(emission))
+        stored, bounds = _numbers(texts["symbols"], _SYMBOL)
+        symbols = stored.astype(_CODE)
+        symbols[stored == _RARE] = symbol_of[uses]
+        chain = replace(HiddenMarkov.from_counts(head, smoothing=0), emission=emission)
+        return cls(chain, symbols, bounds, links, known, uses)
+
+    def use_counts(self) -> np.ndarray:
+        """For each of the `uses`, how often training saw its word."""
+        codes, _ = _numbers(self.known["codes"], _CODE)
+        count_of = np.zeros(max(self.uses.max(initial=0), codes.max(initial=0)) + 1, _COUNT)
+        count_of[codes] = _numbers(self.known["counts"], _COUNT)[0]
+        return count_of[self.uses]
+
+    def add_expected_counts(self, counts: np.ndarray, cuts: np.ndarray) -> None:
+        """Add those of the stretches between `cuts`, touching only the rows of their symbols."""
+        coded = pa.array(self.symbols[cuts[0] : cuts[-1]]).dictionary_encode()
+        used, first = coded.dictionary.to_numpy(), 1 + len(self.chain.initial)
+        chain = replace(self.chain, emission=self.chain.emission.take(used, axis=0))
+        found = chain.expected_counts(coded.indices.to_numpy(), cuts - cuts[0])
+        counts[:first] += found[:first]
+        counts[first + used] += found[first:]
+
+
+def _broadcast_pages(row_count: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each page of the starts, transitions and broadcast emissions, and the rows that it holds."""
+    for number, first in enumerate(range(0, row_count, _BROADCAST_ROWS_PER_PAGE), 1):
+        yield _NO_PAGE - number, np.arange(first, min(first + _BROADCAST_ROWS_PER_PAGE, row_count))
+
+
+def _as_broadcast_pages(spark: SparkSession, head: np.ndarray) -> DataFrame:
+    records = [pages.page_of(page, head[rows]) for page, rows in _broadcast_pages(len(head))]
+    return spark.createDataFrame(pa.Table.from_pylist(records))
+
+
+def _map_blocks(
+    encoded: Encoded,
+    model: DataFrame,
+    function: Callable[[pa.Table, _Block], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run `function` on each block's texts, with the part of the model that they need."""
+    is_paged = F.col("page") > _NO_PAGE
+    stored = model.where(~is_paged).toArrow().sort_by([("page", "descending")])
+    states = len(stored["totals"][0])
+    head = _numbers(stored["weights"], pages.WEIGHT)[0].reshape(-1, states).astype(float)
+    paged = model.where(is_paged)
+    sums = paged.agg(*(F.sum(F.col("totals")[state]) for state in range(states))).first()
+    totals = head[1 + states :].sum(axis=0) + [total or 0 for total in sums]
+    shared = model.sparkSession.sparkContext.broadcast(head)
+
+    def run(texts: pa.Table, sent: pa.Table) -> pa.Table:
+        return function(texts, _Block.of(texts, sent, shared.value, totals))
+
+    found = pages.look_up(paged, encoded.links.where(is_paged), states)
+    sent = encoded.links.unionByName(found, allowMissingColumns=True)
+    return encoded.texts.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(run, schema)
+
+
+def _random_model(vocabulary: Vocabulary, states: int) -> DataFrame:
+    """A start for training, in which each page has its words' share of every state."""
+
+    def random_page(words: pa.Table) -> pa.Table:
+        page, counts = words["page"][0].as_py(), words.sort_by("slot")["n"].to_numpy() + 1
+        emission = HiddenMarkov.random(counts, states, seed=page).emission
+        return pa.Table.from_pylist([pages.page_of(page, emission * counts.sum())])
+
+    counts = vocabulary.symbol_counts + 1
+    chain = HiddenMarkov.random(counts, states)
+    head = np.vstack([chain.initial, chain.transition, chain.emission * counts.sum()])
+    words = vocabulary.others.where(F.col("page") > _NO_PAGE).drop("word")
+    paged = words.groupBy("page").applyInArrow(random_page, pages.PAGE_SCHEMA)
+    return paged.union(_as_broadcast_pages(words.sparkSession, head))
+
+
+def _baum_welch_step(encoded: Encoded, model: DataFrame, training: Training) -> DataFrame:
+    """Each block sums the expected counts of its texts, and these are added up page by page."""
+    width = max(_TOKENS_PER_TRAINING_STEP // training.stretch, 1)
+
+    def count(_: pa.Table, block: _Block) -> pa.Table:
+        counts = np.zeros((1 + training.states + len(block.chain.emission), training.states))
+        cuts = Pieces.cut(np.diff(block.bounds), training.stretch).bounds
+        for first in range(0, len(cuts) - 1, width):
+            block.add_expected_counts(counts, cuts[first : first + width + 1])
+        slots, bounds = _numbers(block.links["slots"], pages.SLOT)
+        head, paged = np.split(counts, [len(counts) - len(slots)])
+        addends = [
+            pages.addend_of(page, rows - rows[0], head[rows])
+            for page, rows in _broadcast_pages(len(head))
+        ]
+        for page, start, stop in zip(block.links["page"].to_pylist(), bounds, bounds[1:]):
+            addends.append(pages.addend_of(page, slots[start:stop], paged[start:stop]))
+        return pa.Table.from_pylist(addends)
+
+    addends = _map_blocks(encoded, model, count, pages.ADDEND_SCHEMA)
+    return pages.add_up(addends, training.states, training.smoothing)
+
+
+def train(encoded: Encoded, vocabulary: Vocabulary, training: Training) -> DataFrame:
+    """Fit the latent states to all texts that are not held out: the pages of smoothed counts."""
+    links = encoded.links.where(F.col("page") > _NO_PAGE).drop("counts")
+    seen = Encoded(encoded.texts.where("NOT held_out"), links)
+    if not vocabulary.tokens:
+        uniform = np.ones((1 + training.states + _FIRST_WORD, training.states))
+        return _as_broadcast_pages(seen.texts.sparkSession, uniform)
+    start = _random_model(vocabulary, training.states)
+    # The first step only stores the start, so that it is freed like any superseded model.
+    return iterate(
+        start,
+        lambda model: model if model is start else _baum_welch_step(seen, model, training),
+        lambda _, steps_done: steps_done > training.iterations,
     )
-    return map_chunks(encoded.drop("rare_words"), scored, schema, _SCORING_CHUNK_BYTES, "symbols")
-
-
-def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkov) -> DataFrame:
-    """The result of `score_documents` for encoded texts. Only their rare words are shuffled."""
-    uses = encoded.select("row", F.explode("rare_words").alias("word"))
-    rare = (
-        salted_join(uses, vocabulary.counts, ["word"], "left")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"),
+
+
+def score(encoded: Encoded, vocabulary: Vocabulary, model: DataFrame) -> DataFrame:
+    """The result of `score_documents` for encoded texts."""
+    shared = model.sparkSession.sparkContext.broadcast(np.log10(vocabulary.symbol_counts + 1))
+    log_total = math.log10(vocabulary.add_one_total)
+    log_rare_total = math.log10(vocabulary.rare_add_one_total)
+
+    def scored(texts: pa.Table, block: _Block) -> pa.Table:
+        symbols, starts, lengths = block.symbols, block.bounds[:-1], np.diff(block.bounds)
+        is_rare, logs = symbols == _RARE, shared.value.take(symbols, mode="clip")
+        logs[is_rare | (symbols >= len(shared.value))] = np.log10(block.use_counts() + 1)
+        which_rare = np.add.reduceat((logs - log_rare_total) * is_rare, starts)
+        return pa.table(
+            {
+                **{name: texts[name] for name in ("doc_id", "held_out")},
+                "n_tokens": lengths,
+                "n_known": np.add.reduceat(logs > 0, starts, dtype=np.int64),
+                "base_score": np.add.reduceat(logs, starts) - lengths * log_total,
+                "score": block.chain.log10_likelihoods(symbols, block.bounds) + which_rare,
+            }
         )
+
+    schema = (
+        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+        "score double"
     )
-    both = _score_symbols(encoded, vocabulary, model).join(rare, "row", "left")
-    n_rare, rare_known, rare_logs = (F.coalesce(name, F.lit(0)) for name in rare.columns[1:])
-    all_totals = F.col("n_tokens") * math.log10(vocabulary.add_one_total)
-    rare_totals = n_rare * math.log10(vocabulary.rare_add_one_total)
-    return both.select(
+    return _map_blocks(encoded, model, scored, schema).select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("known") + rare_known).alias("n_known"),
+        "n_known",
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + rare_logs - all_totals).alias("base_score"),
-        (F.col("log_likelihood") + rare_logs - rare_totals).alias("score"),
-    ).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
 
 
 def score_documents(
@@ -228,12 +412,12 @@ def score_documents(
     probability, by the forward recursion over the uncut text) and its `perplexity`.
 
     A null or empty text is just the end. Each row is trained on and scored by itself, also a
-    repeated one or one with a null id; a null `held_out` is false. Words of equal count become
-    common in byte order. Without training rows no token is known, and no rows give no rows.
+    repeated one or one with a null id; a null `held_out` is false. Without training rows no token
+    is known, and no rows give no rows.
     """
     texts = texts_of(docs, held_out=F.coalesce(held_out, F.lit(False)))
     with short_lived_shuffles(docs.sparkSession):
         vocabulary = Vocabulary.of(texts.where("NOT held_out"), training)
         encoded = encode(texts, vocabulary)
-        model = train(encoded.where("NOT held_out"), vocabulary, training)
+        model = train(encoded, vocabulary, training)
     return score(encoded, vocabulary, model)

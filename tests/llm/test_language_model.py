@@ -65,6 +65,32 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert sum(10**row.score for row in scored.collect() if row.held_out) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("stem", "common_words"), [("", 2), ("x" * 70, 50)])
+def test_words_that_are_not_broadcast_have_emissions_by_state(as_if_large, stem, common_words):
+    def text(letters: str) -> str:
+        return " ".join(stem + letter for letter in letters)
+
+    training = [(-1, text(letters * 5)) for letters in ["aabc", "ddef"] * 20]
+    docs = documents(as_if_large, [*training, (0, text("bcbcbc")), (1, text("bfbfbf"))])
+    scored = score_documents(docs, F.col("doc_id") >= 0, Training(common_words=common_words))
+    one_topic, mixed = scored.where("held_out").orderBy("doc_id").collect()
+    assert one_topic.base_score == pytest.approx(mixed.base_score)
+    assert one_topic.score > mixed.score + 1
+
+
+def test_one_state_learns_the_counts_of_all_words_over_many_pages_and_blocks(as_if_large):
+    texts = [" ".join(f"w{n}" for n in range(0, 40_000, step)) for step in (1, 1, 1, 2, 3, 7)]
+    docs = documents(as_if_large, list(enumerate(texts))).repartition(3)
+    training = Training(states=1, iterations=1, common_words=10)
+    tokens = [[*text.split(), None] for text in texts]
+    counts = Counter(token for own in tokens for token in own)
+    total = counts.total() + (len(counts) + 1) * training.smoothing
+    logs = {token: math.log10((n + training.smoothing) / total) for token, n in counts.items()}
+    scored = score_documents(docs, F.lit(False), training).orderBy("doc_id").collect()
+    expected = [sum(map(logs.get, own)) for own in tokens]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-7)
+
+
 @pytest.mark.parametrize("least_held_out", [6, -9])
 def test_odd_rows_are_each_scored(as_if_large, least_held_out):
     rows = [row for row in odd_rows() if row[0] or least_held_out > 0]
