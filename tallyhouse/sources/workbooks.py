@@ -1,157 +1,171 @@
 """The sheets of Office Open XML workbooks (.xlsx) as records of text.
 
-Spark has no reader for this format, so each task unzips its share of the files in Python.
+Blocks of their XML are parsed side by side and shared strings are joined, so a large workbook is
+the work of many tasks.
 """
 
-import io
-import posixpath
-import re
-import zipfile
-import zlib
-from collections.abc import Callable, Iterator
-from datetime import datetime, timedelta
-from decimal import Decimal
-from itertools import islice
-from xml.etree import ElementTree
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tallyhouse.session import let_workers_import
-
-_SCHEMA = (
-    "file_id bigint, feed string, file_name string, sheet_no int, is_damaged boolean, "
-    "header array<string>, record_no bigint, fields array<string>"
-)
-_RECORDS_PER_BATCH = 10_000
-# The number formats that the standard predefines for dates and times.
-_DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
-# Quoted, bracketed and escaped parts of a number format, whose letters stand for nothing.
-_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one kind from an XML part, freeing each after use."""
-    with archive.open(part) as content:
-        for _, element in ElementTree.iterparse(content):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
-def _rich_text(element: ElementTree.Element) -> str:
-    runs = element.findall("{*}t") + element.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.sources.workbook_blocks import xml_blocks
+from tallyhouse.storage.scratch import materialise, result_of
+
+_SHEET = ["file_id", "sheet_no"]
+_BLOCK = [*_SHEET, "first"]
+_ROW = [*_BLOCK, "row_no"]
+_RICH_TEXT = "struct<t: array<string>, r: array<struct<t: array<string>>>>"
+_CELL = f"struct<_r: string, _s: string, _t: string, v: string, is: {_RICH_TEXT}>"
+_XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
+_SECONDS_PER_DAY = 86_400
+
+
+def _elements(tag: str, schema: str) -> Column:
+    """Each element of a block as `col`, with its `pos` there."""
+    return F.posexplode(F.from_xml("xml", f"{tag} array<{schema}>", _XML_OPTIONS)[tag])
+
+
+def _rich_text(element: Column) -> Column:
+    runs = F.transform(element["r"], lambda run: F.concat_ws("", run["t"]))
+    text = F.concat_ws("", element["t"], runs)
     # XML cannot hold control characters, so the format spells them out.
-    return re.sub("_x(00[01][0-9A-F])_", lambda code: chr(int(code[1], 16)), text)
-
-
-def _date_styles(archive: zipfile.ZipFile) -> set[str]:
-    """The cell styles that show a number as a date; nothing else marks a cell as one."""
-    if "xl/styles.xml" not in archive.namelist():
-        return set()
-    styles = ElementTree.fromstring(archive.read("xl/styles.xml"))
-    date_formats = _DATE_FORMAT_IDS | {
-        int(custom.attrib["numFmtId"])
-        for custom in styles.iterfind("{*}numFmts/{*}numFmt")
-        if re.search("[dyh]", _FORMAT_LITERAL.sub("", custom.get("formatCode", "")).lower())
-    }
-    formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
-    return {str(index) for index, number in enumerate(formats) if number in date_formats}
-
-
-def _column_index(address: str) -> int:
-    letters = re.findall("[A-Z]{1,3}", address)[0]
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1])) - 1
-
-
-def _number_text(value: str, day_zero: datetime | None) -> str:
-    """A number as a sheet shows it, to 15 digits, or as the time it stands for if it can be one."""
-    try:
-        number = float(value)
-    except ValueError:
-        return value
-    if day_zero and 0 <= number < (datetime.max - day_zero).days:
-        return str(day_zero + timedelta(seconds=round(number * 86_400)))
-    return value if value.isdigit() else f"{Decimal(f'{number:.15g}'):f}"
-
-
-def _open(content: bytes) -> list[Iterator[list[str]]]:
-    """For each sheet in the order of the tabs, its non-empty rows, read as they are asked for."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    targets = {link.get("Id"): posixpath.join("xl", link.attrib["Target"]) for link in links}
-    has_shared = "xl/sharedStrings.xml" in archive.namelist()
-    items = _elements(archive, "xl/sharedStrings.xml", "si") if has_shared else []
-    shared = pa.array(map(_rich_text, items), pa.large_string())
-    date_styles = _date_styles(archive)
-    from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-    value_tag = book.tag.removesuffix("workbook") + "v"
-
-    def text_of(cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext(value_tag, "")
-        if kind == "inlineStr":
-            return "".join(map(_rich_text, cell.iterfind("{*}is")))
-        if value and kind == "s":
-            return shared[int(value)].as_py()
-        if value and kind == "b":
-            return "TRUE" if value == "1" else "FALSE"
-        if value and kind == "n":
-            return _number_text(value, day_zero if cell.get("s", "0") in date_styles else None)
-        return value
-
-    tabs = book.iterfind("{*}sheets/{*}sheet")
-    parts = [targets[link] for tab in tabs for name, link in tab.items() if name.endswith("}id")]
-    return [_rows(archive, part.lstrip("/"), text_of) for part in parts]
-
-
-def _rows(archive: zipfile.ZipFile, part: str, text_of: Callable) -> Iterator[list[str]]:
-    for row in _elements(archive, part, "row"):
-        cells, index = {}, -1
-        for cell in row.findall(row.tag.removesuffix("row") + "c"):
-            index = _column_index(cell.get("r")) if cell.get("r") else index + 1
-            if text := text_of(cell):
-                cells[index] = text
-        if cells:
-            yield [cells.get(index, "") for index in range(max(cells) + 1)]
-
-
-def _records(content: bytes) -> Iterator[tuple]:
-    try:
-        sheets = _open(content)
-    except _DAMAGE:
-        sheets = []
-    if not sheets:
-        yield 0, True, [], 0, []
-    for sheet_no, rows in enumerate(sheets, 1):
-        header, is_damaged = [], False
-        try:
-            header = next(rows, [])
-            in_table = filter(any, (row[: len(header)] for row in rows))
-            yield from ((sheet_no, False, header, *record) for record in enumerate(in_table, 1))
-        except _DAMAGE:
-            is_damaged = True
-        yield sheet_no, is_damaged, header, 0, []
-
-
-def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    files = (file for batch in batches for file in batch.itertuples(index=False))
-    records = ((*file, *record) for *file, content in files for record in _records(content))
-    while batch := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pd.DataFrame(batch)
+    code = "_x00[01][0-9A-F]_"
+    pieces = F.regexp_extract_all(text, F.lit(f"{code}|[^_]+|_"), 0)
+
+    def spelled(piece: Column) -> Column:
+        character = F.char(F.conv(piece.substr(3, 4), 16, 10).cast("int"))
+        return F.when(piece.rlike(code), character).otherwise(piece)
+
+    unescaped = F.concat_ws("", F.transform(pieces, spelled))
+    return F.when(text.contains("_x00"), unescaped).otherwise(text)
+
+
+def _plain_digits(number: Column) -> Column:
+    """A finite number as a sheet shows it: to 15 digits, and without an exponent."""
+    scientific = F.format_string("%.14e", F.abs(number))
+    digits = F.concat(scientific.substr(1, 1), scientific.substr(3, 14))
+    exponent, zero = scientific.substr(18, 4).cast("int"), F.lit("0")
+    padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent - 14))
+    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    sign = F.when(number.cast("string").startswith("-"), "-")
+    return F.concat_ws("", sign, F.regexp_replace(pointed, r"\.?0*$", ""))
+
+
+def _number_text(value: Column, is_date: Column, day_zero: Column) -> Column:
+    """A number as a sheet shows it, or as the time it stands for if it can be one."""
+    number = F.when(~value.rlike(r"[xX]|[\d.][dDfF]"), value.try_cast("double"))
+    seconds = F.rint(number * _SECONDS_PER_DAY).cast("long")
+    day = F.date_add(day_zero, F.floor(seconds / _SECONDS_PER_DAY).cast("int")).cast("string")
+    clock = (F.floor(seconds / 3600) % 24, F.floor(seconds / 60) % 60, seconds % 60)
+    is_time = is_date & (number >= 0) & (number < F.datediff(F.lit("9999-12-31"), day_zero))
+    return (
+        F.when(is_time, F.format_string("%s %02d:%02d:%02d", day, *clock))
+        .when(number.isNull() | value.rlike(r"^\d+\z"), value)
+        .when(F.abs(number) < float("inf"), _plain_digits(number))
+        .otherwise(number.cast("string"))
+    )
+
+
+def _column_index(address: Column) -> Column:
+    """The column of an address, from 0. It is null for no address, and -1 for a senseless one."""
+    letters = F.lpad(F.regexp_extract(address, "[A-Z]{1,3}", 0), 3, "@")
+    index = sum((F.ascii(letters.substr(3 - place, 1)) - 64) * 26**place for place in range(3))
+    return F.when(address != "", index - 1)
+
+
+def _cells(blocks: DataFrame) -> DataFrame:
+    """Each cell's `pos` in its row, its `column` if it names one, and `text` or a `string_no`."""
+    cell = F.col("col")
+    kind, value = F.coalesce(cell["_t"], F.lit("n")), F.coalesce(cell["v"], F.lit(""))
+    is_date = F.array_contains("date_styles", F.coalesce(cell["_s"], F.lit("0")))
+    text = (
+        F.when(kind == "inlineStr", _rich_text(cell["is"]))
+        .when(value == "", value)
+        .when(kind == "b", F.when(value == "1", "TRUE").otherwise("FALSE"))
+        .when(kind == "n", _number_text(value, is_date, F.col("day_zero").cast("date")))
+        .when(kind != "s", value)
+    )
+    return (
+        blocks.where("kind = 'rows'")
+        .select("*", _elements("row", f"struct<c: array<{_CELL}>>"))
+        .withColumn("row_no", F.col("first") + F.col("pos"))
+        .select(*_ROW, "date_styles", "day_zero", F.posexplode("col.c"))
+        .select(
+            *_ROW,
+            "pos",
+            _column_index(cell["_r"]).alias("column"),
+            text.alias("text"),
+            F.when(kind == "s", value.try_cast("long")).alias("string_no"),
+        )
+    )
+
+
+def _rows(blocks: DataFrame) -> DataFrame:
+    """The `fields` of each non-empty row. One `is_broken` if a cell's string or place is lost."""
+    cells, text, pos = materialise(_cells(blocks)), F.col("text"), F.col("pos")
+    strings = materialise(
+        blocks.where("kind = 'strings'")
+        .select("file_id", "first", _elements("si", _RICH_TEXT))
+        .select("file_id", F.col("first") + pos, _rich_text(F.col("col")))
+        .toDF("file_id", "string_no", "text")
+    )
+    shared = cells.where(text.isNull()).drop("text")
+    resolved = salted_join(shared, strings, ["file_id", "string_no"], "left")
+    # A cell without an address follows the one before it.
+    gaps = F.last(F.col("column") - pos, True).over(Window.partitionBy(*_ROW).orderBy(pos))
+    filled = F.when(text != "", F.struct("index", pos, text))
+    indices, texts = F.col("indices"), F.col("texts")
+
+    def text_at(index: Column) -> Column:
+        return F.coalesce(F.get(texts, F.array_position(indices, index).cast("int") - 1), F.lit(""))
+
+    fields = F.transform(F.sequence(F.lit(0), F.array_max(indices)), text_at)
+    return (
+        cells.where(text.isNotNull())
+        .unionByName(resolved)
+        .withColumn("index", pos + F.coalesce(gaps, F.lit(0)))
+        .groupBy(*_ROW)
+        .agg(
+            F.sort_array(F.collect_list(filled), asc=False).alias("cells"),
+            F.bool_or(text.isNull() | F.col("column").eqNullSafe(-1)).alias("is_broken"),
+        )
+        .where("is_broken OR size(cells) > 0")
+        .select("*", F.stack(F.lit(1), "cells.index", "cells.text").alias("indices", "texts"))
+        .select(*_ROW, "is_broken", fields.alias("fields"))
+    )
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    rows, row_no = materialise(_rows(blocks)), F.col("row_no")
+    summaries = rows.groupBy(*_SHEET).agg(
+        F.min(row_no).alias("header_no"),
+        F.min_by(F.when(~F.col("is_broken"), F.col("fields")), row_no).alias("header"),
+        F.min(F.when(F.col("is_broken"), row_no)).alias("broken_no"),
+    )
+    sheets = materialise(
+        blocks.where(F.col("kind").isin("sound", "damaged"))
+        .select(*_SHEET, "feed", "file_name", "kind")
+        .join(summaries, _SHEET, "left")
+        .withColumn("header", F.coalesce("header", F.array()))
+    )
+    in_table = materialise(
+        salted_join(rows, sheets, _SHEET)
+        .where("row_no > header_no AND (broken_no IS NULL OR row_no < broken_no)")
+        .withColumn("fields", F.slice("fields", 1, F.size("header")))
+        .where(F.array_join("fields", "") != "")
+    )
+    so_far = F.sum("count").over(Window.partitionBy(*_SHEET).orderBy("first"))
+    counts = in_table.groupBy(*_BLOCK).count().withColumn("before", so_far - F.col("count"))
+    in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(row_no))
+    records = in_table.join(counts, _BLOCK).withColumns(
+        {"is_damaged": F.lit(False), "record_no": F.col("before") + in_block}
+    )
+    is_damaged = (F.col("kind") == "damaged") | F.isnotnull("broken_no")
+    verdicts = sheets.withColumns(
+        {"is_damaged": is_damaged, "record_no": F.lit(0), "fields": F.array()}
+    )
+    names = "file_id feed file_name sheet_no is_damaged header record_no fields".split()
+    return records.select(names).union(verdicts.select(names))
 
 
 def sheet_records(workbooks: DataFrame) -> DataFrame:
@@ -164,7 +178,4 @@ def sheet_records(workbooks: DataFrame) -> DataFrame:
     Every sheet has a record 0, which tells whether it `is_damaged` after the records given. A file
     that cannot be opened has only such a record, as sheet 0.
     """
-    let_workers_import(workbooks.sparkSession)
-    files = workbooks.select("file_id", "feed", "file_name", "file_bytes")
-    # Spark sizes these partitions by their bytes, and makes them smaller while cores are idle.
-    return files.hint("rebalance", "file_id").mapInPandas(_read_batches, _SCHEMA)
+    return result_of(workbooks.sparkSession, lambda: _records(materialise(xml_blocks(workbooks))))
