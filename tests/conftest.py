@@ -5,10 +5,11 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhouse.storage.warehouse import Warehouse
 from tests import shop
+from tests.writes import Write
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,20 @@ def warehouse(spark, tmp_path):
     return Warehouse.at(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}_")
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """Every Parquet write of the test, in order."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        seen.append(Write(path, writer._df.columns, plan))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return seen
+
+
 def _sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -256,6 +256,21 @@ def test_mix_scores_of_large_invoices_are_those_of_all_their_pairs(as_if_large):
     assert dict(rows_of(scores)) == pytest.approx(expected)
 
 
+def test_the_pairs_of_ordinary_invoices_are_never_stored(spark, writes):
+    scored_baskets(spark, [range(10001, 10041), range(10021, 10061)])
+    assert max(spark.read.parquet(write.path).count() for write in writes) <= 80
+
+
+def test_mix_scores_are_the_same_for_listed_joined_and_looked_up_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    sizes = [14, 12, 9, *rng.integers(1, 6, 60)]
+    baskets = [{1, 2, *rng.choice(40, size, replace=False)} for size in sizes]
+    listed = scored_baskets(spark, baskets).toArrow()
+    monkeypatch.setattr(anomalies, "_HEAD_SIZE", 8)
+    monkeypatch.setattr(anomalies, "ROWS_PER_SALT", 7)
+    assert_same(scored_baskets(spark, baskets), listed)
+
+
 @pytest.mark.parametrize(
     ("predict", "days", "outcome"),
     [
