@@ -14,7 +14,7 @@ from tallyhouse.layers.silver import TRANSACTIONS
 from tallyhouse.quality.integrity import check_stored_star
 from tallyhouse.reports.business import product_sales
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
-from tallyhouse.storage.scratch import materialise, working_space
+from tallyhouse.storage.scratch import materialise, staged
 from tallyhouse.storage.warehouse import Warehouse, too_few_for_days
 
 logger = logging.getLogger(__name__)
@@ -60,8 +60,8 @@ def refresh_star(warehouse: Warehouse, valid: DataFrame) -> None:
 
     The lines may have been merged into the transactions before. Lines of other days are not read.
     """
-    with working_space(warehouse.spark):
-        gold.update_star(warehouse, silver.upsert_transactions(warehouse, valid))
+    with staged(warehouse.spark, valid.select(silver.LINE_COLUMNS)) as lines:
+        gold.update_star(warehouse, silver.upsert_transactions(warehouse, lines))
 
 
 def product_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:

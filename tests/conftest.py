@@ -51,6 +51,11 @@ def warehouse(spark, tmp_path):
     return Warehouse.at(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}_")
 
 
+@pytest.fixture
+def large_warehouse(as_if_large, warehouse):
+    return Warehouse.at(as_if_large, warehouse.location, warehouse.namespace_prefix)
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """Every Parquet write of the test, in order."""
