@@ -19,7 +19,7 @@ from tallyhouse.layers.silver import LINE_COLUMNS, LINE_KEY
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED
-from tallyhouse.storage.scratch import materialise, staged
+from tallyhouse.storage.scratch import COMPACT, materialise, staged
 from tallyhouse.storage.warehouse import Table, Warehouse
 from tallyhouse.streaming.inbox import checked_dump_lines, for_each_batch, replay_dumps
 
@@ -79,7 +79,8 @@ def keep_product_days(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWrite
             totals = materialise(
                 product_day_lines(warehouse, upserted)
                 .groupBy(PRODUCT_DAY)
-                .agg(F.count("*").alias("line_count"), *sales_and_returns())
+                .agg(F.count("*").alias("line_count"), *sales_and_returns()),
+                COMPACT,
             )
             warehouse.upsert(LIVE_PRODUCT_DAYS, totals, PRODUCT_DAY, upserted.days)
 

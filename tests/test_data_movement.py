@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import silver
+from tallyhouse.layers import gold, silver
+from tallyhouse.storage.scratch import materialise
 from tests import shop
 from tests.results import rows_of
 from tests.shop import line
@@ -39,3 +40,10 @@ def test_a_merge_counts_all_copies_of_a_hot_key(as_if_large, large_warehouse):
     )
     stored = large_warehouse.read(silver.TRANSACTIONS).select("source_row", "country")
     assert rows_of(stored) == [(50, "50"), *((n, "1") for n in range(51, 81))]
+
+
+def test_a_large_batch_restates_its_days_without_a_join(as_if_large, large_warehouse, writes):
+    upserted = silver.upsert_transactions(large_warehouse, valid(as_if_large, [line(), line("2")]))
+    writes.clear()
+    assert materialise(gold.product_day_lines(large_warehouse, upserted)).count() == 2
+    assert shuffles(writes, "stock_code") == 0
