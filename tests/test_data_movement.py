@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import gold, silver
+from tallyhouse.plans import backfill, marts
+from tallyhouse.reports import products
 from tallyhouse.storage.scratch import materialise
 from tests import shop
-from tests.results import rows_of
+from tests.results import assert_same, rows_of
 from tests.shop import line
 from tests.writes import shuffles
 
@@ -47,3 +49,16 @@ def test_a_large_batch_restates_its_days_without_a_join(as_if_large, large_wareh
     writes.clear()
     assert materialise(gold.product_day_lines(large_warehouse, upserted)).count() == 2
     assert shuffles(writes, "stock_code") == 0
+
+
+def test_tables_by_product_and_day_are_built_in_one_shuffle(as_if_large, large_warehouse, writes):
+    backfill.build_warehouse(large_warehouse, shop.history(as_if_large, [line()]), shop.RUN_TIME)
+    for table in (gold.DAILY_NAMES, products.PRODUCT_DAY_NET):
+        assert shuffles(writes, "stock_code", table.name) == 1
+
+
+def test_a_hot_product_keeps_its_daily_totals(spark, warehouse):
+    lines = [line(str(n), quantity=str(n % 7 - 2)) for n in range(40)]
+    fact = gold.fact_sales(valid(spark, [*lines, line(quantity=None), line(code="20001")]))
+    marts.replace_product_days(warehouse, fact, lines_per_task=8)
+    assert_same(warehouse.read(products.PRODUCT_DAY_NET), products.net_by_product_and_day(fact))
