@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import spread, union_all
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.frames import share_out, spread, union_all
+from tallyhouse.operators.joins import ROWS_PER_SALT, one_salt, salted_join
 from tallyhouse.storage.scratch import materialise
 
 # Up to this size, pairing a basket's items is cheaper than looking them up.
@@ -23,6 +23,7 @@ SMALL_BASKET = 64
 _HUGE_FACTOR = 16
 # A basket that proposes pairs for more items than this is shared among tasks.
 _ITEMS_PER_TASK = 256
+_PAIRS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,9 @@ class Baskets:
 
     `items` has each frequent `item` with its `count` of baskets and an `id` that rises with that.
     `entries` has one row per basket and such `id`: whether the basket `is_large`, whether it
-    `is_held` back by the item, and how many the item has `held`. `total` counts all baskets.
+    `is_held` back by the item, how many the item has `held`, whether the item `is_popular`, and
+    the `part` of the basket that it is in, if that is shared among tasks. `total` counts all
+    baskets.
     """
 
     items: DataFrame
@@ -68,11 +71,13 @@ class Baskets:
             .withColumn("id", F.monotonically_increasing_id())
         )
         sized = salted_join(contents, sizes.select("basket", "size"), ["basket"], "left")
+        part = F.when(size > _ITEMS_PER_TASK, one_salt(F.ceil(size / _ITEMS_PER_TASK), "id"))
         entries = (
             salted_join(sized, items, ["item"])
             .join(held, ["basket", "item"], "left")
             .withColumns({"is_large": size.isNotNull(), "is_held": F.isnotnull("is_held")})
-            .select("basket", "id", "is_large", "is_held", "held")
+            .withColumns({"is_popular": F.col("count") > ROWS_PER_SALT, "part": part})
+            .select("basket", "id", "is_large", "is_held", "held", "is_popular", "part")
         )
         total = sizes.agg(F.sum("baskets")).first()[0] or 0
         return cls(items.select("id", "item", "count"), materialise(entries), total, min_count)
@@ -121,18 +126,29 @@ class Baskets:
         )
 
     def _proposed_pairs(self) -> DataFrame:
-        """Pairs counted where neither item holds back, unless they cannot become frequent."""
-        free = self.entries.where(~F.col("is_held")).select("basket", "id", "held")
-        left, right = (free.toDF("basket", side, f"held_{side}") for side in "ab")
-        still_possible = F.max(F.least("held_a", "held_b"))
-        return (
-            salted_join(spread(left, "a"), right, ["basket"], "inner", _ITEMS_PER_TASK)
-            .where(F.col("a") < F.col("b"))
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("together"), still_possible.alias("still_possible"))
-            .where(F.col("together") + F.col("still_possible") >= self.min_count)
-            .drop("still_possible")
+        """Pairs counted where neither item holds back, unless they cannot become frequent.
+
+        Most pairs occur once, so counting them before a shuffle would only fill memory. They travel
+        as lists to the task of their rarer item and are counted there. The pairs of two popular
+        items do repeat, and are counted where they arise.
+        """
+        free = self.entries.where(~F.col("is_held"))
+        members = F.sort_array(F.collect_list(F.struct("id", "held", "is_popular")))
+        parts = materialise(
+            free.repartition("basket", "part")
+            .groupBy("basket", "part")
+            .agg(members.alias("members"))
+            .select(F.when(F.isnotnull("part"), F.col("basket")).alias("basket"), "members")
+        )
+        lists, pair_count = _partner_lists(parts)
+        dealt = share_out(lists.where(~F.col("is_popular")), pair_count / _PAIRS_PER_TASK, "a")
+        counted = union_all(
+            some.select("a", F.explode("partners").alias("b"), "held")
+            .groupBy("a", "b", "held")
+            .agg(F.count("*").alias("together"))
+            for some in (dealt, lists.where("is_popular"))
         )
+        return counted.where(F.col("together") + F.col("held") >= self.min_count).drop("held")
 
     def _held_back_hits(self, proposed: DataFrame) -> DataFrame:
         """One row per pair and basket that holds both items and that one of them held back."""
@@ -156,6 +172,26 @@ class Baskets:
         return materialise(salted_join(members, signatures, ["basket"]))
 
 
+def _partner_lists(parts: DataFrame) -> tuple[DataFrame, float]:
+    """Each item `a` with lists of its `partners`, the greater ids in its baskets; and their number.
+
+    The stored `parts` hold sorted `members`, and name their `basket` only if it has several parts.
+    """
+    with_ids, size = parts.withColumn("ids", F.col("members.id")), F.size("members").cast("bigint")
+    whole, shared = with_ids.where(F.isnull("basket")), with_ids.where(F.isnotnull("basket"))
+    shared = materialise(shared)
+    within = whole.select("ids", F.posexplode("members").alias("at", "member")).select(
+        "member.*", F.slice("ids", F.col("at") + 2, _ITEMS_PER_TASK).alias("partners")
+    )
+    entries = spread(shared.select("basket", F.inline("members")), "id")
+    across = salted_join(entries, shared.drop("members"), ["basket"], "inner", _ITEMS_PER_TASK)
+    greater = F.filter("ids", lambda other: other > F.col("id"))
+    lists = within.union(across.withColumn("partners", greater).select(within.columns))
+    sizes = whole.select(size).union(shared.groupBy("basket").agg(F.sum(size)).drop("basket"))
+    (pair_count,) = sizes.toDF("size").selectExpr("sum(size * (size - 1) / 2)").first()
+    return lists.where(F.size("partners") > 0).withColumnRenamed("id", "a"), pair_count or 0
+
+
 def _bit_of_id() -> Column:
     return F.expr("shiftleft(1L, pmod(hash(id), 64))")
 

@@ -1,8 +1,11 @@
 """How often rows are shuffled, and how many a task gets, when tables are too large to broadcast."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import gold, silver
+from tallyhouse.learning import recommendations
 from tallyhouse.plans import backfill, marts
 from tallyhouse.reports import products
 from tallyhouse.storage.scratch import materialise
@@ -62,3 +65,15 @@ def test_a_hot_product_keeps_its_daily_totals(spark, warehouse):
     fact = gold.fact_sales(valid(spark, [*lines, line(quantity=None), line(code="20001")]))
     marts.replace_product_days(warehouse, fact, lines_per_task=8)
     assert_same(warehouse.read(products.PRODUCT_DAY_NET), products.net_by_product_and_day(fact))
+
+
+def counts_pairs_from_lists(writes) -> bool:
+    """Whether pairs were first spelled out behind a shuffle by their rarer item."""
+    plan = next(write.plan for write in writes if "together" in write.columns)
+    return bool(re.search(r"explode\(partners.*\n.*Exchange hashpartitioning\(a#\d+L, \d+\)", plan))
+
+
+def test_rules_for_recommendations_are_counted_from_lists(spark, writes):
+    lines = [line(str(n), code) for n in range(5) for code in ("10001", "10002")]
+    offers = recommendations.recommend(valid(spark, [*lines, line("9", customer="8")]))
+    assert rows_of(offers) == [(8, 1, "10002")] and counts_pairs_from_lists(writes)
