@@ -1,6 +1,7 @@
 """How often rows are shuffled, and how many a task gets, when tables are too large to broadcast."""
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,15 @@ def test_rules_for_recommendations_are_counted_from_lists(spark, writes):
     lines = [line(str(n), code) for n in range(5) for code in ("10001", "10002")]
     offers = recommendations.recommend(valid(spark, [*lines, line("9", customer="8")]))
     assert rows_of(offers) == [(8, 1, "10002")] and counts_pairs_from_lists(writes)
+
+
+def busy_month(spark):
+    """Six hundred raw lines, on invoices of two lines each."""
+    times = [f"2024-03-{day:02} {hour:02}:00:00" for day in range(1, 31) for hour in range(8, 18)]
+    return shop.history(spark, [line(at, code, at=at) for at in times for code in "12"])
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, warehouse):
+    monthly = replace(warehouse, whole_months=True)
+    dealt = silver.deal_by_period(monthly, busy_month(spark), lines_per_task=40)
+    assert dealt.rdd.getNumPartitions() >= 600 / 40
