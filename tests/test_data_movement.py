@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layers import gold, silver
 from tallyhouse.learning import recommendations
+from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.plans import backfill, marts
 from tallyhouse.reports import products
 from tallyhouse.storage.scratch import materialise
@@ -90,3 +91,17 @@ def test_more_lines_are_dealt_to_more_tasks(spark, warehouse):
     monthly = replace(warehouse, whole_months=True)
     dealt = silver.deal_by_period(monthly, busy_month(spark), lines_per_task=40)
     assert dealt.rdd.getNumPartitions() >= 600 / 40
+
+
+def test_one_correction_does_not_shuffle_the_rest_of_its_month(spark, warehouse, writes):
+    session = spark.newSession()
+    monthly = replace(warehouse, spark=session, whole_months=True)
+    lines = valid(session, [*(line(str(n)) for n in range(2_000)), line("7", price="3")])
+    monthly.replace(silver.TRANSACTIONS, lines.where("source_row <= 2000"))
+    correction = materialise(lines.where("source_row > 2000").coalesce(1))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(correction))
+    writes.clear()
+    silver.upsert_transactions(monthly, correction)
+    assert shuffles(writes, "unit_price", silver.TRANSACTIONS.name) == 0
+    stored = monthly.read(silver.TRANSACTIONS).select("source_row")
+    assert rows_of(stored) == [(n,) for n in range(1, 2_002) if n != 8]
