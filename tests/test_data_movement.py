@@ -105,3 +105,11 @@ def test_one_correction_does_not_shuffle_the_rest_of_its_month(spark, warehouse,
     assert shuffles(writes, "unit_price", silver.TRANSACTIONS.name) == 0
     stored = monthly.read(silver.TRANSACTIONS).select("source_row")
     assert rows_of(stored) == [(n,) for n in range(1, 2_002) if n != 8]
+
+
+def test_a_busy_month_is_cut_by_time_so_that_invoices_stay_whole(spark, warehouse):
+    monthly = replace(warehouse, whole_months=True)
+    dealt = silver.deal_by_period(monthly, busy_month(spark), lines_per_task=40)
+    place = [name for name in dealt.columns if name.startswith("_")]
+    assert dealt.select("invoice_no", *place).distinct().count() == 300
+    assert dealt.groupBy(place).count().agg(F.max("count")).first()[0] <= 40
