@@ -8,15 +8,14 @@ batch appends its new lines, and rewrites just the days on which it changes a st
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.measures import sales_and_returns, total
+from tallyhouse.functions.measures import sales_and_returns
 from tallyhouse.layers import silver
 from tallyhouse.layers.gold import PRODUCT_DAY, product_day_lines
-from tallyhouse.layers.silver import LINE_COLUMNS, LINE_KEY
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.layers.silver import LINE_COLUMNS, LINE_SORT_KEY
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED
 from tallyhouse.storage.scratch import COMPACT, materialise, staged
@@ -40,18 +39,27 @@ LIVE_PRODUCT_DAYS = Table(
 
 def _upsert_and_count(warehouse: Warehouse, valid: DataFrame, batch_id: int) -> None:
     """Each row notes the batch it is counted through, so a replayed one is not counted again."""
-    arrived = materialise(silver.deduplicate(valid.select(LINE_COLUMNS), arrivals=F.count("*")))
-    days = LIVE_TRANSACTIONS.days_of(arrived)
-    stored = warehouse.read_days(LIVE_TRANSACTIONS, days)
-    rivals = join_null_safe(stored, arrived.select(*LINE_KEY), LINE_KEY, "left_semi")
-    counted_through = F.max("counted_through_batch")
-    arrivals = F.when(counted_through >= batch_id, 0).otherwise(total("arrivals"))
-    merged = silver.deduplicate(
-        rivals.unionByName(arrived, allowMissingColumns=True),
-        times_seen=total("times_seen") + arrivals,
-        counted_through_batch=F.greatest(counted_through, F.lit(batch_id)),
+
+    def counted_through(line: WindowSpec) -> Column:
+        return F.max("counted_through_batch").over(line)
+
+    def times_seen(line: WindowSpec) -> Column:
+        arrivals = F.sum(F.when(F.col("is_new"), F.col("copies")).otherwise(0)).over(line)
+        uncounted = F.when(counted_through(line) >= batch_id, 0).otherwise(arrivals)
+        return F.zeroifnull(F.sum("times_seen").over(line)) + uncounted
+
+    def now_counted_through(line: WindowSpec) -> Column:
+        return F.greatest(counted_through(line), F.when(F.max("is_new").over(line), batch_id))
+
+    warehouse.merge(
+        LIVE_TRANSACTIONS,
+        valid.select(LINE_COLUMNS),
+        LINE_SORT_KEY,
+        LIVE_TRANSACTIONS.days_of(valid),
+        silver.arrival_order(),
+        times_seen=times_seen,
+        counted_through_batch=now_counted_through,
     )
-    warehouse.upsert(LIVE_TRANSACTIONS, materialise(merged), LINE_KEY, days)
 
 
 def keep_transactions(dumps: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

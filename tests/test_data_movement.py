@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.plans import backfill, marts
 from tallyhouse.reports import products
 from tallyhouse.storage.scratch import materialise
+from tallyhouse.streaming import transactions
 from tests import shop
 from tests.results import assert_same, rows_of
 from tests.shop import line
@@ -113,3 +114,13 @@ def test_a_busy_month_is_cut_by_time_so_that_invoices_stay_whole(spark, warehous
     place = [name for name in dealt.columns if name.startswith("_")]
     assert dealt.select("invoice_no", *place).distinct().count() == 300
     assert dealt.groupBy(place).count().agg(F.max("count")).first()[0] <= 40
+
+
+def test_a_streamed_batch_is_counted_in_one_shuffle(as_if_large, large_warehouse, writes):
+    lines = valid(as_if_large, [line(), line("2"), line(), line(price="3")])
+    for batch_id, rows in [(0, "source_row <= 2"), (1, "source_row > 2"), (1, "source_row > 2")]:
+        transactions._upsert_and_count(large_warehouse, lines.where(rows), batch_id)
+    assert shuffles(writes, "unit_price") == 3
+    stored = large_warehouse.read(transactions.LIVE_TRANSACTIONS)
+    counts = stored.select("source_row", "times_seen", "counted_through_batch")
+    assert rows_of(counts) == [(2, 1, 0), (4, 3, 1)]
