@@ -124,3 +124,9 @@ def test_a_streamed_batch_is_counted_in_one_shuffle(as_if_large, large_warehouse
     stored = large_warehouse.read(transactions.LIVE_TRANSACTIONS)
     counts = stored.select("source_row", "times_seen", "counted_through_batch")
     assert rows_of(counts) == [(2, 1, 0), (4, 3, 1)]
+
+
+def test_facts_are_sorted_only_to_drop_their_copies(spark, awkward_dir, writes):
+    gold.gold_fact_sales(spark, awkward_dir)
+    assert writes[-1].plan.count("Sort [") == 1
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
