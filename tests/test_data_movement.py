@@ -9,7 +9,7 @@ from tallyhouse.layers import gold, silver
 from tallyhouse.learning import recommendations
 from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.plans import backfill, marts
-from tallyhouse.reports import products
+from tallyhouse.reports import finance, products
 from tallyhouse.storage.scratch import materialise
 from tallyhouse.streaming import transactions
 from tests import shop
@@ -130,3 +130,11 @@ def test_facts_are_sorted_only_to_drop_their_copies(spark, awkward_dir, writes):
     gold.gold_fact_sales(spark, awkward_dir)
     assert writes[-1].plan.count("Sort [") == 1
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+
+
+def test_sales_and_returns_are_stored_compactly_and_unshuffled(spark, awkward_dir, writes):
+    finance.sales_returns_split(spark, awkward_dir)
+    for table in (finance.SALE_LINES, finance.RETURN_LINES):
+        (write,) = (write for write in writes if write.path.endswith(table.name))
+        assert "Exchange" not in write.plan
+        assert all(".zstd." in file for file in spark.read.parquet(write.path).inputFiles())
