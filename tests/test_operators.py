@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import ordered, ranks
+from tallyhouse.operators import itemsets, ordered, ranks
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.frames import keep_last, keep_last_with_measures
 from tallyhouse.operators.graphs import connected_components, page_rank
@@ -163,6 +163,17 @@ def test_itemsets_are_exact_although_large_baskets_are_held_back(rng, frame, sma
     assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 4)
 
 
+def test_itemsets_are_exact_with_shared_baskets_and_popular_items(rng, frame, monkeypatch):
+    monkeypatch.setattr(itemsets, "_ITEMS_PER_TASK", 6)
+    monkeypatch.setattr(itemsets, "ROWS_PER_SALT", 14)
+    sizes = [25, 22, 20, 18, 18, 15, 12, 12, 9, *(rng.randint(1, 5) for _ in range(80))]
+    baskets = [sorted({0, *rng.sample(range(30), size)}) for size in sizes]
+    counts = Counter(s for basket in baskets for k in (2, 3) for s in combinations(basket, k))
+    rows = frame("basket item", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    found = Baskets.of(rows, min_count=4, small_basket=4).itemsets(3)
+    assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 4)
+
+
 def edit_pairs(texts: set[str]) -> list[tuple]:
     """Every pair compared. DuckDB counts bytes, so each character is first given a single one."""
     narrow = {ord(letter): chr(code) for code, letter in enumerate(set("".join(texts)), 1)}
