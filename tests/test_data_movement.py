@@ -9,7 +9,7 @@ from tallyhouse.layers import gold, silver
 from tallyhouse.learning import recommendations
 from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.plans import backfill, marts
-from tallyhouse.reports import finance, products
+from tallyhouse.reports import baskets, finance, products
 from tallyhouse.storage.scratch import materialise
 from tallyhouse.streaming import transactions
 from tests import shop
@@ -138,3 +138,8 @@ def test_sales_and_returns_are_stored_compactly_and_unshuffled(spark, awkward_di
         (write,) = (write for write in writes if write.path.endswith(table.name))
         assert "Exchange" not in write.plan
         assert all(".zstd." in file for file in spark.read.parquet(write.path).inputFiles())
+
+
+def test_the_network_of_joint_purchases_is_counted_from_lists(spark, awkward_dir, writes):
+    baskets.copurchase_rank(spark, awkward_dir)
+    assert counts_pairs_from_lists(writes)
