@@ -143,3 +143,9 @@ def test_sales_and_returns_are_stored_compactly_and_unshuffled(spark, awkward_di
 def test_the_network_of_joint_purchases_is_counted_from_lists(spark, awkward_dir, writes):
     baskets.copurchase_rank(spark, awkward_dir)
     assert counts_pairs_from_lists(writes)
+
+
+def test_pairs_bought_together_are_counted_from_lists(spark, writes):
+    lines = valid(spark, [line(str(n), code) for n in range(5) for code in ("1", "2", f"3{n}")])
+    pairs = baskets.pairs_bought_together(lines).select("code_a", "code_b", "pair_baskets")
+    assert rows_of(pairs) == [("1", "2", 5)] and counts_pairs_from_lists(writes)
