@@ -95,15 +95,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, new_days: int =
     history, dumps = (read_feed(spark, data_dir, feed) for feed in (HISTORY_FEED, DAILY_FEED))
     last_day = dumps.agg(F.max("dump_date")).first()[0] or date.max
     is_new = F.col("dump_date") > last_day - timedelta(days=new_days)
-    old, new = (
-        silver.valid_lines(silver.check_lines(raw))
-        for raw in (
-            history.select(*RAW_COLUMNS).union(dumps.where(~is_new).select(*RAW_COLUMNS)),
-            dumps.where(is_new),
-        )
-    )
+    old = history.select(*RAW_COLUMNS).union(dumps.where(~is_new).select(*RAW_COLUMNS))
+    new = silver.valid_lines(silver.check_lines(dumps.where(is_new)))
 
-    warehouse = gold.scratch_star(silver.deduplicate(old), too_few_for_days(dumps))
+    warehouse = gold.scratch_star_from_raw(old, too_few_for_days(dumps))
     old_totals = materialise(product_sales(Star.read(warehouse)))
     refresh_star(warehouse, new)
     return product_changes(old_totals, product_sales(Star.read(warehouse)))

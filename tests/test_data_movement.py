@@ -3,8 +3,10 @@
 import re
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import JOBS
 from tallyhouse.layers import gold, silver
 from tallyhouse.learning import recommendations
 from tallyhouse.operators.joins import estimated_bytes
@@ -149,3 +151,15 @@ def test_pairs_bought_together_are_counted_from_lists(spark, writes):
     lines = valid(spark, [line(str(n), code) for n in range(5) for code in ("1", "2", f"3{n}")])
     pairs = baskets.pairs_bought_together(lines).select("code_a", "code_b", "pair_baskets")
     assert rows_of(pairs) == [("1", "2", 5)] and counts_pairs_from_lists(writes)
+
+
+STAR_JOBS = [
+    "gold_incremental_refresh",
+]
+
+
+@pytest.mark.parametrize("job", STAR_JOBS)
+def test_lines_reach_a_star_schema_in_one_shuffle(spark, awkward_dir, writes, job):
+    JOBS[job](spark, awkward_dir)
+    first = next(write for write in writes if write.path.endswith(silver.TRANSACTIONS.name))
+    assert shuffles([first], "unit_price") == 1
