@@ -10,7 +10,6 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.measures import money_total
 from tallyhouse.layers import gold, silver
 from tallyhouse.layers.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Star
-from tallyhouse.layers.silver import TRANSACTIONS
 from tallyhouse.quality.integrity import check_stored_star
 from tallyhouse.reports.business import product_sales
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
@@ -85,7 +84,7 @@ def product_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and publish the star schema from stored transactions; its control totals."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(TRANSACTIONS, silver.load_transactions(spark, data_dir))
+    silver.replace_transactions(warehouse, silver.load_raw_lines(spark, data_dir))
     build_star(warehouse)
     return control_totals(Star.read(warehouse))
 
