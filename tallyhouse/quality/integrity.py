@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.layers.gold import FACT_KEY, Star, scratch_star
-from tallyhouse.layers.silver import has_product_code, load_transactions
+from tallyhouse.layers.gold import FACT_KEY, Star, scratch_star_from_raw
+from tallyhouse.layers.silver import has_product_code, load_raw_lines
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.storage.scratch import materialise
 from tallyhouse.storage.warehouse import Table, Warehouse
 
 INTEGRITY_CHECKS = Table(
@@ -35,6 +37,13 @@ def _dimension_checks(fact: DataFrame, dimension: DataFrame, key: str, member: s
     return _violations(lines.join(members, key, "full"), **counts)
 
 
+def _suspect_keys(fact: DataFrame) -> DataFrame:
+    """The `count` of each fact key whose hash repeats. Of all others, only the hash is shuffled."""
+    keys = fact.select(*FACT_KEY, F.xxhash64(*FACT_KEY).alias("key_hash"))
+    repeated = materialise(keys.groupBy("key_hash").count().where("count > 1").drop("count"))
+    return salted_join(keys, repeated, ["key_hash"], "left_semi").groupBy(*FACT_KEY).count()
+
+
 def check_star(star: Star) -> DataFrame:
     """One row per check, with its severity, its number of violations and whether it passed."""
     fact = star.fact
@@ -46,9 +55,7 @@ def check_star(star: Star) -> DataFrame:
     checks = [
         _dimension_checks(fact, star.products, "stock_code", "product"),
         _dimension_checks(fact, star.customers, "customer_id", "customer"),
-        _violations(
-            fact.groupBy(*FACT_KEY).count(), fact_key_repeated=F.count_if(F.col("count") > 1)
-        ),
+        _violations(_suspect_keys(fact), fact_key_repeated=F.count_if(F.col("count") > 1)),
         _violations(
             fact,
             price_not_positive=F.count("*") - F.count_if(F.col("unit_price") > 0),
@@ -73,4 +80,4 @@ def check_stored_star(warehouse: Warehouse) -> DataFrame:
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema and check its keys, orphans, prices and incomplete lines."""
-    return check_stored_star(scratch_star(load_transactions(spark, data_dir)))
+    return check_stored_star(scratch_star_from_raw(load_raw_lines(spark, data_dir)))

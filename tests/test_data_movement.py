@@ -156,6 +156,7 @@ def test_pairs_bought_together_are_counted_from_lists(spark, writes):
 STAR_JOBS = [
     "gold_incremental_refresh",
     "gold_star_build",
+    "gold_integrity_checks",
 ]
 
 
