@@ -15,7 +15,7 @@ from tallyhouse.functions.measures import money_total, percent, ratio
 from tallyhouse.functions.text import has_text
 from tallyhouse.layers import gold
 from tallyhouse.layers.gold import GUEST, REGISTERED, Star, load_fact
-from tallyhouse.layers.silver import load_transactions
+from tallyhouse.layers.silver import load_raw_lines, load_transactions
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialise
@@ -288,6 +288,6 @@ def guest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, run the seven standard reports on it and return all their figures."""
-    warehouse = gold.scratch_star(load_transactions(spark, data_dir))
+    warehouse = gold.scratch_star_from_raw(load_raw_lines(spark, data_dir))
     write_reports(warehouse)
     return warehouse.read(REPORT_FIGURES)

@@ -157,6 +157,7 @@ STAR_JOBS = [
     "gold_incremental_refresh",
     "gold_star_build",
     "gold_integrity_checks",
+    "business_report_run",
 ]
 
 
