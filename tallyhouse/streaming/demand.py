@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -52,15 +52,19 @@ def sliding_weeks(days: DataFrame) -> DataFrame:
     )
 
 
-def _days_around(before: int, after: int) -> Column:
-    return each_day(F.date_sub(SEEN_LINES.day, before), F.date_add(SEEN_LINES.day, after))
+def _days_around(lines: DataFrame, before: int, after: int) -> DataFrame:
+    """Each `day` near one that the lines fall on. A day is widened once, not once per line."""
+    days = lines.select(SEEN_LINES.day.alias("day")).distinct()
+    return days.select(each_day(F.date_sub("day", before), F.date_add("day", after)).alias("day"))
 
 
 def update_demand(warehouse: Warehouse, batch: DataFrame, catalog: DataFrame) -> None:
     """Restate the days that the batch's lines fall on, and the seven windows that hold each."""
     with staged(warehouse.spark, line_keys(batch)) as keys:
         days = remember(warehouse, SEEN_LINES, keys)
-        starts, covered = (distinct_names(keys, _days_around(6, after)) for after in (0, 6))
+        starts, covered = (
+            distinct_names(_days_around(keys, 6, after), F.col("day")) for after in (0, 6)
+        )
     totals = daily_demand(warehouse.read_days(SEEN_LINES, days), catalog)
     warehouse.replace_days(DAILY_DEMAND, totals, days)
     weeks = sliding_weeks(warehouse.read_days(DAILY_DEMAND, covered))

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog.records import load_catalog
 from tallyhouse.jobs import JOBS
 from tallyhouse.layers import gold, silver
 from tallyhouse.learning import recommendations
@@ -13,7 +14,7 @@ from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.plans import backfill, marts
 from tallyhouse.reports import baskets, finance, products
 from tallyhouse.storage.scratch import materialise
-from tallyhouse.streaming import transactions
+from tallyhouse.streaming import demand, transactions
 from tests import shop
 from tests.results import assert_same, rows_of
 from tests.shop import line
@@ -167,3 +168,18 @@ def test_lines_reach_a_star_schema_in_one_shuffle(spark, awkward_dir, writes, jo
     JOBS[job](spark, awkward_dir)
     first = next(write for write in writes if write.path.endswith(silver.TRANSACTIONS.name))
     assert shuffles([first], "unit_price") == 1
+
+
+def test_demand_windows_are_found_from_days_and_not_from_lines(
+    spark, warehouse, awkward_dir, monkeypatch
+):
+    sizes, distinct_names = [], demand.distinct_names
+
+    def count_and_name(rows, value):
+        sizes.append(rows.select(value).count())
+        return distinct_names(rows, value)
+
+    monkeypatch.setattr(demand, "distinct_names", count_and_name)
+    lines = valid(spark, [line(str(n)) for n in range(20)])
+    demand.update_demand(warehouse, lines, load_catalog(spark, awkward_dir))
+    assert sizes == [7, 13]
