@@ -11,7 +11,7 @@ from tallyhouse.layers import bronze, gold, silver
 from tallyhouse.layers.silver import Rules
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.backfill import build_warehouse
-from tallyhouse.plans.marts import update_marts
+from tallyhouse.plans.marts import update_gold
 from tallyhouse.reports import finance, products
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import DAILY_FEED, HISTORY_FEED, RAW_COLUMNS, read_feed
@@ -48,8 +48,7 @@ def run_day(
             partial(silver.append_rejects, warehouse, DAILY_FEED, checked, run_time),
             partial(silver.append_lines_once, warehouse, bronze.FEED_LINES, DAILY_FEED, dump),
         )
-        gold.update_star(warehouse, upserted)
-        update_marts(warehouse, upserted)
+        update_gold(warehouse, upserted)
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:

@@ -111,6 +111,20 @@ def test_one_correction_does_not_shuffle_the_rest_of_its_month(spark, warehouse,
     assert rows_of(stored) == [(n,) for n in range(1, 2_002) if n != 8]
 
 
+def test_a_corrected_month_is_read_and_written_once_with_its_new_lines(spark, warehouse, writes):
+    monthly = replace(warehouse, whole_months=True)
+    second, third = (line(str(day), at=f"2024-03-0{day} 10:00:00") for day in (2, 3))
+    lines = valid(spark, [line(None), line("4"), second, line(None, price="3"), third])
+    monthly.replace(silver.TRANSACTIONS, lines.where("source_row <= 3"))
+    batch = materialise(lines.where("source_row >= 3"))
+    writes.clear()
+    silver.upsert_transactions(monthly, batch)
+    (write,) = (write for write in writes if write.path.endswith(silver.TRANSACTIONS.name))
+    assert len(re.findall(r"FileScan parquet \[[^]]*period_start", write.plan)) == 1
+    stored = monthly.read(silver.TRANSACTIONS).select("source_row")
+    assert rows_of(stored) == [(2,), (3,), (4,), (5,)]
+
+
 def test_a_busy_month_is_cut_by_time_so_that_invoices_stay_whole(spark, warehouse):
     monthly = replace(warehouse, whole_months=True)
     dealt = silver.deal_by_period(monthly, busy_month(spark), lines_per_task=40)
