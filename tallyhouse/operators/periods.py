@@ -20,6 +20,8 @@ ROWS_PER_TASK = 500_000
 PLACE = ("_period", "_slice", "_bucket")
 # Slices go to tasks by their hash, so a task must have room for several.
 _SLICES_PER_TASK = 4
+# Tasks of so many slices still need less memory than a sender that holds its whole input split.
+_MOST_SLICES_PER_TASK = 16
 # About what a stored line takes, so that a size in bytes tells whether a sample is worth taking.
 _BYTES_PER_ROW = 16
 
@@ -48,7 +50,7 @@ def deal_by_time(
 
     rows_per_slice = max(rows_per_task // _SLICES_PER_TASK, 1)
     share, salts = sample_share(rows_per_slice), F.coalesce("_salts", F.lit(1))
-    sample = materialise(prepare(source.sample(share, seed=0)))
+    sample = materialise(prepare(source.sample(share, seed=0)).select(*key, "_period"))
     long_periods = hot_keys(sample, share, ["_period"], rows_per_slice)
 
     def sliced(some: DataFrame) -> DataFrame:
@@ -64,4 +66,5 @@ def deal_by_time(
         rows = others.unionByName(fold(frequent))
     marked = sliced(rows).join(F.broadcast(crowded), ["_period", "_slice"], "left")
     bucketed = marked.withColumn("_bucket", one_salt(salts, *key)).drop("_salts")
-    return share_out(bucketed, sample.count() / share / rows_per_slice, *PLACE)
+    slices = sample.count() / share / rows_per_slice
+    return share_out(bucketed, slices, *PLACE, parts_per_task=_MOST_SLICES_PER_TASK)
