@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import share_out
 from tallyhouse.operators.joins import every_salt, one_salt, salted_join, salts_for
 from tallyhouse.storage.scratch import iterate, materialise
 
 # Planning time grows with the length of a plan, so the scores are stored now and then.
 _ITERATIONS_PER_PLAN = 5
+_ARCS_PER_TASK = 2_000_000
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -56,34 +58,41 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     """(`node`, `neighbours`, `score`): PageRank along edges in proportion to their `weight`.
 
     The edges of a hub are split among several tasks once, and in each iteration its score is
-    copied to those parts.
+    copied to those parts. More edges go to more tasks, and nodes travel as numbers, not as names.
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")
     arcs = materialise(edges.select(both_ways, "weight"))
-    nodes = arcs.groupBy("a").agg(
-        F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+    parts, salts = arcs.count() / _ARCS_PER_TASK, salts_for(F.col("neighbours"))
+    nodes = materialise(
+        arcs.groupBy("a")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    salts = salts_for(F.col("neighbours"))
+    targets = nodes.select("a", "id").toDF("b", "target")
+    aimed = materialise(salted_join(arcs, targets, ["b"], parts=parts).drop("b"))
     shares = materialise(
-        salted_join(arcs, nodes, ["a"]).select(
-            "a",
-            one_salt(salts, "b").alias("salt"),
-            "b",
+        salted_join(aimed, nodes, ["a"], parts=parts).select(
+            "id",
+            one_salt(salts, "target").alias("salt"),
+            "target",
             (F.col("weight") / F.col("strength")).alias("share"),
         )
     )
+    if parts > 1:
+        shares = share_out(shares, parts, "id", "salt")
     even_share = 1 / max(nodes.count(), 1)
     received = F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("a", "neighbours", F.lit(even_share).alias("score"))
+    scores = nodes.select("id", "neighbours", F.lit(even_share).alias("score"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialise(scores)
         scores = (
-            shares.join(scores.withColumn("salt", every_salt(salts)), ["a", "salt"])
-            .groupBy(F.col("b").alias("a"))
+            shares.join(scores.withColumn("salt", every_salt(salts)), ["id", "salt"])
+            .groupBy(F.col("target").alias("id"))
             .agg(
                 F.count("*").alias("neighbours"),
                 ((1 - damping) * even_share + damping * received).alias("score"),
             )
         )
-    return scores.withColumnRenamed("a", "node")
+    names = nodes.select("id", F.col("a").alias("node"))
+    return scores.join(names, "id").select("node", "neighbours", "score")

@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tallyhouse.operators import itemsets
+from tallyhouse.operators import graphs, itemsets
 from tallyhouse.operators.itemsets import Baskets
 from tests.results import rows_of
 
@@ -43,3 +43,11 @@ def test_sets_are_exact_when_a_basket_has_very_many_lines(spark, monkeypatch, mi
     baskets += [[1, 2, 3] * 20, [*range(12)] * 3]
     found = Baskets.of(entries(spark, baskets), min_count, small_basket=5).itemsets(5)
     assert rows_of(found) == frequent_sets(baskets, min_count, (2, 3, 4, 5))
+
+
+def test_more_edges_are_ranked_in_more_tasks(as_if_large, monkeypatch, writes):
+    monkeypatch.setattr(graphs, "_ARCS_PER_TASK", 4)
+    ring = as_if_large.range(20).selectExpr("string(id) a", "string((id + 1) % 20) b", "1 weight")
+    ranked = graphs.page_rank(ring, iterations=6)
+    assert rows_of(ranked) == [(n, 2, pytest.approx(1 / 20)) for n in sorted(map(str, range(20)))]
+    assert max(tasks_by(writes[-1].plan, "id")) == 40 / 4
