@@ -148,9 +148,9 @@ class Baskets:
     def pairs(self) -> DataFrame:
         """The frequent pairs: structs `a` < `b` of `item` and `count`, and their `together`."""
         pairs = self._id_pairs()
-        named = self.items.select("id", F.struct("item", "count"))
+        parts, named = _parts(pairs), self.items.select("id", F.struct("item", "count"))
         for side in "ab":
-            pairs = salted_join(pairs, named.toDF(side, f"named_{side}"), [side])
+            pairs = salted_join(pairs, named.toDF(side, f"named_{side}"), [side], parts=parts)
         both = ["named_a", "named_b"]
         return pairs.select(F.least(*both).alias("a"), F.greatest(*both).alias("b"), "together")
 

@@ -51,3 +51,16 @@ def test_more_edges_are_ranked_in_more_tasks(as_if_large, monkeypatch, writes):
     ranked = graphs.page_rank(ring, iterations=6)
     assert rows_of(ranked) == [(n, 2, pytest.approx(1 / 20)) for n in sorted(map(str, range(20)))]
     assert max(tasks_by(writes[-1].plan, "id")) == 40 / 4
+
+
+def test_more_lines_and_pairs_go_to_more_tasks(as_if_large, monkeypatch, writes, capsys):
+    monkeypatch.setattr(itemsets, "_ROWS_PER_TASK", 2)
+    baskets = [range(8)] * 3
+    pairs = Baskets.of(entries(as_if_large, baskets), min_count=3).pairs()
+    found = pairs.selectExpr("array(a.item, b.item) AS items", "together")
+    assert rows_of(found) == frequent_sets(baskets, 3, [2])
+    assert "Aggregate" not in writes[0].plan
+    grouping = next(write.plan for write in writes if "members" in write.columns)
+    assert tasks_by(grouping, "item") == tasks_by(grouping, "basket") == {24 / 2}
+    pairs.explain()
+    assert tasks_by(capsys.readouterr().out, "[ab]") == {28 / 2}
