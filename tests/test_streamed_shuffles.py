@@ -41,3 +41,9 @@ def test_transactions_are_streamed_to_their_tasks(run_sliced):
     stored, tasks = run_sliced("silver_transactions")
     assert tasks == 200
     assert rows_of(stored.select("source_row")) == [(n,) for n in range(301, 601)]
+
+
+def test_facts_are_streamed_to_their_tasks_and_no_description_is_kept(run_sliced, writes):
+    fact, tasks = run_sliced("gold_fact_sales")
+    assert tasks == 200 and not any("description" in write.columns for write in writes)
+    assert rows_of(fact.select("gross_revenue")) == [(3,)] * 300
