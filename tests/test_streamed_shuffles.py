@@ -47,3 +47,9 @@ def test_facts_are_streamed_to_their_tasks_and_no_description_is_kept(run_sliced
     fact, tasks = run_sliced("gold_fact_sales")
     assert tasks == 200 and not any("description" in write.columns for write in writes)
     assert rows_of(fact.select("gross_revenue")) == [(3,)] * 300
+
+
+def test_sales_and_returns_are_streamed_to_their_tasks(run_sliced):
+    days, tasks = run_sliced("sales_returns_split")
+    assert tasks == 200
+    assert rows_of(days.select("sale_lines", "return_lines", "net_revenue")) == [(10, 0, 30)] * 30
